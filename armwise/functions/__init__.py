@@ -1 +1,5 @@
-"""Column expressions, and the few NumPy routines that run inside tasks."""
+"""Formulas, and the few NumPy routines that run inside tasks.
+
+Formulas take and give Spark SQL text. Each operator on a PySpark ``Column`` makes some twenty
+calls to the JVM, which added seconds to the planning of every job and streaming batch.
+"""

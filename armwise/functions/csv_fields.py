@@ -1,48 +1,59 @@
 """Split CSV lines and type their fields. A field that cannot be read gives null."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from armwise.functions.sql import quoted
 
-_FIELD = r',((?:"(?:[^"]++|"")*+"?)?[^,]*+)'
-_QUOTED_PART = r'\A"((?:[^"]++|"")*+)"?'
+_FIELD = quoted(r',((?:"(?:[^"]++|"")*+"?)?[^,]*+)')
+_QUOTED_PART = quoted(r'\A"((?:[^"]++|"")*+)"?')
 
-# The accepted spellings of a time, a price and a count.
-_TIME = (
-    r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
-    r"(?:Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])?\z"
-)
-_PRICE = r"\A-?[0-9]{1,12}(?:\.[0-9]{1,6})?\z"
-_COUNT = r"\A-?[0-9]{1,18}(?:\.0)?\z"
+# The accepted spellings of a date, a time, a price and a count.
+_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_CLOCK = r"[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
+_ZONE = r"(?:Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])?"
+_PRICE = r"-?[0-9]{1,12}(?:\.[0-9]{1,6})?"
+_COUNT = r"-?[0-9]{1,18}(?:\.0)?"
 
 
-def split_line(line: Column) -> Column:
+def split_line(line: str) -> str:
     """The line's fields with their quotes still on. An open quote ends with the line."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))
+    return f"regexp_extract_all(',' || {line}, {_FIELD})"
 
 
-def unquote(field: Column) -> Column:
+def unquote(field: str) -> str:
     """A field's text without CSV quoting, null if it is empty. Nothing is trimmed."""
-    unquoted = F.replace(F.regexp_replace(field, _QUOTED_PART, "$1"), F.lit('""'), F.lit('"'))
-    text = F.when(field.startswith('"'), unquoted).otherwise(field)
-    return F.when(~field.isin("", '"', '""'), text)
+    return f"""CASE
+        WHEN {field} IN ('', '"', '""') THEN NULL
+        WHEN NOT startswith({field}, '"') THEN {field}
+        ELSE replace(regexp_replace({field}, {_QUOTED_PART}, '$1'), '""', '"')
+    END"""
 
 
-def parse_time(text: Column) -> Column:
+def parse_date(text: str) -> str:
+    """A real date written as ``YYYY-MM-DD``."""
+    return _if_spelled(text, _DATE, f"try_cast({text} AS date)")
+
+
+def parse_time(text: str) -> str:
     """An ISO time with an optional offset. Without one it is UTC, whatever the session's zone."""
-    sign = F.substring(text, -6, 1)
-    zone_length = F.when(sign.isin("+", "-"), 6).when(text.endswith("Z"), 1).otherwise(0)
-    clock = F.concat(F.left(text, F.length(text) - zone_length), F.lit("Z")).try_cast("timestamp")
-    hours, minutes = (F.substring(text, start, 2).try_cast("bigint") for start in (-5, -2))
-    offset = (hours * 60 + minutes) * 60_000_000
-    to_utc = F.when(sign == "+", -offset).when(sign == "-", offset).otherwise(0)
-    return F.when(text.rlike(_TIME), F.timestamp_micros(F.unix_micros(clock) + to_utc))
+    offset = f"try_cast(right({text}, 6) AS INTERVAL HOUR TO MINUTE)"
+    clock = f"try_cast(left({text}, length({text}) - 6) || 'Z' AS timestamp)"
+    instant = f"""if(
+        substr({text}, -6, 1) IN ('+', '-'),
+        timestamp_micros(unix_micros({clock}) - bigint({offset}) * 60000000),
+        try_cast(btrim({text}, 'Z') || 'Z' AS timestamp)
+    )"""
+    return _if_spelled(text, f"{_DATE}[ T]{_CLOCK}{_ZONE}", instant)
 
 
-def parse_price(text: Column) -> Column:
+def parse_price(text: str) -> str:
     """An exact amount with up to twelve digits before the point and six after it."""
-    return F.when(text.rlike(_PRICE), text.try_cast("decimal(18, 6)"))
+    return _if_spelled(text, _PRICE, f"try_cast({text} AS decimal(18, 6))")
 
 
-def parse_count(text: Column) -> Column:
+def parse_count(text: str) -> str:
     """A whole number, which spreadsheets may have written with a trailing ``.0``."""
-    return F.when(text.rlike(_COUNT), F.substring_index(text, ".", 1).try_cast("bigint"))
+    return _if_spelled(text, _COUNT, f"try_cast(substring_index({text}, '.', 1) AS bigint)")
+
+
+def _if_spelled(text: str, pattern: str, value: str) -> str:
+    whole_text = quoted(rf"\A{pattern}\z")
+    return f"if({text} RLIKE {whole_text}, {value}, NULL)"

@@ -1,4 +1,4 @@
-"""Tail probabilities, critical values and power as columns. Null in gives null out."""
+"""Tail probabilities, critical values and power. Null in gives null out."""
 
 from collections.abc import Callable
 from functools import partial
@@ -11,48 +11,45 @@ from pyspark.sql.types import DataType, DoubleType, LongType
 from armwise.functions import power
 from armwise.settings import Settings
 
-_SPECIAL_FUNCTIONS = "org.apache.commons.math3.special"
 
-
-def normal_two_sided(z: Column) -> Column:
+def normal_two_sided(z: str) -> str:
     """The chance that a standard normal value is further from 0 than ``z``."""
-    return F.when(z.isNotNull(), _special("Erf", "erfc", F.abs(z) / 2**0.5))
+    return f"if(({z}) IS NULL, NULL, {_special('Erf', 'erfc', f'abs({z}) / sqrt(2)')})"
 
 
-def student_two_sided(t: Column, df: Column) -> Column:
+def student_two_sided(t: str, df: str) -> str:
     """The chance that Student's t with ``df`` degrees of freedom is further from 0 than ``t``."""
-    square, half = t * t, F.lit(0.5)
-    inside = _special("Beta", "regularizedBeta", square / (df + square), half, df / 2)
-    outside = _special("Beta", "regularizedBeta", df / (df + square), df / 2, half)
-    return F.when(df.isNotNull(), F.when(square < 3, 1 - inside).when(square >= 3, outside))
+    square, df = f"pow({t}, 2)", f"double({df})"
+    inside = _special("Beta", "regularizedBeta", f"{square} / ({df} + {square}), 0.5D, {df} / 2")
+    outside = _special("Beta", "regularizedBeta", f"{df} / ({df} + {square}), {df} / 2, 0.5D")
+    return f"if({square} + {df} IS NULL, NULL, if({square} < 3, 1 - {inside}, {outside}))"
 
 
-def student_critical(df: Column, settings: Settings) -> Column:
+def student_critical(df: str, settings: Settings) -> Column:
     """Half the width of a t interval, in standard errors."""
     return _solve(partial(power.critical_value, alpha=settings.alpha), DoubleType(), df)
 
 
-def required_size(effect: Column, ratio: Column, settings: Settings) -> Column:
+def required_size(effect: str, ratio: str, settings: Settings) -> Column:
     """Control users needed to detect ``effect`` standard deviations at the arms' size ``ratio``."""
     solver = partial(power.required_size, alpha=settings.alpha, power=settings.power)
     return _solve(solver, LongType(), effect, ratio)
 
 
-def detectable_noncentrality(df: Column, settings: Settings) -> Column:
+def detectable_noncentrality(df: str, settings: Settings) -> Column:
     """The smallest effect that a t-test detects with the set power, in standard errors."""
     solver = partial(power.detectable_noncentrality, alpha=settings.alpha, power=settings.power)
     return _solve(solver, DoubleType(), df)
 
 
-def _special(group: str, function: str, *arguments: Column) -> Column:
+def _special(group: str, function: str, arguments: str) -> str:
     """Call Commons Math, which ships with Spark, so that p-values need no Python worker."""
-    name = F.lit(f"{_SPECIAL_FUNCTIONS}.{group}")
-    return F.reflect(name, F.lit(function), *arguments).cast("double")
+    return f"double(reflect('org.apache.commons.math3.special.{group}', '{function}', {arguments}))"
 
 
-def _solve(solver: Callable[..., float], result: DataType, *arguments: Column) -> Column:
+def _solve(solver: Callable[..., float], result: DataType, *arguments: str) -> Column:
     @F.arrow_udf(result)
     def solve(rows: pa.Array) -> pa.Array:
         return pa.array([None if None in row else solver(*row) for row in rows.to_pylist()])
 
-    return solve(F.array(*(argument.cast("double") for argument in arguments)))
+    return solve(F.expr(f"cast(array({', '.join(arguments)}) AS array<double>)"))

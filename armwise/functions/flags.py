@@ -9,92 +9,81 @@ text, each with a mark: ``0`` or ``f`` for control, none for no usable value, an
 treatment. Assignments are decoded late, once snapshots have been reduced to users.
 """
 
-from collections.abc import Callable
+from armwise.functions.sql import let, quoted
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-
-def parse_flags(text: Column, prefix: str = "") -> Column:
+def parse_flags(text: str, prefix: str = "") -> str:
     """The flags whose names start with ``prefix``, as ``array<struct<name, value>>``.
 
     Null if the text is unreadable. A boolean is itself, a number is true from an absolute value
     of 1, a string that holds a whole number is true unless it is zero, and the rest is null.
     """
-
-    def as_flag(member: Column) -> Column:
-        name = F.btrim(F.substr(member["key"], F.lit(2)), F.lit("$"))
-        return F.struct(name.alias("name"), _truth(member["value"]).alias("value"))
-
-    flags = F.transform(_members(text), as_flag)
+    name = "btrim(substr(member.key, 2), '$')"
+    members = _members(text)
     if prefix:
-        flags = F.filter(flags, lambda flag: flag["name"].startswith(prefix))
-    return _last_of_each(flags, "name")
+        members = f"filter({members}, member -> startswith({name}, {quoted(prefix)}))"
+    flag = f"struct({name} AS name, {_truth('member.value')} AS value)"
+    return _last_of_each(f"transform({members}, member -> {flag})", "name")
 
 
-def parse_assignment(text: Column, prefix: str) -> Column:
+def parse_assignment(text: str, prefix: str) -> str:
     """The assignment of a snapshot, null if its text is unreadable.
 
     Nearly all texts are flat objects of plain values. One pattern checks and rewrites those in
-    a third of the time that the JSON reader takes; every other text goes to the reader.
+    less than half the time that the JSON reader takes; every other text goes to the reader.
     """
-
-    def as_item(flag: Column) -> Column:
-        mark = flag["value"].cast("int").cast("string")
-        return F.concat_ws("", F.url_encode(flag["name"]), F.lit("="), mark, F.lit(","))
-
-    def choose(rewritten: Column) -> Column:
-        reached_end = text.endswith("}") & rewritten.endswith("=,")
-        items = F.left(rewritten, F.octet_length(rewritten) - 2)
-        general = F.array_join(F.transform(parse_flags(text, prefix), as_item), "")
-        return F.when(reached_end, items).otherwise(general)
-
-    return _let(F.regexp_replace(text, _plain_object(prefix), "$1=$2$3,"), choose)
+    item = "concat_ws('', url_encode(flag.name), '=', string(int(flag.value)), ',')"
+    general = f"array_join(transform({parse_flags(text, prefix)}, flag -> {item}), '')"
+    reached_end = f"endswith({text}, '}}') AND endswith(rewritten, '=,')"
+    return let(
+        "rewritten",
+        f"regexp_replace({text}, {quoted(_plain_object(prefix))}, '$1=$2$3,')",
+        f"if({reached_end}, left(rewritten, octet_length(rewritten) - 2), {general})",
+    )
 
 
-def is_enrolled(assignment: Column) -> Column:
+def is_enrolled(assignment: str) -> str:
     """Whether any experiment of the assignment has a usable value."""
-    has_unusable = assignment.contains("=,")
-    return F.when(has_unusable, F.size(arms_of(assignment)) > 0).otherwise(assignment != "")
+    return f"if(contains({assignment}, '=,'), size({arms_of(assignment)}) > 0, {assignment} <> '')"
 
 
-def experiments_of(assignment: Column) -> Column:
+def experiments_of(assignment: str) -> str:
     """The distinct experiments that an assignment names, with or without a usable value."""
-    return _decode(assignment)["experiment"]
+    return f"{_decode(assignment)}.experiment"
 
 
-def arms_of(assignment: Column) -> Column:
+def arms_of(assignment: str) -> str:
     """The usable values as ``array<struct<experiment, arm>>``: 0 is control, 1 is treatment."""
-    return F.filter(_decode(assignment), lambda item: item["arm"].isNotNull())
+    return f"filter({_decode(assignment)}, entry -> entry.arm IS NOT NULL)"
 
 
-def arms_in_all(assignments: Column) -> Column:
+def arms_in_all(assignments: str) -> str:
     """The arms that every assignment of an array has."""
-    nothing_yet = F.lit(None).cast("array<struct<experiment: string, arm: int>>")
-    return F.aggregate(
-        F.transform(assignments, arms_of),
-        nothing_yet,
-        lambda common, arms: F.coalesce(F.array_intersect(common, arms), arms),
-    )
+    return f"""aggregate(
+        transform({assignments}, one -> {arms_of("one")}),
+        cast(NULL AS array<struct<experiment: string, arm: int>>),
+        (common, own) -> coalesce(array_intersect(common, own), own)
+    )"""
 
 
-def arms_in_any(assignments: Column) -> Column:
-    """The distinct arms that at least one assignment of an array has."""
-    return F.array_distinct(F.flatten(F.transform(assignments, arms_of)))
+def arms_in_any(assignments: str) -> str:
+    """The arms of each assignment of an array, as often as they occur."""
+    return f"flatten(transform({assignments}, one -> {arms_of('one')}))"
 
 
-def arms_text(assignment: Column) -> Column:
-    """The arms for people to read, such as ``exp_a=1,exp_b=0``, in order of name."""
-    items = F.transform(
-        F.sort_array(arms_of(assignment)),
-        lambda item: F.concat_ws("=", item["experiment"], item["arm"].cast("string")),
-    )
-    return F.array_join(items, ",")
+def arm_labels(arms: str) -> str:
+    """The arms as texts such as ``exp_a=1``, in order of name."""
+    return f"transform(sort_array({arms}), entry -> entry.experiment || '=' || entry.arm)"
 
 
-def _members(text: Column) -> Column:
+def arms_text(assignment: str) -> str:
+    """An assignment for people to read, such as ``exp_a=1,exp_b=0``."""
+    return f"array_join({arm_labels(arms_of(assignment))}, ',')"
+
+
+def _members(text: str) -> str:
     """The object's keys and values as text, every JSON string with a leading space.
 
     Spark's reader gives ``1.0`` and ``"1.0"`` alike, and ignores what follows the object. A space
@@ -102,23 +91,22 @@ def _members(text: Column) -> Column:
     spelling the key ``end``, so a second object with that key proves that nothing followed.
     """
     for old, new in (('"', '" '), ("'", '" '), ('\\" ', '\\"')):
-        text = F.replace(text, F.lit(old), F.lit(new))
-    document = F.concat(F.lit("["), text, F.lit(',{"end":""}]'))
-    return _let(
-        F.from_json(document, "array<map<string, string>>", _STRICT_JSON),
-        lambda pair: F.when(F.get(pair, 1)["end"].isNotNull(), F.map_entries(F.get(pair, 0))),
+        text = f"replace({text}, {quoted(old)}, {quoted(new)})"
+    document = f"""'[' || {text} || ',{{"end":""}}]'"""
+    return let(
+        "objects",
+        f"from_json({document}, 'array<map<string, string>>', {_STRICT_JSON})",
+        "if(get(objects, 1)['end'] IS NULL, NULL, map_entries(get(objects, 0)))",
     )
 
 
-def _truth(value: Column) -> Column:
-    whole_number = F.when(value.rlike(r"\A\s*+[+-]?[0-9]++\s*+\z"), value.rlike("[1-9]"))
+def _truth(value: str) -> str:
     # The reader gives a number beyond the range of doubles as "Infinity", with the quotes.
-    number = F.btrim(value, F.lit('"')).try_cast("double")
-    return (
-        F.when(value.startswith(" "), whole_number)
-        .when(value.isin("true", "false"), value == "true")
-        .otherwise(F.abs(number) >= 1)
-    )
+    return rf"""CASE
+        WHEN {value} IN ('true', 'false') THEN {value} = 'true'
+        WHEN NOT startswith({value}, ' ') THEN abs(try_cast(btrim({value}, '"') AS double)) >= 1
+        WHEN {value} RLIKE r'\A\s*+[+-]?[0-9]++\s*+\z' THEN {value} RLIKE '[1-9]'
+    END"""
 
 
 def _plain_object(prefix: str) -> str:
@@ -134,29 +122,19 @@ def _plain_object(prefix: str) -> str:
     return rf"\G(?:{other})*+(?:{experiment}|(?!\A)\}}\z)"
 
 
-def _decode(assignment: Column) -> Column:
-    def as_arm(item: Column) -> Column:
-        arm = F.when(item.endswith("=0") | item.endswith("=f"), 0).when(~item.endswith("="), 1)
-        name = F.url_decode(F.substring_index(item, "=", 1))
-        return F.struct(name.alias("experiment"), arm.alias("arm"))
-
-    items = F.array_remove(F.split(assignment, ","), "")
-    return _last_of_each(F.transform(items, as_arm), "experiment")
+def _decode(assignment: str) -> str:
+    entry = """struct(
+        url_decode(substring_index(item, '=', 1)) AS experiment,
+        CASE WHEN item LIKE '%=0' OR item LIKE '%=f' THEN 0 WHEN item NOT LIKE '%=' THEN 1 END AS arm
+    )"""
+    items = f"array_remove(split({assignment}, ','), '')"
+    return _last_of_each(f"transform({items}, item -> {entry})", "experiment")
 
 
-def _last_of_each(items: Column, field: str) -> Column:
+def _last_of_each(structs: str, field: str) -> str:
     """Of the array's structs that agree in ``field``, keep the last."""
-
-    def choose(array: Column) -> Column:
-        names, size = array[field], F.size(array)
-        last = F.filter(
-            array, lambda item, at: ~F.array_contains(F.slice(names, at + 2, size), item[field])
-        )
-        return F.when(F.size(F.array_distinct(names)) == size, array).otherwise(last)
-
-    return _let(items, choose)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
+    names = f"structs.{field}"
+    is_last = f"NOT array_contains(slice({names}, place + 2, size(structs)), candidate.{field})"
+    last = f"filter(structs, (candidate, place) -> {is_last})"
+    are_unique = f"size(array_distinct({names})) = size(structs)"
+    return let("structs", structs, f"if({are_unique}, structs, {last})")

@@ -4,114 +4,75 @@ Columns that end in ``_a`` describe control (arm 0), and those in ``_b`` treatme
 Variances are sample variances: null below two users, and exactly 0 for equal values.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Callable
 
 ARMS = {"a": 0, "b": 1}
 
-
-def moments(value: Column, label: str) -> list[Column]:
-    """Aggregates ``n_<label>``, ``mean_<label>`` and ``var_<label>`` of the non-null values."""
-    low, high = F.min(value), F.max(value)
-    return describe(label, F.count(value), F.avg(value), F.var_pop(value), low, high)
+SMALLER_ARM = "least(n_a, n_b)"
+DELTA = "(mean_b - mean_a)"
+# The variance and standard error of DELTA, without assuming that the arms vary alike.
+DELTA_VARIANCE = "(try_divide(var_a, n_a) + try_divide(var_b, n_b))"
+STD_ERROR = f"sqrt({DELTA_VARIANCE})"
 
 
-def arm_moments(value: Column) -> list[Column]:
-    """The ``moments`` of each arm, over rows that have an ``arm`` column."""
-    return [
-        column
-        for label, arm in ARMS.items()
-        for column in moments(F.when(F.col("arm") == arm, value), label)
-    ]
+def moments(value: str, label: str) -> dict[str, str]:
+    """Aggregates ``n_<label>``, ``mean_<label>`` and ``var_<label>`` of the non-null values."""
+    aggregates = (f"{name}({value})" for name in ("count", "avg", "var_pop", "min", "max"))
+    return describe(label, *aggregates)
 
 
-def partial_moments(value: Column) -> Column:
+def partial_moments(value: str) -> str:
     """An aggregate that summarises values for ``merged_moments``.
 
     Jobs that count a user under many keys summarise first and repeat the summaries instead.
     """
-    return F.struct(
-        F.count(value).alias("n"),
-        F.sum(value).alias("total"),
-        F.sum(value * value).alias("squares"),
-        F.min(value).alias("low"),
-        F.max(value).alias("high"),
-    )
+    squares = f"sum({value} * {value})"
+    return _part(f"count({value})", f"sum({value})", squares, f"min({value})", f"max({value})")
 
 
-def repeated(value: Column, times: Column) -> Column:
+def repeated(value: str, times: str) -> str:
     """The ``partial_moments`` of one value that occurs that many times, null if it never does."""
-    part = F.struct(
-        times.alias("n"),
-        (times * value).alias("total"),
-        (times * value * value).alias("squares"),
-        value.alias("low"),
-        value.alias("high"),
-    )
-    return F.when(times > 0, part)
+    part = _part(times, f"{times} * {value}", f"{times} * {value} * {value}", value, value)
+    return f"if({times} > 0, {part}, NULL)"
 
 
-def merged_moments(part: Column, label: str) -> list[Column]:
+def merged_moments(part: str, label: str) -> dict[str, str]:
     """The ``moments`` of all values behind the non-null ``partial_moments``."""
-    n = F.sum(part["n"])
-    mean = F.sum(part["total"]) / n
-    spread = F.greatest(F.sum(part["squares"]) / n - mean * mean, F.lit(0.0))
-    low, high = F.min(part["low"]), F.max(part["high"])
-    return describe(label, F.coalesce(n, F.lit(0)), mean, spread, low, high)
-
-
-def describe(
-    label: str, n: Column, mean: Column, spread: Column, low: Column, high: Column
-) -> list[Column]:
-    """Name a size, mean and population variance, keeping rounding noise out of constant arms."""
-    variance = F.when(low == high, 0.0).otherwise(F.try_divide(spread * n, n - 1))
-    return [
-        n.alias(f"n_{label}"),
-        F.when(low == high, low).otherwise(mean).alias(f"mean_{label}"),
-        F.when(n > 1, variance).alias(f"var_{label}"),
-    ]
-
+    n = f"sum({part}.n)"
+    mean = f"sum({part}.total) / {n}"
+    spread = f"greatest(sum({part}.squares) / {n} - pow({mean}, 2), 0)"
+    return describe(label, f"nvl({n}, 0)", mean, spread, f"min({part}.low)", f"max({part}.high)")
 
-def repeatable_sum(term: Column) -> Column:
-    """A sum of doubles that is the same in any order, because it adds them in fixed point.
 
-    The terms' absolute values must add up to less than 1,000.
-    """
-    scaled = term * 2.0**53
-    whole = scaled.cast("bigint")
-    fraction = ((scaled - whole) * 2.0**28).cast("bigint")
-    return (F.sum(whole) + F.sum(fraction) / 2.0**28) / 2.0**53
+def per_arm(aggregates: Callable[[str, str], dict[str, str]], value: str) -> dict[str, str]:
+    """Apply ``moments`` or ``merged_moments`` to each arm, over rows with an ``arm`` column."""
+    a, b = (aggregates(f"if(arm = {arm}, {value}, NULL)", x) for x, arm in ARMS.items())
+    return a | b
 
 
-def each_arm_has(users: int) -> Column:
-    """Whether both arms have at least that many users."""
-    return F.least("n_a", "n_b") >= users
-
-
-def delta() -> Column:
-    """Treatment's mean minus control's."""
-    return F.col("mean_b") - F.col("mean_a")
-
+def describe(label: str, n: str, mean: str, spread: str, low: str, high: str) -> dict[str, str]:
+    """Name a size, mean and population variance, keeping rounding noise out of constant arms."""
+    return {
+        f"n_{label}": n,
+        f"mean_{label}": f"if({low} = {high}, {low}, {mean})",
+        f"var_{label}": f"try_divide(if({low} = {high}, 0, {spread}) * {n}, {n} - 1)",
+    }
 
-def squared_error(label: str) -> Column:
-    """The estimated variance of one group's mean."""
-    return F.try_divide(f"var_{label}", f"n_{label}")
 
+def population_sd(label: str) -> str:
+    """A group's population standard deviation: 0 for one user and null for none."""
+    return f"if(n_{label} = 1, 0, sqrt(var_{label} * try_divide(n_{label} - 1, n_{label})))"
 
-def std_error() -> Column:
-    """The standard error of ``delta``, without assuming equal variances."""
-    return F.sqrt(squared_error("a") + squared_error("b"))
 
+def repeatable_sum(term: str) -> str:
+    """A sum of doubles that is the same in any order, because it adds them in fixed point.
 
-def welch_df() -> Column:
-    """The Welch-Satterthwaite degrees of freedom, null if both arms are constant."""
-    share_a = F.try_divide(squared_error("a"), squared_error("a") + squared_error("b"))
-    part_a = F.try_divide(share_a**2, F.col("n_a") - 1)
-    part_b = F.try_divide((1 - share_a) ** 2, F.col("n_b") - 1)
-    return 1 / (part_a + part_b)
+    The terms' absolute values must add up to less than 1,000.
+    """
+    scaled = f"(({term}) * {2**53}D)"
+    fraction = f"bigint(({scaled} - bigint({scaled})) * {2**28}D)"
+    return f"((sum(bigint({scaled})) + sum({fraction}) / {2**28}D) / {2**53}D)"
 
 
-def population_sd(label: str) -> Column:
-    """A group's population standard deviation: 0 for one user and null for none."""
-    n = F.col(f"n_{label}")
-    return F.when(n == 1, 0.0).otherwise(F.sqrt(squared_error(label) * (n - 1)))
+def _part(n: str, total: str, squares: str, low: str, high: str) -> str:
+    return f"struct({n} AS n, {total} AS total, {squares} AS squares, {low} AS low, {high} AS high)"

@@ -1,17 +1,13 @@
 """Time arithmetic that does not depend on the session's zone."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def period_of(time: Column, micros: int) -> Column:
+def period_of(time: str, micros: int) -> str:
     """The number of whole periods of that many microseconds since 1970, negative before."""
-    since_epoch = F.unix_micros(time)
-    return F.call_function("div", since_epoch - F.pmod(since_epoch, micros), F.lit(micros))
+    return f"((unix_micros({time}) - pmod(unix_micros({time}), {micros})) DIV {micros})"
 
 
-def utc_date(time: Column) -> Column:
+def utc_date(time: str) -> str:
     """The calendar date of a time in UTC."""
-    return F.date_from_unix_date(period_of(time, _MICROS_PER_DAY).cast("int"))
+    return f"date_from_unix_date(int({period_of(time, _MICROS_PER_DAY)}))"

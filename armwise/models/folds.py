@@ -1,9 +1,6 @@
 """Cross-fitting: users are dealt to folds, and each fold's model learns from the others."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-
-def fold_of_user(folds: int) -> Column:
+def fold_of_user(folds: int) -> str:
     """The user's fold. It depends on the id alone, so it is known for new users too."""
-    return F.pmod(F.xxhash64(F.lit("fold"), "user_id"), folds).cast("int")
+    return f"int(pmod(xxhash64('fold', user_id), {folds}))"

@@ -9,13 +9,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from armwise.concurrency import concurrently
-from armwise.functions.flags import arms_in_any
+from armwise.functions.flags import arm_labels, arms_in_any
+from armwise.functions.sql import formulas, named, total
 from armwise.models.folds import fold_of_user
-from armwise.operators.activity import total
 from armwise.operators.cohorts import segment
 from armwise.operators.stacking import stack
 from armwise.operators.values import count_values, rank_values, summarize
@@ -23,22 +22,28 @@ from armwise.scratch import materialize
 
 FOLDS = 3
 HORIZON_DAYS = 7
+_THRESHOLDS = {"messages_count": (0, 2, 6, 14, 30), "n_payments": (0, 1), "price_usd": (0, 5, 20)}
 _CELLS_PER_TASK = 200_000
 _LEAST_SCORE = 1e-6
 
 
 def first_day_examples(days: DataFrame) -> DataFrame:
     """Each user's first-day ``traits`` and ``label``, which is null until their week is over."""
-    user = Window.partitionBy("user_id").orderBy(F.unix_date("file_date"))
-    spent_after = F.sum("price_usd").over(user.rangeBetween(1, HORIZON_DAYS))
+    in_order = "PARTITION BY user_id ORDER BY unix_date(file_date)"
+    week_after = f"{in_order} RANGE BETWEEN 1 FOLLOWING AND {HORIZON_DAYS} FOLLOWING"
+    outlook = formulas(
+        day_no=f"row_number() OVER ({in_order})",
+        spent_after=f"sum(price_usd) OVER ({week_after})",
+        last_seen="max(file_date) OVER (PARTITION BY user_id)",
+    )
     firsts = materialize(
-        days.withColumns({"spent_after": spent_after, "day_no": F.row_number().over(user)})
-        .where(F.col("day_no") == 1)
-        .select("user_id", "file_date", "spent_after", _traits().alias("traits"))
+        days.withColumns(outlook)
+        .where("day_no = 1")
+        .select("user_id", "file_date", "spent_after", "last_seen", *named(traits=_traits()))
     )
-    is_over = F.col("file_date") + HORIZON_DAYS <= firsts.agg(F.max("file_date")).scalar()
-    paid = F.when(F.col("spent_after") > 0, 1).otherwise(0)
-    return firsts.select("user_id", "traits", F.when(is_over, paid).alias("label"))
+    label = f"if(file_date + {HORIZON_DAYS} <= last_day, if(spent_after > 0, 1, 0), NULL)"
+    dated = firsts.withColumn("last_day", firsts.selectExpr("max(last_seen)").scalar())
+    return dated.select("user_id", "traits", *named(label=label))
 
 
 @dataclass(frozen=True)
@@ -51,10 +56,11 @@ class PropensityModel:
     def fit(cls, examples: DataFrame) -> "PropensityModel":
         """Fit on the labelled examples. Users with equal traits become one weighted row."""
         spark = examples.sparkSession
-        labelled = examples.where(F.col("label").isNotNull()).withColumn("fold", fold_of_user(FOLDS))
-        cells = materialize(labelled.groupBy("fold", "traits", "label").count())
-        sizes = F.count("*"), total("count"), total(F.col("count") * F.col("label"))
-        n_cells, users, payers = cells.agg(*sizes).first()
+        labelled = examples.where("label IS NOT NULL")
+        cells = labelled.groupBy(*named(fold=fold_of_user(FOLDS)), "traits", "label").count()
+        cells = materialize(cells)
+        sizes = cells.selectExpr("count(*)", total("count"), total("count", "label = 1"))
+        n_cells, users, payers = sizes.first()
         rate = (payers + 1) / (users + 2)
         regression = LogisticRegression(
             weightCol="count",
@@ -69,7 +75,7 @@ class PropensityModel:
         )
 
         def fit_without(fold: int) -> PipelineModel:
-            training = stack(cells.where(F.col("fold") != fold), prior)
+            training = stack(cells.where(f"fold <> {fold}"), prior)
             pipeline = Pipeline(stages=[hashing.copy(), regression.copy()])
             return pipeline.fit(training.coalesce(n_cells // _CELLS_PER_TASK + 1))
 
@@ -83,54 +89,40 @@ class PropensityModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model to a folder that holds none yet."""
-        paths = (f"{folder}/fold-{fold}" for fold in range(FOLDS))
-        concurrently(spark, *(partial(model.save, path) for model, path in zip(self.by_fold, paths)))
+        folds = enumerate(self.by_fold)
+        concurrently(spark, *(partial(model.save, f"{folder}/fold-{n}") for n, model in folds))
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Add each user's chance of paying as ``score``, whether or not they have a label."""
-        fold = fold_of_user(FOLDS)
-        scored = (model.transform(examples.where(fold == n)) for n, model in enumerate(self.by_fold))
-        chance = vector_to_array(F.col("probability"))[1]
-        score = F.least(F.greatest(chance, F.lit(_LEAST_SCORE)), F.lit(1 - _LEAST_SCORE))
-        return stack(*(rows.select(*examples.columns, score.alias("score")) for rows in scored))
+        fold, folds = fold_of_user(FOLDS), enumerate(self.by_fold)
+        score = f"least(greatest(chances[1], {_LEAST_SCORE}), 1 - {_LEAST_SCORE})"
+        return (
+            stack(*(model.transform(examples.where(f"{fold} = {n}")) for n, model in folds))
+            .withColumn("chances", vector_to_array("probability"))
+            .select(*examples.columns, *named(score=score))
+        )
 
 
 def held_out_quality(scored: DataFrame) -> DataFrame:
     """One row that judges scores by their labels: calibration, log loss and the exact ROC area."""
-    label, score = F.col("label"), F.col("score")
-    rate = F.avg(label)
-    as_arms = scored.select(
-        F.lit("payers").alias("experiment"),
-        F.lit("score").alias("metric"),
-        label.alias("arm"),
-        score.alias("value"),
-    )
     # The area under the ROC curve is the rank test's chance that a payer has the higher score.
-    area = 1 - F.try_divide("u_statistic", F.col("n_a").cast("double") * F.col("n_b"))
-    roc_auc = summarize(rank_values(count_values(as_arms))).agg(F.max(area)).scalar()
-    return scored.agg(
-        F.count("*").alias("n_users"),
-        rate.alias("mean_label"),
-        F.avg(score).alias("mean_score"),
-        F.avg(-F.ln(F.when(label == 1, score).otherwise(1 - score))).alias("log_loss"),
-        (-rate * F.ln(rate) - (1 - rate) * F.ln(1 - rate)).alias("constant_log_loss"),
-    ).withColumn("roc_auc", roc_auc)
-
-
-def _traits() -> Column:
-    """A day as words. An amount gives one word for each threshold that it passes."""
+    as_arms = scored.select(*named(experiment="''", metric="''", arm="label", value="score"))
+    ranks = summarize(rank_values(count_values(as_arms)))
+    area = ranks.selectExpr("max(1 - try_divide(u_statistic, double(n_a) * n_b))").scalar()
+    quality = named(
+        n_users="count(*)",
+        mean_label="avg(label)",
+        mean_score="avg(score)",
+        log_loss="avg(-ln(if(label = 1, score, 1 - score)))",
+        constant_log_loss="-avg(label) * ln(avg(label)) - avg(1 - label) * ln(avg(1 - label))",
+    )
+    return scored.agg(*quality).withColumn("roc_auc", area)
 
-    def above(column: str, *thresholds: int) -> list[Column]:
-        return [F.when(F.col(column) > limit, f"{column}>{limit}") for limit in thresholds]
 
-    words = F.array(
-        *(F.concat(F.lit(f"{trait}="), segment(trait)) for trait in ("platform", "country")),
-        *above("messages_count", 0, 2, 6, 14, 30),
-        *above("n_payments", 0, 1),
-        *above("price_usd", 0, 5, 20),
-    )
-    arms = F.transform(
-        arms_in_any(F.col("assignments")),
-        lambda item: F.concat_ws("=", item["experiment"], item["arm"].cast("string")),
-    )
-    return F.concat(F.array_compact(words), F.sort_array(arms))
+def _traits() -> str:
+    """A day as words. An amount gives one word for each threshold that it passes."""
+    words = [f"'{trait}=' || {segment(trait)}" for trait in ("platform", "country")]
+    for amount, thresholds in _THRESHOLDS.items():
+        words += [f"if({amount} > {limit}, '{amount}>{limit}', NULL)" for limit in thresholds]
+    arms = arm_labels(f"array_distinct({arms_in_any('assignments')})")
+    return f"concat(array_compact(array({', '.join(words)})), {arms})"

@@ -3,12 +3,18 @@
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from armwise.functions.sql import named
 from armwise.operators.cohorts import segment
 from armwise.operators.metrics import RETENTION
 
-TERMS = ["intercept", "arm", "ios", "android", "weekend"]
+TERMS = {
+    "intercept": "1",
+    "arm": "arm",
+    "ios": f"{segment('platform')} = 'ios'",
+    "android": f"{segment('platform')} = 'android'",
+    "weekend": "weekday(first_day) >= 5",
+}
 
 
 def adjusted_retention_effect(cohorts: DataFrame) -> DataFrame:
@@ -17,12 +23,9 @@ def adjusted_retention_effect(cohorts: DataFrame) -> DataFrame:
     All terms are indicators, so Spark reduces an experiment's users to at most twelve cells, and
     the fit on those is exactly the fit on the users.
     """
-    platform = segment("platform")
-    is_weekend = F.weekday("first_day") >= 5
-    terms = [F.lit(1), F.col("arm"), platform == "ios", platform == "android", is_weekend]
-    cells = cohorts.groupBy(
-        "experiment", *(term.cast("double").alias(name) for term, name in zip(terms, TERMS))
-    ).agg(F.count("*").alias("users"), F.sum(F.col("metrics")[RETENTION.name]).alias("retained"))
+    terms = named(**{name: f"double({term})" for name, term in TERMS.items()})
+    outcomes = named(users="count(*)", retained=f"sum(metrics.{RETENTION.name})")
+    cells = cohorts.groupBy("experiment", *terms).agg(*outcomes)
     return cells.groupBy("experiment").applyInArrow(
         _fit, "experiment string, term string, coefficient double, std_error double"
     )
@@ -45,7 +48,7 @@ def _fit(cells: pa.Table) -> pa.Table:
     fit = pa.table(
         {
             "experiment": pa.repeat(cells["experiment"][0], len(TERMS)),
-            "term": TERMS,
+            "term": list(TERMS),
             "coefficient": weights,
             "std_error": np.sqrt(np.diag(np.linalg.inv(curvature))),
         }

@@ -6,20 +6,19 @@ Departures within two standard errors are taken for noise, and larger ones are s
 non-negative garrote). The model is a table, and one aggregation fits all experiments and folds.
 """
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from armwise.functions.moments import (
-    ARMS,
-    delta,
-    each_arm_has,
+    DELTA,
+    DELTA_VARIANCE,
+    SMALLER_ARM,
     merged_moments,
     partial_moments,
-    std_error,
+    per_arm,
 )
+from armwise.functions.sql import by_name, formulas, named, quoted, total
 from armwise.models.folds import fold_of_user
 from armwise.operators.cohorts import segment
-from armwise.operators.metrics import by_name
 from armwise.scratch import lookup_table
 
 FOLDS = 5
@@ -27,42 +26,42 @@ MIN_ARM_USERS = 100
 # Below this many users in an arm, a segment's own variance is too unreliable to judge it by.
 MIN_SEGMENT_USERS = 30
 
+_DIMENSIONS = {
+    "overall": "'everyone'",
+    "platform": segment("platform"),
+    "country": segment("country"),
+    "first_weekday": "dayname(first_day)",
+}
+_MODEL_KEY = ["experiment", "fold", "dimension", "segment"]
 
-def fit_uplift(cohorts: DataFrame, outcome: Column) -> DataFrame:
+
+def fit_uplift(cohorts: DataFrame, outcome: str) -> DataFrame:
     """The ``effect`` of each ``dimension`` and ``segment``, per experiment and held-out ``fold``.
 
     Only experiments with ``MIN_ARM_USERS`` in each arm get a model.
     """
-    parts = (
-        cohorts.select("*", F.explode(by_name(_dimensions())).alias("dimension", "segment"))
-        .groupBy("experiment", "arm", "dimension", "segment", fold_of_user(FOLDS).alias("own_fold"))
-        .agg(partial_moments(outcome).alias("part"))
-    )
-
-    def training_moments(x: str) -> list[Column]:
-        is_used = (F.col("arm") == ARMS[x]) & (F.col("own_fold") != F.col("fold"))
-        return merged_moments(F.when(is_used, F.col("part")), x)
 
-    def overall(value: Column) -> Column:
-        model = Window.partitionBy("experiment", "fold")
-        return F.max(F.when(is_overall, value)).over(model)
+    def overall(value: str) -> str:
+        return f"max(if(dimension = 'overall', {value}, NULL)) OVER (PARTITION BY experiment, fold)"
 
-    is_overall, departure = F.col("dimension") == "overall", F.col("departure")
-    users, treated = F.sum("part.n"), F.sum(F.col("part.n") * F.col("arm"))
-    kept = F.greatest(1 - F.try_divide(4 * std_error() ** 2, departure**2), F.lit(0.0))
-    shrunk = F.when(each_arm_has(MIN_SEGMENT_USERS) & (kept > 0), kept * departure)
+    training = per_arm(merged_moments, "if(own_fold <> fold, part, NULL)")
+    with_held_out = f"least({total('part.n', 'arm = 0')}, {total('part.n', 'arm = 1')})"
+    effect = f"""CASE
+        WHEN dimension = 'overall' THEN {DELTA}
+        WHEN {SMALLER_ARM} >= {MIN_SEGMENT_USERS} AND pow(departure, 2) > 4 * {DELTA_VARIANCE}
+        THEN departure - 4 * {DELTA_VARIANCE} / departure
+    END"""
     return (
-        parts.withColumn("fold", F.explode(F.lit(list(range(FOLDS)))))
-        .groupBy("experiment", "fold", "dimension", "segment")
-        .agg(
-            *training_moments("a"),
-            *training_moments("b"),
-            F.least(treated, users - treated).alias("smaller_arm"),
-        )
-        .withColumns({"departure": delta() - overall(delta()), "size": overall(F.col("smaller_arm"))})
-        .withColumn("effect", F.when(is_overall, delta()).otherwise(shrunk))
-        .where((F.col("size") >= MIN_ARM_USERS) & F.col("effect").isNotNull())
-        .select("experiment", "fold", "dimension", "segment", "effect")
+        cohorts.selectExpr("*", f"explode({by_name(_DIMENSIONS)}) AS (dimension, segment)")
+        .groupBy("experiment", "arm", "dimension", "segment", *named(own_fold=fold_of_user(FOLDS)))
+        .agg(*named(part=partial_moments(outcome)))
+        .selectExpr("*", f"explode(sequence(0, {FOLDS - 1})) AS fold")
+        .groupBy(_MODEL_KEY)
+        .agg(*named(**training, arm_users=with_held_out))
+        .withColumns(formulas(departure=f"{DELTA} - {overall(DELTA)}", size=overall("arm_users")))
+        .where(f"size >= {MIN_ARM_USERS}")
+        .select(*_MODEL_KEY, *named(effect=effect))
+        .where("effect IS NOT NULL")
     )
 
 
@@ -73,22 +72,12 @@ def score_uplift(users: DataFrame, model: DataFrame) -> DataFrame:
     and ``platform``. A segment that the model does not know adds nothing.
     """
     model = lookup_table(model)
-    scored = users.withColumns({"fold": fold_of_user(FOLDS), "uplift": F.lit(0.0)})
-    for name, own_segment in _dimensions().items():
-        keyed = scored.withColumns({"dimension": F.lit(name), "segment": own_segment})
-        how = "inner" if name == "overall" else "left"
+    scored = users.withColumns(formulas(fold=fold_of_user(FOLDS), uplift="0D"))
+    for name, own_segment in _DIMENSIONS.items():
         scored = (
-            keyed.join(model, ["experiment", "fold", "dimension", "segment"], how)
-            .withColumn("uplift", F.col("uplift") + F.coalesce("effect", F.lit(0.0)))
+            scored.withColumns(formulas(dimension=quoted(name), segment=own_segment))
+            .join(model, _MODEL_KEY, "inner" if name == "overall" else "left")
+            .withColumns(formulas(uplift="uplift + coalesce(effect, 0)"))
             .drop("effect")
         )
     return scored.select(*users.columns, "uplift")
-
-
-def _dimensions() -> dict[str, Column]:
-    return {
-        "overall": F.lit("everyone"),
-        "platform": segment("platform"),
-        "country": segment("country"),
-        "first_weekday": F.dayname("first_day"),
-    }

@@ -4,10 +4,10 @@ Rows match on ``user_id`` and ``file_date``. Activity on a day without a snapsho
 enrolled users without activity stay, with zeros.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from armwise.functions.flags import arms_text
+from armwise.functions.sql import formulas, named, total
 from armwise.operators.stacking import stack
 from armwise.scratch import lookup_table
 from armwise.settings import Settings
@@ -15,48 +15,44 @@ from armwise.settings import Settings
 USER_DAY = ["user_id", "file_date"]
 MONEY = "decimal(28, 6)"
 
+# The amounts of a row of ``day_totals``, as often as ``join_activity`` repeats them.
+REPEATED_MESSAGES = "cast(messages_count AS decimal(19)) * (n_snapshots * greatest(n_payments, 1))"
+REPEATED_PRICE = "price_usd * (n_snapshots * greatest(message_rows, 1))"
+
 # A user-day's message rows, and its payments, are joined in shards of about this many rows.
 SHARD_ROWS = 1_000
 
 
-def total(amount: Column | str) -> Column:
-    """A sum that is 0 where there is nothing to add."""
-    return F.coalesce(F.sum(amount), F.lit(0))
-
-
 def daily_messages(messages: DataFrame) -> DataFrame:
     """The number of ``message_rows`` of each user-day, and their total ``messages_count``."""
-    return messages.groupBy(USER_DAY).agg(
-        F.count("*").alias("message_rows"), F.sum("messages_count").alias("messages_count")
-    )
+    sums = named(message_rows="count(*)", messages_count="sum(messages_count)")
+    return messages.groupBy(USER_DAY).agg(*sums)
 
 
 def daily_payments(payments: DataFrame) -> DataFrame:
     """The ``n_payments`` of each user-day, and their total ``price_usd``."""
-    return payments.groupBy(USER_DAY).agg(
-        F.count("*").alias("n_payments"), F.sum("price_usd").alias("price_usd")
-    )
+    return payments.groupBy(USER_DAY).agg(*named(n_payments="count(*)", price_usd="sum(price_usd)"))
 
 
 def day_totals(latest: DataFrame, *daily: DataFrame) -> DataFrame:
     """One row per user-day of any input: its snapshots, and the amounts of the ``daily`` tables.
 
+    ``profile`` holds the descriptive columns of the day's first snapshot, and sorts by date.
+
     Each input has at most one row per user and file, so even the busiest user is small here. The
     rows are partitioned by user once, and later steps per user need no further shuffle.
     """
-    snapshots = latest.select(*USER_DAY, "assignment", _profile(latest).alias("profile"))
+    bookkeeping = {*USER_DAY, "file_name", "line_no", "ts", "assignment"}
+    traits = ["file_date", "file_name", *(f"`{c}`" for c in latest.columns if c not in bookkeeping)]
+    snapshots = latest.selectExpr(*USER_DAY, "assignment", f"({', '.join(traits)}) AS profile")
     amounts = [name for table in daily for name in table.columns if name not in USER_DAY]
-    return (
-        stack(snapshots, *daily)
-        .repartition("user_id")
-        .groupBy(USER_DAY)
-        .agg(
-            F.count("assignment").alias("n_snapshots"),
-            F.collect_list("assignment").alias("assignments"),
-            F.min("profile").alias("profile"),
-            *(total(name).alias(name) for name in amounts),
-        )
+    sums = named(
+        n_snapshots="count(assignment)",
+        assignments="collect_list(assignment)",
+        profile="min(profile)",
+        **{name: total(name) for name in amounts},
     )
+    return stack(snapshots, *daily).repartition("user_id").groupBy(USER_DAY).agg(*sums)
 
 
 def user_days(totals: DataFrame, settings: Settings) -> DataFrame:
@@ -65,21 +61,10 @@ def user_days(totals: DataFrame, settings: Settings) -> DataFrame:
     Under the classic rules these are the sums over ``join_activity``, which repeats rows. They
     are worked out from the row counts, without making those rows.
     """
-    days = totals.where(F.col("n_snapshots") > 0)
+    days = totals.where("n_snapshots > 0")
     if settings.corrected:
-        return days.withColumn("price_usd", F.col("price_usd").cast(MONEY))
-    return days.withColumns({"messages_count": repeated_messages(), "price_usd": repeated_price()})
-
-
-def repeated_messages() -> Column:
-    """The messages of a row of ``day_totals``, as often as ``join_activity`` repeats them."""
-    repeats = F.col("n_snapshots") * F.greatest("n_payments", F.lit(1))
-    return F.col("messages_count").cast("decimal(19, 0)") * repeats
-
-
-def repeated_price() -> Column:
-    """The revenue of a row of ``day_totals``, as often as ``join_activity`` repeats it."""
-    return F.col("price_usd") * (F.col("n_snapshots") * F.greatest("message_rows", F.lit(1)))
+        return days.withColumns(formulas(price_usd=f"cast(price_usd AS {MONEY})"))
+    return days.withColumns(formulas(messages_count=REPEATED_MESSAGES, price_usd=REPEATED_PRICE))
 
 
 def join_activity(latest: DataFrame, messages: DataFrame, payments: DataFrame) -> DataFrame:
@@ -92,25 +77,26 @@ def join_activity(latest: DataFrame, messages: DataFrame, payments: DataFrame) -
     busy = lookup_table(_busy_days(messages, payments))
     keys = [*USER_DAY, "message_shard", "payment_shard"]
 
-    def sharded(rows: DataFrame, **hashed_by: Column) -> DataFrame:
-        rows = rows.where(F.col("user_id").isNotNull()).join(busy, USER_DAY, "left")
+    def sharded(rows: DataFrame, **hashed_by: str) -> DataFrame:
+        rows = rows.where("user_id IS NOT NULL").join(busy, USER_DAY, "left")
         for side in ("message", "payment"):
-            shards = F.coalesce(f"{side}_shards", F.lit(1))
-            every = F.explode(F.sequence(F.lit(0), shards - 1))
-            shard = F.pmod(hashed_by[side], shards) if side in hashed_by else every
-            rows = rows.withColumn(f"{side}_shard", shard)
+            shards = f"coalesce({side}_shards, 1)"
+            if side in hashed_by:
+                shard = f"pmod(xxhash64({hashed_by[side]}), {shards})"
+            else:
+                shard = f"explode(sequence(0, {shards} - 1))"
+            rows = rows.selectExpr("*", f"{shard} AS {side}_shard")
         return rows
 
-    arms = arms_text(F.col("assignment")).alias("arms")
-    snapshots = sharded(latest.select(*USER_DAY, "file_name", arms))
-    bundles = sharded(_bundles(messages), message=F.xxhash64("messages_count", "bundle"))
-    paid = sharded(payments, payment=F.xxhash64("file_name", "line_no"))
+    snapshots = sharded(latest.select(*USER_DAY, "file_name", *named(arms=arms_text("assignment"))))
+    bundles = sharded(_bundles(messages), message="messages_count, bundle")
+    paid = sharded(payments, payment="file_name, line_no")
     return (
         snapshots.join(bundles.select(*keys, "messages_count", "copies"), keys, "left")
-        .where(F.col("copies").isNotNull() | F.col("message_shards").isNull())
+        .where("copies IS NOT NULL OR message_shards IS NULL")
         .join(paid.select(*keys, "line_no", "insert_id", "price_usd"), keys, "left")
-        .where(F.col("line_no").isNotNull() | F.col("payment_shards").isNull())
-        .withColumn("copy", F.explode_outer(F.sequence(F.lit(1), "copies")))
+        .where("line_no IS NOT NULL OR payment_shards IS NULL")
+        .selectExpr("*", "explode_outer(sequence(1, copies)) AS copy")
         .select(*USER_DAY, "file_name", "arms", "messages_count", "insert_id", "price_usd")
         .fillna(0, ["messages_count", "price_usd"])
     )
@@ -118,35 +104,25 @@ def join_activity(latest: DataFrame, messages: DataFrame, payments: DataFrame) -
 
 def _busy_days(messages: DataFrame, payments: DataFrame) -> DataFrame:
     """The user-days that need several shards, with null for a side that does not."""
-
-    def shards(rows: str) -> Column:
-        return F.when(F.sum(rows) > SHARD_ROWS, F.ceil(F.sum(rows) / SHARD_ROWS))
-
-    one = F.lit(1)
+    sides = {"message": messages, "payment": payments}
+    shards = {
+        f"{side}_shards": f"if(count({side}) > {SHARD_ROWS}, count({side}) DIV {SHARD_ROWS} + 1, NULL)"
+        for side in sides
+    }
     return (
-        stack(
-            messages.select(*USER_DAY, one.alias("messages")),
-            payments.select(*USER_DAY, one.alias("payments")),
-        )
+        stack(*(rows.selectExpr(*USER_DAY, f"1 AS {side}") for side, rows in sides.items()))
         .groupBy(USER_DAY)
-        .agg(shards("messages").alias("message_shards"), shards("payments").alias("payment_shards"))
-        .dropna(how="all", subset=["message_shards", "payment_shards"])
+        .agg(*named(**shards))
+        .dropna(how="all", subset=list(shards))
     )
 
 
 def _bundles(messages: DataFrame) -> DataFrame:
     """Equal message rows as numbered bundles of ``copies``: having no key, they hash alike."""
-    size = F.lit(max(1, SHARD_ROWS // 10))
+    size = max(1, SHARD_ROWS // 10)
     return (
         messages.groupBy(*USER_DAY, "messages_count")
         .count()
-        .withColumn("bundle", F.explode(F.sequence(F.lit(0), F.col("count") - 1, size)))
-        .withColumn("copies", F.least(F.col("count") - F.col("bundle"), size))
+        .selectExpr("*", f"explode(sequence(0, count - 1, {size})) AS bundle")
+        .selectExpr("*", f"least(count - bundle, {size}) AS copies")
     )
-
-
-def _profile(latest: DataFrame) -> Column:
-    """A snapshot's descriptive columns, ordered so that the least is the user's first."""
-    bookkeeping = {"user_id", "file_date", "file_name", "line_no", "ts", "assignment"}
-    traits = [name for name in latest.columns if name not in bookkeeping]
-    return F.struct("file_date", "file_name", *traits)

@@ -2,15 +2,14 @@
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from armwise.functions.distributions import normal_two_sided
-from armwise.functions.flags import arms_in_all, arms_in_any, is_enrolled
-from armwise.functions.moments import ARMS
+from armwise.functions.flags import arms_in_any, is_enrolled
+from armwise.functions.sql import formulas, named, quoted, total
 from armwise.functions.time import utc_date
-from armwise.operators.activity import MONEY, repeated_messages, repeated_price, total
-from armwise.operators.payments import debounce_payments, delivery_order
+from armwise.operators.activity import MONEY, REPEATED_MESSAGES, REPEATED_PRICE
+from armwise.operators.payments import DELIVERY_ORDER, debounce_payments
 from armwise.operators.stacking import stack
 from armwise.scratch import materialize
 from armwise.settings import Settings
@@ -18,26 +17,16 @@ from armwise.settings import Settings
 
 def duplicate_payments(payments: DataFrame) -> DataFrame:
     """Each ``insert_id`` that came more than once, and the money that its repeats stand for."""
-    price = F.coalesce("price_usd", F.lit(0))
-    content = F.struct("user_id", "price_usd")
-    per_file = payments.groupBy("insert_id", "file_name").agg(
-        F.count("*").alias("n_rows"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.min(content).alias("least"),
-        F.max(content).alias("greatest"),
-        F.sum(price).alias("usd"),
-        F.min(F.struct(*delivery_order(), price.alias("usd"))).alias("kept"),
+    price, content = "coalesce(price_usd, 0)", "(user_id, price_usd)"
+    findings = named(
+        n_rows="count(*)",
+        n_files="count(DISTINCT file_name)",
+        first_ts="min(ts)",
+        last_ts="max(ts)",
+        conflicting=f"min({content}) <> max({content})",
+        dropped_usd=_money(f"sum({price}) - min_by({price}, ({DELIVERY_ORDER}))"),
     )
-    per_id = per_file.groupBy("insert_id").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.count("*").alias("n_files"),
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
-        (F.min("least") != F.max("greatest")).alias("conflicting"),
-        (F.sum("usd") - F.min("kept")["usd"]).cast(MONEY).alias("dropped_usd"),
-    )
-    return per_id.where(F.col("n_rows") > 1)
+    return payments.groupBy("insert_id").agg(*findings).where("n_rows > 1")
 
 
 def rapid_payments(deduplicated: DataFrame, settings: Settings) -> DataFrame:
@@ -45,88 +34,83 @@ def rapid_payments(deduplicated: DataFrame, settings: Settings) -> DataFrame:
 
     ``deduplicated`` is read three times and should be materialized.
     """
-    stages = _stages(
+
+    def lost(amount: str, rules: str) -> str:
+        before, after = (total(amount, f"stage = '{stage}'") for stage in ("all", rules))
+        return f"{before} - {after}"
+
+    stages = _labelled(
+        "stage",
         all=deduplicated,
         classic=debounce_payments(deduplicated, replace(settings, corrected=False)),
         corrected=debounce_payments(deduplicated, replace(settings, corrected=True)),
     )
-    one, price = F.lit(1), F.col("price_usd")
-    return stages.groupBy("file_date").agg(
-        _at("all", one).alias("n_payments"),
-        (_at("all", one) - _at("classic", one)).alias("n_dropped"),
-        (_at("all", price) - _at("classic", price)).cast(MONEY).alias("dropped_usd"),
-        (_at("all", one) - _at("corrected", one)).alias("n_double_taps"),
-        (_at("all", price) - _at("corrected", price)).cast(MONEY).alias("double_tap_usd"),
+    findings = named(
+        n_payments="count_if(stage = 'all')",
+        n_dropped=lost("1", "classic"),
+        dropped_usd=_money(lost("price_usd", "classic")),
+        n_double_taps=lost("1", "corrected"),
+        double_tap_usd=_money(lost("price_usd", "corrected")),
     )
+    return stages.groupBy("file_date").agg(*findings)
 
 
 def arm_changes(users: DataFrame, experiments: DataFrame) -> DataFrame:
     """Per experiment, the users who stayed, switched arm, lacked the flag at times, or always."""
-    assignments, experiment = F.col("assignments"), F.col("experiment")
-    arms_seen = F.size(F.filter("seen", lambda name: name == experiment))
-    is_stable = F.array_contains("stable", experiment)
-
-    def users_if(condition: Column) -> Column:
-        return total(F.when(condition, F.col("count")))
-
+    has_switched = "array_min(own) < array_max(own)"
+    classes = named(
+        n_seen="sum(count)",
+        n_stable=total("count", f"NOT {has_switched} AND size(own) = size(assignments)"),
+        n_switched=total("count", has_switched),
+        n_partly_assigned=total("count", f"NOT {has_switched} AND size(own) < size(assignments)"),
+    )
     # The null name is appended for every user, so its row counts them all.
     counts = materialize(
         users.groupBy("assignments")
         .count()
-        .withColumn("seen", arms_in_any(assignments)["experiment"])
-        .withColumn("stable", arms_in_all(assignments)["experiment"])
-        .withColumn("experiment", F.explode(F.array_append(F.array_distinct("seen"), None)))
+        .selectExpr("*", f"{arms_in_any('assignments')} AS seen")
+        .selectExpr("*", "explode(array_append(array_distinct(seen.experiment), NULL)) AS experiment")
+        .selectExpr("*", "filter(seen, entry -> entry.experiment = experiment).arm AS own")
         .groupBy("experiment")
-        .agg(
-            F.sum("count").alias("n_seen"),
-            users_if(is_stable).alias("n_stable"),
-            users_if(arms_seen == 2).alias("n_switched"),
-            users_if(~is_stable & (arms_seen == 1)).alias("n_partly_assigned"),
-        )
+        .agg(*classes)
     )
-    everyone = counts.where(experiment.isNull()).agg(total("n_seen")).scalar()
+    everyone = counts.selectExpr(total("n_seen", "experiment IS NULL")).scalar()
     return (
         experiments.select("experiment")
         .join(counts, "experiment", "left")
         .fillna(0)
-        .withColumn("n_never_assigned", everyone - F.col("n_seen"))
-        .drop("n_seen")
+        .withColumn("n_users", everyone)
+        .selectExpr("* EXCEPT (n_users, n_seen)", "n_users - n_seen AS n_never_assigned")
     )
 
 
 def snapshot_outcomes(assigned: DataFrame) -> DataFrame:
     """Per file, how many snapshots are unreadable, not enrolled, anonymous, superseded or kept."""
-    assignment, has_user = F.col("assignment"), F.col("user_id").isNotNull()
-    per_user = assigned.groupBy("user_id", "file_name").agg(
-        F.count("*").alias("rows"),
-        F.count(assignment).alias("readable"),
-        F.count_if(is_enrolled(assignment)).alias("enrolled"),
+    per_user = named(
+        sent="count(*)",
+        readable="count(assignment)",
+        enrolled=f"count_if({is_enrolled('assignment')})",
     )
-    rows, readable, enrolled = F.col("rows"), F.col("readable"), F.col("enrolled")
-    is_kept = has_user & (enrolled > 0)
-    return per_user.groupBy("file_name").agg(
-        total(rows).alias("n_rows"),
-        total(rows - readable).alias("n_unreadable"),
-        total(readable - enrolled).alias("n_not_enrolled"),
-        total(F.when(~has_user, enrolled)).alias("n_no_user"),
-        total(F.when(is_kept, enrolled - 1)).alias("n_superseded"),
-        F.count_if(is_kept).alias("n_kept"),
-        F.max(F.when(has_user, rows).otherwise(0)).alias("max_user_rows"),
+    is_kept = "user_id IS NOT NULL AND enrolled > 0"
+    per_file = named(
+        n_rows="sum(sent)",
+        n_unreadable="sum(sent - readable)",
+        n_not_enrolled="sum(readable - enrolled)",
+        n_no_user=total("enrolled", "user_id IS NULL"),
+        n_superseded=total("enrolled - 1", is_kept),
+        n_kept=f"count_if({is_kept})",
+        max_user_rows="max(if(user_id IS NULL, 0, sent))",
     )
+    return assigned.groupBy("user_id", "file_name").agg(*per_user).groupBy("file_name").agg(*per_file)
 
 
 def late_rows(**datasets: DataFrame) -> DataFrame:
     """Per dataset and day, the rows by how many days their file's date lags their own time."""
-    lag = F.datediff("file_date", utc_date(F.col("ts"))).alias("lag_days")
-    labelled = (
-        rows.select(F.lit(name).alias("dataset"), "file_date", lag) for name, rows in datasets.items()
-    )
-    whole_day = F.sum("n_rows").over(Window.partitionBy("dataset", "file_date"))
     return (
-        stack(*labelled)
-        .groupBy("dataset", "file_date", "lag_days")
-        .agg(F.count("*").alias("n_rows"))
-        .withColumn("row_share", F.col("n_rows") / whole_day)
+        _labelled("dataset", **datasets)
+        .groupBy("dataset", "file_date", *named(lag_days=f"datediff(file_date, {utc_date('ts')})"))
+        .agg(*named(n_rows="count(*)"))
+        .selectExpr("*", "n_rows / sum(n_rows) OVER (PARTITION BY dataset, file_date) AS row_share")
     )
 
 
@@ -135,83 +119,65 @@ def reconcile_totals(payments: DataFrame, deduplicated: DataFrame, totals: DataF
 
     ``totals`` are the ``day_totals`` of all messages and of the cleaned payments.
     """
-    is_matched = F.col("n_snapshots") > 0
-    price, messages = F.col("price_usd"), F.col("messages_count")
-
-    def measure(name: str, rows: str, raw: Column, clean: Column, final: Column) -> Column:
-        amounts = {"raw": raw, "unique": raw, "clean": clean, "matched": F.when(is_matched, clean)}
-        columns = (value.cast(MONEY).alias(key) for key, value in (amounts | {"final": final}).items())
-        return F.struct(F.lit(name).alias("measure"), F.col(rows).alias("rows"), *columns)
-
-    def revenue(rows: DataFrame, stage: str) -> DataFrame:
-        return rows.select(F.lit("revenue").alias("measure"), "file_date", price.alias(stage))
-
-    def step(name: str, before: str, after: str) -> Column:
-        return (total(before) - total(after)).cast(MONEY).alias(name)
-
-    measures = F.array(
-        measure("revenue", "n_payments", F.lit(0), price, repeated_price()),
-        measure("messages", "message_rows", messages, messages, repeated_messages()),
-    )
-    cleaned = totals.select("file_date", F.inline(measures)).where(F.col("rows") > 0)
-    return (
-        stack(cleaned, revenue(payments, "raw"), revenue(deduplicated, "unique"))
-        .groupBy("measure", "file_date")
-        .agg(
-            total("raw").cast(MONEY).alias("raw_total"),
-            step("lost_duplicate", "raw", "unique"),
-            step("lost_rapid", "unique", "clean"),
-            step("lost_unmatched", "clean", "matched"),
-            step("overcounted", "final", "matched"),
-            total("final").cast(MONEY).alias("final_total"),
-        )
-    )
+    messages, nothing = _money("messages_count"), _money("0")
+    measures = f"""stack(2,
+        'revenue', n_payments, {nothing}, {nothing}, {_money("price_usd")}, {_money(REPEATED_PRICE)},
+        'messages', message_rows, {messages}, {messages}, {messages}, {_money(REPEATED_MESSAGES)}
+    ) AS (measure, n_rows, raw, deduplicated, clean, final)"""
+    amounts = stack(
+        totals.selectExpr("file_date", "n_snapshots", measures).where("n_rows > 0"),
+        payments.selectExpr("'revenue' AS measure", "file_date", "price_usd AS raw"),
+        deduplicated.selectExpr("'revenue' AS measure", "file_date", "price_usd AS deduplicated"),
+    )
+    matched = total("clean", "n_snapshots > 0")
+    steps = {
+        "raw_total": total("raw"),
+        "lost_duplicate": f"{total('raw')} - {total('deduplicated')}",
+        "lost_rapid": f"{total('deduplicated')} - {total('clean')}",
+        "lost_unmatched": f"{total('clean')} - {matched}",
+        "overcounted": f"{total('final')} - {matched}",
+        "final_total": total("final"),
+    }
+    exact = named(**{name: _money(step) for name, step in steps.items()})
+    return amounts.groupBy("measure", "file_date").agg(*exact)
 
 
 def sample_ratio(cohorts: DataFrame, experiments: DataFrame, plans: DataFrame) -> DataFrame:
     """A chi-square test of each experiment's arm sizes against its planned share of treatment."""
-    sizes = cohorts.groupBy("experiment").agg(
-        *(F.count_if(F.col("arm") == arm).alias(f"n_{x}") for x, arm in ARMS.items())
+    sizes = named(n_a="count_if(arm = 0)", n_b="count_if(arm = 1)")
+    n, share = "(n_a + n_b)", "planned_share_b"
+    chi_square = f"try_divide(pow(n_b - {n} * {share}, 2), {n} * {share} * (1 - {share}))"
+    observed = formulas(
+        share_b=f"try_divide(n_b, {n})",
+        chi_square=f"if({share} > 0 AND {share} < 1, {chi_square}, NULL)",
     )
-    n, planned = F.col("n_a") + F.col("n_b"), F.col("planned_share_b")
-    chi_square = F.try_divide((F.col("n_b") - n * planned) ** 2, n * planned * (1 - planned))
     return (
         experiments.select("experiment")
-        .join(sizes, "experiment", "left")
+        .join(cohorts.groupBy("experiment").agg(*sizes), "experiment", "left")
         .fillna(0)
-        .join(plans.select("experiment", "planned_share_b"), "experiment", "left")
-        .withColumn("share_b", F.try_divide("n_b", n))
-        .withColumn("chi_square", F.when((planned > 0) & (planned < 1), chi_square))
-        .withColumn("p_value", normal_two_sided(F.sqrt("chi_square")))
+        .join(plans.select("experiment", share), "experiment", "left")
+        .withColumns(observed)
+        .withColumns(formulas(p_value=normal_two_sided("sqrt(chi_square)")))
     )
 
 
 def loaded_totals(snapshots: DataFrame, messages: DataFrame, payments: DataFrame) -> DataFrame:
     """Per dataset and day, the files, rows and users loaded, and their messages or revenue."""
-    amounts = {
-        "users": (snapshots, F.lit(None)),
-        "messages": (messages, F.coalesce("messages_count", F.lit(0))),
-        "payments": (payments, F.coalesce("price_usd", F.lit(0))),
-    }
-    labelled = (
-        rows.withColumns({"dataset": F.lit(name), "amount": amount.cast(MONEY)})
-        for name, (rows, amount) in amounts.items()
-    )
-    return (
-        stack(*labelled)
-        .groupBy("dataset", "file_date")
-        .agg(
-            F.count_distinct("file_name").alias("n_files"),
-            F.count("*").alias("n_rows"),
-            F.count_distinct("user_id").alias("n_users"),
-            F.sum("amount").cast(MONEY).alias("amount"),
-        )
+    amount = "if(dataset = 'users', NULL, coalesce(price_usd, messages_count, 0))"
+    counts = named(
+        n_files="count(DISTINCT file_name)",
+        n_rows="count(*)",
+        n_users="count(DISTINCT user_id)",
+        amount=_money(f"sum({amount})"),
     )
+    loaded = _labelled("dataset", users=snapshots, messages=messages, payments=payments)
+    return loaded.groupBy("dataset", "file_date").agg(*counts)
 
 
-def _stages(**stages: DataFrame) -> DataFrame:
-    return stack(*(rows.withColumn("stage", F.lit(name)) for name, rows in stages.items()))
+def _labelled(column: str, **tables: DataFrame) -> DataFrame:
+    labels = (f"{quoted(name)} AS {column}" for name in tables)
+    return stack(*(rows.selectExpr("*", label) for rows, label in zip(tables.values(), labels)))
 
 
-def _at(stage: str, amount: Column) -> Column:
-    return total(F.when(F.col("stage") == stage, amount))
+def _money(amount: str) -> str:
+    return f"cast({amount} AS {MONEY})"

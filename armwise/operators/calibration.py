@@ -1,19 +1,18 @@
 """A/A tests: how often a test finds an effect between two random halves of control."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from armwise.functions import kernels
-from armwise.functions.moments import ARMS
+from armwise.functions.sql import by_name, formulas, named
 from armwise.operators.inference import with_rank_test, with_welch_t
-from armwise.operators.metrics import GROUP, by_name
+from armwise.operators.metrics import GROUP
 from armwise.operators.resampling import Statistic, resample
 from armwise.operators.significance import MANN_WHITNEY, T_TEST
-from armwise.operators.values import MILLION, count_values, rank_values, summarize
+from armwise.operators.values import count_values, rank_values, summarize
 from armwise.settings import Settings
 
-_PARTS = ("total_a", "total_b", "squares_a", "squares_b", "rank_sum")
-_HALVES = Statistic(kernels.control_halves, _PARTS, lambda: {part: F.col(part) for part in _PARTS})
+_PARTS = ["total_a", "total_b", "squares_a", "squares_b", "rank_sum"]
+_HALVES = Statistic(kernels.control_halves, _PARTS, {part: part for part in _PARTS})
 
 
 def false_positive_rates(
@@ -23,32 +22,28 @@ def false_positive_rates(
 
     It should be near alpha. Control needs four users, and an undefined p-value is no finding.
     """
-    control = user_metrics.where(F.col("arm") == 0)
-    values = rank_values(count_values(control)).where(F.col("n_a") >= 4)
-    groups = summarize(values).select(*GROUP, F.col("n_a").alias("n_users"), "magnitude", "untied")
-    n_a = F.floor(F.col("n_users") / 2)
+    values = rank_values(count_values(user_metrics.where("arm = 0"))).where("n_a >= 4")
+    sizes = named(n_users="n_a", n_a="n_a DIV 2", n_b="n_a - n_a DIV 2")
+    groups = summarize(values).select(*GROUP, "magnitude", "untied", *sizes)
+    u_statistic = "rank_sum - n_a * ((n_a + 1) / 2)"
     halves = (
         resample(values, [_HALVES], settings.seed, splits)
         .join(groups, GROUP)
-        .withColumns({"n_a": n_a, "n_b": F.col("n_users") - n_a})
-        .withColumns({name: value for x in ARMS for name, value in _half_moments(x).items()})
-        .withColumn("u_statistic", F.col("rank_sum") - n_a * ((n_a + 1) / 2))
+        .withColumns(formulas(**_half_moments("a"), **_half_moments("b"), u_statistic=u_statistic))
     )
     by_welch = with_welch_t(halves, settings).withColumnRenamed("p_value", "welch_p_value")
-    p_values = by_name({T_TEST.name: F.col("welch_p_value"), MANN_WHITNEY.name: F.col("p_value")})
-    rate = F.count_if(F.col("p") <= settings.alpha) / splits
+    p_values = by_name({T_TEST.name: "welch_p_value", MANN_WHITNEY.name: "p_value"})
     return (
         with_rank_test(by_welch)
-        .select(*GROUP, "n_users", F.explode(p_values).alias("test_name", "p"))
+        .selectExpr(*GROUP, "n_users", f"explode({p_values}) AS (test_name, p)")
         .groupBy(*GROUP, "test_name", "n_users")
-        .agg(rate.alias("false_positive_rate"))
+        .agg(*named(false_positive_rate=f"count_if(p <= {settings.alpha}D) / {splits}"))
     )
 
 
-def _half_moments(x: str) -> dict[str, Column]:
+def _half_moments(x: str) -> dict[str, str]:
     """A half's mean and variance in millionths, which the scale-free tests do not mind."""
-    n, total = F.col(f"n_{x}"), F.col(f"total_{x}")
-    deviations = F.col(f"squares_{x}") - total * total / n
-    rounding_noise = 1e-14 * n * (F.col("magnitude") * MILLION) ** 2
-    variance = F.when(deviations > rounding_noise, deviations / (n - 1)).otherwise(0.0)
-    return {f"mean_{x}": total / n, f"var_{x}": variance}
+    deviations = f"(squares_{x} - total_{x} * total_{x} / n_{x})"
+    rounding_noise = f"1e-14 * n_{x} * pow(magnitude * 1e6, 2)"
+    variance = f"if({deviations} > {rounding_noise}, {deviations} / (n_{x} - 1), 0)"
+    return {f"mean_{x}": f"total_{x} / n_{x}", f"var_{x}": variance}

@@ -5,35 +5,32 @@ of the period, never with traffic.
 """
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from armwise.functions.flags import arms_in_all, arms_in_any, arms_of
-from armwise.operators.metrics import GROUP, Metric, by_name, metric_values
+from armwise.functions.flags import arms_in_all, arms_in_any
+from armwise.functions.sql import named
+from armwise.operators.metrics import GROUP, Metric, metric_values
 from armwise.operators.stacking import stack
 from armwise.scratch import materialize
 
-_LOWER = "abcdefghijklmnopqrstuvwxyz"
 
-
-def distinct_assignments() -> Column:
-    """An aggregate over a user's days: the distinct assignments of all their snapshots."""
-    return F.array_distinct(F.flatten(F.collect_list("assignments")))
-
-
-def summarize_users(days: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
-    """One row per enrolled user, with a map of their ``metrics``.
+def summarize_users(days: DataFrame, metrics: Sequence[Metric], **more: str) -> DataFrame:
+    """One row per enrolled user, with a map of their ``metrics`` and ``more`` aggregates.
 
     A user's values are the same in every experiment, so they are computed once.
     """
-    return days.groupBy("user_id").agg(
-        distinct_assignments().alias("assignments"),
-        F.min("file_date").alias("first_day"),
-        F.count("*").alias("active_days"),
-        F.min("profile").alias("profile"),
-        metric_values(metrics).cast("map<string, double>").alias("metrics"),
+    summary = named(
+        assignments="array_distinct(flatten(collect_list(assignments)))",
+        first_day="min(file_date)",
+        active_days="count(*)",
+        profile="min(profile)",
+        metrics=metric_values(metrics),
+        **more,
     )
+    return days.groupBy("user_id").agg(*summary)
 
 
 def build_cohorts(users: DataFrame) -> DataFrame:
@@ -41,24 +38,19 @@ def build_cohorts(users: DataFrame) -> DataFrame:
 
     A snapshot without the flag excludes a user just as one in the other arm does.
     """
-    return users.select(F.inline(arms_in_all(F.col("assignments"))), "*").drop("assignments")
+    return users.selectExpr(f"inline({arms_in_all('assignments')})", "* EXCEPT (assignments)")
 
 
-def user_metrics(cohorts: DataFrame) -> DataFrame:
+def user_metrics(cohorts: DataFrame, *more: str) -> DataFrame:
     """One row per experiment, metric and user: the input of every test."""
-    values = F.explode("metrics").alias("metric", "value")
-    return cohorts.select("*", values).select(*GROUP, "user_id", "arm", "value")
+    values = cohorts.selectExpr("*", "explode(metrics) AS (metric, value)")
+    return values.selectExpr(*GROUP, "user_id", "arm", "value", *more)
 
 
-def segment(trait: str) -> Column:
+def segment(trait: str) -> str:
     """A column of the user's first snapshot, trimmed and in lower case, or ``unknown``."""
-    text = F.translate(F.trim(F.col("profile")[trait]), _LOWER.upper(), _LOWER)
-    return F.when(text != "", text).otherwise("unknown")
-
-
-def segments(traits: Sequence[str]) -> Column:
-    """A map from each trait to the user's ``segment``."""
-    return by_name({trait: segment(trait) for trait in traits})
+    lowered = f"translate(trim(profile.{trait}), '{ascii_uppercase}', '{ascii_lowercase}')"
+    return f"if(trim(profile.{trait}) <> '', {lowered}, 'unknown')"
 
 
 def daily_arm_counts(days: DataFrame, experiments: DataFrame) -> DataFrame:
@@ -67,23 +59,28 @@ def daily_arm_counts(days: DataFrame, experiments: DataFrame) -> DataFrame:
     The unassigned are counted as all of the day's users less those who always had the flag, so
     users are never repeated for experiments that they are not in.
     """
-    patterns = materialize(days.groupBy("file_date", "assignments").count())
-    assignments = F.col("assignments")
-    assigned = patterns.select("file_date", "count", F.inline(arms_in_any(assignments)))
-
-    flagged = F.transform(assignments, lambda assignment: arms_of(assignment)["experiment"])
-    always_flagged = F.aggregate(flagged, flagged[0], lambda x, y: F.array_intersect(x, y))
-    never_unassigned = patterns.select(
-        "file_date", (-F.col("count")).alias("count"), F.explode(always_flagged).alias("experiment")
+    has_always = "size(filter(seen.experiment, other -> other = name)) = size(assignments)"
+    always_flagged = f"filter(array_distinct(seen.experiment), name -> {has_always})"
+    tallies = f"""concat(
+        transform(array_distinct(seen), entry -> (entry.experiment, entry.arm, count)),
+        transform({always_flagged}, name -> (name AS experiment, -1 AS arm, -count AS count)),
+        array((string(NULL) AS experiment, -1 AS arm, count))
+    )"""
+    counts = materialize(
+        days.groupBy("file_date", "assignments")
+        .count()
+        .selectExpr("*", f"{arms_in_any('assignments')} AS seen")
+        .selectExpr("file_date", f"inline({tallies}) AS (experiment, arm, users)")
+        .groupBy("experiment", "file_date", "arm")
+        .agg(*named(users="sum(users)"))
     )
-    calendar = patterns.groupBy("file_date").agg(F.sum("count").alias("count"))
-    everyone = experiments.select("experiment", calendar_array(calendar).alias("days"))
-    unassigned = stack(everyone.select("experiment", F.inline("days")), never_unassigned)
+    everyone = calendar_array(counts.where("experiment IS NULL").drop("experiment"))
+    unassigned = experiments.withColumn("days", everyone).selectExpr("experiment", "inline(days)")
     return (
-        stack(assigned, unassigned.withColumn("arm", F.lit(-1)))
+        stack(counts.where("experiment IS NOT NULL"), unassigned)
         .groupBy("experiment", "file_date", "arm")
-        .agg(F.sum("count").alias("n_users"))
-        .where(F.col("n_users") > 0)
+        .agg(*named(n_users="sum(users)"))
+        .where("n_users > 0")
     )
 
 

@@ -1,16 +1,17 @@
 """From evidence to a decision per test, and from decisions to a verdict per experiment.
 
 Decisions are about the experiment, not the null hypothesis: ``REJECT`` means that no difference
-was found, and ``ACCEPT`` that one was, even a harmful one.
+was found, ``ACCEPT`` that one was, even a harmful one, and ``KEEP_RUNNING`` that it is too early.
 """
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from armwise.functions.moments import SMALLER_ARM
+from armwise.functions.sql import formulas, named
 from armwise.settings import Settings
 
-ACCEPT, REJECT, KEEP_RUNNING = "ACCEPT", "REJECT", "KEEP_RUNNING"
-
+# An experiment's verdict is the strongest of its decisions.
+_VERDICT = "max_by(decision, array_position(array('REJECT', 'KEEP_RUNNING', 'ACCEPT'), decision))"
 # P-values below this are beyond the precision of their formulas, and count as equal.
 _SMALLEST_P_VALUE = 1e-300
 
@@ -22,44 +23,35 @@ def decide(evidence: DataFrame, settings: Settings) -> DataFrame:
     below ``required_n``, if given, keeps the test running but leaves its direction.
     """
     if "required_n" not in evidence.columns:
-        evidence = evidence.withColumn("required_n", F.lit(None).cast("bigint"))
-    p_value, null_value, code = F.col("p_value"), F.col("null_value"), F.col("reason_code")
-    direction = F.when(F.col("ci_hi") < null_value, "-").when(F.col("ci_lo") > null_value, "+")
-    reason_code = (
-        F.when(p_value.isNull() | F.isnan(p_value), "INSUFFICIENT_DATA")
-        .when(F.least("n_a", "n_b") < F.col("required_n"), "UNDERPOWERED")
-        .when(p_value > settings.alpha, "NO_DIFFERENCE")
-        .when(F.col("direction").isNull(), "CI_CONTAINS_NULL")
-        .otherwise("SIGNIFICANT")
-    )
-    decision = F.when(code == "SIGNIFICANT", ACCEPT).when(code == "NO_DIFFERENCE", REJECT)
-    return (
-        evidence.withColumn("direction", F.when(p_value <= settings.alpha, direction))
-        .withColumn("reason_code", reason_code)
-        .withColumns({"decision": decision.otherwise(KEEP_RUNNING), "reason": _reason(settings)})
-    )
-
-
-def _reason(settings: Settings) -> Column:
-    p_value, code = F.col("p_value"), F.col("reason_code")
-    is_low = p_value <= settings.alpha
-    sizes = "arms of %d and %d users"
-    untestable = F.format_string(f"{sizes} are too small or too uniform to test", "n_a", "n_b")
-    too_small = F.format_string(f"{sizes} fall short of the %d needed", "n_a", "n_b", "required_n")
-    significance = F.format_string(
-        f"p-value %.4g is %s alpha {settings.alpha}",
-        p_value,
-        F.when(is_low, "at most").otherwise("above"),
-    )
-    interval = F.format_string(
-        "the interval from %.4g to %.4g %s %s",
-        "ci_lo",
-        "ci_hi",
-        F.when(F.col("direction").isNull(), "includes").otherwise("excludes"),
-        "null_value",
-    )
-    findings = F.when(code == "UNDERPOWERED", too_small), significance, F.when(is_low, interval)
-    return F.when(code == "INSUFFICIENT_DATA", untestable).otherwise(F.concat_ws("; ", *findings))
+        evidence = evidence.selectExpr("*", "bigint(NULL) AS required_n")
+    is_low = f"p_value <= {settings.alpha}D"
+    side = "CASE WHEN ci_hi < null_value THEN '-' WHEN ci_lo > null_value THEN '+' END"
+    reason_code = f"""CASE
+        WHEN p_value IS NULL OR isnan(p_value) THEN 'INSUFFICIENT_DATA'
+        WHEN {SMALLER_ARM} < required_n THEN 'UNDERPOWERED'
+        WHEN NOT {is_low} THEN 'NO_DIFFERENCE'
+        WHEN {side} IS NULL THEN 'CI_CONTAINS_NULL'
+        ELSE 'SIGNIFICANT'
+    END"""
+    decision = """CASE reason_code
+        WHEN 'SIGNIFICANT' THEN 'ACCEPT' WHEN 'NO_DIFFERENCE' THEN 'REJECT' ELSE 'KEEP_RUNNING'
+    END"""
+    found = formulas(direction=f"if({is_low}, {side}, NULL)", reason_code=reason_code)
+    concluded = formulas(decision=decision, reason=_reason(is_low, settings.alpha))
+    return evidence.withColumns(found).withColumns(concluded)
+
+
+def _reason(is_low: str, alpha: float) -> str:
+    untestable = "printf('arms of %d and %d users are too small or too uniform to test', n_a, n_b)"
+    size = "printf('arms of %d and %d users fall short of the %d needed', n_a, n_b, required_n)"
+    p_value = f"printf('p-value %.4g is %s alpha {alpha}', p_value, if({is_low}, 'at most', 'above'))"
+    interval = """printf(
+        'the interval from %.4g to %.4g %s %s',
+        ci_lo, ci_hi, if(direction IS NULL, 'includes', 'excludes'), null_value
+    )"""
+    findings = f"if(reason_code = 'UNDERPOWERED', {size}, NULL), {p_value}"
+    findings += f", if({is_low}, {interval}, NULL)"
+    return f"if(reason_code = 'INSUFFICIENT_DATA', {untestable}, concat_ws('; ', {findings}))"
 
 
 def verdicts(results: DataFrame, settings: Settings) -> DataFrame:
@@ -68,22 +60,21 @@ def verdicts(results: DataFrame, settings: Settings) -> DataFrame:
     The classic ``effect`` takes every direction into account, even an underpowered test's. The
     corrected one takes only those of accepted tests.
     """
-    decision, direction = F.col("decision"), F.col("direction")
-    if settings.corrected:
-        direction = F.when(decision == ACCEPT, direction)
-    effect = (
-        F.when(F.count_if(direction == "-") == 0, "positive")
-        .when(F.count_if(direction == "+") == 0, "negative")
-        .otherwise("mixed")
-    )
-    is_accepted, is_rejected = F.bool_or(decision == ACCEPT), F.bool_and(decision == REJECT)
-    return results.groupBy("experiment").agg(
-        _verdict(is_accepted, is_rejected).alias("verdict"),
-        F.when(is_accepted, effect).alias("effect"),
-        F.count_if(decision == ACCEPT).alias("n_accept"),
-        F.count_if(decision == REJECT).alias("n_reject"),
-        F.count_if(decision == KEEP_RUNNING).alias("n_keep_running"),
+    direction = "if(decision = 'ACCEPT', direction, NULL)" if settings.corrected else "direction"
+    effect = f"""CASE
+        WHEN count_if(decision = 'ACCEPT') = 0 THEN NULL
+        WHEN count_if({direction} = '-') = 0 THEN 'positive'
+        WHEN count_if({direction} = '+') = 0 THEN 'negative'
+        ELSE 'mixed'
+    END"""
+    outcome = named(
+        verdict=_VERDICT,
+        effect=effect,
+        n_accept="count_if(decision = 'ACCEPT')",
+        n_reject="count_if(decision = 'REJECT')",
+        n_keep_running="count_if(decision = 'KEEP_RUNNING')",
     )
+    return results.groupBy("experiment").agg(*outcome)
 
 
 def report(results: DataFrame) -> DataFrame:
@@ -92,35 +83,23 @@ def report(results: DataFrame) -> DataFrame:
     An accepted experiment lists all its results, accepted ones first. One that keeps running
     lists the tests that ask for it, and a rejected one lists nothing.
     """
-    decision, verdict = F.col("decision"), F.col("verdict")
-    experiment = Window.partitionBy("experiment")
-    is_accepted = F.bool_or(decision == ACCEPT).over(experiment)
-    is_rejected = F.bool_and(decision == REJECT).over(experiment)
-    line_no = F.row_number().over(experiment.orderBy(decision != ACCEPT, "metric", "test_name"))
-    details = ["metric", "test_name", "decision", "direction", "reason_code", "reason"]
+    reading_order = "PARTITION BY experiment ORDER BY decision <> 'ACCEPT', metric, test_name"
+    details = ["verdict", "metric", "test_name", "decision", "direction", "reason_code", "reason"]
     return (
-        results.withColumn("verdict", _verdict(is_accepted, is_rejected))
-        .where((verdict == ACCEPT) | (decision == KEEP_RUNNING))
-        .select("experiment", line_no.alias("line_no"), "verdict", *details)
+        results.selectExpr("*", f"{_VERDICT} OVER (PARTITION BY experiment) AS verdict")
+        .where("verdict = 'ACCEPT' OR decision = 'KEEP_RUNNING'")
+        .selectExpr("experiment", f"row_number() OVER ({reading_order}) AS line_no", *details)
         .sortWithinPartitions("experiment", "line_no")
     )
 
 
 def lowest_p_verdicts(results: DataFrame) -> DataFrame:
     """Each experiment's result with the lowest p-value, and whether accepted tests disagree."""
-    columns = ["metric", "test_name", "p_value", "decision", "direction"]
-    rank = F.struct(F.greatest("p_value", F.lit(_SMALLEST_P_VALUE)), "metric", "test_name")
-    accepted = F.when(F.col("decision") == ACCEPT, F.col("direction"))
-    return (
-        results.where(F.col("p_value").isNotNull())
-        .groupBy("experiment")
-        .agg(
-            F.min_by(F.struct(*columns), rank).alias("lowest"),
-            (~F.min(accepted).eqNullSafe(F.max(accepted))).alias("conflicting"),
-        )
-        .select("experiment", "lowest.*", "conflicting")
+    rank = f"(greatest(p_value, {_SMALLEST_P_VALUE}), metric, test_name)"
+    accepted = "if(decision = 'ACCEPT', direction, NULL)"
+    outcome = named(
+        lowest=f"min_by((metric, test_name, p_value, decision, direction), {rank})",
+        conflicting=f"min({accepted}) IS DISTINCT FROM max({accepted})",
     )
-
-
-def _verdict(is_accepted: Column, is_rejected: Column) -> Column:
-    return F.when(is_accepted, ACCEPT).when(is_rejected, REJECT).otherwise(KEEP_RUNNING)
+    per_experiment = results.where("p_value IS NOT NULL").groupBy("experiment").agg(*outcome)
+    return per_experiment.select("experiment", "lowest.*", "conflicting")

@@ -1,62 +1,59 @@
 """Further views of an experiment's effect, for when a plain difference in means misleads."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from armwise.functions.distributions import normal_two_sided
 from armwise.functions.flags import arms_in_all, arms_in_any
 from armwise.functions.moments import (
     ARMS,
-    delta,
+    DELTA,
+    SMALLER_ARM,
+    STD_ERROR,
     describe,
-    each_arm_has,
     merged_moments,
     partial_moments,
     repeated,
-    squared_error,
-    std_error,
 )
-from armwise.operators.cohorts import segments
+from armwise.functions.sql import by_name, formulas, named, quoted
+from armwise.operators.cohorts import segment, user_metrics
 from armwise.operators.inference import compare_arms
-from armwise.operators.metrics import GROUP, by_name
+from armwise.operators.metrics import GROUP
 from armwise.operators.values import RankedValues, holds_percentile
 
-COMPARISON = ["n_a", "n_b", "mean_a", "mean_b", "delta"]
+COMPARISON = ["n_a", "n_b", "mean_a", "mean_b", f"{DELTA} AS delta"]
 
 
 def segment_effects(cohorts: DataFrame, traits: Sequence[str]) -> DataFrame:
     """The difference in means within each segment of each trait of the users' first snapshots."""
-    rows = cohorts.select("*", F.explode(segments(traits)).alias("dimension", "segment"))
-    rows = rows.select("*", F.explode("metrics").alias("metric", "value"))
-    return (
-        compare_arms(rows, "dimension", "segment")
-        .withColumns({"delta": delta(), "std_error": std_error()})
-        .select(*GROUP, "dimension", "segment", *COMPARISON, "std_error")
-    )
+    segments = by_name({trait: segment(trait) for trait in traits})
+    keys = ["dimension", "segment"]
+    rows = user_metrics(cohorts.selectExpr("*", f"explode({segments}) AS (dimension, segment)"), *keys)
+    summary = compare_arms(rows, *keys)
+    return summary.selectExpr(*GROUP, *keys, *COMPARISON, f"{STD_ERROR} AS std_error")
 
 
 def payer_conversion(revenue: DataFrame) -> DataFrame:
     """Split per-user revenue into the share who pay, with a z-test, and the revenue per payer."""
-
-    def per_arm(name: str, aggregate: Callable[[Column], Column]) -> list[Column]:
-        return [aggregate(F.col("arm") == arm).alias(f"{name}_{x}") for x, arm in ARMS.items()]
-
-    pays, n_a, n_b = F.col("value") > 0, F.col("n_a"), F.col("n_b")
-    rate = (F.col("payers_a") + F.col("payers_b")) / (n_a + n_b)
-    error = F.sqrt(rate * (1 - rate) * (1 / n_a + 1 / n_b))
+    aggregates = {
+        "n": "count(*)",
+        "payers": "count_if(value > 0)",
+        "rate": "avg(int(value > 0))",
+        "per_payer": "avg(if(value > 0, value, NULL))",
+    }
+    by_arm = {
+        f"{name}_{x}": f"{aggregate} FILTER (WHERE arm = {arm})"
+        for name, aggregate in aggregates.items()
+        for x, arm in ARMS.items()
+    }
+    rate = "((payers_a + payers_b) / (n_a + n_b))"
+    z = f"try_divide(rate_b - rate_a, sqrt({rate} * (1 - {rate}) * (1 / n_a + 1 / n_b)))"
     return (
         revenue.groupBy("experiment")
-        .agg(
-            *per_arm("n", F.count_if),
-            *per_arm("payers", lambda own: F.count_if(own & pays)),
-            *per_arm("rate", lambda own: F.try_divide(F.count_if(own & pays), F.count_if(own))),
-            *per_arm("per_payer", lambda own: F.avg(F.when(own & pays, F.col("value")))),
-        )
-        .where(each_arm_has(1))
-        .withColumn("z", F.try_divide(F.col("rate_b") - F.col("rate_a"), error))
-        .withColumn("p_value", normal_two_sided(F.col("z")))
+        .agg(*named(**by_arm))
+        .where(f"{SMALLER_ARM} > 0")
+        .withColumns(formulas(z=z, p_value=normal_two_sided(z)))
     )
 
 
@@ -66,45 +63,35 @@ def per_day_ratios(cohorts: DataFrame, ratios: Mapping[str, str]) -> DataFrame:
     ``ratios`` maps the name of each ratio to the metric that is its numerator.
     """
 
-    def arm(label: str) -> list[Column]:
-        is_own = F.col("arm") == ARMS[label]
-        x, y = F.when(is_own, F.col("active_days")), F.when(is_own, F.col("value"))
-        ratio, own_ratio = F.sum(y) / F.sum(x), y / x
-        residual = F.var_pop(y) - 2 * ratio * F.covar_pop(x, y) + ratio**2 * F.var_pop(x)
-        spread = F.greatest(residual, F.lit(0.0)) / F.avg(x) ** 2
-        return describe(label, F.count(x), ratio, spread, F.min(own_ratio), F.max(own_ratio))
+    def arm(label: str) -> dict[str, str]:
+        x, y = (f"if(arm = {ARMS[label]}, {name}, NULL)" for name in ("active_days", "value"))
+        ratio = f"(sum({y}) / sum({x}))"
+        residual = f"var_pop({y}) + {ratio} * ({ratio} * var_pop({x}) - 2 * covar_pop({x}, {y}))"
+        spread = f"greatest({residual}, 0) / pow(avg({x}), 2)"
+        return describe(label, f"count({x})", ratio, spread, f"min({y} / {x})", f"max({y} / {x})")
 
-    numerators = by_name({name: F.col("metrics")[metric] for name, metric in ratios.items()})
+    numerators = by_name({name: f"metrics[{quoted(metric)}]" for name, metric in ratios.items()})
+    outcome = named(ratio_a="mean_a", ratio_b="mean_b", delta=DELTA, std_error=STD_ERROR)
     return (
-        cohorts.select("*", F.explode(numerators).alias("metric", "value"))
+        cohorts.selectExpr("*", f"explode({numerators}) AS (metric, value)")
         .groupBy(GROUP)
-        .agg(*arm("a"), *arm("b"))
-        .where(each_arm_has(2))
-        .select(
-            *GROUP,
-            *(F.col(f"mean_{x}").alias(f"ratio_{x}") for x in ARMS),
-            delta().alias("delta"),
-            std_error().alias("std_error"),
-        )
-        .withColumn("p_value", normal_two_sided(F.try_divide("delta", "std_error")))
+        .agg(*named(**arm("a"), **arm("b")))
+        .where(f"{SMALLER_ARM} >= 2")
+        .select(*GROUP, *outcome)
+        .withColumns(formulas(p_value=normal_two_sided("try_divide(delta, std_error)")))
     )
 
 
 def winsorized_effect(values: RankedValues, percent: int) -> DataFrame:
     """The difference in means once values are held to a percentile of both arms together."""
-    rows = values.rows.where(each_arm_has(2))
-    below, count, n = (F.col(f"{name}_a") + F.col(f"{name}_b") for name in ("below", "count", "n"))
-    limits = rows.where(holds_percentile(F.lit(percent), below, count, n))
-    limited = F.least("value", "upper_limit")
+    rows = values.rows.where(f"{SMALLER_ARM} >= 2")
+    is_limit = holds_percentile(percent, "below_a + below_b", "count_a + count_b", "n_a + n_b")
+    a, b = (merged_moments(repeated("least(value, upper_limit)", f"count_{x}"), x) for x in ARMS)
     return (
-        rows.join(limits.select(*GROUP, F.col("value").alias("upper_limit")), GROUP)
+        rows.join(rows.where(is_limit).selectExpr(*GROUP, "value AS upper_limit"), GROUP)
         .groupBy(*GROUP, "upper_limit")
-        .agg(
-            F.sum(F.when(F.col("value") > limited, count).otherwise(0)).alias("n_limited"),
-            *merged_moments(repeated(limited, F.col("count_a")), "a"),
-            *merged_moments(repeated(limited, F.col("count_b")), "b"),
-        )
-        .withColumns({"delta": delta(), "std_error": std_error()})
+        .agg(*named(n_limited="sum(if(value > upper_limit, count_a + count_b, 0))", **a, **b))
+        .withColumns(formulas(delta=DELTA, std_error=STD_ERROR))
         .select(*GROUP, "upper_limit", "n_limited", "mean_a", "mean_b", "delta", "std_error")
     )
 
@@ -116,49 +103,46 @@ def cuped_effect(days: DataFrame, amounts: Mapping[str, str]) -> DataFrame:
     metric to the column of ``days`` that it adds up. See Deng et al. 2013, "Improving the
     sensitivity of online controlled experiments by utilizing pre-experiment data".
     """
-    user = Window.partitionBy("user_id")
 
-    def split(column: str) -> Column:
-        before = F.sum(column).over(user.orderBy("file_date")) - F.col(column)
-        after = F.sum(column).over(user) - before
-        return F.struct(before.cast("double").alias("x"), after.cast("double").alias("y"))
-
-    # A user's exposure can only fall on a day whose assignments differ from the day before.
-    previous = F.lag("assignments").over(user.orderBy("file_date"))
-    exposed = (
-        days.withColumns(
-            {
-                "splits": F.array(*map(split, amounts.values())),
-                "is_new": ~F.col("assignments").eqNullSafe(previous),
-            }
-        )
-        .where("is_new")
-        .select("user_id", "file_date", "splits", F.inline(arms_in_any(F.col("assignments"))))
-        .groupBy("user_id", "experiment")
-        .agg(
-            F.when(F.min("arm") == F.max("arm"), F.min("arm")).alias("arm"),
-            F.map_from_arrays(F.lit(list(amounts)), F.min_by("splits", "file_date")).alias("splits"),
-        )
-        .where(F.col("arm").isNotNull())
-        .select("experiment", "arm", F.explode("splits").alias("metric", "split"))
+    def lead(value: str) -> str:
+        return f"(avg(if(arm = 1, {value}, NULL)) - avg(if(arm = 0, {value}, NULL)))"
+
+    both_vary = "min(x) < max(x) AND min(y) < max(y)"
+    theta = f"if({both_vary}, regr_slope(y, x), 0)"
+    outcome = named(
+        n_a="count_if(arm = 0)",
+        n_b="count_if(arm = 1)",
+        delta=lead("y"),
+        theta=theta,
+        adjusted_delta=f"{lead('y')} - {theta} * {lead('x')}",
+        variance_removed=f"if({both_vary}, regr_r2(y, x), 0)",
     )
+    return _around_exposure(days, amounts).groupBy(GROUP).agg(*outcome).where(f"{SMALLER_ARM} > 0")
 
-    x, y, is_treated = F.col("split.x"), F.col("split.y"), F.col("arm") == 1
 
-    def difference(value: Column) -> Column:
-        return F.avg(F.when(is_treated, value)) - F.avg(F.when(~is_treated, value))
+def _around_exposure(days: DataFrame, amounts: Mapping[str, str]) -> DataFrame:
+    """Each exposed user's amounts before their first exposure, ``x``, and from then on, ``y``."""
+    in_order = "OVER (PARTITION BY user_id ORDER BY file_date)"
 
-    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    theta = F.when(both_vary, F.regr_slope(y, x)).otherwise(0.0)
-    effects = exposed.groupBy(GROUP).agg(
-        F.count_if(~is_treated).alias("n_a"),
-        F.count_if(is_treated).alias("n_b"),
-        difference(y).alias("delta"),
-        theta.alias("theta"),
-        (difference(y) - theta * difference(x)).alias("adjusted_delta"),
-        F.when(both_vary, F.regr_r2(y, x)).otherwise(0.0).alias("variance_removed"),
+    def split(metric: str, amount: str) -> str:
+        before = f"(sum({amount}) {in_order} - {amount})"
+        after = f"sum({amount}) OVER (PARTITION BY user_id) - {before}"
+        return f"({quoted(metric)} AS metric, double({before}) AS x, double({after}) AS y)"
+
+    # A user's exposure can only fall on a day whose assignments differ from the day before.
+    candidates = formulas(
+        splits=f"array({', '.join(split(*item) for item in amounts.items())})",
+        is_new=f"assignments IS DISTINCT FROM lag(assignments) {in_order}",
+    )
+    return (
+        days.withColumns(candidates)
+        .where("is_new")
+        .selectExpr("user_id", "file_date", "splits", f"inline({arms_in_any('assignments')})")
+        .groupBy("user_id", "experiment")
+        .agg(*named(arm="min(arm)", other_arm="max(arm)", splits="min_by(splits, file_date)"))
+        .where("arm = other_arm")
+        .selectExpr("experiment", "arm", "inline(splits)")
     )
-    return effects.where(each_arm_has(1))
 
 
 def interactions(users: DataFrame) -> DataFrame:
@@ -167,28 +151,23 @@ def interactions(users: DataFrame) -> DataFrame:
     Users with the same arms are summarised first, so that experiments are paired up once per
     combination of arms and not once per user.
     """
-    cells = {"00": 1, "01": -1, "10": -1, "11": 1}
-    arms = F.col("arms")
-    parts = (
-        users.select(F.sort_array(arms_in_all(F.col("assignments"))).alias("arms"), "metrics")
-        .select("arms", F.explode("metrics").alias("metric", "value"))
-        .groupBy("arms", "metric")
-        .agg(partial_moments(F.col("value")).alias("part"))
-        .select("*", F.posexplode(arms).alias("at", "one"))
-        .withColumn("other", F.explode(F.slice(arms, F.col("at") + 2, F.size(arms))))
-        .withColumn("cell", F.concat_ws("", "one.arm", "other.arm"))
+    cells = ["00", "01", "10", "11"]
+    moments = {}
+    for cell in cells:
+        moments |= merged_moments(f"if(one.arm || other.arm = '{cell}', part, NULL)", cell)
+    pair = {"experiment_1": "one.experiment", "experiment_2": "other.experiment"}
+    outcome = named(
+        interaction="mean_11 - mean_10 - mean_01 + mean_00",
+        std_error=f"sqrt({' + '.join(f'try_divide(var_{cell}, n_{cell})' for cell in cells)})",
     )
-    moments = (merged_moments(F.when(F.col("cell") == cell, F.col("part")), cell) for cell in cells)
-    pair = [F.col("one.experiment").alias("experiment_1"), F.col("other.experiment").alias("experiment_2")]
     return (
-        parts.groupBy(*pair, "metric")
-        .agg(*(column for columns in moments for column in columns))
-        .select(
-            "experiment_1",
-            "experiment_2",
-            "metric",
-            *(f"n_{cell}" for cell in cells),
-            sum(sign * F.col(f"mean_{cell}") for cell, sign in cells.items()).alias("interaction"),
-            F.sqrt(sum(map(squared_error, cells))).alias("std_error"),
-        )
+        users.selectExpr(f"sort_array({arms_in_all('assignments')}) AS arms", "metrics")
+        .selectExpr("arms", "explode(metrics) AS (metric, value)")
+        .groupBy("arms", "metric")
+        .agg(*named(part=partial_moments("value")))
+        .selectExpr("*", "posexplode_outer(arms) AS (place, one)")
+        .selectExpr("*", "explode(slice(arms, place + 2, size(arms))) AS other")
+        .groupBy(*named(**pair), "metric")
+        .agg(*named(**moments))
+        .select(*pair, "metric", *(f"n_{cell}" for cell in cells), *outcome)
     )

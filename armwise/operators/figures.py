@@ -9,60 +9,52 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from armwise.operators.metrics import GROUP, by_name
+from armwise.functions.sql import by_name, named
+from armwise.operators.metrics import GROUP
 
-DISTRIBUTION = [*GROUP, "kind"]
+DISTRIBUTION = (*GROUP, "kind")
 CURVE_POINTS = 200
 
 
 def distributions(replicates: DataFrame, *kinds: str) -> DataFrame:
     """Columns of the replicates in long form: one ``value`` per ``kind`` and replicate."""
-    values = F.explode(by_name({kind: F.col(kind) for kind in kinds})).alias("kind", "value")
-    return replicates.select(*GROUP, "replicate", values).where(F.col("value").isNotNull())
+    values = f"explode({by_name({kind: kind for kind in kinds})}) AS (kind, value)"
+    return replicates.selectExpr(*GROUP, "replicate", values).where("value IS NOT NULL")
 
 
-def histogram(values: DataFrame, shared_by: Sequence[str] = tuple(DISTRIBUTION)) -> DataFrame:
+def histogram(values: DataFrame, shared_by: Sequence[str] = DISTRIBUTION) -> DataFrame:
     """Density histograms with equal bins, empty ones included.
 
     Distributions that agree in ``shared_by`` get the same bins. Their number is the greater of
     Sturges' rule and the Freedman-Diaconis rule, the latter held to twice the square-root rule.
     ``values`` is read twice and should rest on materialized rows.
     """
-    n, low, span = F.count("*"), F.min("value"), F.max("value") - F.min("value")
-    quartiles = F.percentile("value", [0.25, 0.75])
-    by_spread = F.try_divide(span * F.cbrt(n), 2 * (quartiles[1] - quartiles[0]))
-    bins = F.ceil(F.greatest(F.least(by_spread, 2 * F.sqrt(n)), F.log2(n) + 1))
-    layouts = values.groupBy(*shared_by).agg(
-        F.when(span > 0, low).otherwise(low - 0.5).alias("low"),
-        F.when(span > 0, F.max("value")).otherwise(low + 0.5).alias("high"),
-        F.when(span > 0, bins).otherwise(1).cast("int").alias("bins"),
-        F.when(span > 0, span / bins).otherwise(1.0).alias("width"),
+    span, quartiles = "(max(value) - min(value))", "percentile(value, array(0.25D, 0.75D))"
+    by_spread = f"try_divide({span} * cbrt(count(*)), 2 * ({quartiles}[1] - {quartiles}[0]))"
+    bins = f"ceil(greatest(least({by_spread}, 2 * sqrt(count(*))), log2(count(*)) + 1))"
+    layout = {
+        "low": f"min(value) - if({span} > 0, 0, 0.5D)",
+        "high": f"max(value) + if({span} > 0, 0, 0.5D)",
+        "bins": f"int(if({span} > 0, {bins}, 1))",
+        "width": f"if({span} > 0, {span} / {bins}, 1)",
+    }
+    filled = named(counts="map_from_entries(collect_list((bin, count)))", n="sum(count)")
+    described = named(
+        bin_lo="low + (bin - 1) * width",
+        bin_hi="if(bin < bins, low + bin * width, high)",
+        n_values="coalesce(counts[bin], 0)",
+        density="coalesce(counts[bin], 0) / n / width",
     )
-
-    low, bins, width, number = F.col("low"), F.col("bins"), F.col("width"), F.col("bin")
-    own_bin = F.least(F.floor((F.col("value") - low) / width).cast("int") + 1, bins)
-    n_values = F.coalesce(F.try_element_at("counts", number), F.lit(0))
     return (
-        values.join(layouts, list(shared_by))
-        .groupBy(*DISTRIBUTION, "low", "high", "bins", "width", own_bin.alias("bin"))
+        values.join(values.groupBy(*shared_by).agg(*named(**layout)), list(shared_by))
+        .groupBy(*DISTRIBUTION, *layout, *named(bin="least(int((value - low) / width) + 1, bins)"))
         .count()
-        .groupBy(*DISTRIBUTION, "low", "high", "bins", "width")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"),
-            F.sum("count").alias("n"),
-        )
-        .withColumn("bin", F.explode(F.sequence(F.lit(1), bins)))
-        .select(
-            *DISTRIBUTION,
-            "bin",
-            (low + (number - 1) * width).alias("bin_lo"),
-            F.when(number < bins, low + number * width).otherwise(F.col("high")).alias("bin_hi"),
-            n_values.alias("n_values"),
-            (n_values / F.col("n") / width).alias("density"),
-        )
+        .groupBy(*DISTRIBUTION, *layout)
+        .agg(*filled)
+        .selectExpr("*", "explode(sequence(1, bins)) AS bin")
+        .select(*DISTRIBUTION, "bin", *described)
     )
 
 
@@ -83,25 +75,19 @@ def density_curve(values: DataFrame) -> DataFrame:
     schema = "experiment string, metric string, kind string, point_no int, x double, density double"
     cores = values.sparkSession.sparkContext.defaultParallelism
     spread = values.select(*DISTRIBUTION, "value").repartition(cores, *DISTRIBUTION)
-    return spread.groupBy(DISTRIBUTION).applyInArrow(curve, schema)
+    return spread.groupBy(*DISTRIBUTION).applyInArrow(curve, schema)
 
 
 def cumulative_curve(values: DataFrame) -> DataFrame:
     """The share of each distribution at or below each of its distinct values."""
-    whole = Window.partitionBy(DISTRIBUTION)
-    share = F.sum("n_values").over(whole.orderBy("value")) / F.sum("n_values").over(whole)
-    counts = values.groupBy(*DISTRIBUTION, "value").agg(F.count("*").alias("n_values"))
-    return counts.withColumn("cum_share", share)
+    distribution = f"PARTITION BY {', '.join(DISTRIBUTION)}"
+    so_far = f"sum(n_values) OVER ({distribution} ORDER BY value)"
+    counts = values.groupBy(*DISTRIBUTION, "value").agg(*named(n_values="count(*)"))
+    return counts.selectExpr("*", f"{so_far} / sum(n_values) OVER ({distribution}) AS cum_share")
 
 
 def markers(results: DataFrame) -> DataFrame:
     """The vertical lines of each tested result's figure, and the p-value for its title."""
-    return results.where(F.col("estimate").isNotNull()).select(
-        *GROUP,
-        "test_name",
-        "null_value",
-        F.col("estimate").alias("point"),
-        "ci_lo",
-        "ci_hi",
-        F.col("abs_p_value").alias("title_p"),
-    )
+    lines = ["null_value", "estimate AS point", "ci_lo", "ci_hi"]
+    tested = results.where("estimate IS NOT NULL")
+    return tested.selectExpr(*GROUP, "test_name", *lines, "abs_p_value AS title_p")

@@ -2,65 +2,62 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from armwise.functions import distributions
 from armwise.functions.moments import (
-    arm_moments,
-    delta,
-    each_arm_has,
+    DELTA,
+    DELTA_VARIANCE,
+    SMALLER_ARM,
+    STD_ERROR,
+    moments,
+    per_arm,
     population_sd,
-    std_error,
-    welch_df,
 )
+from armwise.functions.sql import formulas, named
 from armwise.operators.metrics import GROUP, Metric, min_effect
 from armwise.settings import Settings
 
 
 def compare_arms(user_metrics: DataFrame, *keys: str) -> DataFrame:
     """The arms' moments per experiment, metric and further ``keys``."""
-    return user_metrics.groupBy(*GROUP, *keys).agg(*arm_moments(F.col("value")))
+    return user_metrics.groupBy(*GROUP, *keys).agg(*named(**per_arm(moments, "value")))
 
 
 def arm_summary(summary: DataFrame) -> DataFrame:
     """Sizes, means, population standard deviations and the difference in means."""
-    return summary.select(
-        *GROUP,
-        "n_a",
-        "n_b",
-        F.try_divide("n_b", "n_a").alias("size_ratio"),
-        "mean_a",
-        "mean_b",
-        population_sd("a").alias("sd_a"),
-        population_sd("b").alias("sd_b"),
-        delta().alias("delta"),
-    )
+    spread = named(sd_a=population_sd("a"), sd_b=population_sd("b"), delta=DELTA)
+    ratio = named(size_ratio="try_divide(n_b, n_a)")
+    return summary.select(*GROUP, "n_a", "n_b", *ratio, "mean_a", "mean_b", *spread)
 
 
 def with_pooled_t(summary: DataFrame, settings: Settings) -> DataFrame:
     """Add the equal-variance t-test. Each arm must have at least two users."""
-    n_a, n_b = F.col("n_a"), F.col("n_b")
-    df = n_a + n_b - 2
-    pooled = ((n_a - 1) * F.col("var_a") + (n_b - 1) * F.col("var_b")) / df
-    return _with_t(summary, F.sqrt(pooled * (1 / n_a + 1 / n_b)), df, settings)
+    df = "(n_a + n_b - 2)"
+    pooled_variance = f"((n_a - 1) * var_a + (n_b - 1) * var_b) / {df}"
+    return _with_t(summary, f"sqrt({pooled_variance} * (1 / n_a + 1 / n_b))", df, settings)
 
 
 def with_welch_t(summary: DataFrame, settings: Settings) -> DataFrame:
-    """Add Welch's t-test, which does not assume equal variances."""
-    return _with_t(summary, std_error(), welch_df(), settings)
-
-
-def _with_t(summary: DataFrame, error: Column, df: Column, settings: Settings) -> DataFrame:
-    estimate, positive_error = F.col("estimate"), F.nullif("std_error", F.lit(0.0))
-    margin = distributions.student_critical(F.col("df"), settings) * positive_error
-    p_value = distributions.student_two_sided(F.col("statistic"), F.col("df").cast("double"))
+    """Add Welch's t-test, which lets variances differ. Each arm must have at least two users."""
+    uncertainty = "pow(var_a / n_a, 2) / (n_a - 1) + pow(var_b / n_b, 2) / (n_b - 1)"
+    df = f"try_divide(pow({DELTA_VARIANCE}, 2), {uncertainty})"
+    return _with_t(summary, STD_ERROR, df, settings)
+
+
+def _with_t(summary: DataFrame, std_error: str, df: str, settings: Settings) -> DataFrame:
+    statistic, margin = "try_divide(estimate, std_error)", "critical * nullif(std_error, 0)"
+    outcome = formulas(
+        statistic=statistic,
+        p_value=distributions.student_two_sided(statistic, "df"),
+        ci_lo=f"estimate - {margin}",
+        ci_hi=f"estimate + {margin}",
+    )
     return (
-        summary.withColumns({"estimate": delta(), "std_error": error, "df": df})
-        .withColumns({"statistic": estimate / positive_error, "margin": margin})
-        .withColumn("p_value", p_value)
-        .withColumns({"ci_lo": estimate - F.col("margin"), "ci_hi": estimate + F.col("margin")})
-        .drop("margin")
+        summary.withColumns(formulas(estimate=DELTA, std_error=std_error, df=df))
+        .withColumn("critical", distributions.student_critical("df", settings))
+        .withColumns(outcome)
+        .drop("critical")
     )
 
 
@@ -69,13 +66,12 @@ def with_rank_test(summary: DataFrame) -> DataFrame:
 
     Both arms must have users, and the rows need ``u_statistic`` and ``untied``.
     """
-    pairs = F.col("n_a").cast("double") * F.col("n_b")
-    n = (F.col("n_a") + F.col("n_b")).cast("double")
-    sigma = F.sqrt(pairs / 12 * F.col("untied") / (n * (n - 1)))
-    z = F.try_divide(F.abs(F.col("u_statistic") - pairs / 2) - 0.5, sigma)
-    p_value = F.when(F.col("z") > 0, distributions.normal_two_sided(F.col("z"))).otherwise(1.0)
-    scored = summary.withColumns({"a12": F.col("u_statistic") / pairs, "z": z})
-    return scored.withColumn("p_value", p_value)
+    pairs, n = "(double(n_a) * n_b)", "double(n_a + n_b)"
+    sigma = f"sqrt({pairs} / 12 * untied / ({n} * ({n} - 1)))"
+    z = f"try_divide(abs(u_statistic - {pairs} / 2) - 0.5, {sigma})"
+    scored = summary.withColumns(formulas(a12=f"u_statistic / {pairs}", z=z))
+    tail = distributions.normal_two_sided("z")
+    return scored.withColumns(formulas(p_value=f"if(z > 0, {tail}, 1)"))
 
 
 def with_required_size(
@@ -85,26 +81,27 @@ def with_required_size(
 
     ``required_n`` is null if an arm has fewer than two users or control is constant.
     """
-    effect = F.when(each_arm_has(2), F.try_divide("min_effect", population_sd("a")))
-    required = distributions.required_size(effect, F.try_divide("n_b", "n_a"), settings)
-    is_sufficient = F.coalesce(F.least("n_a", "n_b") >= F.col("required_n"), F.lit(False))
+    effect = f"if({SMALLER_ARM} >= 2, try_divide(min_effect, {population_sd('a')}), NULL)"
+    required = distributions.required_size(effect, "try_divide(n_b, n_a)", settings)
     return (
-        summary.withColumn("min_effect", min_effect(metrics))
+        summary.withColumns(formulas(min_effect=min_effect(metrics)))
         .withColumn("required_n", required)
-        .withColumn("sufficient", is_sufficient)
+        .withColumns(formulas(sufficient=f"coalesce({SMALLER_ARM} >= required_n, false)"))
     )
 
 
 def detectable_effect(summary: DataFrame, settings: Settings) -> DataFrame:
     """The smallest true effect that the arms detect at their present sizes."""
-    n_a, n_b, mean_a = F.col("n_a"), F.col("n_b"), F.col("mean_a")
-    in_errors = distributions.detectable_noncentrality(n_a + n_b - 2, settings)
-    effect = in_errors * population_sd("a") * F.sqrt(1 / n_a + 1 / n_b)
+    effect = f"in_errors * {population_sd('a')} * sqrt(1 / n_a + 1 / n_b)"
+    outcome = named(
+        sd_a=population_sd("a"),
+        detectable_effect=effect,
+        relative_effect=f"if(mean_a > 0, {effect} / mean_a, NULL)",
+    )
     return (
-        summary.where(each_arm_has(2) & (F.col("var_a") > 0))
-        .withColumns({"sd_a": population_sd("a"), "detectable_effect": effect})
-        .withColumn("relative_effect", F.when(mean_a > 0, F.col("detectable_effect") / mean_a))
-        .select(*GROUP, "n_a", "n_b", "sd_a", "detectable_effect", "relative_effect")
+        summary.where(f"{SMALLER_ARM} >= 2 AND var_a > 0")
+        .withColumn("in_errors", distributions.detectable_noncentrality("n_a + n_b - 2", settings))
+        .select(*GROUP, "n_a", "n_b", *outcome)
     )
 
 
@@ -114,17 +111,13 @@ def adjust_p_values(results: DataFrame) -> DataFrame:
     The second orders all results together. They are a few per experiment, however many users
     there are.
     """
-    p = F.col("p_value")
-    family, everything = Window.partitionBy("experiment"), Window.partitionBy()
-    not_lower = F.count("*").over(family.orderBy(p.desc()))
-    share_not_higher = F.cume_dist().over(everything.orderBy(p))
-    return (
-        results.where(p.isNotNull())
-        .withColumns({"holm_step": p * not_lower, "bh_step": p / share_not_higher})
-        .select(
-            *GROUP,
-            "p_value",
-            F.least(F.max("holm_step").over(family.orderBy(p)), F.lit(1.0)).alias("holm_p"),
-            F.min("bh_step").over(everything.orderBy(p.desc())).alias("bh_p"),
-        )
+    steps = formulas(
+        holm="p_value * count(*) OVER (PARTITION BY experiment ORDER BY p_value DESC)",
+        bh="p_value / cume_dist() OVER (ORDER BY p_value)",
+    )
+    adjusted = named(
+        holm_p="least(max(holm) OVER (PARTITION BY experiment ORDER BY p_value), 1)",
+        bh_p="min(bh) OVER (ORDER BY p_value DESC)",
     )
+    tested = results.where("p_value IS NOT NULL")
+    return tested.withColumns(steps).select(*GROUP, "p_value", *adjusted)

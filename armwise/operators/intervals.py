@@ -2,60 +2,54 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from armwise.functions import kernels
-from armwise.functions.moments import ARMS
+from armwise.functions.sql import named
 from armwise.operators.metrics import GROUP
 from armwise.operators.resampling import BOOTSTRAP_MEANS, Statistic
 from armwise.operators.samples import Samples
 from armwise.operators.significance import percentile_interval
-from armwise.operators.values import MILLION, holds_percentile, summarize
+from armwise.operators.values import holds_percentile, summarize
 
 
 def resampled_arm_means(samples: Samples) -> DataFrame:
     """The mean of every bootstrap resample of each arm."""
-    means = F.posexplode(F.array("resampled_a", "resampled_b")).alias("arm", "value")
-    return samples.draw(BOOTSTRAP_MEANS).select("*", means).select(*GROUP, "arm", "replicate", "value")
+    return (
+        samples.draw(BOOTSTRAP_MEANS)
+        .selectExpr("*", "stack(2, 0, resampled_a, 1, resampled_b) AS (arm, value)")
+        .select(*GROUP, "arm", "replicate", "value")
+    )
 
 
 def arm_mean_intervals(samples: Samples) -> DataFrame:
     """Each arm's size and mean, with a percentile interval."""
-    arms = F.array(*(F.struct(F.col(f"n_{x}").alias("n"), F.col(f"mean_{x}").alias("mean")) for x in ARMS))
-    observed = summarize(samples.values).select(*GROUP, F.posexplode(arms).alias("arm", "own"))
-    intervals = resampled_arm_means(samples).groupBy(*GROUP, "arm")
-    return (
-        intervals.agg(*percentile_interval(F.col("value"), samples.settings))
-        .join(observed, [*GROUP, "arm"])
-        .withColumns({"n_users": F.col("own.n"), "mean_value": F.col("own.mean")})
-        .select(*GROUP, "arm", "n_users", "mean_value", "ci_lo", "ci_hi")
-    )
+    arms = "stack(2, 0, n_a, mean_a, 1, n_b, mean_b) AS (arm, n_users, mean_value)"
+    interval = named(**percentile_interval("value", samples.settings))
+    intervals = resampled_arm_means(samples).groupBy(*GROUP, "arm").agg(*interval)
+    return summarize(samples.values).selectExpr(*GROUP, arms).join(intervals, [*GROUP, "arm"])
 
 
 def percentile_differences(samples: Samples, percents: tuple[int, ...]) -> DataFrame:
     """Both arms' exact percentiles, their difference and its bootstrap interval."""
-    parts = tuple(f"shift_{percent}" for percent in percents)
-
-    def columns() -> dict[str, Column]:
-        shifts = F.array(*(F.col(part) / MILLION for part in parts))
-        return {"shifts": F.map_from_arrays(F.lit(list(percents)), shifts)}
-
-    def percentile(x: str) -> Column:
-        place = (F.col(f"{name}_{x}") for name in ("below", "count", "n"))
-        value = F.when(holds_percentile(F.col("pct"), *place), F.col("value"))
-        return F.min(value).alias(f"value_{x}")
-
+    shifts = Statistic(
+        partial(kernels.percentile_shifts, percents=percents),
+        [f"shift_{percent}" for percent in percents],
+        {"shifts": f"map({', '.join(f'{pct}, shift_{pct} / 1e6' for pct in percents)})"},
+    )
     intervals = (
-        samples.draw(Statistic(partial(kernels.percentile_shifts, percents=percents), parts, columns))
-        .select(*GROUP, F.explode("shifts").alias("pct", "shift"))
+        samples.draw(shifts)
+        .selectExpr(*GROUP, "explode(shifts) AS (pct, shift)")
         .groupBy(*GROUP, "pct")
-        .agg(*percentile_interval(F.col("shift"), samples.settings))
+        .agg(*named(**percentile_interval("shift", samples.settings)))
+    )
+    a, b = (
+        f"min(value) FILTER (WHERE {holds_percentile('pct', f'below_{x}', f'count_{x}', f'n_{x}')})"
+        for x in "ab"
     )
     return (
-        samples.values.rows.withColumn("pct", F.explode(F.lit(list(percents))))
+        samples.values.rows.selectExpr("*", f"explode(array({', '.join(map(str, percents))})) AS pct")
         .groupBy(*GROUP, "pct")
-        .agg(percentile("a"), percentile("b"))
-        .withColumn("estimate", F.col("value_b") - F.col("value_a"))
+        .agg(*named(value_a=a, value_b=b, estimate=f"{b} - {a}"))
         .join(intervals, [*GROUP, "pct"])
     )

@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from armwise.functions.sql import by_name, quoted_array
 
 GROUP = ["experiment", "metric"]
 
@@ -28,13 +29,9 @@ class Metric:
         if not self.min_effect > 0:
             raise ValueError(f"the minimum effect of {self.name} must be positive")
 
-    def aggregate(self) -> Column:
-        """The metric as a non-null double."""
-        return F.coalesce(F.expr(self.value).cast("double"), F.lit(0.0))
-
 
 ARPU = Metric("arpu", "sum(price_usd)", min_effect=0.5)
-MESSAGES = Metric("messages", "sum(cast(messages_count AS double))", min_effect=5)
+MESSAGES = Metric("messages", "sum(double(messages_count))", min_effect=5)
 RETENTION = Metric(
     "user_retention", "array_contains(collect_list(file_date), min(file_date) + 1)", min_effect=0.08
 )
@@ -42,26 +39,21 @@ STANDARD_METRICS = (ARPU, MESSAGES, RETENTION)
 AMOUNT_METRICS = (ARPU, MESSAGES)
 
 
-def by_name(values: dict[str, Column]) -> Column:
-    """A map from names to values, which ``explode`` turns into one row per name."""
-    return F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))
-
-
-def metric_values(metrics: Sequence[Metric]) -> Column:
+def metric_values(metrics: Sequence[Metric]) -> str:
     """An aggregate over a user's days that maps each metric's name to its value."""
-    return by_name({metric.name: metric.aggregate() for metric in metrics})
+    values = by_name({metric.name: f"coalesce(double({metric.value}), 0)" for metric in metrics})
+    return f"cast({values} AS map<string, double>)"
 
 
-def min_effect(metrics: Sequence[Metric]) -> Column:
+def min_effect(metrics: Sequence[Metric]) -> str:
     """The minimum effect of the row's ``metric``."""
-    effects = by_name({metric.name: F.lit(float(metric.min_effect)) for metric in metrics})
-    return effects[F.col("metric")]
+    return f"{by_name({metric.name: f'{metric.min_effect}D' for metric in metrics})}[metric]"
 
 
 def for_every_metric(
     experiments: DataFrame, metrics: Sequence[Metric], summary: DataFrame
 ) -> DataFrame:
     """``summary`` for each of the experiments and metrics, with empty arms where it has no row."""
-    names = F.explode(F.lit([metric.name for metric in metrics])).alias("metric")
-    grid = experiments.select("experiment", names)
+    names = quoted_array(metric.name for metric in metrics)
+    grid = experiments.selectExpr("experiment", f"explode({names}) AS metric")
     return grid.join(summary, GROUP, "left").fillna(0, ["n_a", "n_b"])

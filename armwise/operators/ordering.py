@@ -2,21 +2,21 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from armwise.functions.sql import formulas, named
 from armwise.scratch import materialize
 
 ROWS_PER_TASK = 500_000
 
 
-def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def first_per(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """The first row of each group.
 
     Spark applies the limit before the shuffle too, so a hot key sends one row per input task.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS _place"
+    return rows.selectExpr("*", place).where("_place = 1").drop("_place")
 
 
 def running_totals(
@@ -24,8 +24,8 @@ def running_totals(
     n_rows: int,
     keys: Sequence[str],
     order: Sequence[str],
-    before: Mapping[str, Column],
-    overall: Mapping[str, Column],
+    before: Mapping[str, str],
+    overall: Mapping[str, str],
 ) -> DataFrame:
     """Give each row sums over the earlier rows of its group, and aggregates over the whole group.
 
@@ -38,32 +38,32 @@ def running_totals(
         keys: The columns that make a group.
         order: The columns that order a group.
         before: Names of the running sums, with the whole number that each row adds.
-        overall: Names of the group aggregates, with their expressions.
+        overall: Names of the group aggregates, with their formulas.
     """
 
-    def sum_before(amount: Column, group: Sequence[str], by: Sequence[str]) -> Column:
-        so_far = Window.partitionBy(*group).orderBy(*by).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum(amount).over(so_far) - amount
+    def over(group: Sequence[str], by: Sequence[str], end: str) -> str:
+        spec = f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(by)}"
+        return f"OVER ({spec} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
+
+    def earlier(amount: str, group: Sequence[str], by: Sequence[str]) -> str:
+        return f"sum({amount}) {over(group, by, 'CURRENT ROW')} - ({amount})"
 
     if n_rows <= ROWS_PER_TASK:
-        group = Window.partitionBy(*keys)
-        return rows.withColumns(
-            {name: sum_before(amount, keys, order) for name, amount in before.items()}
-            | {name: aggregate.over(group) for name, aggregate in overall.items()}
-        )
+        whole_group = over(keys, order, "UNBOUNDED FOLLOWING")
+        sums = {name: earlier(amount, keys, order) for name, amount in before.items()}
+        totals = {name: f"{aggregate} {whole_group}" for name, aggregate in overall.items()}
+        return rows.withColumns(formulas(**sums, **totals))
 
     n_slices = max(n_rows // ROWS_PER_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism)
     by_range = rows.repartitionByRange(n_slices, *keys, *order)
-    sliced = materialize(by_range.withColumn("_slice", F.spark_partition_id()))
-    slice_keys = [*keys, "_slice"]
-    offsets = (
-        sliced.groupBy(slice_keys)
-        .agg(*(F.sum(amount).alias(name) for name, amount in before.items()))
-        .withColumns({name: sum_before(F.col(name), keys, ["_slice"]) for name in before})
+    sliced = materialize(by_range.selectExpr("*", "spark_partition_id() AS _slice"))
+    in_slice = [*keys, "_slice"]
+    slices = (
+        sliced.groupBy(in_slice)
+        .agg(*named(**{name: f"sum({amount})" for name, amount in before.items()}))
+        .withColumns(formulas(**{name: earlier(name, keys, ["_slice"]) for name in before}))
     )
-    totals = sliced.groupBy(*keys).agg(*(value.alias(name) for name, value in overall.items()))
-    shifted = {
-        name: F.col(name) + sum_before(amount, slice_keys, order) for name, amount in before.items()
-    }
-    slices = offsets.join(totals, list(keys))
-    return materialize(sliced.join(slices, slice_keys).withColumns(shifted).drop("_slice"))
+    if overall:
+        slices = slices.join(sliced.groupBy(*keys).agg(*named(**overall)), list(keys))
+    sums = {name: f"{name} + {earlier(amount, in_slice, order)}" for name, amount in before.items()}
+    return materialize(sliced.join(slices, in_slice).withColumns(formulas(**sums)).drop("_slice"))

@@ -1,23 +1,20 @@
 """Remove retries and double taps from payment events."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from armwise.functions.sql import named
 from armwise.functions.time import period_of
 from armwise.operators.ordering import first_per
 from armwise.settings import Settings
 
 PAYMENT_COLUMNS = ["file_name", "line_no", "file_date", "insert_id", "user_id", "ts", "price_usd"]
-
-
-def delivery_order() -> list[Column]:
-    """Orders the deliveries of one payment: by time, a missing one last, then by arrival."""
-    return [F.isnull("ts"), *map(F.col, ["ts", "file_date", "file_name", "line_no"])]
+# Orders the deliveries of one payment: by time, a missing one last, and then by arrival.
+DELIVERY_ORDER = "ts IS NULL, ts, file_date, file_name, line_no"
 
 
 def dedup_payments(payments: DataFrame) -> DataFrame:
     """The first delivery of each ``insert_id`` across all files. Null ids count as one id."""
-    return first_per(payments.select(PAYMENT_COLUMNS), ["insert_id"], delivery_order())
+    return first_per(payments.selectExpr(*PAYMENT_COLUMNS), ["insert_id"], DELIVERY_ORDER)
 
 
 def debounce_payments(payments: DataFrame, settings: Settings) -> DataFrame:
@@ -30,34 +27,28 @@ def debounce_payments(payments: DataFrame, settings: Settings) -> DataFrame:
     slot's first payment can stay, and only the last one of the slot before can suppress it. Both
     are plain aggregates, which a billing run or a busy user cannot skew.
     """
-    micros = F.unix_micros("ts")
-    is_own_slot = F.col("shift") == 0
-    rank = F.struct("ts", F.isnull("insert_id"), "insert_id")
-    slots = (
-        payments.withColumn("shift", F.explode(F.lit([0, 1])))
-        .groupBy(time_slot(settings, F.col("shift")))
+    payment, rank = f"struct({', '.join(payments.columns)})", "(ts, insert_id IS NULL, insert_id)"
+    is_spaced = f"unix_micros(opener.ts) - unix_micros(previous) >= {settings.payment_gap_ms * 1000}"
+    return (
+        payments.selectExpr("*", "explode(array(0, 1)) AS shift")
+        .groupBy(*named(slot=time_slot(settings, "shift")))
         .agg(
-            F.min_by(F.struct(*payments.columns), F.when(is_own_slot, rank)).alias("first"),
-            F.max(F.when(~is_own_slot, micros)).alias("previous"),
+            *named(
+                opener=f"min_by({payment}, if(shift = 0, {rank}, NULL))",
+                previous="max(if(shift = 1, ts, NULL))",
+            )
         )
+        .where(f"opener IS NOT NULL AND coalesce({is_spaced}, true)")
+        .select("opener.*")
     )
-    gap = F.unix_micros("first.ts") - F.col("previous")
-    is_spaced = gap.isNull() | (gap >= settings.payment_gap_ms * 1000)
-    return slots.where(F.col("first").isNotNull() & is_spaced).select("first.*")
-
-
-def clean_payments(payments: DataFrame, settings: Settings) -> DataFrame:
-    """The payments that count: retries go first, then rapid payments."""
-    return debounce_payments(dedup_payments(payments), settings)
 
 
-def time_slot(settings: Settings, shift: Column) -> Column:
+def time_slot(settings: Settings, shift: str) -> str:
     """The slot that lies ``shift`` gaps after a payment's own.
 
     A payment that cannot be compared, for want of a time or a user, has slots to itself.
     """
-    payer = ["user_id"] if settings.corrected else []
-    is_alone = F.isnull("ts") | F.isnull("user_id") if settings.corrected else F.isnull("ts")
-    number = F.coalesce(period_of(F.col("ts"), settings.payment_gap_ms * 1000), F.lit(0))
-    alone = F.when(is_alone, F.struct("file_name", "line_no"))
-    return F.struct((number + shift).alias("number"), *payer, alone.alias("alone"))
+    number = f"coalesce({period_of('ts', settings.payment_gap_ms * 1000)}, 0) + {shift}"
+    payer = "user_id" if settings.corrected else "0"
+    alone = f"if(ts IS NULL OR {payer} IS NULL, (file_name, line_no), NULL)"
+    return f"struct({number} AS number, {payer} AS payer, {alone} AS alone)"

@@ -6,20 +6,20 @@ up per replicate. Individual draws are never shuffled, and no task sees more tha
 Blocks and seeds depend only on the data, so every partitioning gives the same replicates.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from armwise.functions import kernels
 from armwise.functions.draws import Stretch
 from armwise.functions.kernels import Block
+from armwise.functions.sql import named
 from armwise.operators.metrics import GROUP
-from armwise.operators.values import MILLION, RankedValues, in_millionths
+from armwise.operators.values import RankedValues, in_millionths
 
 BLOCK_VALUES = 2_048
 RUN_REPLICATES = 2_500
@@ -28,46 +28,36 @@ _BLOCKS_PER_TASK = 8
 Kernel = Callable[[Block], list[np.ndarray]]
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Statistic:
     """Something to compute for every replicate.
 
     Attributes:
         kernel: Gives one block's parts.
         parts: The names of the parts' totals over all blocks.
-        columns: Gives the result columns in terms of those totals, ``n_a`` and ``n_b``.
+        columns: The result columns, as formulas of those totals, ``n_a`` and ``n_b``. Kernels
+            see values in millionths.
     """
 
     kernel: Kernel
-    parts: tuple[str, ...]
-    columns: Callable[[], dict[str, Column]]
-
-
-def _mean(total: str, n: str) -> Column:
-    return F.col(total) / (F.col(n) * MILLION)
+    parts: Sequence[str]
+    columns: Mapping[str, str]
 
 
 BOOTSTRAP_MEANS = Statistic(
     kernels.arm_sums,
-    ("drawn_a", "drawn_b"),
-    lambda: {
-        "resampled_a": _mean("drawn_a", "n_a"),
-        "resampled_b": _mean("drawn_b", "n_b"),
-        "mean_diff": _mean("drawn_b", "n_b") - _mean("drawn_a", "n_a"),
+    ["drawn_a", "drawn_b"],
+    {
+        "resampled_a": "drawn_a / (n_a * 1e6)",
+        "resampled_b": "drawn_b / (n_b * 1e6)",
+        "mean_diff": "drawn_b / (n_b * 1e6) - drawn_a / (n_a * 1e6)",
     },
 )
-BOOTSTRAP_A12 = Statistic(
-    kernels.control_wins,
-    ("wins",),
-    lambda: {"a12": F.col("wins") / (F.col("n_a").cast("double") * F.col("n_b"))},
-)
+BOOTSTRAP_A12 = Statistic(kernels.control_wins, ["wins"], {"a12": "wins / (double(n_a) * n_b)"})
 PERMUTATIONS = Statistic(
     kernels.shuffled_sums,
-    ("dealt_a", "dealt_b", "listed"),
-    lambda: {
-        "perm_null": _mean("dealt_b", "n_b") - _mean("dealt_a", "n_a"),
-        "exhaustive": F.col("listed") > 0,
-    },
+    ["dealt_a", "dealt_b", "listed"],
+    {"perm_null": "dealt_b / (n_b * 1e6) - dealt_a / (n_a * 1e6)", "exhaustive": "listed > 0"},
 )
 
 
@@ -75,12 +65,12 @@ def resample(
     values: RankedValues,
     statistics: Sequence[Statistic],
     seed: int,
-    last: int | Column,
+    last: int | str,
     first: int = 1,
 ) -> DataFrame:
     """One row per experiment, metric and ``replicate``, with the columns of all ``statistics``.
 
-    Replicates are numbered from ``first`` to ``last``, which may be a column that is constant
+    Replicates are numbered from ``first`` to ``last``, which may name a column that is constant
     per experiment and metric. Where every permutation is listed before the last replicate, the
     remaining ones are null.
     """
@@ -94,32 +84,30 @@ def resample(
     # and not left to adaptive execution, which goes by bytes.
     cores = values.rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(cores, values.size // (BLOCK_VALUES * _BLOCKS_PER_TASK))
-    runs = F.sequence(F.lit(first), F.col("last").cast("int"), F.lit(RUN_REPLICATES))
-    columns = [
-        value.alias(name) for statistic in statistics for name, value in statistic.columns().items()
-    ]
+    columns = {name: value for each in statistics for name, value in each.columns.items()}
     return (
-        _blocks(values.rows.withColumn("last", F.lit(last)))
-        .withColumn("first", F.explode(runs))
+        _blocks(values.rows, last)
+        .selectExpr("*", f"explode(sequence({first}, last, {RUN_REPLICATES})) AS first")
         .repartition(n_tasks)
         .mapInArrow(draw, schema)
         .groupBy(keys)
-        .agg(*(F.sum(part).alias(part) for part in parts))
-        .select(*GROUP, "replicate", *columns)
+        .agg(*named(**{part: f"sum({part})" for part in parts}))
+        .select(*GROUP, "replicate", *named(**columns))
     )
 
 
-def _blocks(values: DataFrame) -> DataFrame:
-    entry = F.struct("rank", in_millionths(F.col("value")).alias("value"), "count_a", "count_b")
+def _blocks(values: DataFrame, last: int | str) -> DataFrame:
+    entry = f"(rank, {in_millionths('value')} AS value, count_a, count_b)"
+    content = named(
+        entries=f"sort_array(collect_list({entry}))",
+        magnitude=in_millionths("min(magnitude)"),
+        last=f"int(min({last}))",
+        **{name: f"min({name})" for name in ("below_a", "below_b", "n_a", "n_b")},
+    )
     return (
-        values.groupBy(*GROUP, F.floor(F.col("rank") / BLOCK_VALUES).alias("block"))
-        .agg(
-            F.sort_array(F.collect_list(entry)).alias("entries"),
-            in_millionths(F.min("magnitude")).alias("magnitude"),
-            *(F.min(name).alias(name) for name in ("below_a", "below_b", "n_a", "n_b", "last")),
-        )
-        .withColumns({name: F.col("entries")[name] for name in ("value", "count_a", "count_b")})
-        .drop("entries")
+        values.groupBy(*GROUP, *named(block=f"rank DIV {BLOCK_VALUES}"))
+        .agg(*content)
+        .selectExpr("* EXCEPT (entries)", "entries.value", "entries.count_a", "entries.count_b")
     )
 
 

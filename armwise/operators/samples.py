@@ -5,7 +5,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from armwise.functions.moments import each_arm_has
+from armwise.concurrency import concurrently
+from armwise.functions.moments import SMALLER_ARM
+from armwise.operators.inference import with_required_size
 from armwise.operators.metrics import Metric
 from armwise.operators.resampling import Statistic, resample
 from armwise.operators.values import RankedValues, count_values, rank_values, summarize
@@ -37,17 +39,22 @@ class Samples:
 
     @cached_property
     def summary(self) -> DataFrame:
-        """One row per experiment and metric that has users, as ``summarize`` gives it."""
-        return materialize(summarize(self.values))
+        """One row per experiment and metric with users: ``summarize``, and the required size."""
+        return materialize(with_required_size(summarize(self.values), self.metrics, self.settings))
 
     @property
     def testable(self) -> DataFrame:
         """The rows of ``summary`` with at least two users in each arm."""
-        return self.summary.where(each_arm_has(2))
+        return self.summary.where(f"{SMALLER_ARM} >= 2")
+
+    def prepare(self, *statistics: Statistic) -> None:
+        """Compute ``summary`` and, in one pass beside it, the replicates of all ``statistics``."""
+        spark = self.values.rows.sparkSession
+        concurrently(spark, lambda: self.summary, lambda: statistics and self.replicates(*statistics))
 
     def draw(self, *statistics: Statistic) -> DataFrame:
         """Resample the testable experiments and metrics, for a single reader."""
-        values = self.values.where(each_arm_has(2))
+        values = self.values.where(f"{SMALLER_ARM} >= 2")
         return resample(values, statistics, self.settings.seed, self.settings.resamples)
 
     def replicates(self, *statistics: Statistic) -> DataFrame:

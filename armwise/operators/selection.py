@@ -1,8 +1,8 @@
 """Pick users from each arm: its biggest spenders, or a random sample as large as the other arm."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from armwise.functions.sql import formulas, named
 from armwise.scratch import lookup_table, materialize
 
 _ARM = ["experiment", "arm"]
@@ -11,15 +11,13 @@ _BUCKET_BITS = 10
 
 def top_spenders(revenue: DataFrame, places: int) -> DataFrame:
     """Each arm's highest values of per-user revenue, with their share of its positive total."""
-    payers = materialize(revenue.where(F.col("value") > 0).select(*_ARM, "user_id", "value"))
-    totals = payers.groupBy(_ARM).agg(F.sum("value").alias("total"))
-    place = F.row_number().over(Window.partitionBy(_ARM).orderBy(F.desc("value"), "user_id"))
+    payers = materialize(revenue.where("value > 0").selectExpr(*_ARM, "user_id", "value AS revenue"))
+    place = "row_number() OVER (PARTITION BY experiment, arm ORDER BY revenue DESC, user_id)"
     return (
-        payers.withColumn("place", place)
-        .where(F.col("place") <= places)
-        .join(totals, _ARM)
-        .withColumns({"revenue": F.col("value"), "revenue_share": F.col("value") / F.col("total")})
-        .select(*_ARM, "place", "user_id", "revenue", "revenue_share")
+        payers.withColumns(formulas(place=place))
+        .where(f"place <= {places}")
+        .join(payers.groupBy(_ARM).agg(*named(total="sum(revenue)")), _ARM)
+        .selectExpr(*_ARM, "place", "user_id", "revenue", "revenue / total AS revenue_share")
     )
 
 
@@ -29,25 +27,23 @@ def balanced_sample(cohorts: DataFrame, seed: int) -> DataFrame:
     The users with the lowest hashed tickets are chosen. Tickets are counted in buckets, which
     are then taken or left whole, so only the one bucket on each arm's border is sorted.
     """
-    ticket = F.xxhash64(F.lit(seed), "experiment", "user_id")
-    bucket = F.shiftright(ticket, 64 - _BUCKET_BITS)
-    users = materialize(cohorts).withColumns({"ticket": ticket, "bucket": bucket})
-
-    size, experiment = F.col("count"), Window.partitionBy("experiment")
-    treated = F.sum(size * F.col("arm")).over(experiment)
-    wanted = F.least(treated, F.sum(size).over(experiment) - treated)
-    earlier = F.sum(size).over(Window.partitionBy(_ARM).orderBy("bucket")) - size
+    ticket = f"xxhash64({seed}, experiment, user_id)"
+    tickets = formulas(ticket=ticket, bucket=f"shiftright({ticket}, {64 - _BUCKET_BITS})")
+    users = materialize(cohorts).withColumns(tickets)
+
+    n_a, n_b = (f"sum(if(arm = {arm}, count, 0)) OVER (PARTITION BY experiment)" for arm in (0, 1))
+    earlier = "sum(count) OVER (PARTITION BY experiment, arm ORDER BY bucket) - count"
     borders = lookup_table(
         users.groupBy(*_ARM, "bucket")
         .count()
-        .withColumn("room", wanted - earlier)
-        .where(F.col("room").between(1, size))
-        .select(*_ARM, F.col("bucket").alias("border"), "room")
+        .withColumns(formulas(room=f"least({n_a}, {n_b}) - ({earlier})"))
+        .where("room BETWEEN 1 AND count")
+        .selectExpr(*_ARM, "bucket AS border", "room")
     )
 
     placed = users.join(borders, _ARM)
-    place = F.row_number().over(Window.partitionBy(*_ARM, "bucket").orderBy("ticket", "user_id"))
-    inside = placed.where(F.col("bucket") < F.col("border"))
-    on_border = placed.where(F.col("bucket") == F.col("border")).withColumn("place", place)
-    admitted = on_border.where(F.col("place") <= F.col("room"))
+    place = "row_number() OVER (PARTITION BY experiment, arm, bucket ORDER BY ticket, user_id)"
+    inside = placed.where("bucket < border")
+    on_border = placed.where("bucket = border").withColumns(formulas(place=place))
+    admitted = on_border.where("place <= room")
     return inside.select(cohorts.columns).unionByName(admitted.select(cohorts.columns))

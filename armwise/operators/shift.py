@@ -10,45 +10,43 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from armwise.functions.moments import each_arm_has
+from armwise.functions.moments import SMALLER_ARM
+from armwise.functions.sql import formulas, named
 from armwise.operators.metrics import GROUP
 from armwise.operators.ordering import running_totals
-from armwise.operators.values import MILLION, RankedValues
+from armwise.operators.values import RankedValues
 from armwise.scratch import materialize
 from armwise.settings import Settings
 
 # An experiment and metric is summarised in at most three times this many cells.
 SUMMARY_CELLS = 50_000
-_PROBES = 8
+_PIECES = 8
 _TARGETS = ("ci_lo", "lower_middle", "upper_middle", "ci_hi")
-_BRACKET = [*GROUP, "n_pairs", "target", "k"]
+_IS_OPEN = "high - low > abs(high) * pow(2, -48)"
 
 
 def hodges_lehmann_shift(values: RankedValues, settings: Settings) -> DataFrame:
     """The median of all differences, with the interval that matches the rank test."""
-    rows = values.rows.where(each_arm_has(1)).withColumn("value", F.rint(F.col("value") * MILLION))
+    rows = values.rows.where(f"{SMALLER_ARM} > 0").withColumns(formulas(value="rint(value * 1e6)"))
     brackets = materialize(_first_brackets(rows, settings))
-    while not brackets.where(_is_open()).isEmpty():
-        narrowed = _narrow(brackets.where(_is_open()), rows)
-        brackets = materialize(brackets.where(~_is_open()).unionByName(narrowed))
-
-    def found(target: str) -> Column:
-        return F.min(F.when(F.col("target") == target, F.col("high")))
-
-    return brackets.groupBy(*GROUP, "n_pairs").agg(
-        ((found("lower_middle") + found("upper_middle")) / (2 * MILLION)).alias("shift"),
-        (found("ci_lo") / MILLION).alias("ci_lo"),
-        (found("ci_hi") / MILLION).alias("ci_hi"),
+    while not brackets.where(_IS_OPEN).isEmpty():
+        narrowed = _narrow(brackets.where(_IS_OPEN), rows)
+        brackets = materialize(brackets.where(f"NOT {_IS_OPEN}").unionByName(narrowed))
+    return (
+        brackets.groupBy(*GROUP, "n_pairs")
+        .agg(*named(**{target: f"min(if(target = '{target}', high, NULL))" for target in _TARGETS}))
+        .selectExpr(
+            *GROUP,
+            "n_pairs",
+            "(lower_middle + upper_middle) / 2e6 AS shift",
+            "ci_lo / 1e6 AS ci_lo",
+            "ci_hi / 1e6 AS ci_hi",
+        )
     )
 
 
-def _is_open() -> Column:
-    return F.col("high") - F.col("low") > F.abs("high") * 2.0**-48
-
-
 def _first_brackets(rows: DataFrame, settings: Settings) -> DataFrame:
     """Bracket each target by moving the arms to opposite ends of their cells.
 
@@ -73,16 +71,14 @@ def _first_brackets(rows: DataFrame, settings: Settings) -> DataFrame:
             ]
         )
 
-    n, below = F.col("n_a") + F.col("n_b"), F.col("below_a") + F.col("below_b")
-    through = below + F.col("count_a") + F.col("count_b")
-    by_rank = F.floor(F.col("rank") * SUMMARY_CELLS / F.col("n_values"))
-    cell = by_rank + F.floor(below * SUMMARY_CELLS / n) + F.floor(through * SUMMARY_CELLS / n)
-    cells = rows.groupBy(*GROUP, cell.alias("cell")).agg(
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-        F.sum("count_a").alias("a"),
-        F.sum("count_b").alias("b"),
-    )
+    shares = [
+        "rank / n_values",
+        "(below_a + below_b) / (n_a + n_b)",
+        "(below_a + below_b + count_a + count_b) / (n_a + n_b)",
+    ]
+    cell = " + ".join(f"floor({SUMMARY_CELLS} * {share})" for share in shares)
+    content = named(low="min(value)", high="max(value)", a="sum(count_a)", b="sum(count_b)")
+    cells = rows.groupBy(*GROUP, *named(cell=cell)).agg(*content)
     return cells.groupBy(GROUP).applyInArrow(
         bracket,
         "experiment string, metric string, n_pairs bigint, target string, k bigint, "
@@ -104,34 +100,23 @@ def _kth_difference(
 
 def _narrow(brackets: DataFrame, rows: DataFrame) -> DataFrame:
     """Count the pairs at evenly spaced probes, and keep the piece of each bracket that holds k."""
-    low, high, probe = F.col("low"), F.col("high"), F.col("probe")
-    steps = (low + F.rint((high - low) * (step / _PROBES)) for step in range(1, _PROBES))
-    probes = brackets.withColumn("probe", F.explode(F.array(*steps)))
+    steps = ", ".join(f"low + rint((high - low) * {step} / {_PIECES})" for step in range(1, _PIECES))
+    probes = brackets.selectExpr("*", f"explode(array({steps})) AS probe")
+    keys = [*GROUP, "probe"]
 
     # Moved down by the probe, a treated user pairs with the control users not sorted before them.
-    is_control = F.col("is_control")
+    sides = "stack(2, value - probe, false, count_b, value, true, count_a)"
     merged = materialize(
-        rows.join(probes.select(*GROUP, "probe").distinct(), GROUP)
-        .withColumn("is_control", F.explode(F.lit([False, True])))
-        .withColumn("users", F.when(is_control, F.col("count_a")).otherwise(F.col("count_b")))
-        .withColumn("value", F.col("value") - F.when(is_control, 0).otherwise(probe))
-        .where(F.col("users") > 0)
-        .select(*GROUP, "probe", "value", "is_control", "users", "n_a")
+        rows.join(probes.select(keys).distinct(), GROUP)
+        .selectExpr(*keys, "n_a", f"{sides} AS (place, is_control, users)")
+        .where("users > 0")
     )
-    before = {"lower": F.when(is_control, F.col("users")).otherwise(0)}
-    keys, order = [*GROUP, "probe"], ["value", "is_control"]
+    before = {"passed": "if(is_control, users, 0)"}
     counts = (
-        running_totals(merged, merged.count(), keys, order, before, {"n_rows": F.count("*")})
-        .where(~is_control)
+        running_totals(merged, merged.count(), keys, ["place", "is_control"], before, overall={})
+        .where("NOT is_control")
         .groupBy(keys)
-        .agg(F.sum(F.col("users") * (F.col("n_a") - F.col("lower"))).alias("pairs"))
-    )
-    is_enough = F.col("pairs") >= F.col("k")
-    return (
-        probes.join(counts, keys)
-        .groupBy(_BRACKET)
-        .agg(
-            F.max(F.when(is_enough, low).otherwise(probe + 1)).alias("low"),
-            F.min(F.when(is_enough, probe).otherwise(high)).alias("high"),
-        )
+        .agg(*named(pairs="sum(users * (n_a - passed))"))
     )
+    ends = named(low="max(if(pairs < k, probe + 1, low))", high="min(if(pairs < k, high, probe))")
+    return probes.join(counts, keys).groupBy(*GROUP, "n_pairs", "target", "k").agg(*ends)

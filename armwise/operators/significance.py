@@ -3,13 +3,13 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from armwise.functions.moments import ARMS, delta, repeatable_sum, std_error
+from armwise.functions.moments import DELTA, STD_ERROR, repeatable_sum
+from armwise.functions.sql import by_name, formulas, named, quoted
 from armwise.operators import inference
 from armwise.operators.decisions import decide
-from armwise.operators.metrics import GROUP, by_name, for_every_metric
+from armwise.operators.metrics import GROUP, for_every_metric
 from armwise.operators.resampling import (
     BOOTSTRAP_A12,
     BOOTSTRAP_MEANS,
@@ -19,15 +19,14 @@ from armwise.operators.resampling import (
 )
 from armwise.operators.samples import Samples
 from armwise.operators.stacking import stack
-from armwise.scratch import materialize
 from armwise.settings import Settings
 
 EVIDENCE = ["estimate", "p_value", "ci_lo", "ci_hi"]
 DECISION = ["decision", "direction", "reason_code"]
 RESULT_COLUMNS = [*GROUP, "test_name", "n_a", "n_b", *EVIDENCE, *DECISION, "reason"]
 
-# Means that differ by less than this share of the greatest value count as equal.
-_ROUNDING_NOISE = 1e-13
+# Means that differ by less than this count as equal.
+_ROUNDING_NOISE = "magnitude * 1e-13"
 
 
 @dataclass(frozen=True)
@@ -48,27 +47,31 @@ class SignificanceTest:
     statistics: tuple[Statistic, ...] = ()
 
 
+def statistics_of(tests: Sequence[SignificanceTest]) -> list[Statistic]:
+    """The distinct statistics that the tests ask for."""
+    return list(dict.fromkeys(statistic for test in tests for statistic in test.statistics))
+
+
 def run_tests(
     samples: Samples, experiments: DataFrame, tests: Sequence[SignificanceTest]
 ) -> DataFrame:
     """One decided result for each of the experiments, metrics and tests, even without users."""
-    if statistics := dict.fromkeys(needed for test in tests for needed in test.statistics):
-        samples.replicates(*statistics)
-    evidence = stack(
-        *(test.evidence(samples).withColumn("test_name", F.lit(test.name)) for test in tests)
+    samples.prepare(*statistics_of(tests))
+    evidence = (
+        test.evidence(samples).withColumns(formulas(test_name=quoted(test.name))) for test in tests
     )
     sizes = samples.summary.select(*GROUP, "n_a", "n_b")
-    null_values = by_name({test.name: F.lit(float(test.null_value)) for test in tests})
-    slots = for_every_metric(experiments, samples.metrics, sizes).select(
-        "*", F.explode(null_values).alias("test_name", "null_value")
+    null_values = by_name({test.name: f"{test.null_value}D" for test in tests})
+    slots = for_every_metric(experiments, samples.metrics, sizes).selectExpr(
+        "*", f"explode({null_values}) AS (test_name, null_value)"
     )
-    return decide(slots.join(evidence, [*GROUP, "test_name"], "left"), samples.settings)
+    return decide(slots.join(stack(*evidence), [*GROUP, "test_name"], "left"), samples.settings)
 
 
-def percentile_interval(value: Column, settings: Settings) -> list[Column]:
+def percentile_interval(value: str, settings: Settings) -> dict[str, str]:
     """Aggregates ``ci_lo`` and ``ci_hi``: exact, linearly interpolated quantiles of replicates."""
-    ends = F.percentile(value, [settings.alpha / 2, 1 - settings.alpha / 2])
-    return [ends[0].alias("ci_lo"), ends[1].alias("ci_hi")]
+    ends = f"percentile({value}, array({settings.alpha / 2}D, {1 - settings.alpha / 2}D))"
+    return {"ci_lo": f"{ends}[0]", "ci_hi": f"{ends}[1]"}
 
 
 def bootstrap_evidence(samples: Samples) -> DataFrame:
@@ -77,17 +80,13 @@ def bootstrap_evidence(samples: Samples) -> DataFrame:
     The classic p-value is the share of replicates at or above the estimate, which is near one
     half whatever the effect. The corrected one centres the replicates on no effect first.
     """
-    value, estimate, noise = F.col("mean_diff"), F.col("estimate"), F.col("noise")
     if samples.settings.corrected:
-        as_extreme = F.count_if(F.abs(value - estimate) >= F.abs(estimate) - noise)
-        p_value = (as_extreme + 1) / (F.count(value) + 1)
+        as_extreme = "count_if(abs(mean_diff - estimate) >= abs(estimate) - noise)"
+        p_value = f"({as_extreme} + 1) / (count(*) + 1)"
     else:
-        p_value = F.count_if(value >= estimate - noise) / F.count(value)
-    return (
-        _beside_estimate(samples, BOOTSTRAP_MEANS)
-        .groupBy(*GROUP, "estimate")
-        .agg(p_value.alias("p_value"), *percentile_interval(value, samples.settings))
-    )
+        p_value = "count_if(mean_diff >= estimate - noise) / count(*)"
+    outcome = named(p_value=p_value, **percentile_interval("mean_diff", samples.settings))
+    return _beside_estimate(samples, BOOTSTRAP_MEANS).groupBy(*GROUP, "estimate").agg(*outcome)
 
 
 def permutation_evidence(samples: Samples) -> DataFrame:
@@ -95,20 +94,16 @@ def permutation_evidence(samples: Samples) -> DataFrame:
 
     ``p_value`` doubles the smaller tail, and ``abs_p_value`` compares absolute values.
     """
-    value, estimate, noise = F.col("perm_null"), F.col("estimate"), F.col("noise")
-    tail = F.least(F.count_if(value <= estimate + noise), F.count_if(value >= estimate - noise))
-    as_extreme = F.count_if(F.abs(value) >= F.abs(estimate) - noise)
-    observed = (~F.bool_or("exhaustive")).cast("int")
-    p_value = F.least(2 * (tail + observed) / (F.count(value) + observed), F.lit(1.0))
-    return (
-        _beside_estimate(samples, BOOTSTRAP_MEANS, PERMUTATIONS)
-        .groupBy(*GROUP, "estimate")
-        .agg(
-            p_value.alias("p_value"),
-            ((as_extreme + 1) / (F.count(value) + 1)).alias("abs_p_value"),
-            *percentile_interval(F.col("mean_diff"), samples.settings),
-        )
+    tail = "least(count_if(perm_null <= estimate + noise), count_if(perm_null >= estimate - noise))"
+    as_extreme = "count_if(abs(perm_null) >= abs(estimate) - noise)"
+    observed = "if(bool_or(exhaustive), 0, 1)"
+    outcome = named(
+        p_value=f"least(2 * ({tail} + {observed}) / (count(perm_null) + {observed}), 1)",
+        abs_p_value=f"({as_extreme} + 1) / (count(perm_null) + 1)",
+        **percentile_interval("mean_diff", samples.settings),
     )
+    replicates = _beside_estimate(samples, BOOTSTRAP_MEANS, PERMUTATIONS)
+    return replicates.groupBy(*GROUP, "estimate").agg(*outcome)
 
 
 def rank_evidence(samples: Samples) -> DataFrame:
@@ -117,11 +112,13 @@ def rank_evidence(samples: Samples) -> DataFrame:
     The classic estimate is the chance that control is higher, so its direction is the opposite
     of the other tests'. The corrected one is the chance that treatment is higher.
     """
-    effect = 1 - F.col("a12") if samples.settings.corrected else F.col("a12")
-    observed = inference.with_rank_test(samples.testable)
-    replicates = samples.replicates(BOOTSTRAP_A12)
-    intervals = replicates.groupBy(GROUP).agg(*percentile_interval(effect, samples.settings))
-    return observed.select(*GROUP, effect.alias("estimate"), "p_value").join(intervals, GROUP)
+    effect = "1 - a12" if samples.settings.corrected else "a12"
+    interval = named(**percentile_interval(effect, samples.settings))
+    return (
+        inference.with_rank_test(samples.testable)
+        .selectExpr(*GROUP, f"{effect} AS estimate", "p_value")
+        .join(samples.replicates(BOOTSTRAP_A12).groupBy(GROUP).agg(*interval), GROUP)
+    )
 
 
 def t_evidence(samples: Samples) -> DataFrame:
@@ -130,15 +127,13 @@ def t_evidence(samples: Samples) -> DataFrame:
     The classic test takes bootstrap means for observations, which finds an effect nearly always.
     The corrected one is Welch's test on the users' own values.
     """
-    settings = samples.settings
-    varied = samples.testable.where(F.col("var_a") > 0)
-    sized = inference.with_required_size(varied, samples.metrics, settings)
+    settings, summary = samples.settings, samples.summary.where("required_n IS NOT NULL")
     if settings.corrected:
-        tested, detail = inference.with_welch_t(sized, settings), "df"
+        tested, detail = inference.with_welch_t(summary, settings), "df"
     else:
-        means = _moments_of_bootstrap_means(samples, sized)
+        means = _moments_of_bootstrap_means(samples, summary)
         tested, detail = inference.with_pooled_t(means, settings), "n_resamples"
-    return tested.select(*GROUP, *EVIDENCE, "required_n", "statistic", detail)
+    return tested.selectExpr(*GROUP, *EVIDENCE, "required_n", "statistic", detail)
 
 
 BOOTSTRAP = SignificanceTest("bootstrap_test", bootstrap_evidence, 0, (BOOTSTRAP_MEANS,))
@@ -151,38 +146,34 @@ STANDARD_TESTS = (BOOTSTRAP, MANN_WHITNEY, PERMUTATION, T_TEST)
 
 
 def _beside_estimate(samples: Samples, *statistics: Statistic) -> DataFrame:
-    noise = (F.col("magnitude") * _ROUNDING_NOISE).alias("noise")
-    observed = samples.testable.select(*GROUP, delta().alias("estimate"), noise)
+    observed = samples.testable.select(*GROUP, *named(estimate=DELTA, noise=_ROUNDING_NOISE))
     return samples.replicates(*statistics).join(observed, GROUP)
 
 
-def _moments_of_bootstrap_means(samples: Samples, sized: DataFrame) -> DataFrame:
+def _moments_of_bootstrap_means(samples: Samples, summary: DataFrame) -> DataFrame:
     """Summary rows whose observations are bootstrap means, as many as users are required."""
-    settings, count = samples.settings, F.col("n_resamples")
-    wanted = F.greatest("required_n", F.lit(settings.resamples))
-    sized = materialize(
-        sized.select(
-            *GROUP,
-            "required_n",
-            F.least(wanted, F.lit(settings.max_resamples)).alias("n_resamples"),
-            std_error().alias("scale"),
-            *(F.col(f"mean_{x}").alias(f"centre_{x}") for x in ARMS),
-        )
+    usual, most = samples.settings.resamples, samples.settings.max_resamples
+    groups = summary.selectExpr(
+        *GROUP,
+        "required_n",
+        f"least(greatest(required_n, {usual}), {most}) AS n_resamples",
+        f"{STD_ERROR} AS scale",
+        "mean_a AS centre_a",
+        "mean_b AS centre_b",
     )
-    short = sized.where(count > settings.resamples).select(*GROUP, "n_resamples")
+    short = groups.where(f"n_resamples > {usual}").select(*GROUP, "n_resamples")
     values = replace(samples.values, rows=samples.values.rows.join(short, GROUP))
-    further = resample(values, [BOOTSTRAP_MEANS], settings.seed, count, settings.resamples + 1)
-
-    def arm(x: str) -> list[Column]:
-        centre, scale = F.col(f"centre_{x}"), F.col("scale")
-        z = (F.col(f"resampled_{x}") - centre) / scale
-        mean, square = repeatable_sum(z / count), repeatable_sum(z * z / count)
-        variance = F.greatest(square - mean * mean, F.lit(0.0)) * count / (count - 1)
-        return [
-            count.alias(f"n_{x}"),
-            (centre + scale * mean).alias(f"mean_{x}"),
-            (scale * scale * variance).alias(f"var_{x}"),
-        ]
-
+    further = resample(values, [BOOTSTRAP_MEANS], samples.settings.seed, "n_resamples", usual + 1)
     means = samples.replicates(BOOTSTRAP_MEANS).select(further.columns).unionByName(further)
-    return means.join(sized, GROUP).groupBy(sized.columns).agg(*arm("a"), *arm("b"))
+
+    def arm(x: str) -> dict[str, str]:
+        z = f"((resampled_{x} - centre_{x}) / scale)"
+        mean, square = (repeatable_sum(f"{term} / n_resamples") for term in (z, f"{z} * {z}"))
+        spread = f"scale * scale * greatest({square} - {mean} * {mean}, 0)"
+        return {
+            f"n_{x}": "n_resamples",
+            f"mean_{x}": f"centre_{x} + scale * {mean}",
+            f"var_{x}": f"{spread} * n_resamples / (n_resamples - 1)",
+        }
+
+    return means.join(groups, GROUP).groupBy(groups.columns).agg(*named(**arm("a"), **arm("b")))

@@ -2,28 +2,28 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from armwise.functions.flags import arms_of
+from armwise.functions.sql import named
 from armwise.operators.metrics import GROUP
 
 # 2**14 hashes per sketch: exact up to that many users, and a standard error of 0.8% beyond.
 _LOG_SKETCH_SIZE = 14
+_ALL_USERS = f"theta_union_agg(users, {_LOG_SKETCH_SIZE})"
 
 
 def approx_quantiles(
     user_metrics: DataFrame, percents: Sequence[int], accuracy: int = 10_000
 ) -> DataFrame:
     """Percentiles of each arm whose rank is off by at most ``1 / accuracy`` of its users."""
-    values = F.percentile_approx("value", [percent / 100 for percent in percents], accuracy)
+    shares = ", ".join(f"{percent} / 100" for percent in percents)
+    values = f"percentile_approx(value, array({shares}), {accuracy})"
+    quantiles = f"map_from_arrays(array({', '.join(map(str, percents))}), {values})"
     return (
         user_metrics.groupBy(*GROUP, "arm")
-        .agg(
-            F.count("*").alias("n_users"),
-            F.map_from_arrays(F.lit(list(percents)), values).alias("values"),
-        )
-        .select("*", F.explode("values").alias("pct", "value"))
+        .agg(*named(n_users="count(*)", quantiles=quantiles))
+        .selectExpr("*", "explode(quantiles) AS (pct, value)")
         .select(*GROUP, "arm", "pct", "n_users", "value")
     )
 
@@ -34,31 +34,26 @@ def daily_reach_sketches(assigned: DataFrame) -> DataFrame:
     Unlike HyperLogLog's, its estimate depends on the set of users alone, not on their order.
     """
     return (
-        assigned.where(F.col("user_id").isNotNull())
+        assigned.where("user_id IS NOT NULL")
         .groupBy("user_id", "file_name", "file_date", "assignment")
         .count()
-        .select("*", F.inline(arms_of(F.col("assignment"))))
-        .groupBy("experiment", "arm", "file_date")
-        .agg(
-            F.sum("count").alias("n_snapshots"),
-            F.theta_sketch_agg("user_id", _LOG_SKETCH_SIZE).alias("users"),
-        )
+        .selectExpr("*", f"inline({arms_of('assignment')})")
+        .groupBy("file_date", "experiment", "arm")
+        .agg(*named(n_snapshots="sum(count)", users=f"theta_sketch_agg(user_id, {_LOG_SKETCH_SIZE})"))
     )
 
 
 def total_reach(sketches: DataFrame) -> DataFrame:
     """The distinct users of each arm over whichever dates the sketches cover."""
-    users = F.theta_sketch_estimate(F.theta_union_agg("users", _LOG_SKETCH_SIZE))
-    return sketches.groupBy("experiment", "arm").agg(users.alias("total_users"))
+    users = named(total_users=f"theta_sketch_estimate({_ALL_USERS})")
+    return sketches.groupBy("experiment", "arm").agg(*users)
 
 
 def running_reach(sketches: DataFrame) -> DataFrame:
     """The distinct users of each arm on each date, and up to it."""
-    so_far = Window.partitionBy("experiment", "arm").orderBy("file_date")
-    everyone = F.theta_union_agg("users", _LOG_SKETCH_SIZE).over(so_far)
-    return sketches.withColumns(
-        {
-            "daily_users": F.theta_sketch_estimate("users"),
-            "total_users": F.theta_sketch_estimate(everyone),
-        }
-    ).drop("users")
+    so_far = "OVER (PARTITION BY experiment, arm ORDER BY file_date)"
+    users = named(
+        daily_users="theta_sketch_estimate(users)",
+        total_users=f"theta_sketch_estimate({_ALL_USERS} {so_far})",
+    )
+    return sketches.select("experiment", "arm", "file_date", "n_snapshots", *users)

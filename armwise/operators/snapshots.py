@@ -1,9 +1,9 @@
 """Profile snapshots: their flags, the experiments they name and the one that counts per file."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from armwise.functions.flags import experiments_of, is_enrolled, parse_assignment, parse_flags
+from armwise.functions.sql import formulas, named, quoted
 from armwise.operators.ordering import first_per
 from armwise.operators.widening import widen
 from armwise.scratch import materialize
@@ -17,44 +17,43 @@ def with_flags(snapshots: DataFrame, strict: bool = False) -> DataFrame:
 
     With ``strict``, an unreadable snapshot fails the job and is named in the error.
     """
-    flags = parse_flags(F.col("ampl_user_data"))
+    flags = parse_flags("ampl_user_data")
     if strict:
-        place = F.format_string("unreadable properties in %s, line %d", "file_name", "line_no")
-        flags = F.coalesce(flags, F.raise_error(place))
-    parsed = _parse_once(snapshots, "flags", flags)
-    return parsed.withColumn("readable", F.col("flags").isNotNull())
+        place = "format_string('unreadable properties in %s, line %d', file_name, line_no)"
+        flags = f"coalesce({flags}, raise_error({place}))"
+    return _parse_once(snapshots, "flags", flags).selectExpr("*", "flags IS NOT NULL AS readable")
 
 
 def with_assignment(snapshots: DataFrame, settings: Settings) -> DataFrame:
     """Replace the properties text by the much shorter ``assignment``, null if unreadable."""
-    assignment = parse_assignment(F.col("ampl_user_data"), settings.experiment_prefix)
+    assignment = parse_assignment("ampl_user_data", settings.experiment_prefix)
     return _parse_once(snapshots, "assignment", assignment)
 
 
 def extract_flags(snapshots: DataFrame, strict: bool = False) -> DataFrame:
     """One row per snapshot and flag."""
-    flags = F.inline("flags").alias("flag_name", "flag_value")
     return (
         with_flags(snapshots, strict)
-        .select("file_name", "line_no", "user_id", flags)
+        .selectExpr("file_name", "line_no", "user_id", "inline(flags) AS (flag_name, flag_value)")
         .select("file_name", "line_no", "flag_name", "user_id", "flag_value")
     )
 
 
 def flatten_flags(snapshots: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     """The snapshots with a boolean column per flag, and the column of each flag name."""
-    flagged = with_flags(snapshots).drop("readable")
-    return widen(materialize(flagged.withColumn("flags", F.map_from_entries("flags"))), "flags")
+    flagged = with_flags(snapshots).withColumns(formulas(flags="map_from_entries(flags)"))
+    return widen(materialize(flagged.drop("readable")), "flags")
 
 
 def profile_flag_columns(wide: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Count the true, false and null cells of each flag column."""
-    profiles = [
-        F.struct(F.lit(flag), F.count_if(name), F.count_if(~F.col(name)), F.count_if(F.isnull(name)))
+    profiles = ", ".join(
+        f"({quoted(flag)}, count_if(`{name}`), count_if(NOT `{name}`), count_if(`{name}` IS NULL))"
         for flag, name in columns.items()
-    ]
+    )
     shape = "array<struct<flag_name: string, n_true: bigint, n_false: bigint, n_null: bigint>>"
-    return wide.agg(F.array(*profiles).cast(shape).alias("flags")).select(F.inline("flags"))
+    counted = wide.agg(*named(profiles=f"cast(array({profiles}) AS {shape})"))
+    return counted.selectExpr("inline(profiles)")
 
 
 def discover_experiments(assigned: DataFrame) -> DataFrame:
@@ -62,33 +61,37 @@ def discover_experiments(assigned: DataFrame) -> DataFrame:
     return (
         assigned.groupBy("assignment", "file_name", "file_date")
         .count()
-        .withColumn("experiment", F.explode(experiments_of(F.col("assignment"))))
+        .selectExpr("*", f"explode({experiments_of('assignment')}) AS experiment")
         .groupBy("experiment")
         .agg(
-            F.sum("count").alias("n_snapshots"),
-            F.count_distinct("file_name").alias("n_files"),
-            F.min("file_date").alias("first_date"),
-            F.max("file_date").alias("last_date"),
+            *named(
+                n_snapshots="sum(count)",
+                n_files="count(DISTINCT file_name)",
+                first_date="min(file_date)",
+                last_date="max(file_date)",
+            )
         )
     )
 
 
 def experiment_names(assigned: DataFrame) -> DataFrame:
     """Only the names of ``discover_experiments``, which take less work."""
-    names = F.explode(experiments_of(F.col("assignment"))).alias("experiment")
-    return assigned.select("assignment").distinct().select(names).distinct()
+    # Without their marks, the assignments of most users are equal.
+    unmarked = "replace(replace(assignment, '=0,', '=,'), '=1,', '=,') AS assignment"
+    names = f"explode({experiments_of('assignment')}) AS experiment"
+    return assigned.selectExpr(unmarked).distinct().selectExpr(names).distinct()
 
 
 def enrolled_snapshots(assigned: DataFrame) -> DataFrame:
     """The snapshots that have a user and put that user in an arm of some experiment."""
-    return assigned.where(F.col("user_id").isNotNull() & is_enrolled(F.col("assignment")))
+    return assigned.where(f"user_id IS NOT NULL AND {is_enrolled('assignment')}")
 
 
 def latest_snapshots(enrolled: DataFrame) -> DataFrame:
     """Each user's last snapshot in every file. A missing time counts as the latest."""
-    return first_per(enrolled, SNAPSHOT_KEY, [F.desc_nulls_first("ts"), F.desc("line_no")])
+    return first_per(enrolled, SNAPSHOT_KEY, "ts DESC NULLS FIRST, line_no DESC")
 
 
-def _parse_once(snapshots: DataFrame, name: str, parsed: Column) -> DataFrame:
+def _parse_once(snapshots: DataFrame, name: str, parsed: str) -> DataFrame:
     # Catalyst copies a projected expression into every filter on it, but not a generated one.
-    return snapshots.withColumn(name, F.explode(F.array(parsed))).drop("ampl_user_data")
+    return snapshots.selectExpr("*", f"explode(array({parsed})) AS {name}").drop("ampl_user_data")

@@ -2,25 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from armwise.functions.flags import arms_in_all
-from armwise.functions.moments import delta, merged_moments, partial_moments, std_error
-from armwise.operators.activity import total
-from armwise.operators.cohorts import calendar_array, distinct_assignments
+from armwise.functions.moments import (
+    DELTA,
+    DELTA_VARIANCE,
+    merged_moments,
+    partial_moments,
+    per_arm,
+)
+from armwise.functions.sql import by_name, formulas, named, total
+from armwise.operators.cohorts import calendar_array, summarize_users
 from armwise.operators.metrics import (
     ARPU,
     GROUP,
     MESSAGES,
     RETENTION,
     Metric,
-    by_name,
     metric_values,
     min_effect,
 )
 from armwise.scratch import lookup_table, materialize
 
+_IN_ORDER = "OVER (PARTITION BY user_id ORDER BY file_date)"
+
 
 def daily_summaries(days: DataFrame) -> DataFrame:
     """The arms' moments of the standard metrics as they stood at the end of each ``as_of`` date.
@@ -28,41 +34,33 @@ def daily_summaries(days: DataFrame) -> DataFrame:
     A user's standing changes only on their own days and holds until their next. Standings are
     summarised per span of dates first, and only those summaries are repeated for each date.
     """
-    in_order = Window.partitionBy("user_id").orderBy("file_date")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    second_day = F.nth_value("file_date", 2).over(so_far)
+    so_far = "OVER (PARTITION BY user_id ORDER BY file_date ROWS UNBOUNDED PRECEDING)"
     values = {
-        ARPU.name: F.sum("price_usd").over(so_far),
-        MESSAGES.name: F.sum(F.col("messages_count").cast("double")).over(so_far),
-        RETENTION.name: second_day.eqNullSafe(F.min("file_date").over(so_far) + 1),
+        ARPU.name: f"{ARPU.value} {so_far}",
+        MESSAGES.name: f"{MESSAGES.value} {so_far}",
+        RETENTION.name: f"nth_value(file_date, 2) {so_far} <=> min(file_date) {so_far} + 1",
     }
-    standings = days.select(
-        F.col("file_date").alias("since"),
-        F.lead("file_date").over(in_order).alias("until"),
-        F.flatten(F.collect_set("assignments").over(so_far)).alias("assignments"),
-        *(value.cast("double").alias(name) for name, value in values.items()),
+    standing = named(
+        since="file_date",
+        until=f"lead(file_date) {_IN_ORDER}",
+        assignments=f"flatten(collect_set(assignments) {so_far})",
+        **{name: f"double({value})" for name, value in values.items()},
     )
     # Users who are in no cohort stay under a null experiment, since their dates count too.
     spans = materialize(
-        standings.select("*", F.inline_outer(arms_in_all(F.col("assignments"))))
+        days.select(*standing)
+        .selectExpr("*", f"inline_outer({arms_in_all('assignments')})")
         .groupBy("experiment", "arm", "since", "until")
-        .agg(by_name({name: partial_moments(F.col(name)) for name in values}).alias("parts"))
+        .agg(*named(parts=by_name({name: partial_moments(name) for name in values})))
     )
-
-    def is_in_span(date: Column) -> Column:
-        return (date >= F.col("since")) & (F.isnull("until") | (date < F.col("until")))
-
+    in_span = "filter(calendar.day, day -> day >= since AND (until IS NULL OR day < until))"
     return (
-        spans.where(F.col("experiment").isNotNull())
-        .withColumn("dates", calendar_array(spans.select("since").distinct())["since"])
-        .withColumn("as_of", F.explode(F.filter("dates", is_in_span)))
-        .select("experiment", "arm", "as_of", F.explode("parts").alias("metric", "part"))
+        spans.where("experiment IS NOT NULL")
+        .withColumn("calendar", calendar_array(spans.selectExpr("since AS day").distinct()))
+        .selectExpr("experiment", "arm", "parts", f"explode({in_span}) AS as_of")
+        .selectExpr("experiment", "arm", "as_of", "explode(parts) AS (metric, part)")
         .groupBy(*GROUP, "as_of")
-        .agg(
-            *merged_moments(F.when(F.col("arm") == 0, F.col("part")), "a"),
-            *merged_moments(F.when(F.col("arm") == 1, F.col("part")), "b"),
-        )
-        .withColumn("delta", delta())
+        .agg(*named(**per_arm(merged_moments, "part")))
     )
 
 
@@ -72,14 +70,14 @@ def sequential_test(summaries: DataFrame, metrics: Sequence[Metric]) -> DataFram
     This is the mixture sequential probability ratio test, with the metric's minimum effect as
     the spread of the mixture. See Johari et al. 2017, "Peeking at A/B tests".
     """
-    variance, mixture = std_error() ** 2, min_effect(metrics) ** 2
-    evidence = mixture * F.col("delta") ** 2 / (variance * (variance + mixture))
-    strongest = F.max("log_ratio").over(Window.partitionBy(GROUP).orderBy("as_of"))
+    noise, mixture = DELTA_VARIANCE, f"pow({min_effect(metrics)}, 2)"
+    evidence = f"{mixture} * pow({DELTA}, 2) / ({noise} * ({noise} + {mixture}))"
+    log_ratio = f"({evidence} - log1p({mixture} / {noise})) / 2"
+    strongest = "max(log_ratio) OVER (PARTITION BY experiment, metric ORDER BY as_of)"
     return (
-        summaries.where(variance > 0)
-        .withColumn("log_ratio", (evidence - F.log1p(mixture / variance)) / 2)
-        .withColumn("p_value", F.least(F.exp(-strongest), F.lit(1.0)))
-        .select(*GROUP, "as_of", "delta", "log_ratio", "p_value")
+        summaries.where(f"{noise} > 0")
+        .select(*GROUP, "as_of", *named(delta=DELTA, log_ratio=log_ratio))
+        .selectExpr("*", f"least(exp(-{strongest}), 1) AS p_value")
     )
 
 
@@ -89,27 +87,25 @@ def planned_cohorts(days: DataFrame, plans: DataFrame, metrics: Sequence[Metric]
     A user belongs if their days in one arm follow each other without another day between, and
     the days just before and after them lie outside the plan.
     """
-    in_order = Window.partitionBy("user_id").orderBy("file_date")
 
-    def is_planned(date: str) -> Column:
-        starts, ends = F.coalesce("starts_on", date), F.coalesce("ends_on", date)
-        return F.coalesce(F.col(date).between(starts, ends), F.lit(False))
+    def is_planned(day: str) -> str:
+        return f"coalesce({day} BETWEEN nvl(starts_on, {day}) AND nvl(ends_on, {day}), false)"
 
-    is_unbroken = F.max("day_no") - F.min("day_no") + 1 == F.count("*")
-    is_whole = F.bool_or(~is_planned("day_before")) & F.bool_or(~is_planned("day_after"))
+    neighbours = formulas(
+        day_no=f"row_number() {_IN_ORDER}",
+        day_before=f"lag(file_date) {_IN_ORDER}",
+        day_after=f"lead(file_date) {_IN_ORDER}",
+    )
+    belongs = f"""max(day_no) - min(day_no) + 1 = count(*)
+        AND bool_or(NOT {is_planned("day_before")})
+        AND bool_or(NOT {is_planned("day_after")})"""
     return (
-        days.withColumns(
-            {
-                "day_no": F.row_number().over(in_order),
-                "day_before": F.lag("file_date").over(in_order),
-                "day_after": F.lead("file_date").over(in_order),
-            }
-        )
-        .select("*", F.inline(arms_in_all(F.col("assignments"))))
+        days.withColumns(neighbours)
+        .selectExpr("*", f"inline({arms_in_all('assignments')})")
         .join(lookup_table(plans.select("experiment", "starts_on", "ends_on")), "experiment")
         .where(is_planned("file_date"))
         .groupBy("user_id", "experiment", "arm")
-        .agg((is_unbroken & is_whole).alias("belongs"), metric_values(metrics).alias("metrics"))
+        .agg(*named(belongs=belongs, metrics=metric_values(metrics)))
         .where("belongs")
         .drop("belongs")
     )
@@ -117,29 +113,26 @@ def planned_cohorts(days: DataFrame, plans: DataFrame, metrics: Sequence[Metric]
 
 def retention_curve(days: DataFrame) -> DataFrame:
     """Per arm, the share who return exactly so many days after their first, of those who could."""
-    users = days.groupBy("user_id").agg(
-        distinct_assignments().alias("assignments"),
-        F.min("file_date").alias("first_day"),
-        F.collect_list("file_date").alias("dates"),
-    )
     visits = materialize(
-        users.select("first_day", "dates", F.inline_outer(arms_in_all(F.col("assignments"))))
-        .withColumn("date", F.explode("dates"))
-        .groupBy("experiment", "arm", "first_day", "date")
+        summarize_users(days, metrics=(), visits="collect_list(file_date)")
+        .selectExpr("first_day", "visits", f"inline_outer({arms_in_all('assignments')})")
+        .selectExpr("*", "explode(visits) AS day")
+        .groupBy("experiment", "arm", "first_day", "day")
         .count()
     )
     # A first visit makes its users eligible for every later day. Any other is a return.
-    is_entry, offset = F.col("date") == F.col("first_day"), F.datediff("date", "first_day")
-    horizon = F.sequence(F.lit(0), F.datediff("last_day", "first_day"))
+    offsets = """if(
+        day = first_day, sequence(0, datediff(last_day, day)), array(datediff(day, first_day))
+    )"""
+    counts = named(
+        n_eligible=total("count", "day = first_day"), n_retained=total("count", "day > first_day")
+    )
     return (
-        visits.where(F.col("experiment").isNotNull())
-        .withColumn("last_day", visits.agg(F.max("date")).scalar())
-        .withColumn("day_offset", F.explode(F.when(is_entry, horizon).otherwise(F.array(offset))))
-        .where(F.col("day_offset") > 0)
+        visits.where("experiment IS NOT NULL")
+        .withColumn("last_day", visits.selectExpr("max(day)").scalar())
+        .selectExpr("*", f"explode({offsets}) AS day_offset")
+        .where("day_offset > 0")
         .groupBy("experiment", "arm", "day_offset")
-        .agg(
-            total(F.when(is_entry, F.col("count"))).alias("n_eligible"),
-            total(F.when(~is_entry, F.col("count"))).alias("n_retained"),
-        )
-        .withColumn("retention", F.col("n_retained") / F.col("n_eligible"))
+        .agg(*counts)
+        .selectExpr("*", "n_retained / n_eligible AS retention")
     )

@@ -6,16 +6,14 @@ removes that skew, and leaves far fewer rows than users.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from armwise.functions.moments import ARMS, describe, repeatable_sum
+from armwise.functions.sql import named
 from armwise.operators.metrics import GROUP
 from armwise.operators.ordering import running_totals
 from armwise.scratch import materialize
 
-MILLION = 1e6
-
 
 @dataclass(frozen=True)
 class RankedValues:
@@ -31,14 +29,14 @@ class RankedValues:
     rows: DataFrame
     size: int
 
-    def where(self, condition: Column) -> "RankedValues":
+    def where(self, condition: str) -> "RankedValues":
         """Keep some experiments or metrics. ``size`` becomes an upper bound."""
         return RankedValues(self.rows.where(condition), self.size)
 
 
 def count_values(user_metrics: DataFrame) -> DataFrame:
     """The number of users of each arm, ``count_a`` and ``count_b``, at each distinct value."""
-    counts = (F.count_if(F.col("arm") == arm).alias(f"count_{x}") for x, arm in ARMS.items())
+    counts = named(count_a="count_if(arm = 0)", count_b="count_if(arm = 1)")
     return user_metrics.groupBy(*GROUP, "value").agg(*counts)
 
 
@@ -46,11 +44,11 @@ def rank_values(value_counts: DataFrame) -> RankedValues:
     """Put the rows of ``count_values`` in order."""
     counts = materialize(value_counts)
     size = counts.count()
-    before = {f"below_{x}": F.col(f"count_{x}") for x in ARMS} | {"rank": F.lit(1)}
-    overall = {"n_values": F.count("*"), "magnitude": F.max(F.abs("value"))}
+    before = {"below_a": "count_a", "below_b": "count_b", "rank": "1"}
+    overall = {"n_values": "count(*)", "magnitude": "max(abs(value))"}
     for x in ARMS:
-        amount = (F.col("value") * F.col(f"count_{x}")).cast("decimal(38, 14)")
-        overall |= {f"n_{x}": F.sum(f"count_{x}"), f"sum_{x}": F.sum(amount)}
+        overall[f"n_{x}"] = f"sum(count_{x})"
+        overall[f"sum_{x}"] = f"sum(cast(value * count_{x} AS decimal(38, 14)))"
     return RankedValues(running_totals(counts, size, GROUP, ["value"], before, overall), size)
 
 
@@ -62,43 +60,33 @@ def summarize(values: RankedValues) -> DataFrame:
     sums are exact or in fixed point, so results agree to the last bit under any partitioning.
     """
 
-    def arm(x: str) -> list[Column]:
-        n, count = F.col(f"n_{x}"), F.col(f"count_{x}")
-        mean = F.try_divide(F.col(f"sum_{x}").cast("double"), n)
-        value = F.when(count > 0, F.col("value"))
-        distance = F.try_divide(value - mean, "magnitude")
-        spread = repeatable_sum(distance**2 * F.try_divide(count, n)) * F.col("magnitude") ** 2
-        return describe(x, F.max(n), F.max(mean), spread, F.min(value), F.max(value))
-
-    def exact(number: Column) -> Column:
-        return number.cast("decimal(19, 0)")
-
-    tied, everyone = F.col("count_a") + F.col("count_b"), F.col("n_a") + F.col("n_b")
-    doubled_wins = exact(F.col("count_a")) * (2 * F.col("below_b") + F.col("count_b"))
-    return values.rows.groupBy(*GROUP, "magnitude").agg(
-        *arm("a"),
-        *arm("b"),
-        (F.sum(doubled_wins).cast("double") / 2).alias("u_statistic"),
-        F.sum(exact(tied) * (everyone - tied) * (everyone + tied)).cast("double").alias("untied"),
+    def arm(x: str) -> dict[str, str]:
+        mean, own = f"try_divide(double(sum_{x}), n_{x})", f"if(count_{x} > 0, value, NULL)"
+        term = f"pow(try_divide({own} - {mean}, magnitude), 2) * try_divide(count_{x}, n_{x})"
+        spread = f"{repeatable_sum(term)} * pow(magnitude, 2)"
+        return describe(x, f"max(n_{x})", f"max({mean})", spread, f"min({own})", f"max({own})")
+
+    tied, n = "(count_a + count_b)", "(n_a + n_b)"
+    summary = named(
+        **arm("a"),
+        **arm("b"),
+        u_statistic="double(sum(cast(count_a AS decimal(19)) * (2 * below_b + count_b))) / 2",
+        untied=f"double(sum(cast({tied} AS decimal(19)) * ({n} - {tied}) * ({n} + {tied})))",
     )
+    return values.rows.groupBy(*GROUP, "magnitude").agg(*summary)
 
 
-def in_millionths(value: Column) -> Column:
+def in_millionths(value: str) -> str:
     """Counts and money as whole millionths, whose sums have no rounding error."""
-    whole = F.rint(value * MILLION)
-    return F.when(whole / MILLION == value, whole).otherwise(value * MILLION)
+    return f"if(rint({value} * 1e6) / 1e6 = {value}, rint({value} * 1e6), {value} * 1e6)"
 
 
-def holds_percentile(percent: Column, below: Column, count: Column, n: Column) -> Column:
+def holds_percentile(percent: int | str, below: str, count: str, n: str) -> str:
     """Whether a row's value is the k-th smallest, k being ``percent`` of ``n`` rounded up."""
-    return (100 * below < percent * n) & (percent * n <= 100 * (below + count))
+    return f"({percent} * ({n}) + 99) DIV 100 BETWEEN {below} + 1 AND {below} + {count}"
 
 
 def metric_ecdf(values: RankedValues) -> DataFrame:
     """Both arms' cumulative distributions at every value that either has."""
-    shares = (
-        F.try_divide(F.col(f"below_{x}") + F.col(f"count_{x}"), f"n_{x}").alias(f"cum_share_{x}")
-        for x in ARMS
-    )
-    counts = (F.col(f"count_{x}").alias(f"n_{x}") for x in ARMS)
-    return values.rows.select(*GROUP, "value", *counts, *shares)
+    shares = (f"try_divide(below_{x} + count_{x}, n_{x}) AS cum_share_{x}" for x in ARMS)
+    return values.rows.selectExpr(*GROUP, "value", "count_a AS n_a", "count_b AS n_b", *shares)

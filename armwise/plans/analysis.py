@@ -3,13 +3,19 @@
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from armwise.concurrency import concurrently
+from armwise.functions.sql import quoted_array
 from armwise.operators import audits, decisions, figures
 from armwise.operators.metrics import GROUP
 from armwise.operators.resampling import BOOTSTRAP_A12, BOOTSTRAP_MEANS, PERMUTATIONS
-from armwise.operators.significance import BOOTSTRAP, MANN_WHITNEY, PERMUTATION, run_tests
+from armwise.operators.significance import (
+    BOOTSTRAP,
+    MANN_WHITNEY,
+    PERMUTATION,
+    run_tests,
+    statistics_of,
+)
 from armwise.plans.loading import payment_reports
 from armwise.plans.study import Study
 from armwise.scratch import materialize
@@ -44,27 +50,27 @@ def write_analysis(commit: Commit, study: Study, with_replicates: bool = False)
 
     ``with_replicates`` adds the resample distributions behind the results, as ``replicates``.
     """
+    study.parse_once()
     study.users, study.experiments = concurrently(
         commit.spark, lambda: materialize(study.users), lambda: materialize(study.experiments)
     )
 
     def write_results() -> None:
         results = commit.replace("test_results", study.results)
-        underpowered = results.where(F.col("reason_code") == "UNDERPOWERED")
+        underpowered = results.where("reason_code = 'UNDERPOWERED'")
         tables = {
             "verdicts": decisions.verdicts(results, study.settings),
             "report": decisions.report(results),
             "underpowered": underpowered.select(*GROUP, "test_name", "n_a", "n_b", "required_n"),
         }
         if with_replicates:
-            drawn = [statistic for test in study.tests for statistic in test.statistics]
-            tables["replicates"] = study.samples.replicates(*drawn or [BOOTSTRAP_MEANS])
+            statistics = statistics_of(study.tests) or [BOOTSTRAP_MEANS]
+            tables["replicates"] = study.samples.replicates(*statistics)
         commit.replace_all(tables)
 
     def write_arm_changes() -> None:
         changes = audits.arm_changes(study.users, study.experiments)
-        lost = F.col("n_switched") + F.col("n_partly_assigned")
-        commit.replace("arm_changes", changes.where(lost > 0))
+        commit.replace("arm_changes", changes.where("n_switched + n_partly_assigned > 0"))
 
     concurrently(commit.spark, write_results, write_arm_changes)
 
@@ -75,16 +81,16 @@ def export_figures(study: Study, store: Store) -> None:
     The tables are ``histograms``, ``shared_bin_histograms``, ``density_curves``,
     ``cumulative_curves`` and ``markers``. A figure is an experiment, metric and ``test_name``.
     """
-    tests = (BOOTSTRAP, MANN_WHITNEY, PERMUTATION)
-    results = run_tests(study.samples, study.experiments, tests)
+    study.parse_once()
+    results = run_tests(study.samples, study.experiments, [BOOTSTRAP, MANN_WHITNEY, PERMUTATION])
     replicates = study.samples.replicates(BOOTSTRAP_MEANS, BOOTSTRAP_A12, PERMUTATIONS)
     bootstraps = figures.distributions(replicates, "mean_diff", "a12")
     effect_and_chance = figures.distributions(replicates, "mean_diff", "perm_null")
     rank_effects = figures.distributions(replicates, "a12")
 
     def shown_by(rows: DataFrame, *mean_tests: str) -> DataFrame:
-        by_rank = F.when(F.col("kind") == "a12", F.lit([MANN_WHITNEY.name]))
-        return rows.withColumn("test_name", F.explode(by_rank.otherwise(F.lit(list(mean_tests)))))
+        tests = f"if(kind = 'a12', array('{MANN_WHITNEY.name}'), {quoted_array(mean_tests)})"
+        return rows.selectExpr("*", f"explode({tests}) AS test_name")
 
     shared_bins = figures.histogram(effect_and_chance, shared_by=GROUP)
     densities = figures.density_curve(bootstraps)

@@ -9,10 +9,10 @@ New rows are read more than once and should be materialized.
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from armwise.concurrency import concurrently
 from armwise.functions.moments import merged_moments, population_sd, repeated
+from armwise.functions.sql import named
 from armwise.operators import activity, cohorts
 from armwise.operators.activity import USER_DAY
 from armwise.operators.metrics import GROUP, STANDARD_METRICS, Metric
@@ -27,7 +27,7 @@ from armwise.operators.stacking import stack
 from armwise.plans.loading import ACTIVITY_COLUMNS
 from armwise.scratch import materialize
 from armwise.settings import CLASSIC, Settings
-from armwise.sources.store import CHANGE, Commit, Selection, Store, matching
+from armwise.sources.store import Commit, Selection, Store, matching
 from armwise.sources.tables import Inputs, Tables
 
 
@@ -42,18 +42,18 @@ def load_new_files(
     The list of ``loaded_files`` is committed with the data, so offering a file again has no
     effect, and neither has a run that stopped. Returns whether any file was new.
     """
-    offered = {"users": inputs.snapshots, "messages": inputs.messages, "payments": inputs.payments}
-    offered = {name: rows.withColumn("dataset", F.lit(name)) for name, rows in offered.items()}
+    datasets = {"users": inputs.snapshots, "messages": inputs.messages, "payments": inputs.payments}
+    offered = [rows.selectExpr("*", f"'{name}' AS dataset") for name, rows in datasets.items()]
     identity = ["dataset", "file_name", "file_date"]
-    files = stack(*(rows.select(identity) for rows in offered.values())).distinct()
+    files = stack(*(rows.select(identity) for rows in offered)).distinct()
     if "loaded_files" in (stored := store.current()).tables:
         files = files.join(stored.read("loaded_files"), identity, "left_anti")
     files = materialize(files)
     if stored.tables and files.isEmpty():
         return False
 
-    only_new = matching(files, F.struct(*identity), clustered_by="file_date")
-    snapshots, messages, payments = map(only_new, offered.values())
+    only_new = matching(files, "(dataset, file_name, file_date)", clustered_by="file_date")
+    snapshots, messages, payments = map(only_new, offered)
     enrolled, payments = concurrently(
         store.spark,
         lambda: materialize(prepare_snapshots(snapshots, settings)),
@@ -76,7 +76,7 @@ def prepare_snapshots(snapshots: DataFrame, settings: Settings) -> DataFrame:
 
 def update_snapshots(commit: Commit, enrolled: DataFrame) -> DataFrame:
     """Let new snapshots compete with the stored ``latest_snapshots``, and return the changes."""
-    rivals = matching(enrolled, F.struct(*SNAPSHOT_KEY), clustered_by="file_name")
+    rivals = matching(enrolled, "(user_id, file_name)", clustered_by="file_name")
     return commit.amend("latest_snapshots", rivals, _together_with(enrolled, latest_snapshots))
 
 
@@ -86,27 +86,27 @@ def update_ledger(commit: Commit, payments: DataFrame, settings: Settings) -> Da
     A payment that comes or goes can affect its own time slot and the next. Deciding on those two
     takes the slot before them as well.
     """
-    rivals = matching(payments, F.col("insert_id"))
+    rivals = matching(payments, "insert_id")
     moved = commit.amend("unique_payments", rivals, _together_with(payments, dedup_payments))
 
-    def slots(*shifts: int) -> Selection:
-        shifted = moved.withColumn("shift", F.explode(F.lit(list(shifts))))
-        select = matching(shifted, time_slot(settings, F.col("shift")))
-        return lambda rows: select(rows.withColumn("shift", F.lit(0))).drop("shift")
+    def slots(first: int, last: int) -> Selection:
+        shifted = moved.selectExpr("*", f"explode(sequence({first}, {last})) AS shift")
+        select = matching(shifted, time_slot(settings, "shift"))
+        return lambda rows: select(rows.selectExpr("*", "0 AS shift")).drop("shift")
+
+    affected, nearby = slots(0, 1), slots(-1, 1)
 
     def revise(old: DataFrame | None) -> DataFrame:
         if old is None:
             return debounce_payments(commit.read("unique_payments"), settings)
-        nearby = commit.read("unique_payments", slots(-1, 0, 1))
-        return affected(debounce_payments(nearby, settings))
+        return affected(debounce_payments(commit.read("unique_payments", nearby), settings))
 
-    affected = slots(0, 1)
     return commit.amend("ledger", affected, revise)
 
 
 def update_activity(commit: Commit, new: Inputs, settings: Settings) -> DataFrame:
     """Update the ``activity`` of each user-day that the new rows touch, and return the changes."""
-    touched = matching(_absorb(commit, new, settings), F.struct(*USER_DAY), "file_date")
+    touched = matching(_absorb(commit, new, settings), "(user_id, file_date)", "file_date")
     days = _stored_days(commit, touched, settings)
     return commit.amend("activity", touched, lambda _: days.select(ACTIVITY_COLUMNS))
 
@@ -115,7 +115,7 @@ def update_metrics(
     commit: Commit, new: Inputs, settings: Settings, metrics: Sequence[Metric]
 ) -> DataFrame:
     """Update the ``user_metrics`` of each user whom the new rows touch, and return the changes."""
-    touched = matching(_absorb(commit, new, settings), F.col("user_id"))
+    touched = matching(_absorb(commit, new, settings), "user_id")
     users = cohorts.summarize_users(_stored_days(commit, touched, settings), metrics)
     values = cohorts.user_metrics(cohorts.build_cohorts(users))
     return commit.amend("user_metrics", touched, lambda _: values)
@@ -127,14 +127,14 @@ def update_scoreboard(commit: Commit, metric_changes: DataFrame) -> None:
     Users are taken out again by count, so no rounding error builds up over batches.
     """
     arm = [*GROUP, "arm"]
-    counts = metric_changes.select(*arm, "value", F.col(CHANGE).alias("n_users"))
+    counts = metric_changes.selectExpr(*arm, "value", "change AS n_users")
     if "value_counts" in commit.tables:
         counts = counts.unionByName(commit.read("value_counts"))
-    counts = counts.groupBy(*arm, "value").agg(F.sum("n_users").alias("n_users"))
-    counts = commit.replace("value_counts", counts.where(F.col("n_users") > 0))
-    moments = merged_moments(repeated(F.col("value"), F.col("n_users")), "value")
-    board = counts.groupBy(arm).agg(*moments).withColumn("sd_value", population_sd("value"))
-    commit.replace("scoreboard", board.withColumnRenamed("n_value", "n_users").drop("var_value"))
+    counts = counts.groupBy(*arm, "value").agg(*named(n_users="sum(n_users)"))
+    counts = commit.replace("value_counts", counts.where("n_users > 0"))
+    moments = named(**merged_moments(repeated("value", "n_users"), "arm"))
+    scores = named(n_users="n_arm", mean_value="mean_arm", sd_value=population_sd("arm"))
+    commit.replace("scoreboard", counts.groupBy(arm).agg(*moments).select(*arm, *scores))
 
 
 def _absorb(commit: Commit, new: Inputs, settings: Settings) -> DataFrame:

@@ -5,12 +5,13 @@ from functools import cached_property
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from armwise.functions.sql import quoted_array
 from armwise.operators import activity, cohorts, inference, payments, snapshots
 from armwise.operators.metrics import STANDARD_METRICS, Metric, for_every_metric
 from armwise.operators.samples import Samples
 from armwise.operators.significance import STANDARD_TESTS, SignificanceTest, run_tests
+from armwise.scratch import materialize_columns
 from armwise.settings import CLASSIC, Settings
 from armwise.sources.tables import Inputs
 
@@ -50,7 +51,13 @@ class Study:
         self.metrics = _choose("metric", metrics, STANDARD_METRICS)
         self.tests = _choose("test", tests, STANDARD_TESTS)
         self._preparations = preparations
-        self._chosen = None if experiments is None else sorted(set(experiments))
+        self._chosen = None if experiments is None else quoted_array(sorted(set(experiments)))
+        self._is_parsed = False
+
+    def parse_once(self) -> None:
+        """Store ``assigned``, for a job that needs both the users and the list of experiments."""
+        if self._chosen is None and not self._is_parsed:
+            self.assigned, self._is_parsed = materialize_columns(self.assigned), True
 
     @cached_property
     def assigned(self) -> DataFrame:
@@ -62,8 +69,8 @@ class Study:
         """The name of every ``experiment`` to report on, with or without users."""
         if self._chosen is None:
             return snapshots.experiment_names(self.assigned)
-        names = F.explode(F.lit(self._chosen).cast("array<string>")).alias("experiment")
-        return self.inputs.snapshots.sparkSession.range(1).select(names)
+        one_row = self.inputs.snapshots.sparkSession.range(1)
+        return one_row.selectExpr(f"explode({self._chosen}) AS experiment")
 
     @cached_property
     def latest(self) -> DataFrame:
@@ -118,7 +125,7 @@ class Study:
         """
         members = cohorts.build_cohorts(self.users)
         if self._chosen is not None:
-            members = members.where(F.col("experiment").isin(self._chosen))
+            members = members.where(f"array_contains({self._chosen}, experiment)")
         for prepare in self._preparations:
             members = prepare(members)
         return members
@@ -131,6 +138,7 @@ class Study:
     @cached_property
     def arms(self) -> DataFrame:
         """The arms' sizes, means and variances for every experiment and metric."""
+        self.parse_once()
         summary = inference.compare_arms(self.user_metrics)
         return for_every_metric(self.experiments, self.metrics, summary)
 
@@ -142,6 +150,7 @@ class Study:
     @cached_property
     def results(self) -> DataFrame:
         """One decided row per experiment, metric and test. Using it runs the resampling."""
+        self.parse_once()
         return run_tests(self.samples, self.experiments, self.tests)
 
 

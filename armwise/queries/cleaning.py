@@ -1,7 +1,6 @@
 """From raw snapshots, messages and payments to cohorts and per-user metrics."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from armwise.functions.flags import arms_text
 from armwise.operators import cohorts, snapshots
@@ -31,8 +30,8 @@ def discover_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's last enrolled snapshot per file, which decides their arms for that file."""
     columns = ["file_name", "user_id", "file_date", "line_no", "ts", "country", "platform"]
-    arms = arms_text(F.col("assignment")).alias("arms")
-    return classic(spark, data_dir).latest.select(*columns, arms)
+    latest = classic(spark, data_dir).latest
+    return latest.selectExpr(*columns, f"{arms_text('assignment')} AS arms")
 
 
 def dedup_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +62,7 @@ def join_activity_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_arm_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rollout day by day: users in control (0), in treatment (1) and unassigned (-1)."""
     study = classic(spark, data_dir)
+    study.parse_once()
     return cohorts.daily_arm_counts(study.enrolled_days, study.experiments)
 
 

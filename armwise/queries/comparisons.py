@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from armwise.functions.moments import each_arm_has
+from armwise.functions.moments import SMALLER_ARM
 from armwise.operators import calibration, inference, shift
 from armwise.operators.metrics import AMOUNT_METRICS, GROUP, Metric
 from armwise.operators.significance import (
@@ -31,14 +31,14 @@ def arm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mann_whitney_u(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank comparison, which heavy tails cannot sway: U, its p-value and the A12 effect size."""
-    summary = summarize(classic(spark, data_dir).samples.values.where(each_arm_has(1)))
+    summary = summarize(classic(spark, data_dir).samples.values.where(f"{SMALLER_ARM} > 0"))
     return inference.with_rank_test(summary).select(*_SIZED, "u_statistic", "a12", "z", "p_value")
 
 
 def pooled_t(spark: SparkSession, data_dir: str) -> DataFrame:
     """The equal-variance t-test on the users' own values, with its interval."""
     study = classic(spark, data_dir)
-    summary = inference.compare_arms(study.user_metrics).where(each_arm_has(2))
+    summary = inference.compare_arms(study.user_metrics).where(f"{SMALLER_ARM} >= 2")
     return inference.with_pooled_t(summary, study.settings).select(
         *_SIZED, "estimate", "std_error", "df", "statistic", "p_value", *_INTERVAL
     )

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from armwise.functions.moments import delta
 from armwise.operators import cohorts, effects, inference, selection, sketches, timeline, values
 from armwise.operators.effects import COMPARISON
 from armwise.operators.metrics import AMOUNT_METRICS, ARPU, GROUP, MESSAGES, for_every_metric
@@ -13,7 +12,7 @@ from armwise.sources.tables import ParquetTables
 def cumulative_daily_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each effect as the analysis would have shown it at the end of every day."""
     summaries = timeline.daily_summaries(corrected(spark, data_dir).days)
-    return summaries.select(*GROUP, "as_of", *COMPARISON)
+    return summaries.selectExpr(*GROUP, "as_of", *COMPARISON)
 
 
 def sequential_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +25,8 @@ def planned_window_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effects of the planned experiments only, each over its own planned dates."""
     study, plans = corrected(spark, data_dir), ParquetTables(spark, data_dir).plans
     members = timeline.planned_cohorts(study.days, plans, study.metrics)
-    summary = inference.compare_arms(cohorts.user_metrics(members)).withColumn("delta", delta())
-    return for_every_metric(plans, study.metrics, summary).select(*GROUP, *COMPARISON)
+    summary = inference.compare_arms(cohorts.user_metrics(members))
+    return for_every_metric(plans, study.metrics, summary).selectExpr(*GROUP, *COMPARISON)
 
 
 def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,8 +50,7 @@ def stream_latest_snapshot(
     history = ParquetTables(spark, data_dir)
     replay_tables(history, ["user_snapshots"], jobs.track_latest_snapshots, store)
     columns = ["file_name", "user_id", "file_date", "line_no", "ts"]
-    arms = arms_text(F.col("assignment")).alias("arms")
-    return store.read("latest_snapshots").select(*columns, arms)
+    return store.read("latest_snapshots").selectExpr(*columns, f"{arms_text('assignment')} AS arms")
 
 
 def stream_clean_payments(

@@ -1,7 +1,6 @@
 """Reports that fit a model."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from armwise.concurrency import concurrently
 from armwise.models import propensity, retention, uplift
@@ -37,8 +36,8 @@ def payer_propensity(spark: SparkSession, data_dir: str, *, output: str | None =
 def message_uplift(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """How many more messages treatment makes each user send, by the published ``uplift_model``."""
     members = materialize(corrected(spark, data_dir, metrics=[MESSAGES]).cohorts)
-    members = members.withColumn("messages", F.col("metrics")[MESSAGES.name])
+    members = members.selectExpr("*", "metrics.messages")
     with open_store(spark, output).commit() as commit:
-        model = commit.replace("uplift_model", uplift.fit_uplift(members, F.col("messages")))
+        model = commit.replace("uplift_model", uplift.fit_uplift(members, "messages"))
     scored = uplift.score_uplift(members, model)
     return scored.select("experiment", "user_id", "arm", "messages", "uplift")

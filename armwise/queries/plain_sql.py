@@ -17,7 +17,7 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """A statement together with all that it uses, ready to run."""
-    steps = ",\n".join(f"{step} AS (\n{text})" for step, text in _steps(name).items())
+    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in _steps(name).items())
     return f"WITH {steps}\nSELECT * FROM {name}"
 
 

@@ -15,11 +15,12 @@ BROADCAST_ROWS = 200_000
 def checkpoint_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="armwise-"))
+    if folder := context.getCheckpointDir():
+        return folder
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="armwise-"))
     return context.getCheckpointDir()
 
 
@@ -44,4 +45,9 @@ def materialize_columns(rows: DataFrame) -> DataFrame:
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Materialize narrow rows, and mark them for broadcast if a count shows that they are few."""
     rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+    return broadcast_if_few(rows, rows.count())
+
+
+def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
+    """Mark narrow rows for broadcast if their counted upper bound allows it."""
+    return F.broadcast(rows) if at_most <= BROADCAST_ROWS else rows

@@ -11,11 +11,19 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from armwise.functions.csv_fields import parse_count, parse_price, parse_time, split_line, unquote
+from armwise.functions.csv_fields import (
+    parse_count,
+    parse_date,
+    parse_price,
+    parse_time,
+    split_line,
+    unquote,
+)
+from armwise.functions.sql import by_name, formulas, named, quoted, quoted_array
+from armwise.operators.stacking import stack
 from armwise.operators.widening import widen
 from armwise.scratch import lookup_table, materialize, materialize_columns
 from armwise.sources.files import Location
@@ -33,6 +41,10 @@ _COLUMNS = list(dict.fromkeys(name for names in REQUIRED_COLUMNS.values() for na
 _PLACE = ["file_name", "line_no", "file_date"]
 _SPLIT = ["encoded_name", "split_start"]
 
+_FILE_NAME = quoted(rf"\A({'|'.join(DATASETS)})_all_([^_/]*)(?:_[^/]*)?\.csv\z")
+_DATASET = f"nullif(regexp_extract(file_path, {_FILE_NAME}, 1), '')"
+_REQUIRED = by_name({dataset: quoted_array(names) for dataset, names in REQUIRED_COLUMNS.items()})
+
 
 @dataclass(frozen=True)
 class Exports:
@@ -46,10 +58,10 @@ class Exports:
     files: DataFrame
     records: DataFrame
 
-    def table(self, dataset: str, *extra: Column | str) -> DataFrame:
+    def table(self, dataset: str, *extra: str) -> DataFrame:
         """The readable records of a dataset, dated by the names of their files."""
-        is_wanted = (F.col("dataset") == dataset) & F.col("line_text").isNull()
-        return self.records.where(is_wanted).select(*_PLACE, *REQUIRED_COLUMNS[dataset], *extra)
+        readable = self.records.where(f"dataset = {quoted(dataset)} AND line_text IS NULL")
+        return readable.selectExpr(*_PLACE, *REQUIRED_COLUMNS[dataset], *extra)
 
     @property
     def snapshots(self) -> DataFrame:
@@ -59,7 +71,7 @@ class Exports:
     @property
     def messages(self) -> DataFrame:
         """The records of the message files, with their ``channel`` where a file has one."""
-        return self.table("messages", F.col("other_fields")["channel"].alias("channel"))
+        return self.table("messages", "other_fields['channel'] AS channel")
 
     @property
     def payments(self) -> DataFrame:
@@ -73,14 +85,14 @@ class Exports:
     @property
     def rejected_files(self) -> DataFrame:
         """The files that were not loaded, with the reason as their ``status``."""
-        return self.files.where(F.col("status") != "loaded").drop("n_records")
+        return self.files.where("status <> 'loaded'").drop("n_records")
 
     @property
     def quarantine(self) -> DataFrame:
         """One row per unreadable time, price or count, with its place and its whole line."""
         return (
-            self.records.where(F.col("line_text").isNotNull())
-            .select("*", F.inline("unreadable"))
+            self.records.where("line_text IS NOT NULL")
+            .selectExpr("*", "inline(unreadable)")
             .select("file_name", "line_no", "column_name", "dataset", "raw_value", "line_text")
         )
 
@@ -99,7 +111,7 @@ def catalogue_folder(spark: SparkSession, folder: str, strict: bool = False) ->
         ValueError: ``strict`` is set and an export cannot be loaded.
     """
     lines = read_lines(spark, spark.read.option("pathGlobFilter", _glob(DATASETS)), folder)
-    return _checked(_catalogue(_index(lines), _listing(spark, folder)), strict)
+    return _checked(_catalogue(_index(_numbered(lines)), _listing(spark, folder)), strict)
 
 
 def read_folder(
@@ -107,39 +119,36 @@ def read_folder(
 ) -> Exports:
     """Load the daily files of ``datasets``. ``strict`` is as in ``catalogue_folder``."""
     lines = read_lines(spark, spark.read.option("pathGlobFilter", _glob(datasets)), folder)
-    dataset = _named_columns()["dataset"]
-    listing = _listing(spark, folder).where(dataset.isNull() | dataset.isin(*datasets))
-    return parse_lines(lines, listing, strict)
+    is_relevant = f"coalesce(array_contains({quoted_array(datasets)}, {_DATASET}), true)"
+    return parse_lines(lines, _listing(spark, folder).where(is_relevant), strict)
 
 
 def read_lines(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str
 ) -> DataFrame:
     """The lines of the files directly in ``folder``, from a batch or a streaming reader."""
-    name, path = F.col("_metadata.file_name"), F.col("_metadata.file_path")
-    top_level = F.concat(F.lit(f"{Location(spark, folder).encoded_path()}/"), name)
-    line = F.col("value")
-    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    top_level = quoted(f"{Location(spark, folder).encoded_path()}/")
     return (
         reader.text(folder, lineSep="\n", recursiveFileLookup=True)
-        .where(path.endswith(top_level))
-        .select(
-            name.alias("encoded_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            without_return.alias("line"),
+        .where(f"endswith(_metadata.file_path, {top_level} || _metadata.file_name)")
+        .selectExpr(
+            "_metadata.file_name AS encoded_name",
+            "_metadata.file_block_start AS split_start",
+            r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
         )
     )
 
 
-def parse_lines(lines: DataFrame, listing: DataFrame | None = None, strict: bool = False) -> Exports:
+def parse_lines(
+    lines: DataFrame, listing: DataFrame | None = None, strict: bool = False
+) -> Exports:
     """Type the lines of whole files, as ``read_lines`` gives them.
 
     ``listing`` names further files for the catalogue, such as those without any line.
     """
-    # Row ids are consecutive within a split. Both passes must see the same ones, so they share
-    # one scan, whose tasks would give the same ids again if they had to be repeated.
-    lines = lines.withColumn("row_id", F.monotonically_increasing_id())
-    lines.persist(StorageLevel.DISK_ONLY)
+    # Both passes must see the same row ids, so they share one scan, whose tasks would give the
+    # same ids again if they had to be repeated.
+    lines = _numbered(lines).persist(StorageLevel.DISK_ONLY)
     try:
         splits = lookup_table(_index(lines))
         files = _checked(_catalogue(splits, listing), strict)
@@ -157,119 +166,107 @@ def _listing(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(pa.table({"file_path": paths}))
 
 
-def _named_columns() -> dict[str, Column]:
-    """The dataset and the date that ``file_path`` names, null if it names none."""
-    pattern = rf"\A({'|'.join(DATASETS)})_all_([^_/]*)(?:_[^/]*)?\.csv\z"
-    dataset, date = (F.regexp_extract("file_path", pattern, group) for group in (1, 2))
-    is_date = date.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
-    return {
-        "dataset": F.when(dataset != "", dataset),
-        "file_date": F.when(is_date, date.try_cast("date")),
-    }
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add a ``row_id`` that is consecutive within each split."""
+    return lines.selectExpr("*", "monotonically_increasing_id() AS row_id")
 
 
-def _status() -> Column:
-    required = F.coalesce(
-        *(F.when(F.col("dataset") == name, F.lit(names)) for name, names in REQUIRED_COLUMNS.items())
+def _index(lines: DataFrame) -> DataFrame:
+    """One row per split: its file's header, and the ``shift`` from row ids to line numbers."""
+    filled_row = "if(trim(line) <> '', row_id, NULL)"
+    per_split = named(
+        n_lines="count(*)",
+        n_filled=f"count({filled_row})",
+        first_row="min(row_id)",
+        first_filled_row=f"min({filled_row})",
+        first_filled=f"min_by(line, {filled_row})",
+    )
+    lines_before = "sum(n_lines) OVER (PARTITION BY encoded_name ORDER BY split_start) - n_lines"
+    per_file = named(
+        file_path="url_decode(replace(encoded_name, '+', '%2B'))",
+        header_no="min(first_filled_row + shift) OVER (PARTITION BY encoded_name)",
+        header="min_by(first_filled, first_filled_row + shift) OVER (PARTITION BY encoded_name)",
     )
+    names = f"transform({split_line('header')}, name -> {unquote('name')})"
     return (
-        F.when(F.col("dataset").isNull(), "ignored")
-        .when(F.col("file_date").isNull(), "bad_date")
-        .when(F.size(F.array_except(required, "header")) == 0, "loaded")
-        .otherwise("missing_columns")
+        lines.groupBy(_SPLIT)
+        .agg(*per_split)
+        .withColumns(formulas(shift=f"{lines_before} + 1 - first_row"))
+        .select(*_SPLIT, "n_filled", "shift", *per_file)
+        .withColumns(formulas(header=names))
     )
 
 
-def _index(lines: DataFrame) -> DataFrame:
-    """One row per split: its file's header, and the ``offset`` from row ids to line numbers."""
-    filled_row = F.when(F.trim("line") != "", F.col("row_id"))
-    splits = lines.groupBy(_SPLIT).agg(
-        F.count("*").alias("n_lines"),
-        F.count(filled_row).alias("n_filled"),
-        F.min("row_id").alias("first_row"),
-        F.min(filled_row).alias("first_filled_row"),
-        F.min_by("line", filled_row).alias("first_filled"),
-    )
-    file = Window.partitionBy("encoded_name")
-    lines_before = F.sum("n_lines").over(file.orderBy("split_start")) - F.col("n_lines")
-    first_filled_no = F.col("first_filled_row") + F.col("offset")
-    header = F.min_by("first_filled", first_filled_no).over(file)
-    name = F.url_decode(F.replace("encoded_name", F.lit("+"), F.lit("%2B")))
-    return (
-        splits.withColumns({"file_path": name, "offset": lines_before + 1 - F.col("first_row")})
-        .withColumns({"header": header, "header_no": F.min(first_filled_no).over(file)})
-        .withColumn("header", F.transform(split_line(F.col("header")), unquote))
-        .select(*_SPLIT, "file_path", "n_filled", "offset", "header", "header_no")
-    )
+def _with_status(files: DataFrame) -> DataFrame:
+    """Add the ``dataset`` and ``file_date`` that a file's path names, and its ``status``."""
+    date = parse_date(f"regexp_extract(file_path, {_FILE_NAME}, 2)")
+    status = f"""CASE
+        WHEN dataset IS NULL THEN 'ignored'
+        WHEN file_date IS NULL THEN 'bad_date'
+        WHEN size(array_except({_REQUIRED}[dataset], header)) = 0 THEN 'loaded'
+        ELSE 'missing_columns'
+    END"""
+    described = files.withColumns(formulas(dataset=_DATASET, file_date=date))
+    return described.withColumns(formulas(status=status))
 
 
 def _catalogue(splits: DataFrame, listing: DataFrame | None) -> DataFrame:
-    known = splits if listing is None else splits.unionByName(listing, allowMissingColumns=True)
-    n_records = F.when(F.col("status") == "loaded", F.col("n_filled") - 1)
-    return (
-        known.groupBy("file_path")
-        .agg(F.sum("n_filled").alias("n_filled"), F.max("header").alias("header"))
-        .withColumns(_named_columns())
-        .withColumn("status", _status())
-        .select("file_path", "status", "dataset", "file_date", n_records.alias("n_records"))
-    )
+    known = splits if listing is None else stack(splits, listing)
+    files = known.groupBy("file_path").agg(*named(n_filled="sum(n_filled)", header="max(header)"))
+    n_records = "if(status = 'loaded', n_filled - 1, NULL) AS n_records"
+    return _with_status(files).selectExpr("file_path", "status", "dataset", "file_date", n_records)
 
 
 def _checked(files: DataFrame, strict: bool) -> DataFrame:
     if strict:
         files = materialize(files)
-        broken = files.where(F.col("status").isin("bad_date", "missing_columns"))
+        broken = files.where("status IN ('bad_date', 'missing_columns')")
         if examples := broken.orderBy("file_path").take(10):
             names = ", ".join(f"{file.file_path} ({file.status})" for file in examples)
             raise ValueError(f"some exports cannot be loaded, among them {names}")
     return files
 
 
+def _layouts(splits: DataFrame) -> DataFrame:
+    """The loaded splits, with the place ``<column>_at`` of each field that their dataset needs.
+
+    Message files keep all their columns, and ``others_at`` maps the further ones to their places.
+    """
+
+    def place(name: str) -> str:
+        return f"int(array_position(header, {name}) - 1)"
+
+    places = {
+        f"{name}_at": f"if(array_contains(required, '{name}'), {place(quoted(name))}, NULL)"
+        for name in _COLUMNS
+    }
+    others = "array_except(array_compact(header), required)"
+    others_at = f"map_from_arrays({others}, transform({others}, name -> {place('name')}))"
+    return (
+        _with_status(splits)
+        .where("status = 'loaded'")
+        .withColumns(formulas(required=f"{_REQUIRED}[dataset]"))
+        .withColumns(formulas(**places, others_at=f"if(dataset = 'messages', {others_at}, NULL)"))
+    )
+
+
 def _records(lines: DataFrame, splits: DataFrame) -> DataFrame:
     """The typed fields of every record. Only one with ``unreadable`` fields keeps its text."""
-    header, dataset = F.col("header"), F.col("dataset")
-
-    def position(name: Column | str) -> Column:
-        return (F.array_position(header, name) - 1).cast("int")
-
-    def required_position(name: str) -> Column:
-        users = [owner for owner, names in REQUIRED_COLUMNS.items() if name in names]
-        return F.when(dataset.isin(users), position(name)).alias(name)
-
-    def field(at: Column) -> Column:
-        return unquote(F.get("fields", at))
-
-    def problem(name: str) -> Column:
-        raw = F.col(f"raw_{name}")
-        described = F.struct(F.lit(name).alias("column_name"), raw.alias("raw_value"))
-        return F.when(raw.isNotNull() & F.col(name).isNull(), described)
-
-    others = F.array_except(F.array_compact(header), F.lit(REQUIRED_COLUMNS["messages"]))
-    other_positions = F.map_from_arrays(others, F.transform(others, position))
-    layouts = (
-        splits.withColumns(_named_columns())
-        .where(_status() == "loaded")
-        .withColumn("at", F.struct(*map(required_position, _COLUMNS)))
-        .withColumn("others_at", F.when(dataset == "messages", other_positions))
+    raw = {f"raw_{name}": unquote(f"get(fields, {name}_at)") for name in _COLUMNS}
+    typed = {name: _PARSERS.get(name, str)(f"raw_{name}") for name in _COLUMNS}
+    problems = ", ".join(
+        f"('{name}' AS column_name, if({name} IS NULL, raw_{name}, NULL) AS raw_value)"
+        for name in _PARSERS
     )
-    raw = {f"raw_{name}": field(F.col("at")[name]) for name in _COLUMNS}
-    typed = {name: _PARSERS.get(name, F.lit)(F.col(f"raw_{name}")) for name in _COLUMNS}
+    unreadable = f"filter(array({problems}), problem -> problem.raw_value IS NOT NULL)"
+    other_fields = f"transform_values(others_at, (name, place) -> {unquote('get(fields, place)')})"
     return (
-        lines.join(layouts, _SPLIT)
-        .withColumn("line_no", F.col("row_id") + F.col("offset"))
-        .where((F.col("line_no") > F.col("header_no")) & (F.trim("line") != ""))
-        .withColumn("fields", split_line(F.col("line")))
-        .withColumns(raw)
-        .withColumns(typed)
-        .withColumn("unreadable", F.array_compact(F.array(*map(problem, _PARSERS))))
-        .select(
-            "dataset",
-            F.col("file_path").alias("file_name"),
-            "line_no",
-            "file_date",
-            *_COLUMNS,
-            F.transform_values("others_at", lambda _, at: field(at)).alias("other_fields"),
-            "unreadable",
-            F.when(F.size("unreadable") > 0, F.col("line")).alias("line_text"),
-        )
+        lines.join(_layouts(splits), _SPLIT)
+        .where("row_id + shift > header_no AND trim(line) <> ''")
+        .withColumns(formulas(fields=split_line("line")))
+        .withColumns(formulas(**raw))
+        .withColumns(formulas(**typed, file_name="file_path", line_no="row_id + shift"))
+        .withColumns(formulas(unreadable=unreadable, other_fields=other_fields))
+        .withColumns(formulas(line_text="if(size(unreadable) > 0, line, NULL)"))
+        .selectExpr("dataset", *_PLACE, *_COLUMNS, "other_fields", "unreadable", "line_text")
     )

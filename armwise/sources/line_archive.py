@@ -2,8 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from armwise.scratch import scratch_folder
 from armwise.sources.files import Location
@@ -18,12 +17,11 @@ class LineArchive:
     def __init__(self, lines: DataFrame) -> None:
         self._spark = lines.sparkSession
         self._holding = scratch_folder(self._spark, "holding")
-        lines = lines.withColumn("file_id", F.xxhash64("file_path"))
+        lines = lines.selectExpr("*", "xxhash64(file_path) AS file_id")
 
         # Line numbers that the archive skips become blank lines, so the others keep their place.
-        previous = F.lag("line_no", 1, 0).over(Window.partitionBy("file_id").orderBy("line_no"))
-        blanks = F.repeat(F.lit("\n"), (F.col("line_no") - previous - 1).cast("int"))
-        text = lines.withColumn("text", F.concat(blanks, "line_text"))
+        skipped = "line_no - lag(line_no, 1, 0) OVER (PARTITION BY file_id ORDER BY line_no) - 1"
+        text = lines.selectExpr("*", rf"repeat('\n', int({skipped})) || line_text AS text")
         in_order = text.sortWithinPartitions("file_id", "line_no").select("file_id", "text")
         in_order.write.partitionBy("file_id").option("maxRecordsPerFile", 0).text(self._holding)
 

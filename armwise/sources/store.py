@@ -14,15 +14,15 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cache, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from armwise import scratch
 from armwise.concurrency import concurrently
+from armwise.functions.sql import named
+from armwise.scratch import broadcast_if_few
 from armwise.sources.files import Location
 
-CHANGE = "change"
 # An amended table is rewritten as one part when it has more than this many.
 MAX_AMENDMENTS = 16
 
@@ -46,7 +46,7 @@ class Version:
         rows = only(rows) if only else rows
         if not self.tables[table]["amended"]:
             return rows
-        return (_net(rows) if len(parts) > 1 else rows).drop(CHANGE)
+        return (_net(rows) if len(parts) > 1 else rows).drop("change")
 
     def attachment(self, name: str) -> str:
         """The folder that ``Commit.attach`` gave out."""
@@ -66,7 +66,7 @@ class Version:
     def _scan(self, table: str, parts: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self.tables[table]["schema"])
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
-        return reader.parquet(*(self._folder(table, part) for part in parts)).select(schema.names)
+        return reader.parquet(*(self._folder(table, part) for part in parts)).select(*schema.names)
 
 
 class Commit(Version):
@@ -161,7 +161,7 @@ class Store:
         return {"number": 0, "batch_id": -1, "tables": {}}
 
 
-def matching(keys: DataFrame, key: Column, clustered_by: str | None = None) -> Selection:
+def matching(keys: DataFrame, key: str, clustered_by: str | None = None) -> Selection:
     """Select the rows whose ``key`` also occurs in ``keys``, which should be materialized.
 
     Nulls match each other. The keys are broadcast if a count shows that they are few. Where
@@ -171,16 +171,15 @@ def matching(keys: DataFrame, key: Column, clustered_by: str | None = None) -> S
 
     @cache
     def profile() -> tuple:
-        column = F.col(clustered_by) if clustered_by else F.lit(None)
-        return keys.agg(F.count("*"), F.min(column), F.max(column)).first()
+        column = clustered_by or "NULL"
+        return keys.selectExpr("count(*)", f"min({column})", f"max({column})").first()
 
     def select(rows: DataFrame) -> DataFrame:
         size, low, high = profile()
         if clustered_by:
             rows = rows.where(F.col(clustered_by).between(low, high))
-        wanted = keys.select(key.alias("_key")).distinct()
-        wanted = F.broadcast(wanted) if size <= scratch.BROADCAST_ROWS else wanted
-        return rows.join(wanted, key.eqNullSafe(F.col("_key")), "left_semi")
+        wanted = broadcast_if_few(keys.selectExpr(f"{key} AS _key").distinct(), size)
+        return rows.join(wanted, F.expr(f"{key} <=> _key"), "left_semi")
 
     return select
 
@@ -190,9 +189,9 @@ def _new_part() -> str:
 
 
 def _signed(rows: DataFrame, change: int) -> DataFrame:
-    return rows.withColumn(CHANGE, F.lit(change).cast("bigint"))
+    return rows.selectExpr("*", f"bigint({change}) AS change")
 
 
 def _net(changes: DataFrame) -> DataFrame:
-    content = [name for name in changes.columns if name != CHANGE]
-    return changes.groupBy(content).agg(F.sum(CHANGE).alias(CHANGE)).where(F.col(CHANGE) != 0)
+    content = [name for name in changes.columns if name != "change"]
+    return changes.groupBy(content).agg(*named(change="sum(change)")).where("change <> 0")

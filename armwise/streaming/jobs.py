@@ -12,12 +12,11 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from armwise.concurrency import concurrently
 from armwise.functions.flags import arms_of
-from armwise.functions.moments import ARMS
+from armwise.functions.sql import named
 from armwise.operators.metrics import STANDARD_METRICS, Metric
 from armwise.operators.stacking import stack
 from armwise.plans import incremental
@@ -105,22 +104,23 @@ def alert_on_arm_changes(
     Spark's state store holds one small row per experiment and user. Use its RocksDB provider
     where those outgrow the executors' memory.
     """
-    key = ["experiment", "user_id"]
-    dates = {x: F.when(F.col("arm") == arm, F.col("file_date")) for x, arm in ARMS.items()}
+    sightings = named(
+        n_snapshots_a="count_if(arm = 0)",
+        n_snapshots_b="count_if(arm = 1)",
+        first_date_a="min(if(arm = 0, file_date, NULL))",
+        first_date_b="min(if(arm = 1, file_date, NULL))",
+    )
     alerts = (
         incremental.prepare_snapshots(streams.snapshots, settings)
-        .select("user_id", "file_date", F.inline(arms_of(F.col("assignment"))))
-        .groupBy(key)
-        .agg(
-            *(F.count(date).alias(f"n_snapshots_{x}") for x, date in dates.items()),
-            *(F.min(date).alias(f"first_date_{x}") for x, date in dates.items()),
-        )
-        .where(F.least("n_snapshots_a", "n_snapshots_b") > 0)
+        .selectExpr("user_id", "file_date", f"inline({arms_of('assignment')})")
+        .groupBy("experiment", "user_id")
+        .agg(*sightings)
+        .where("n_snapshots_a > 0 AND n_snapshots_b > 0")
     )
 
     def update(commit: Commit, changed: DataFrame) -> None:
         changed = materialize(changed)
-        commit.amend("alerts", matching(changed, F.struct(*key)), lambda _: changed)
+        commit.amend("alerts", matching(changed, "(experiment, user_id)"), lambda _: changed)
 
     return _start(alerts, store, update, every)
 
@@ -138,10 +138,10 @@ def _start_merged(
 
     def split(commit: Commit, batch: DataFrame) -> None:
         batch = materialize(batch)
-        tables = (batch.where(F.col("source") == n).select(rows.columns) for n, rows in sources)
+        tables = (batch.where(f"source = {n}").select(rows.columns) for n, rows in sources)
         update(commit, Tables(*tables))
 
-    merged = stack(*(rows.withColumn("source", F.lit(n)) for n, rows in sources))
+    merged = stack(*(rows.selectExpr("*", f"{n} AS source") for n, rows in sources))
     return _start(merged, store, split, every)
 
 
