@@ -112,13 +112,13 @@ def _truth(value: str) -> str:
 def _plain_object(prefix: str) -> str:
     """A pattern whose successive matches each end on an experiment, and the last on the brace."""
     quote = "[\"']"
-    opening = rf"(?:\A\{{|(?!\A), ?){quote}\$*+"
-    rest_of_string = rf"""[^"'\\\x00-\x1f]*+{quote}"""
-    whole = "0|[1-9][0-9]*+"
-    value = rf"{quote}{rest_of_string}|-?(?:{whole})(?:\.[0-9]++)?|true|false|null"
-    other = rf"{opening}(?!\Q{prefix}\E){rest_of_string}: ?(?:{value})"
-    mark = rf"{quote}(?:([0-9])|[A-Za-z]*+){quote}|null|(?=(.))(?:{whole}|true|false)"
-    experiment = rf"{opening}(?=\Q{prefix}\E)(\w++){quote}: ?(?:{mark})"
+    opening = rf"(?:\A\{{|(?!\A), ?){quote}\$*"
+    rest_of_string = rf"""[^"'\\\x00-\x1f]*{quote}"""
+    whole = "0|[1-9][0-9]*"
+    value = rf"{quote}{rest_of_string}|-?(?:{whole})(?:\.[0-9]+)?|true|false|null"
+    other = rf"{opening}(?!\$|\Q{prefix}\E){rest_of_string}: ?(?:{value})"
+    mark = rf"{quote}(?:([0-9])|[A-Za-z]*){quote}|null|(?=(.))(?:{whole}|true|false)"
+    experiment = rf"{opening}(?=\Q{prefix}\E)(\w+){quote}: ?(?:{mark})"
     return rf"\G(?:{other})*+(?:{experiment}|(?!\A)\}}\z)"
 
 

@@ -64,19 +64,26 @@ def shuffled_sums(block: Block) -> list[np.ndarray]:
         stream=(*a.stream, "shuffle"),
     )
     total = (everyone.counts * block.values).sum()
-    is_whole = everyone.counts.sum() == everyone.population <= block.resamples
-    exhaustive = is_whole and math.comb(everyone.population, b.population) <= block.resamples
+    n = everyone.population
+    exhaustive = n <= block.resamples and math.comb(n, b.population) <= block.resamples
     if exhaustive:
-        deals = combinations(np.repeat(block.values, everyone.counts).tolist(), b.population)
-        run = islice(deals, block.replicates.start - 1, block.replicates.stop - 1)
-        sums = [math.fsum(deal) for deal in run]
-        sum_b = np.append(sums, np.full(everyone.replicates - len(sums), np.nan))
+        sum_b = _listed_sums(block, everyone)
     else:
         (sum_b,) = subset_sums(everyone, b.population, block.values[None])
-    bound = everyone.population * block.magnitude
+    bound = n * block.magnitude
     return [_addable(total - sum_b, bound), _addable(sum_b, bound), np.full_like(sum_b, exhaustive)]
 
 
+def _listed_sums(block: Block, everyone: Stretch) -> np.ndarray:
+    """Treatment's sum in the deal that each replicate numbers, and NaN after the last deal."""
+    own = np.repeat(block.values, everyone.counts)
+    users = np.pad(own, (everyone.start, everyone.population - everyone.start - len(own)))
+    deals = combinations(users.tolist(), block.b.population)
+    run = islice(deals, block.replicates.start - 1, block.replicates.stop - 1)
+    sums = [math.fsum(deal) for deal in run]
+    return np.append(sums, np.full(everyone.replicates - len(sums), np.nan))
+
+
 def percentile_shifts(block: Block, percents: tuple[int, ...]) -> list[np.ndarray]:
     """Treatment's percentile minus control's in a bootstrap resample, for each of ``percents``.
 
