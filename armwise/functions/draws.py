@@ -19,6 +19,8 @@ import numpy as np
 _CROWD = 12
 # Draws are made in batches of about this many cells, which stay in the processor's cache.
 _BATCH_CELLS = 2**16
+# Users outside crowds are dealt in pools of this many.
+_POOL = 2_048
 # NumPy's hypergeometric sampler takes fewer items of each kind than this.
 _HYPERGEOMETRIC_LIMIT = 10**9
 
@@ -48,6 +50,11 @@ class Stretch:
         digest = hashlib.sha256(ascii((self.stream, place)).encode()).digest()
         return np.random.Generator(np.random.SFC64(int.from_bytes(digest, "big")))
 
+    def crowds_and_singles(self) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the values that many users share, and the place of every other user's."""
+        is_crowd, places = self.counts >= _CROWD, np.arange(len(self.counts))
+        return places[is_crowd], np.repeat(places, np.where(is_crowd, 0, self.counts))
+
 
 class Resample:
     """A block's share of same-size resamples, with replacement, of its whole population."""
@@ -56,10 +63,8 @@ class Resample:
         self.drawn_before, drawn = _share(stretch, stretch.population, _split_with_replacement)
         self._random = stretch.generator("within", stretch.start)
         self._width = len(stretch.counts)
-        is_crowd = stretch.counts >= _CROWD
-        self._crowds = np.flatnonzero(is_crowd)
-        self._singles = np.repeat(np.arange(self._width), np.where(is_crowd, 0, stretch.counts))
-        sizes = np.append(len(self._singles), stretch.counts[is_crowd])
+        self._crowds, self._singles = stretch.crowds_and_singles()
+        sizes = np.append(len(self._singles), stretch.counts[self._crowds])
         split = self._random.multinomial(drawn, sizes / max(sizes.sum(), 1))
         self._single_draws, self._crowd_draws = split[:, 0], split[:, 1:]
 
@@ -86,7 +91,7 @@ class Resample:
         for first in range(0, len(self._single_draws), step):
             rows = slice(first, first + step)
             draws = self._single_draws[rows]
-            yield rows, draws, self._random.integers(len(self._singles), size=draws.sum())
+            yield rows, draws, _pick(self._random, len(self._singles), draws.sum())
 
 
 def subset_sums(stretch: Stretch, size: int, weights: np.ndarray) -> np.ndarray:
@@ -97,16 +102,21 @@ def subset_sums(stretch: Stretch, size: int, weights: np.ndarray) -> np.ndarray:
     _, wanted = _share(stretch, size, split_without_replacement)
     random = stretch.generator("within", stretch.start)
     remaining = int(stretch.counts.sum())
+
+    def taken_from(users: int) -> np.ndarray:
+        nonlocal wanted, remaining
+        taken = split_without_replacement(random, users, remaining - users, wanted)
+        wanted, remaining = wanted - taken, remaining - users
+        return taken
+
+    crowds, singles = stretch.crowds_and_singles()
     sums = np.zeros((len(weights), stretch.replicates))
-    for count, weight in zip(stretch.counts.tolist(), weights.T):
-        if count >= _CROWD:
-            taken = split_without_replacement(random, count, remaining - count, wanted)
-        else:
-            taken = 0
-            for passed in range(count):
-                taken += random.random(stretch.replicates) * (remaining - passed) < wanted - taken
-        wanted, remaining = wanted - taken, remaining - count
-        sums += weight[:, None] * taken
+    for crowd in crowds:
+        sums += weights[:, [crowd]] * taken_from(stretch.counts[crowd])
+    for first in range(0, len(singles), _POOL):
+        pool = singles[first : first + _POOL]
+        chosen = _choose(random, len(pool), taken_from(len(pool)))
+        sums += [np.einsum("ru,u->r", chosen, weight[pool]) for weight in weights]
     return sums
 
 
@@ -128,6 +138,39 @@ def split_without_replacement(
     return taken
 
 
+def _pick(random: np.random.Generator, users: int, size: int) -> np.ndarray:
+    """Uniform places below ``users``, most of them from 16 random bits, which is much faster."""
+    picks = _random_bits(random, size, np.uint16) // max(0xFFFF // max(users, 1), 1)
+    unusable = np.flatnonzero(picks >= users) if users <= 0xFFFF else np.arange(size)
+    picks = picks.astype(np.intp)
+    picks[unusable] = random.integers(users, size=len(unusable))
+    return picks
+
+
+def _choose(random: np.random.Generator, users: int, sizes: np.ndarray) -> np.ndarray:
+    """For each of ``sizes``, a row that marks that many of the users, uniformly at random.
+
+    Coin flips come close to the size, and random users are then added or removed until it is met.
+    Both steps treat all users alike. The flips err to the side from which that ends sooner.
+    """
+    share = sizes / users
+    aim = share + 4 * (2 * share - 1) * np.sqrt(share * (1 - share) / users)
+    flips = _random_bits(random, len(sizes) * users, np.uint8).reshape(-1, users)
+    chosen = flips < np.rint(256 * aim).astype(np.int16)[:, None]
+    missing = sizes - np.bitwise_count(np.packbits(chosen, axis=1)).sum(axis=1, dtype=int)
+    rows = np.arange(len(sizes))
+    while missing.any():
+        rows, missing = rows[missing != 0], missing[missing != 0]
+        cells, to_add = rows * users + random.integers(users, size=len(rows)), missing > 0
+        missing = missing + chosen.take(cells) - to_add
+        chosen.put(cells, to_add)
+    return chosen
+
+
+def _random_bits(random: np.random.Generator, size: int, kind: type) -> np.ndarray:
+    return random.bit_generator.random_raw(size * kind().nbytes // 8 + 1).view(kind)[:size]
+
+
 def _split_with_replacement(
     random: np.random.Generator, left: int, right: int, draws: np.ndarray
 ) -> np.ndarray:

@@ -41,16 +41,21 @@ def arm_sums(block: Block) -> list[np.ndarray]:
     ]
 
 
-def control_wins(block: Block) -> list[np.ndarray]:
-    """The pairs of resampled users in which control has the greater value, ties counting half."""
+def arm_sums_and_wins(block: Block) -> list[np.ndarray]:
+    """``arm_sums``, and the resampled pairs in which control is greater, ties counting half."""
     a, b = Resample(block.a), Resample(block.b)
-    within, drawn = [], []
+    batches = []
     for counts_a, counts_b in zip(a.counts(), b.counts()):
-        beaten = counts_b.cumsum(axis=1) - counts_b * 0.5
-        within.append((counts_a * beaten).sum(axis=1))
-        drawn.append(counts_a.sum(axis=1))
-    wins = np.concatenate(within) + np.concatenate(drawn, dtype=float) * b.drawn_before
-    return [_addable(wins, block.a.population * block.b.population)]
+        not_lost = np.einsum("rv,rv->r", counts_a, counts_b.cumsum(axis=1), dtype=float)
+        tied = np.einsum("rv,rv->r", counts_a, counts_b, dtype=float)
+        sums = [np.einsum("rv,v->r", counts, block.values) for counts in (counts_a, counts_b)]
+        batches.append([*sums, not_lost - tied / 2, counts_a.sum(axis=1)])
+    sum_a, sum_b, wins_within, drawn_a = np.hstack(batches)
+    return [
+        _addable(sum_a, block.a.population * block.magnitude),
+        _addable(sum_b, block.b.population * block.magnitude),
+        _addable(wins_within + drawn_a * b.drawn_before, block.a.population * block.b.population),
+    ]
 
 
 def shuffled_sums(block: Block) -> list[np.ndarray]:
@@ -71,17 +76,16 @@ def shuffled_sums(block: Block) -> list[np.ndarray]:
     else:
         (sum_b,) = subset_sums(everyone, b.population, block.values[None])
     bound = n * block.magnitude
-    return [_addable(total - sum_b, bound), _addable(sum_b, bound), np.full_like(sum_b, exhaustive)]
+    return [_addable(total - sum_b, bound), _addable(sum_b, bound), np.ones(1) * exhaustive]
 
 
 def _listed_sums(block: Block, everyone: Stretch) -> np.ndarray:
-    """Treatment's sum in the deal that each replicate numbers, and NaN after the last deal."""
+    """Treatment's sum in the deal that each replicate numbers, for as long as there are deals."""
     own = np.repeat(block.values, everyone.counts)
     users = np.pad(own, (everyone.start, everyone.population - everyone.start - len(own)))
     deals = combinations(users.tolist(), block.b.population)
     run = islice(deals, block.replicates.start - 1, block.replicates.stop - 1)
-    sums = [math.fsum(deal) for deal in run]
-    return np.append(sums, np.full(everyone.replicates - len(sums), np.nan))
+    return np.array([math.fsum(deal) for deal in run])
 
 
 def percentile_shifts(block: Block, percents: tuple[int, ...]) -> list[np.ndarray]:

@@ -29,6 +29,7 @@ def false_positive_rates(
     halves = (
         resample(values, [_HALVES], settings.seed, splits)
         .join(groups, GROUP)
+        .selectExpr(*groups.columns, f"inline(arrays_zip({', '.join(_PARTS)}))")
         .withColumns(formulas(**_half_moments("a"), **_half_moments("b"), u_statistic=u_statistic))
     )
     by_welch = with_welch_t(halves, settings).withColumnRenamed("p_value", "welch_p_value")

@@ -1,89 +1,105 @@
 """The numbers behind result figures: histograms, density curves, cumulative curves and markers.
 
-A distribution is the replicates of one experiment, metric and ``kind``. Its size is the number of
-resamples, a setting, and does not grow with the data.
+A distribution is the ``sample`` of replicates of one experiment, metric and ``kind``. Its size is
+the number of resamples, a setting, and does not grow with the data.
 """
 
 import math
-from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from armwise.functions.sql import by_name, named
+from armwise.functions.arrays import quantile
+from armwise.functions.sql import by_name, formulas, named
 from armwise.operators.metrics import GROUP
 
-DISTRIBUTION = (*GROUP, "kind")
+DISTRIBUTION = [*GROUP, "kind"]
 CURVE_POINTS = 200
 
 
 def distributions(replicates: DataFrame, *kinds: str) -> DataFrame:
-    """Columns of the replicates in long form: one ``value`` per ``kind`` and replicate."""
-    values = f"explode({by_name({kind: kind for kind in kinds})}) AS (kind, value)"
-    return replicates.selectExpr(*GROUP, "replicate", values).where("value IS NOT NULL")
+    """One row per ``kind``, a column of the replicates, with its ``sample`` and all ``together``."""
+    samples = f"explode({by_name({kind: kind for kind in kinds})}) AS (kind, sample)"
+    return replicates.selectExpr(*GROUP, samples, f"concat({', '.join(kinds)}) AS together")
 
 
-def histogram(values: DataFrame, shared_by: Sequence[str] = DISTRIBUTION) -> DataFrame:
+def histogram(samples: DataFrame, shared: bool = False) -> DataFrame:
     """Density histograms with equal bins, empty ones included.
 
-    Distributions that agree in ``shared_by`` get the same bins. Their number is the greater of
-    Sturges' rule and the Freedman-Diaconis rule, the latter held to twice the square-root rule.
-    ``values`` is read twice and should rest on materialized rows.
+    With ``shared``, all kinds of an experiment and metric get the same bins. Their number is the
+    greater of Sturges' rule and the Freedman-Diaconis rule, the latter held to twice the
+    square-root rule.
     """
-    span, quartiles = "(max(value) - min(value))", "percentile(value, array(0.25D, 0.75D))"
-    by_spread = f"try_divide({span} * cbrt(count(*)), 2 * ({quartiles}[1] - {quartiles}[0]))"
-    bins = f"ceil(greatest(least({by_spread}, 2 * sqrt(count(*))), log2(count(*)) + 1))"
+    basis = "together" if shared else "sample"
+    extent = formulas(
+        size=f"size({basis})",
+        low=f"array_min({basis})",
+        high=f"array_max({basis})",
+        spread=f"{quantile(basis, 0.75)} - {quantile(basis, 0.25)}",
+    )
+    by_spread = "try_divide((high - low) * cbrt(size), 2 * spread)"
+    bins = f"ceil(greatest(least({by_spread}, 2 * sqrt(size)), log2(size) + 1))"
     layout = {
-        "low": f"min(value) - if({span} > 0, 0, 0.5D)",
-        "high": f"max(value) + if({span} > 0, 0, 0.5D)",
-        "bins": f"int(if({span} > 0, {bins}, 1))",
-        "width": f"if({span} > 0, {span} / {bins}, 1)",
+        "low": "if(low < high, low, low - 0.5D)",
+        "high": "if(low < high, high, high + 0.5D)",
+        "bins": f"int(if(low < high, {bins}, 1))",
     }
-    filled = named(counts="map_from_entries(collect_list((bin, count)))", n="sum(count)")
+    width = "((high - low) / bins)"
+    own_bins = f"transform(sample, x -> least(int((x - low) / {width}) + 1, bins))"
     described = named(
-        bin_lo="low + (bin - 1) * width",
-        bin_hi="if(bin < bins, low + bin * width, high)",
-        n_values="coalesce(counts[bin], 0)",
-        density="coalesce(counts[bin], 0) / n / width",
+        bin_lo=f"low + (bin - 1) * {width}",
+        bin_hi=f"if(bin < bins, low + bin * {width}, high)",
+        n_values="count - 1",
+        density=f"(count - 1) / n / {width}",
     )
+    # Every bin is listed once more than it has values, so that the empty ones appear too.
     return (
-        values.join(values.groupBy(*shared_by).agg(*named(**layout)), list(shared_by))
-        .groupBy(*DISTRIBUTION, *layout, *named(bin="least(int((value - low) / width) + 1, bins)"))
+        samples.withColumns(extent)
+        .withColumns(formulas(**layout, n="size(sample)"))
+        .selectExpr(*DISTRIBUTION, *layout, "n", f"explode({own_bins} || sequence(1, bins)) AS bin")
+        .groupBy(*DISTRIBUTION, *layout, "n", "bin")
         .count()
-        .groupBy(*DISTRIBUTION, *layout)
-        .agg(*filled)
-        .selectExpr("*", "explode(sequence(1, bins)) AS bin")
         .select(*DISTRIBUTION, "bin", *described)
     )
 
 
-def density_curve(values: DataFrame) -> DataFrame:
+def density_curve(samples: DataFrame) -> DataFrame:
     """Gaussian kernel densities with Scott's bandwidth. A constant distribution has none."""
 
-    def curve(distribution: pa.Table) -> pa.Table:
-        sample = np.sort(distribution["value"].to_numpy())
-        centres, counts = np.unique(sample, return_counts=True)
-        points = np.linspace(sample[0], sample[-1], CURVE_POINTS if len(centres) > 1 else 0)
-        bandwidth = sample.std(ddof=1) * len(sample) ** -0.2
-        scale = len(sample) * bandwidth * math.sqrt(2 * math.pi)
-        heights = [(counts * np.exp(-0.5 * ((x - centres) / bandwidth) ** 2)).sum() for x in points]
-        keys = {name: pa.repeat(distribution[name][0], len(points)) for name in DISTRIBUTION}
-        numbers = np.arange(1, len(points) + 1, dtype=np.int32)
-        return pa.table(keys | {"point_no": numbers, "x": points, "density": heights / scale})
+    @F.arrow_udf("array<struct<point_no: int, x: double, density: double>>")
+    def curves(batch: pa.Array) -> pa.Array:
+        point = pa.struct({"point_no": pa.int32(), "x": pa.float64(), "density": pa.float64()})
+        return pa.array([_curve(sample.values.to_numpy()) for sample in batch], pa.list_(point))
+
+    return samples.select(*DISTRIBUTION, F.inline(curves("sample")))
+
 
-    schema = "experiment string, metric string, kind string, point_no int, x double, density double"
-    cores = values.sparkSession.sparkContext.defaultParallelism
-    spread = values.select(*DISTRIBUTION, "value").repartition(cores, *DISTRIBUTION)
-    return spread.groupBy(*DISTRIBUTION).applyInArrow(curve, schema)
+def _curve(sample: np.ndarray) -> list[tuple[int, float, float]]:
+    centres, counts = np.unique(sample, return_counts=True)
+    points = np.linspace(centres[0], centres[-1], CURVE_POINTS if len(centres) > 1 else 0)
+    bandwidth = sample.std(ddof=1) * len(sample) ** -0.2
+    area = len(sample) * bandwidth * math.sqrt(2 * math.pi)
+    return [
+        (number, x, (counts * np.exp(-0.5 * ((x - centres) / bandwidth) ** 2)).sum() / area)
+        for number, x in enumerate(points, 1)
+    ]
 
 
-def cumulative_curve(values: DataFrame) -> DataFrame:
+def cumulative_curve(samples: DataFrame) -> DataFrame:
     """The share of each distribution at or below each of its distinct values."""
-    distribution = f"PARTITION BY {', '.join(DISTRIBUTION)}"
-    so_far = f"sum(n_values) OVER ({distribution} ORDER BY value)"
-    counts = values.groupBy(*DISTRIBUTION, "value").agg(*named(n_values="count(*)"))
-    return counts.selectExpr("*", f"{so_far} / sum(n_values) OVER ({distribution}) AS cum_share")
+    ends = "filter(sequence(1, size(sample)), n -> sample[n - 1] IS DISTINCT FROM get(sample, n))"
+    step = """(
+        sample[n - 1] AS value,
+        bigint(n - coalesce(get(ends, place - 1), 0)) AS n_values,
+        n / size(sample) AS cum_share
+    )"""
+    return (
+        samples.withColumns(formulas(sample="sort_array(sample)"))
+        .withColumns(formulas(ends=ends))
+        .selectExpr(*DISTRIBUTION, f"inline(transform(ends, (n, place) -> {step}))")
+    )
 
 
 def markers(results: DataFrame) -> DataFrame:

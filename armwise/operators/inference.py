@@ -67,9 +67,9 @@ def with_rank_test(summary: DataFrame) -> DataFrame:
     Both arms must have users, and the rows need ``u_statistic`` and ``untied``.
     """
     pairs, n = "(double(n_a) * n_b)", "double(n_a + n_b)"
-    sigma = f"sqrt({pairs} / 12 * untied / ({n} * ({n} - 1)))"
+    sigma = f"sqrt({pairs} / 12 * try_divide(untied, {n} * ({n} - 1)))"
     z = f"try_divide(abs(u_statistic - {pairs} / 2) - 0.5, {sigma})"
-    scored = summary.withColumns(formulas(a12=f"u_statistic / {pairs}", z=z))
+    scored = summary.withColumns(formulas(a12=f"try_divide(u_statistic, {pairs})", z=z))
     tail = distributions.normal_two_sided("z")
     return scored.withColumns(formulas(p_value=f"if(z > 0, {tail}, 1)"))
 

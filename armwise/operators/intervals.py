@@ -14,41 +14,36 @@ from armwise.operators.values import holds_percentile, summarize
 
 
 def resampled_arm_means(samples: Samples) -> DataFrame:
-    """The mean of every bootstrap resample of each arm."""
-    return (
-        samples.draw(BOOTSTRAP_MEANS)
-        .selectExpr("*", "stack(2, 0, resampled_a, 1, resampled_b) AS (arm, value)")
-        .select(*GROUP, "arm", "replicate", "value")
-    )
+    """One row per arm, with the ``means`` of its bootstrap resamples."""
+    arms = "posexplode(array(resampled_a, resampled_b)) AS (arm, means)"
+    return samples.draw(BOOTSTRAP_MEANS).selectExpr(*GROUP, arms)
 
 
 def arm_mean_intervals(samples: Samples) -> DataFrame:
     """Each arm's size and mean, with a percentile interval."""
     arms = "stack(2, 0, n_a, mean_a, 1, n_b, mean_b) AS (arm, n_users, mean_value)"
-    interval = named(**percentile_interval("value", samples.settings))
-    intervals = resampled_arm_means(samples).groupBy(*GROUP, "arm").agg(*interval)
+    interval = named(**percentile_interval("means", samples.settings))
+    intervals = resampled_arm_means(samples).select(*GROUP, "arm", *interval)
     return summarize(samples.values).selectExpr(*GROUP, arms).join(intervals, [*GROUP, "arm"])
 
 
 def percentile_differences(samples: Samples, percents: tuple[int, ...]) -> DataFrame:
     """Both arms' exact percentiles, their difference and its bootstrap interval."""
-    shifts = Statistic(
-        partial(kernels.percentile_shifts, percents=percents),
-        [f"shift_{percent}" for percent in percents],
-        {"shifts": f"map({', '.join(f'{pct}, shift_{pct} / 1e6' for pct in percents)})"},
-    )
+    parts = [f"shift_{percent}" for percent in percents]
+    levels = f"array({', '.join(map(str, percents))})"
+    in_units = f"transform(array({', '.join(parts)}), shifts -> transform(shifts, x -> x / 1e6))"
+    kernel = partial(kernels.percentile_shifts, percents=percents)
     intervals = (
-        samples.draw(shifts)
-        .selectExpr(*GROUP, "explode(shifts) AS (pct, shift)")
-        .groupBy(*GROUP, "pct")
-        .agg(*named(**percentile_interval("shift", samples.settings)))
+        samples.draw(Statistic(kernel, parts, {"by_percent": in_units}))
+        .selectExpr(*GROUP, f"explode(map_from_arrays({levels}, by_percent)) AS (pct, shifts)")
+        .select(*GROUP, "pct", *named(**percentile_interval("shifts", samples.settings)))
     )
     a, b = (
         f"min(value) FILTER (WHERE {holds_percentile('pct', f'below_{x}', f'count_{x}', f'n_{x}')})"
         for x in "ab"
     )
     return (
-        samples.values.rows.selectExpr("*", f"explode(array({', '.join(map(str, percents))})) AS pct")
+        samples.values.rows.selectExpr("*", f"explode({levels}) AS pct")
         .groupBy(*GROUP, "pct")
         .agg(*named(value_a=a, value_b=b, estimate=f"{b} - {a}"))
         .join(intervals, [*GROUP, "pct"])

@@ -1,9 +1,9 @@
 """Exact bootstraps and permutations of arms that are too large for one machine.
 
 The sorted distinct values are cut into blocks of bounded size, and the replicates into runs.
-Each pair of a block and a run is drawn independently and gives partial sums, which Spark adds
-up per replicate. Individual draws are never shuffled, and no task sees more than its blocks.
-Blocks and seeds depend only on the data, so every partitioning gives the same replicates.
+Each pair of a block and a run is drawn independently and gives arrays of partial sums, which
+Spark adds up in a tree. Individual draws are never shuffled, and no task sees more than a few
+blocks. Blocks and seeds depend only on the data, so every partitioning gives the same replicates.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -15,15 +15,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from armwise.functions import kernels
+from armwise.functions.arrays import elementwise_sum
 from armwise.functions.draws import Stretch
 from armwise.functions.kernels import Block
 from armwise.functions.sql import named
 from armwise.operators.metrics import GROUP
 from armwise.operators.values import RankedValues, in_millionths
 
-BLOCK_VALUES = 2_048
+BLOCK_VALUES = 4_096
 RUN_REPLICATES = 2_500
-_BLOCKS_PER_TASK = 8
+# Partial sums are added this many blocks at a time.
+FAN_IN = 32
+_BLOCKS_PER_TASK = 4
+_ARMS = [*GROUP, "n_a", "n_b"]
+_PLACE_SCHEMA = "experiment string, metric string, n_a bigint, n_b bigint, block bigint, first int"
 
 Kernel = Callable[[Block], list[np.ndarray]]
 
@@ -33,31 +38,42 @@ class Statistic:
     """Something to compute for every replicate.
 
     Attributes:
-        kernel: Gives one block's parts.
+        kernel: Gives one block's parts. It sees values in millionths.
         parts: The names of the parts' totals over all blocks.
-        columns: The result columns, as formulas of those totals, ``n_a`` and ``n_b``. Kernels
-            see values in millionths.
+        columns: The result columns, as formulas of those arrays, ``n_a`` and ``n_b``.
     """
 
     kernel: Kernel
     parts: Sequence[str]
     columns: Mapping[str, str]
 
+    def includes(self, other: "Statistic") -> bool:
+        """Whether this gives all that the other does and more, from the same draws."""
+        return set(self.parts) > set(other.parts)
+
+
+def _difference_in_means(sums: str) -> str:
+    return f"zip_with({sums}_a, {sums}_b, (a, b) -> b / (n_b * 1e6) - a / (n_a * 1e6))"
+
 
 BOOTSTRAP_MEANS = Statistic(
     kernels.arm_sums,
     ["drawn_a", "drawn_b"],
     {
-        "resampled_a": "drawn_a / (n_a * 1e6)",
-        "resampled_b": "drawn_b / (n_b * 1e6)",
-        "mean_diff": "drawn_b / (n_b * 1e6) - drawn_a / (n_a * 1e6)",
+        "resampled_a": "transform(drawn_a, x -> x / (n_a * 1e6))",
+        "resampled_b": "transform(drawn_b, x -> x / (n_b * 1e6))",
+        "mean_diff": _difference_in_means("drawn"),
     },
 )
-BOOTSTRAP_A12 = Statistic(kernels.control_wins, ["wins"], {"a12": "wins / (double(n_a) * n_b)"})
+BOOTSTRAP_A12 = Statistic(
+    kernels.arm_sums_and_wins,
+    [*BOOTSTRAP_MEANS.parts, "wins"],
+    {**BOOTSTRAP_MEANS.columns, "a12": "transform(wins, x -> x / (double(n_a) * n_b))"},
+)
 PERMUTATIONS = Statistic(
     kernels.shuffled_sums,
     ["dealt_a", "dealt_b", "listed"],
-    {"perm_null": "dealt_b / (n_b * 1e6) - dealt_a / (n_a * 1e6)", "exhaustive": "listed > 0"},
+    {"perm_null": _difference_in_means("dealt"), "exhaustive": "listed[0] > 0"},
 )
 
 
@@ -68,32 +84,36 @@ def resample(
     last: int | str,
     first: int = 1,
 ) -> DataFrame:
-    """One row per experiment, metric and ``replicate``, with the columns of all ``statistics``.
+    """One row per experiment and metric, whose columns are arrays with an element per replicate.
 
-    Replicates are numbered from ``first`` to ``last``, which may name a column that is constant
-    per experiment and metric. Where every permutation is listed before the last replicate, the
-    remaining ones are null.
+    The replicates are those numbered ``first`` to ``last``, which may name a column that is
+    constant per experiment and metric. Permutations end early once every one has been listed.
     """
+    statistics = [one for one in statistics if not any(other.includes(one) for other in statistics)]
     parts = [part for statistic in statistics for part in statistic.parts]
-    keys = [*GROUP, "n_a", "n_b", "replicate"]
-    schema = "experiment string, metric string, n_a bigint, n_b bigint, replicate int, "
-    schema += ", ".join(f"{part} double" for part in parts)
-    draw = partial(_draw, [statistic.kernel for statistic in statistics], [*keys, *parts], seed)
+    schema = ", ".join([_PLACE_SCHEMA, *(f"{part} array<double>" for part in parts)])
+    draw = partial(_draw, [statistic.kernel for statistic in statistics], parts, seed)
 
     # The rows are few and small for the work that they stand for, so their spread is set here
     # and not left to adaptive execution, which goes by bytes.
+    most_blocks = values.size // BLOCK_VALUES + 1
     cores = values.rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(cores, values.size // (BLOCK_VALUES * _BLOCKS_PER_TASK))
-    columns = {name: value for each in statistics for name, value in each.columns.items()}
-    return (
+    drawn = (
         _blocks(values.rows, last)
         .selectExpr("*", f"explode(sequence({first}, last, {RUN_REPLICATES})) AS first")
-        .repartition(n_tasks)
+        .repartition(max(cores, most_blocks // _BLOCKS_PER_TASK))
         .mapInArrow(draw, schema)
-        .groupBy(keys)
-        .agg(*named(**{part: f"sum({part})" for part in parts}))
-        .select(*GROUP, "replicate", *named(**columns))
     )
+    columns = {name: value for each in statistics for name, value in each.columns.items()}
+    return _add_up(drawn, parts, most_blocks).select(*GROUP, *named(**columns))
+
+
+def by_replicate(replicates: DataFrame) -> DataFrame:
+    """The arrays of ``resample`` in long form: one row per ``replicate``, counted from 1."""
+    arrays = [name for name, kind in replicates.dtypes if kind.startswith("array")]
+    keys = [name for name in replicates.columns if name not in arrays]
+    numbered = replicates.selectExpr(*keys, f"posexplode(arrays_zip({', '.join(arrays)}))")
+    return numbered.selectExpr(*keys, "pos + 1 AS replicate", "col.*")
 
 
 def _blocks(values: DataFrame, last: int | str) -> DataFrame:
@@ -111,18 +131,31 @@ def _blocks(values: DataFrame, last: int | str) -> DataFrame:
     )
 
 
+def _add_up(drawn: DataFrame, parts: Sequence[str], most_blocks: int) -> DataFrame:
+    """Sum each run's parts over the blocks, and then put the runs end to end."""
+    sums = named(**{part: elementwise_sum(part) for part in parts})
+    while most_blocks > FAN_IN:
+        drawn = drawn.groupBy(*_ARMS, "first", *named(block=f"block DIV {FAN_IN}")).agg(*sums)
+        most_blocks = -(-most_blocks // FAN_IN)
+    return (
+        drawn.repartition(*GROUP)
+        .groupBy(*_ARMS, "first")
+        .agg(*sums)
+        .groupBy(_ARMS)
+        .agg(*named(runs=f"sort_array(collect_list((first, {', '.join(parts)})))"))
+        .select(*_ARMS, *named(**{part: f"flatten(runs.{part})" for part in parts}))
+    )
+
+
 def _draw(
-    all_kernels: list[Kernel], names: list[str], seed: int, batches: Iterator[pa.RecordBatch]
+    all_kernels: list[Kernel], parts: list[str], seed: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_struct_array():
             block = _as_block(row, seed)
-            keys = [pa.repeat(row[name], len(block.replicates)) for name in (*GROUP, "n_a", "n_b")]
-            parts = [part for kernel in all_kernels for part in kernel(block)]
-            numbers = pa.array(block.replicates, pa.int32())
-            yield pa.record_batch(
-                [*keys, numbers, *(pa.array(part, mask=np.isnan(part)) for part in parts)], names
-            )
+            place = {name: pa.repeat(row[name], 1) for name in (*_ARMS, "block", "first")}
+            drawn = (pa.array([part]) for kernel in all_kernels for part in kernel(block))
+            yield pa.record_batch(place | dict(zip(parts, drawn, strict=True)))
 
 
 def _as_block(row: pa.StructScalar, seed: int) -> Block:

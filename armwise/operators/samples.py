@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from armwise.concurrency import concurrently
 from armwise.functions.moments import SMALLER_ARM
 from armwise.operators.inference import with_required_size
-from armwise.operators.metrics import Metric
+from armwise.operators.metrics import GROUP, Metric
 from armwise.operators.resampling import Statistic, resample
 from armwise.operators.values import RankedValues, count_values, rank_values, summarize
-from armwise.scratch import materialize
+from armwise.scratch import lookup_table, materialize
 from armwise.settings import Settings
 
 
@@ -30,7 +30,7 @@ class Samples:
         self.user_metrics = user_metrics
         self.metrics = metrics
         self.settings = settings
-        self._drawn: dict[frozenset[Statistic], DataFrame] = {}
+        self._drawn: list[DataFrame] = []
 
     @cached_property
     def values(self) -> RankedValues:
@@ -40,27 +40,28 @@ class Samples:
     @cached_property
     def summary(self) -> DataFrame:
         """One row per experiment and metric with users: ``summarize``, and the required size."""
-        return materialize(with_required_size(summarize(self.values), self.metrics, self.settings))
+        return lookup_table(with_required_size(summarize(self.values), self.metrics, self.settings))
 
-    @property
-    def testable(self) -> DataFrame:
-        """The rows of ``summary`` with at least two users in each arm."""
-        return self.summary.where(f"{SMALLER_ARM} >= 2")
+    def summary_with(self, *statistics: Statistic) -> DataFrame:
+        """The rows of ``summary`` that can be resampled, beside their ``replicates``."""
+        return self.replicates(*statistics).join(self.summary, GROUP)
 
     def prepare(self, *statistics: Statistic) -> None:
         """Compute ``summary`` and, in one pass beside it, the replicates of all ``statistics``."""
-        spark = self.values.rows.sparkSession
-        concurrently(spark, lambda: self.summary, lambda: statistics and self.replicates(*statistics))
+        if statistics:
+            spark = self.values.rows.sparkSession
+            concurrently(spark, lambda: self.summary, lambda: self.replicates(*statistics))
 
     def draw(self, *statistics: Statistic) -> DataFrame:
-        """Resample the testable experiments and metrics, for a single reader."""
+        """Resample wherever each arm has at least two users, for a single reader."""
         values = self.values.where(f"{SMALLER_ARM} >= 2")
         return resample(values, statistics, self.settings.seed, self.settings.resamples)
 
     def replicates(self, *statistics: Statistic) -> DataFrame:
         """Like ``draw``, but materialized. The rows may have further statistics' columns."""
-        for drawn, rows in self._drawn.items():
-            if drawn.issuperset(statistics):
+        wanted = {column for statistic in statistics for column in statistic.columns}
+        for rows in self._drawn:
+            if wanted <= set(rows.columns):
                 return rows
-        rows = self._drawn[frozenset(statistics)] = materialize(self.draw(*statistics))
-        return rows
+        self._drawn.append(materialize(self.draw(*statistics)))
+        return self._drawn[-1]

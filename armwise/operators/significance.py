@@ -5,7 +5,8 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from armwise.functions.moments import DELTA, STD_ERROR, repeatable_sum
+from armwise.functions.arrays import count_where, mean, quantile, variance
+from armwise.functions.moments import DELTA
 from armwise.functions.sql import by_name, formulas, named, quoted
 from armwise.operators import inference
 from armwise.operators.decisions import decide
@@ -26,7 +27,7 @@ DECISION = ["decision", "direction", "reason_code"]
 RESULT_COLUMNS = [*GROUP, "test_name", "n_a", "n_b", *EVIDENCE, *DECISION, "reason"]
 
 # Means that differ by less than this count as equal.
-_ROUNDING_NOISE = "magnitude * 1e-13"
+_NOISE = "magnitude * 1e-13"
 
 
 @dataclass(frozen=True)
@@ -68,10 +69,10 @@ def run_tests(
     return decide(slots.join(stack(*evidence), [*GROUP, "test_name"], "left"), samples.settings)
 
 
-def percentile_interval(value: str, settings: Settings) -> dict[str, str]:
-    """Aggregates ``ci_lo`` and ``ci_hi``: exact, linearly interpolated quantiles of replicates."""
-    ends = f"percentile({value}, array({settings.alpha / 2}D, {1 - settings.alpha / 2}D))"
-    return {"ci_lo": f"{ends}[0]", "ci_hi": f"{ends}[1]"}
+def percentile_interval(replicates: str, settings: Settings) -> dict[str, str]:
+    """``ci_lo`` and ``ci_hi``, between which all but ``alpha`` of an array's replicates lie."""
+    tail = settings.alpha / 2
+    return {"ci_lo": quantile(replicates, tail), "ci_hi": quantile(replicates, 1 - tail)}
 
 
 def bootstrap_evidence(samples: Samples) -> DataFrame:
@@ -81,12 +82,13 @@ def bootstrap_evidence(samples: Samples) -> DataFrame:
     half whatever the effect. The corrected one centres the replicates on no effect first.
     """
     if samples.settings.corrected:
-        as_extreme = "count_if(abs(mean_diff - estimate) >= abs(estimate) - noise)"
-        p_value = f"({as_extreme} + 1) / (count(*) + 1)"
+        as_extreme = count_where("mean_diff", f"abs(x - {DELTA}) >= abs({DELTA}) - {_NOISE}")
+        p_value = f"({as_extreme} + 1) / (size(mean_diff) + 1)"
     else:
-        p_value = "count_if(mean_diff >= estimate - noise) / count(*)"
-    outcome = named(p_value=p_value, **percentile_interval("mean_diff", samples.settings))
-    return _beside_estimate(samples, BOOTSTRAP_MEANS).groupBy(*GROUP, "estimate").agg(*outcome)
+        p_value = f"{count_where('mean_diff', f'x >= {DELTA} - {_NOISE}')} / size(mean_diff)"
+    interval = percentile_interval("mean_diff", samples.settings)
+    outcome = named(estimate=DELTA, p_value=p_value, **interval)
+    return samples.summary_with(BOOTSTRAP_MEANS).select(*GROUP, *outcome)
 
 
 def permutation_evidence(samples: Samples) -> DataFrame:
@@ -94,16 +96,18 @@ def permutation_evidence(samples: Samples) -> DataFrame:
 
     ``p_value`` doubles the smaller tail, and ``abs_p_value`` compares absolute values.
     """
-    tail = "least(count_if(perm_null <= estimate + noise), count_if(perm_null >= estimate - noise))"
-    as_extreme = "count_if(abs(perm_null) >= abs(estimate) - noise)"
-    observed = "if(bool_or(exhaustive), 0, 1)"
+    as_low = count_where("perm_null", f"x <= {DELTA} + {_NOISE}")
+    as_high = count_where("perm_null", f"x >= {DELTA} - {_NOISE}")
+    as_extreme = count_where("perm_null", f"abs(x) >= abs({DELTA}) - {_NOISE}")
+    observed = "if(exhaustive, 0, 1)"
+    tail = f"(least({as_low}, {as_high}) + {observed}) / (size(perm_null) + {observed})"
     outcome = named(
-        p_value=f"least(2 * ({tail} + {observed}) / (count(perm_null) + {observed}), 1)",
-        abs_p_value=f"({as_extreme} + 1) / (count(perm_null) + 1)",
+        estimate=DELTA,
+        p_value=f"least(2 * {tail}, 1)",
+        abs_p_value=f"({as_extreme} + 1) / (size(perm_null) + 1)",
         **percentile_interval("mean_diff", samples.settings),
     )
-    replicates = _beside_estimate(samples, BOOTSTRAP_MEANS, PERMUTATIONS)
-    return replicates.groupBy(*GROUP, "estimate").agg(*outcome)
+    return samples.summary_with(BOOTSTRAP_MEANS, PERMUTATIONS).select(*GROUP, *outcome)
 
 
 def rank_evidence(samples: Samples) -> DataFrame:
@@ -112,13 +116,11 @@ def rank_evidence(samples: Samples) -> DataFrame:
     The classic estimate is the chance that control is higher, so its direction is the opposite
     of the other tests'. The corrected one is the chance that treatment is higher.
     """
-    effect = "1 - a12" if samples.settings.corrected else "a12"
-    interval = named(**percentile_interval(effect, samples.settings))
-    return (
-        inference.with_rank_test(samples.testable)
-        .selectExpr(*GROUP, f"{effect} AS estimate", "p_value")
-        .join(samples.replicates(BOOTSTRAP_A12).groupBy(GROUP).agg(*interval), GROUP)
-    )
+    interval = formulas(**percentile_interval("a12", samples.settings))
+    tested = inference.with_rank_test(samples.summary_with(BOOTSTRAP_A12).withColumns(interval))
+    if samples.settings.corrected:
+        tested = tested.withColumns(formulas(a12="1 - a12", ci_lo="1 - ci_hi", ci_hi="1 - ci_lo"))
+    return tested.selectExpr(*GROUP, "a12 AS estimate", "p_value", "ci_lo", "ci_hi")
 
 
 def t_evidence(samples: Samples) -> DataFrame:
@@ -127,12 +129,13 @@ def t_evidence(samples: Samples) -> DataFrame:
     The classic test takes bootstrap means for observations, which finds an effect nearly always.
     The corrected one is Welch's test on the users' own values.
     """
-    settings, summary = samples.settings, samples.summary.where("required_n IS NOT NULL")
+    settings = samples.settings
     if settings.corrected:
+        summary = samples.summary.where("required_n IS NOT NULL")
         tested, detail = inference.with_welch_t(summary, settings), "df"
     else:
-        means = _moments_of_bootstrap_means(samples, summary)
-        tested, detail = inference.with_pooled_t(means, settings), "n_resamples"
+        summary = _moments_of_bootstrap_means(samples)
+        tested, detail = inference.with_pooled_t(summary, settings), "n_a AS n_resamples"
     return tested.selectExpr(*GROUP, *EVIDENCE, "required_n", "statistic", detail)
 
 
@@ -145,35 +148,23 @@ T_TEST = SignificanceTest("t_test", t_evidence)
 STANDARD_TESTS = (BOOTSTRAP, MANN_WHITNEY, PERMUTATION, T_TEST)
 
 
-def _beside_estimate(samples: Samples, *statistics: Statistic) -> DataFrame:
-    observed = samples.testable.select(*GROUP, *named(estimate=DELTA, noise=_ROUNDING_NOISE))
-    return samples.replicates(*statistics).join(observed, GROUP)
-
-
-def _moments_of_bootstrap_means(samples: Samples, summary: DataFrame) -> DataFrame:
+def _moments_of_bootstrap_means(samples: Samples) -> DataFrame:
     """Summary rows whose observations are bootstrap means, as many as users are required."""
     usual, most = samples.settings.resamples, samples.settings.max_resamples
-    groups = summary.selectExpr(
-        *GROUP,
-        "required_n",
-        f"least(greatest(required_n, {usual}), {most}) AS n_resamples",
-        f"{STD_ERROR} AS scale",
-        "mean_a AS centre_a",
-        "mean_b AS centre_b",
-    )
-    short = groups.where(f"n_resamples > {usual}").select(*GROUP, "n_resamples")
-    values = replace(samples.values, rows=samples.values.rows.join(short, GROUP))
-    further = resample(values, [BOOTSTRAP_MEANS], samples.settings.seed, "n_resamples", usual + 1)
-    means = samples.replicates(BOOTSTRAP_MEANS).select(further.columns).unionByName(further)
+    short = samples.summary.selectExpr(*GROUP, f"least(nvl(required_n, 0), {most}) AS wanted")
+    rows = samples.values.rows.join(short.where(f"wanted > {usual}"), GROUP)
+    values = replace(samples.values, rows=rows)
+    further = resample(values, [BOOTSTRAP_MEANS], samples.settings.seed, "wanted", first=usual + 1)
 
     def arm(x: str) -> dict[str, str]:
-        z = f"((resampled_{x} - centre_{x}) / scale)"
-        mean, square = (repeatable_sum(f"{term} / n_resamples") for term in (z, f"{z} * {z}"))
-        spread = f"scale * scale * greatest({square} - {mean} * {mean}, 0)"
-        return {
-            f"n_{x}": "n_resamples",
-            f"mean_{x}": f"centre_{x} + scale * {mean}",
-            f"var_{x}": f"{spread} * n_resamples / (n_resamples - 1)",
-        }
-
-    return means.join(groups, GROUP).groupBy(groups.columns).agg(*named(**arm("a"), **arm("b")))
+        means = f"concat(resampled_{x}, coalesce(further_{x}, array()))"
+        size = f"bigint(size({means}))"
+        return {f"n_{x}": size, f"mean_{x}": mean(means), f"var_{x}": variance(means)}
+
+    further = further.selectExpr(*GROUP, "resampled_a AS further_a", "resampled_b AS further_b")
+    return (
+        samples.summary_with(BOOTSTRAP_MEANS)
+        .where("required_n IS NOT NULL")
+        .join(further, GROUP, "left")
+        .select(*GROUP, "required_n", *named(**arm("a"), **arm("b")))
+    )

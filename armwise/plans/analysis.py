@@ -8,7 +8,7 @@ from armwise.concurrency import concurrently
 from armwise.functions.sql import quoted_array
 from armwise.operators import audits, decisions, figures
 from armwise.operators.metrics import GROUP
-from armwise.operators.resampling import BOOTSTRAP_A12, BOOTSTRAP_MEANS, PERMUTATIONS
+from armwise.operators.resampling import BOOTSTRAP_A12, BOOTSTRAP_MEANS, PERMUTATIONS, by_replicate
 from armwise.operators.significance import (
     BOOTSTRAP,
     MANN_WHITNEY,
@@ -50,7 +50,6 @@ def write_analysis(commit: Commit, study: Study, with_replicates: bool = False)
 
     ``with_replicates`` adds the resample distributions behind the results, as ``replicates``.
     """
-    study.parse_once()
     study.users, study.experiments = concurrently(
         commit.spark, lambda: materialize(study.users), lambda: materialize(study.experiments)
     )
@@ -65,7 +64,7 @@ def write_analysis(commit: Commit, study: Study, with_replicates: bool = False)
         }
         if with_replicates:
             statistics = statistics_of(study.tests) or [BOOTSTRAP_MEANS]
-            tables["replicates"] = study.samples.replicates(*statistics)
+            tables["replicates"] = by_replicate(study.samples.replicates(*statistics))
         commit.replace_all(tables)
 
     def write_arm_changes() -> None:
@@ -81,7 +80,6 @@ def export_figures(study: Study, store: Store) -> None:
     The tables are ``histograms``, ``shared_bin_histograms``, ``density_curves``,
     ``cumulative_curves`` and ``markers``. A figure is an experiment, metric and ``test_name``.
     """
-    study.parse_once()
     results = run_tests(study.samples, study.experiments, [BOOTSTRAP, MANN_WHITNEY, PERMUTATION])
     replicates = study.samples.replicates(BOOTSTRAP_MEANS, BOOTSTRAP_A12, PERMUTATIONS)
     bootstraps = figures.distributions(replicates, "mean_diff", "a12")
@@ -92,7 +90,7 @@ def export_figures(study: Study, store: Store) -> None:
         tests = f"if(kind = 'a12', array('{MANN_WHITNEY.name}'), {quoted_array(mean_tests)})"
         return rows.selectExpr("*", f"explode({tests}) AS test_name")
 
-    shared_bins = figures.histogram(effect_and_chance, shared_by=GROUP)
+    shared_bins = figures.histogram(effect_and_chance, shared=True)
     densities = figures.density_curve(bootstraps)
     with store.commit() as commit:
         commit.replace_all(

@@ -11,7 +11,6 @@ from armwise.operators import activity, cohorts, inference, payments, snapshots
 from armwise.operators.metrics import STANDARD_METRICS, Metric, for_every_metric
 from armwise.operators.samples import Samples
 from armwise.operators.significance import STANDARD_TESTS, SignificanceTest, run_tests
-from armwise.scratch import materialize_columns
 from armwise.settings import CLASSIC, Settings
 from armwise.sources.tables import Inputs
 
@@ -52,12 +51,6 @@ class Study:
         self.tests = _choose("test", tests, STANDARD_TESTS)
         self._preparations = preparations
         self._chosen = None if experiments is None else quoted_array(sorted(set(experiments)))
-        self._is_parsed = False
-
-    def parse_once(self) -> None:
-        """Store ``assigned``, for a job that needs both the users and the list of experiments."""
-        if self._chosen is None and not self._is_parsed:
-            self.assigned, self._is_parsed = materialize_columns(self.assigned), True
 
     @cached_property
     def assigned(self) -> DataFrame:
@@ -66,7 +59,11 @@ class Study:
 
     @cached_property
     def experiments(self) -> DataFrame:
-        """The name of every ``experiment`` to report on, with or without users."""
+        """The name of every ``experiment`` to report on, with or without users.
+
+        Finding them scans the properties a second time, with next to no shuffle. That takes no
+        longer than storing all parsed snapshots would, and needs no space.
+        """
         if self._chosen is None:
             return snapshots.experiment_names(self.assigned)
         one_row = self.inputs.snapshots.sparkSession.range(1)
@@ -138,7 +135,6 @@ class Study:
     @cached_property
     def arms(self) -> DataFrame:
         """The arms' sizes, means and variances for every experiment and metric."""
-        self.parse_once()
         summary = inference.compare_arms(self.user_metrics)
         return for_every_metric(self.experiments, self.metrics, summary)
 
@@ -150,7 +146,6 @@ class Study:
     @cached_property
     def results(self) -> DataFrame:
         """One decided row per experiment, metric and test. Using it runs the resampling."""
-        self.parse_once()
         return run_tests(self.samples, self.experiments, self.tests)
 
 

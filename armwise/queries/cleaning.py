@@ -62,7 +62,6 @@ def join_activity_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_arm_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rollout day by day: users in control (0), in treatment (1) and unassigned (-1)."""
     study = classic(spark, data_dir)
-    study.parse_once()
     return cohorts.daily_arm_counts(study.enrolled_days, study.experiments)
 
 

@@ -22,7 +22,6 @@ def audit_rapid_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_hoppers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users lost for changing arm, apart from those who joined late or left early."""
     study = classic(spark, data_dir)
-    study.parse_once()
     return audits.arm_changes(study.enrolled_users, study.experiments)
 
 
@@ -47,6 +46,5 @@ def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arm sizes that the plan does not explain, which are a sign of broken assignment."""
     study = classic(spark, data_dir)
-    study.parse_once()
     members = cohorts.build_cohorts(study.enrolled_users)
     return audits.sample_ratio(members, study.experiments, ParquetTables(spark, data_dir).plans)

@@ -4,6 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
+from armwise.concurrency import concurrently
 from armwise.scratch import scratch_folder
 from armwise.sources.files import Location
 
@@ -18,18 +19,23 @@ class LineArchive:
         self._spark = lines.sparkSession
         self._holding = scratch_folder(self._spark, "holding")
         lines = lines.selectExpr("*", "xxhash64(file_path) AS file_id")
+        files = lines.select("file_path", "file_id").distinct()
+        names, _ = concurrently(self._spark, files.collect, lambda: self._write(lines))
+        written = Location(self._spark, self._holding).files()
+        by_folder = {path.partition("/")[0]: path for path in written}
+        self._held = {path: by_folder[f"file_id={file_id}"] for path, file_id in names}
 
+    def _write(self, lines: DataFrame) -> None:
         # Line numbers that the archive skips become blank lines, so the others keep their place.
         skipped = "line_no - lag(line_no, 1, 0) OVER (PARTITION BY file_id ORDER BY line_no) - 1"
-        text = lines.selectExpr("*", rf"repeat('\n', int({skipped})) || line_text AS text")
-        in_order = text.sortWithinPartitions("file_id", "line_no").select("file_id", "text")
+        in_order = (
+            lines.repartition(self._spark.sparkContext.defaultParallelism, "file_id")
+            .selectExpr("*", rf"repeat('\n', int({skipped})) || line_text AS text")
+            .sortWithinPartitions("file_id", "line_no")
+            .select("file_id", "text")
+        )
         in_order.write.partitionBy("file_id").option("maxRecordsPerFile", 0).text(self._holding)
 
-        written = Location(self._spark, self._holding).files()
-        by_folder = {path.partition("/")[0]: path for path in written}
-        names = lines.select("file_path", "file_id").distinct().collect()
-        self._held = {path: by_folder[f"file_id={file_id}"] for path, file_id in names}
-
     @property
     def paths(self) -> list[str]:
         """The archived files' paths."""

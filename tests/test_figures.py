@@ -4,7 +4,6 @@ import numpy as np
 import pytest
 
 from armwise.operators import figures
-from armwise.operators.metrics import GROUP
 from tests.support import assert_same_rows, frame
 
 CHANCE = np.random.default_rng(2)
@@ -12,14 +11,18 @@ SAMPLES = {
     ("smooth", "one"): CHANCE.normal(size=1_000),
     ("smooth", "other"): CHANCE.normal(3, size=120),
     ("spike", "one"): np.append(np.zeros(97), [-1.37, 0.513, 40.1, 7.7]),
+    ("spike", "other"): np.array([0.5, 1.0]),
     ("constant", "one"): np.full(10, 2.0),
+    ("constant", "other"): np.full(3, 2.0),
 }
 
 
 @pytest.fixture(scope="module")
 def values(spark):
-    rows = [(name, "m", kind, value) for (name, kind), sample in SAMPLES.items() for value in sample]
-    return frame(spark, rows, "experiment string, metric string, kind string, value double")
+    names = {name for name, _ in SAMPLES}
+    rows = [(name, "m", SAMPLES[name, "one"], SAMPLES[name, "other"]) for name in names]
+    schema = "experiment string, metric string, one array<double>, other array<double>"
+    return figures.distributions(frame(spark, rows, schema), "one", "other")
 
 
 @pytest.mark.parametrize("shared", [False, True])
@@ -32,7 +35,7 @@ def test_histograms(values, shared):
         densities, _ = np.histogram(sample, edges, density=True)
         bins = enumerate(zip(edges, edges[1:], counts, densities), 1)
         expected += [(name, "m", kind, number, *described) for number, described in bins]
-    assert_same_rows(figures.histogram(values, GROUP if shared else figures.DISTRIBUTION), expected)
+    assert_same_rows(figures.histogram(values, shared), expected)
 
 
 def test_density_curves(values):

@@ -1,6 +1,6 @@
 """Distributed resampling and the tests built on it, against exact distributions."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 from dataclasses import replace
 from itertools import combinations
 
@@ -14,7 +14,7 @@ from armwise.operators.resampling import BOOTSTRAP_A12, BOOTSTRAP_MEANS, PERMUTA
 from armwise.operators.samples import Samples
 from armwise.operators.significance import STANDARD_TESTS, run_tests
 from tests import exact
-from tests.support import frame, keyed, metric_rows, records
+from tests.support import assert_same_rows, frame, keyed, metric_rows
 
 TESTABLE = {
     "small": ([0, 0, 1, 2, 2], [2, 3, 5, 5, 9]),
@@ -33,6 +33,7 @@ def layout(request):
     with pytest.MonkeyPatch.context() as patch:
         if request.param == "many blocks":
             patch.setattr(resampling, "BLOCK_VALUES", 2)
+            patch.setattr(resampling, "FAN_IN", 2)
             patch.setattr(ordering, "ROWS_PER_TASK", 4)
         yield
 
@@ -44,13 +45,8 @@ def samples(spark, layout):
 
 @pytest.fixture(scope="module")
 def replicates(samples):
-    drawn = defaultdict(lambda: defaultdict(list))
-    rows = samples.replicates(BOOTSTRAP_MEANS, BOOTSTRAP_A12, PERMUTATIONS).orderBy("replicate")
-    for row in records(rows):
-        for column, value in row.items():
-            if value is not None:
-                drawn[row["experiment"]][column].append(value)
-    return {name: {key: np.array(v) for key, v in each.items()} for name, each in drawn.items()}
+    rows = keyed(samples.replicates(BOOTSTRAP_MEANS, BOOTSTRAP_A12, PERMUTATIONS), "experiment")
+    return {name: {key: np.array(cell) for key, cell in row.items()} for name, row in rows.items()}
 
 
 def results_of(spark, samples):
@@ -70,7 +66,12 @@ def corrected(spark):
 
 def test_only_experiments_with_two_users_per_arm_are_resampled(replicates):
     assert replicates.keys() == TESTABLE.keys()
-    assert all(list(each["replicate"]) == list(range(1, 10_001)) for each in replicates.values())
+    assert all(len(each["mean_diff"]) == len(each["a12"]) == 10_000 for each in replicates.values())
+
+
+def test_a_statistic_drawn_alone_has_the_same_numbered_replicates(samples, replicates):
+    rows = resampling.by_replicate(samples.draw(BOOTSTRAP_A12), "a12").where("experiment = 'money'")
+    assert_same_rows(rows.select("replicate", "value"), enumerate(replicates["money"]["a12"], 1))
 
 
 @pytest.mark.parametrize("name", TESTABLE)
