@@ -125,7 +125,7 @@ def _plain_object(prefix: str) -> str:
 def _decode(assignment: str) -> str:
     entry = """struct(
         url_decode(substring_index(item, '=', 1)) AS experiment,
-        CASE WHEN item LIKE '%=0' OR item LIKE '%=f' THEN 0 WHEN item NOT LIKE '%=' THEN 1 END AS arm
+        if(item LIKE '%=', NULL, if(item LIKE '%=0' OR item LIKE '%=f', 0, 1)) AS arm
     )"""
     items = f"array_remove(split({assignment}, ','), '')"
     return _last_of_each(f"transform({items}, item -> {entry})", "experiment")

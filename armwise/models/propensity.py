@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from armwise.concurrency import concurrently
 from armwise.functions.flags import arm_labels, arms_in_any
-from armwise.functions.sql import formulas, named, total
+from armwise.functions.sql import formulas, named
 from armwise.models.folds import fold_of_user
 from armwise.operators.cohorts import segment
 from armwise.operators.stacking import stack
@@ -55,31 +55,11 @@ class PropensityModel:
     @classmethod
     def fit(cls, examples: DataFrame) -> "PropensityModel":
         """Fit on the labelled examples. Users with equal traits become one weighted row."""
-        spark = examples.sparkSession
         labelled = examples.where("label IS NOT NULL")
         cells = labelled.groupBy(*named(fold=fold_of_user(FOLDS)), "traits", "label").count()
         cells = materialize(cells)
-        sizes = cells.selectExpr("count(*)", total("count"), total("count", "label = 1"))
-        n_cells, users, payers = sizes.first()
-        rate = (payers + 1) / (users + 2)
-        regression = LogisticRegression(
-            weightCol="count",
-            regParam=math.sqrt(rate * (1 - rate) / (users + 2)),
-            elasticNetParam=1.0,
-            tol=1e-4,
-        )
-        hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=2**12)
-        # One observation of each label as a prior keeps the fit defined when a label is missing.
-        prior = spark.range(2, numPartitions=1).selectExpr(
-            "cast(id AS int) AS label", "1L AS count", "cast(array() AS array<string>) AS traits"
-        )
-
-        def fit_without(fold: int) -> PipelineModel:
-            training = stack(cells.where(f"fold <> {fold}"), prior)
-            pipeline = Pipeline(stages=[hashing.copy(), regression.copy()])
-            return pipeline.fit(training.coalesce(n_cells // _CELLS_PER_TASK + 1))
-
-        return cls(concurrently(spark, *(partial(fit_without, fold) for fold in range(FOLDS))))
+        fits = (partial(_fit_lasso, cells.where(f"fold <> {fold}")) for fold in range(FOLDS))
+        return cls(concurrently(examples.sparkSession, *fits))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "PropensityModel":
@@ -119,6 +99,24 @@ def held_out_quality(scored: DataFrame) -> DataFrame:
     return scored.agg(*quality).withColumn("roc_auc", area)
 
 
+def _fit_lasso(cells: DataFrame) -> PipelineModel:
+    """Fit with a penalty of about one standard error, which leaves out traits that are noise."""
+    # One observation of each label as a prior keeps the fit defined when a label is missing.
+    prior = cells.sparkSession.range(0, 2, numPartitions=1).select(
+        *named(label="int(id)", count="1L", traits="cast(array() AS array<string>)")
+    )
+    cells = stack(cells, prior)
+    size, users, payers = cells.selectExpr("count(*)", "sum(count)", "sum(count * label)").first()
+    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=2**12)
+    regression = LogisticRegression(
+        weightCol="count",
+        regParam=math.sqrt(payers * (users - payers) / users**3),
+        elasticNetParam=1.0,
+        tol=1e-4,
+    )
+    return Pipeline(stages=[hashing, regression]).fit(cells.coalesce(size // _CELLS_PER_TASK + 1))
+
+
 def _traits() -> str:
     """A day as words. An amount gives one word for each threshold that it passes."""
     words = [f"'{trait}=' || {segment(trait)}" for trait in ("platform", "country")]

@@ -71,8 +71,9 @@ def join_activity(latest: DataFrame, messages: DataFrame, payments: DataFrame) -
     """The classic activity table: one row per snapshot, message row and payment of a user-day.
 
     A busy user-day multiplies out to very many rows. Its message rows and its payments are each
-    hashed into shards, and each pair of shards is joined under a key of its own. ``payments`` is
-    read twice and should be materialized.
+    hashed into shards, and each pair of shards is joined under a key of its own. A broadcast
+    would keep the shards together, hence the hints. ``payments`` is read twice and should be
+    materialized.
     """
     busy = lookup_table(_busy_days(messages, payments))
     keys = [*USER_DAY, "message_shard", "payment_shard"]
@@ -90,11 +91,13 @@ def join_activity(latest: DataFrame, messages: DataFrame, payments: DataFrame) -
 
     snapshots = sharded(latest.select(*USER_DAY, "file_name", *named(arms=arms_text("assignment"))))
     bundles = sharded(_bundles(messages), message="messages_count, bundle")
+    bundles = bundles.select(*keys, "messages_count", "copies").hint("merge")
     paid = sharded(payments, payment="file_name, line_no")
+    paid = paid.select(*keys, "line_no", "insert_id", "price_usd").hint("merge")
     return (
-        snapshots.join(bundles.select(*keys, "messages_count", "copies"), keys, "left")
+        snapshots.join(bundles, keys, "left")
         .where("copies IS NOT NULL OR message_shards IS NULL")
-        .join(paid.select(*keys, "line_no", "insert_id", "price_usd"), keys, "left")
+        .join(paid, keys, "left")
         .where("line_no IS NOT NULL OR payment_shards IS NULL")
         .selectExpr("*", "explode_outer(sequence(1, copies)) AS copy")
         .select(*USER_DAY, "file_name", "arms", "messages_count", "insert_id", "price_usd")
@@ -105,10 +108,7 @@ def join_activity(latest: DataFrame, messages: DataFrame, payments: DataFrame) -
 def _busy_days(messages: DataFrame, payments: DataFrame) -> DataFrame:
     """The user-days that need several shards, with null for a side that does not."""
     sides = {"message": messages, "payment": payments}
-    shards = {
-        f"{side}_shards": f"if(count({side}) > {SHARD_ROWS}, count({side}) DIV {SHARD_ROWS} + 1, NULL)"
-        for side in sides
-    }
+    shards = {f"{side}_shards": f"nullif(count({side}) DIV {SHARD_ROWS} + 1, 1)" for side in sides}
     return (
         stack(*(rows.selectExpr(*USER_DAY, f"1 AS {side}") for side, rows in sides.items()))
         .groupBy(USER_DAY)

@@ -65,11 +65,12 @@ def arm_changes(users: DataFrame, experiments: DataFrame) -> DataFrame:
         n_partly_assigned=total("count", f"NOT {has_switched} AND size(own) < size(assignments)"),
     )
     # The null name is appended for every user, so its row counts them all.
+    names = "array_append(array_distinct(seen.experiment), NULL)"
     counts = materialize(
         users.groupBy("assignments")
         .count()
         .selectExpr("*", f"{arms_in_any('assignments')} AS seen")
-        .selectExpr("*", "explode(array_append(array_distinct(seen.experiment), NULL)) AS experiment")
+        .selectExpr("*", f"explode({names}) AS experiment")
         .selectExpr("*", "filter(seen, entry -> entry.experiment = experiment).arm AS own")
         .groupBy("experiment")
         .agg(*classes)
@@ -101,7 +102,8 @@ def snapshot_outcomes(assigned: DataFrame) -> DataFrame:
         n_kept=f"count_if({is_kept})",
         max_user_rows="max(if(user_id IS NULL, 0, sent))",
     )
-    return assigned.groupBy("user_id", "file_name").agg(*per_user).groupBy("file_name").agg(*per_file)
+    senders = assigned.groupBy("user_id", "file_name").agg(*per_user)
+    return senders.groupBy("file_name").agg(*per_file)
 
 
 def late_rows(**datasets: DataFrame) -> DataFrame:
@@ -119,9 +121,9 @@ def reconcile_totals(payments: DataFrame, deduplicated: DataFrame, totals: DataF
 
     ``totals`` are the ``day_totals`` of all messages and of the cleaned payments.
     """
-    messages, nothing = _money("messages_count"), _money("0")
+    messages, price, nothing = map(_money, ["messages_count", "price_usd", "0"])
     measures = f"""stack(2,
-        'revenue', n_payments, {nothing}, {nothing}, {_money("price_usd")}, {_money(REPEATED_PRICE)},
+        'revenue', n_payments, {nothing}, {nothing}, {price}, {_money(REPEATED_PRICE)},
         'messages', message_rows, {messages}, {messages}, {messages}, {_money(REPEATED_MESSAGES)}
     ) AS (measure, n_rows, raw, deduplicated, clean, final)"""
     amounts = stack(

@@ -44,7 +44,8 @@ def decide(evidence: DataFrame, settings: Settings) -> DataFrame:
 def _reason(is_low: str, alpha: float) -> str:
     untestable = "printf('arms of %d and %d users are too small or too uniform to test', n_a, n_b)"
     size = "printf('arms of %d and %d users fall short of the %d needed', n_a, n_b, required_n)"
-    p_value = f"printf('p-value %.4g is %s alpha {alpha}', p_value, if({is_low}, 'at most', 'above'))"
+    relation = f"if({is_low}, 'at most', 'above')"
+    p_value = f"printf('p-value %.4g is %s alpha {alpha}', p_value, {relation})"
     interval = """printf(
         'the interval from %.4g to %.4g %s %s',
         ci_lo, ci_hi, if(direction IS NULL, 'includes', 'excludes'), null_value

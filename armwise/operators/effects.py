@@ -29,8 +29,8 @@ def segment_effects(cohorts: DataFrame, traits: Sequence[str]) -> DataFrame:
     """The difference in means within each segment of each trait of the users' first snapshots."""
     segments = by_name({trait: segment(trait) for trait in traits})
     keys = ["dimension", "segment"]
-    rows = user_metrics(cohorts.selectExpr("*", f"explode({segments}) AS (dimension, segment)"), *keys)
-    summary = compare_arms(rows, *keys)
+    segmented = cohorts.selectExpr("*", f"explode({segments}) AS (dimension, segment)")
+    summary = compare_arms(user_metrics(segmented, *keys), *keys)
     return summary.selectExpr(*GROUP, *keys, *COMPARISON, f"{STD_ERROR} AS std_error")
 
 

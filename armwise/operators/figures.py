@@ -20,7 +20,7 @@ CURVE_POINTS = 200
 
 
 def distributions(replicates: DataFrame, *kinds: str) -> DataFrame:
-    """One row per ``kind``, a column of the replicates, with its ``sample`` and all ``together``."""
+    """One row per ``kind`` of replicates, with its ``sample`` and all kinds' ``together``."""
     samples = f"explode({by_name({kind: kind for kind in kinds})}) AS (kind, sample)"
     return replicates.selectExpr(*GROUP, samples, f"concat({', '.join(kinds)}) AS together")
 

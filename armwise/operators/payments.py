@@ -28,7 +28,7 @@ def debounce_payments(payments: DataFrame, settings: Settings) -> DataFrame:
     are plain aggregates, which a billing run or a busy user cannot skew.
     """
     payment, rank = f"struct({', '.join(payments.columns)})", "(ts, insert_id IS NULL, insert_id)"
-    is_spaced = f"unix_micros(opener.ts) - unix_micros(previous) >= {settings.payment_gap_ms * 1000}"
+    gap = "unix_micros(opener.ts) - unix_micros(previous)"
     return (
         payments.selectExpr("*", "explode(array(0, 1)) AS shift")
         .groupBy(*named(slot=time_slot(settings, "shift")))
@@ -38,7 +38,7 @@ def debounce_payments(payments: DataFrame, settings: Settings) -> DataFrame:
                 previous="max(if(shift = 1, ts, NULL))",
             )
         )
-        .where(f"opener IS NOT NULL AND coalesce({is_spaced}, true)")
+        .where(f"opener IS NOT NULL AND coalesce({gap} >= {settings.payment_gap_ms * 1000}, true)")
         .select("opener.*")
     )
 

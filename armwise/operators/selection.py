@@ -11,7 +11,8 @@ _BUCKET_BITS = 10
 
 def top_spenders(revenue: DataFrame, places: int) -> DataFrame:
     """Each arm's highest values of per-user revenue, with their share of its positive total."""
-    payers = materialize(revenue.where("value > 0").selectExpr(*_ARM, "user_id", "value AS revenue"))
+    revenue = revenue.selectExpr(*_ARM, "user_id", "value AS revenue")
+    payers = materialize(revenue.where("revenue > 0"))
     place = "row_number() OVER (PARTITION BY experiment, arm ORDER BY revenue DESC, user_id)"
     return (
         payers.withColumns(formulas(place=place))

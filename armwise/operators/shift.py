@@ -100,7 +100,7 @@ def _kth_difference(
 
 def _narrow(brackets: DataFrame, rows: DataFrame) -> DataFrame:
     """Count the pairs at evenly spaced probes, and keep the piece of each bracket that holds k."""
-    steps = ", ".join(f"low + rint((high - low) * {step} / {_PIECES})" for step in range(1, _PIECES))
+    steps = ", ".join(f"low + rint((high - low) * {n} / {_PIECES})" for n in range(1, _PIECES))
     probes = brackets.selectExpr("*", f"explode(array({steps})) AS probe")
     keys = [*GROUP, "probe"]
 

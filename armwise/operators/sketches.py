@@ -10,6 +10,7 @@ from armwise.operators.metrics import GROUP
 
 # 2**14 hashes per sketch: exact up to that many users, and a standard error of 0.8% beyond.
 _LOG_SKETCH_SIZE = 14
+_USERS = f"theta_sketch_agg(user_id, {_LOG_SKETCH_SIZE})"
 _ALL_USERS = f"theta_union_agg(users, {_LOG_SKETCH_SIZE})"
 
 
@@ -39,7 +40,7 @@ def daily_reach_sketches(assigned: DataFrame) -> DataFrame:
         .count()
         .selectExpr("*", f"inline({arms_of('assignment')})")
         .groupBy("file_date", "experiment", "arm")
-        .agg(*named(n_snapshots="sum(count)", users=f"theta_sketch_agg(user_id, {_LOG_SKETCH_SIZE})"))
+        .agg(*named(n_snapshots="sum(count)", users=_USERS))
     )
 
 

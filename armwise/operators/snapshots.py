@@ -39,6 +39,12 @@ def extract_flags(snapshots: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
+def unreadable_snapshots(snapshots: DataFrame) -> DataFrame:
+    """The snapshots whose properties are no JSON object, with their whole text."""
+    unreadable = snapshots.where(f"{parse_flags('ampl_user_data')} IS NULL")
+    return unreadable.select("file_name", "line_no", "user_id", "ampl_user_data")
+
+
 def flatten_flags(snapshots: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     """The snapshots with a boolean column per flag, and the column of each flag name."""
     flagged = with_flags(snapshots).withColumns(formulas(flags="map_from_entries(flags)"))

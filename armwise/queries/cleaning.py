@@ -72,7 +72,7 @@ def build_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, messages and day-1 retention of every cohort member, as the classic tests see them."""
+    """Revenue, messages and day-1 retention of each cohort member, under the classic rules."""
     return classic(spark, data_dir).user_metrics
 
 

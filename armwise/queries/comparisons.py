@@ -30,7 +30,7 @@ def arm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mann_whitney_u(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rank comparison, which heavy tails cannot sway: U, its p-value and the A12 effect size."""
+    """The rank comparison, which heavy tails cannot sway: U, its p-value and effect size."""
     summary = summarize(classic(spark, data_dir).samples.values.where(f"{SMALLER_ARM} > 0"))
     return inference.with_rank_test(summary).select(*_SIZED, "u_statistic", "a12", "z", "p_value")
 
@@ -110,7 +110,7 @@ def adjust_p_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hodges_lehmann_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rank test's effect in dollars or messages: the median treated-minus-control difference."""
+    """The rank test's effect in dollars or messages: the median difference between the arms."""
     study = corrected(spark, data_dir, metrics=AMOUNT_METRICS)
     return shift.hodges_lehmann_shift(study.samples.values, study.settings)
 

@@ -8,6 +8,7 @@ from armwise.plans.analysis import analyse_folder
 from armwise.plans.loading import load_folder
 from armwise.queries.context import open_store
 from armwise.scratch import scratch_folder
+from armwise.settings import CORRECTED
 from armwise.sources.exports import Exports, catalogue_folder, read_folder
 from armwise.sources.line_archive import restore_folder
 from armwise.sources.store import Store
@@ -21,6 +22,15 @@ def run_all_tests(spark: SparkSession, data_dir: str, *, output: str | None = No
     return store.read("test_results").select(RESULT_COLUMNS)
 
 
+def run_all_tests_corrected(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """The same job with sound statistics, which is the one to decide by."""
+    store = open_store(spark, output)
+    analyse_folder(_restored(spark, data_dir), store, settings=CORRECTED)
+    return store.read("test_results").select(RESULT_COLUMNS)
+
+
 def load_and_merge_exports(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from armwise.operators import audits, cohorts
+from armwise.operators import audits, cohorts, snapshots
 from armwise.queries.context import classic
 from armwise.scratch import materialize
 from armwise.sources.tables import ParquetTables
@@ -30,6 +30,11 @@ def audit_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.snapshot_outcomes(classic(spark, data_dir).assigned)
 
 
+def unreadable_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each snapshot that gives no flags because its text is broken, with its place, for repair."""
+    return snapshots.unreadable_snapshots(ParquetTables(spark, data_dir).snapshots)
+
+
 def audit_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many snapshots and payments count under another day than the one they happened on."""
     tables = ParquetTables(spark, data_dir)

@@ -7,7 +7,8 @@ SELECT experiment, metric, n_pairs::BIGINT AS n_pairs,
     min(difference) FILTER (through > n_pairs - k) AS ci_hi
 FROM (
     SELECT experiment, metric, round(b.value - a.value, 6) AS difference,
-        sum(sum(a.n_a * b.n_b)) OVER (PARTITION BY experiment, metric ORDER BY difference) AS through
+        sum(sum(a.n_a * b.n_b)) OVER (PARTITION BY experiment, metric ORDER BY difference)
+            AS through
     FROM metric_ecdf AS a JOIN metric_ecdf AS b USING (experiment, metric)
     WHERE metric IN ('arpu', 'messages') AND a.n_a > 0 AND b.n_b > 0
     GROUP BY experiment, metric, difference

@@ -6,7 +6,8 @@ FROM (
     SELECT *, if(arm = 0, least(value, upper_limit), NULL) AS a,
         if(arm = 1, least(value, upper_limit), NULL) AS b
     FROM user_metrics_corrected JOIN (
-        SELECT experiment, metric, list_sort(list(value))[(99 * count(*) + 99) // 100] AS upper_limit
+        SELECT experiment, metric,
+            list_sort(list(value))[(99 * count(*) + 99) // 100] AS upper_limit
         FROM user_metrics_corrected
         WHERE metric IN ('arpu', 'messages')
         GROUP BY experiment, metric

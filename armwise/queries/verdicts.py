@@ -11,7 +11,8 @@ from armwise.queries.context import classic, corrected, open_store
 
 def run_experiments(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """The twelve results of each experiment under the classic rules."""
-    return _published(spark, classic(spark, data_dir), output, "test_results").select(RESULT_COLUMNS)
+    results = _published(spark, classic(spark, data_dir), output, "test_results")
+    return results.select(RESULT_COLUMNS)
 
 
 def run_experiments_corrected(

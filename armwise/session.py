@@ -9,6 +9,8 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Shuffled assignments compress so well that a megabyte of them is a lot of work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Streams checkpoint something in every batch, which Spark should drop once it is unused.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -6,7 +6,7 @@ read as text, in splits of any size. A first pass finds each file's header and t
 each split starts; a second picks and types the fields.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -120,7 +120,8 @@ def read_folder(
     """Load the daily files of ``datasets``. ``strict`` is as in ``catalogue_folder``."""
     lines = read_lines(spark, spark.read.option("pathGlobFilter", _glob(datasets)), folder)
     is_relevant = f"coalesce(array_contains({quoted_array(datasets)}, {_DATASET}), true)"
-    return parse_lines(lines, _listing(spark, folder).where(is_relevant), strict)
+    listing = _listing(spark, folder).where(is_relevant)
+    return parse_lines(lines, materialize_columns, listing, strict)
 
 
 def read_lines(
@@ -140,11 +141,15 @@ def read_lines(
 
 
 def parse_lines(
-    lines: DataFrame, listing: DataFrame | None = None, strict: bool = False
+    lines: DataFrame,
+    keep: Callable[[DataFrame], DataFrame],
+    listing: DataFrame | None = None,
+    strict: bool = False,
 ) -> Exports:
     """Type the lines of whole files, as ``read_lines`` gives them.
 
-    ``listing`` names further files for the catalogue, such as those without any line.
+    ``keep`` materializes the records. ``listing`` names further files for the catalogue, such as
+    those without any line.
     """
     # Both passes must see the same row ids, so they share one scan, whose tasks would give the
     # same ids again if they had to be repeated.
@@ -152,7 +157,7 @@ def parse_lines(
     try:
         splits = lookup_table(_index(lines))
         files = _checked(_catalogue(splits, listing), strict)
-        return Exports(files, materialize_columns(_records(lines, splits)))
+        return Exports(files, keep(_records(lines, splits)))
     finally:
         lines.unpersist()
 

@@ -151,14 +151,22 @@ class Store:
         yield commit
         number, batch_id = last["number"] + 1, max(batch_id, last["batch_id"])
         manifest = json.dumps({"number": number, "batch_id": batch_id, "tables": commit.tables})
-        Location(self.spark, f"{self.root}/_commits/{number:012d}.json").create_text(manifest)
+        self._manifest_file(number).create_text(manifest)
+
+    def _manifest_file(self, number: int) -> Location:
+        return Location(self.spark, f"{self.root}/_commits/{number:012d}.json")
 
     def _manifest(self) -> dict:
-        folder = Location(self.spark, f"{self.root}/_commits")
-        names = folder.files() if folder.exists() else []
-        if last := max((name for name in names if name.endswith(".json")), default=None):
-            return json.loads(Location(self.spark, f"{folder}/{last}").read_text())
-        return {"number": 0, "batch_id": -1, "tables": {}}
+        """The last manifest. They are numbered without gaps, so no long listing is needed."""
+        number, step = 0, 1
+        while step:
+            if self._manifest_file(number + step).exists():
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        if number == 0:
+            return {"number": 0, "batch_id": -1, "tables": {}}
+        return json.loads(self._manifest_file(number).read_text())
 
 
 def matching(keys: DataFrame, key: str, clustered_by: str | None = None) -> Selection:

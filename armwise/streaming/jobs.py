@@ -34,7 +34,7 @@ def watch_export_folder(folder: str, store: Store, every: str | None = None) ->
     """
 
     def load(commit: Commit, lines: DataFrame) -> None:
-        exports = parse_lines(lines)
+        exports = parse_lines(lines, keep=materialize)
         concurrently(
             store.spark,
             partial(commit.append, "users", exports.snapshots, by="file_date"),

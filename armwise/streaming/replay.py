@@ -1,7 +1,8 @@
 """Run stored history through a streaming job, to fill its store or to check it against batch.
 
 History arrives in several deliveries, out of order. After each, the job is started from its saved
-progress, takes what is new and stops.
+progress, takes what is new and stops. An empty file comes first, so that the job's tables exist
+even if there is no history.
 """
 
 import zlib
@@ -38,7 +39,6 @@ def replay_tables(
         dealt.write.partitionBy("delivery").parquet(f"{holding}/{table}")
 
     def open_landing(table: str) -> None:
-        # An empty file makes a first batch, so the job's tables exist even without any rows.
         history.read(table).limit(0).write.parquet(landing.path(table))
 
     concurrently(spark, *(partial(step, name) for name in tables for step in (hold, open_landing)))
@@ -59,6 +59,7 @@ def replay_archive(
     """Let every file of an archived export folder arrive in a folder that ``job`` watches."""
     archive = LineArchive(lines)
     landing = scratch_folder(lines.sparkSession, "landing")
+    Location(lines.sparkSession, f"{landing}/empty").create_text("")
     shuffled = sorted(archive.paths, key=lambda path: zlib.crc32(path.encode()))
     for delivery in range(deliveries):
         archive.deliver(shuffled[delivery::deliveries], landing)

@@ -83,8 +83,8 @@ def test_metrics_per_user(exports, settings):
         ("exp_b", "u1", 1, [u1, 5, 1]),
         ("exp_b", "u6", 0, [0, 0, 1]),
     ]
-    cohorts = Study(exports, settings).cohorts
-    assert_same_rows(cohorts.selectExpr("experiment", "user_id", "arm", "map_values(metrics)"), expected)
+    columns = ["experiment", "user_id", "arm", "map_values(metrics)"]
+    assert_same_rows(Study(exports, settings).cohorts.selectExpr(*columns), expected)
 
 
 def test_command_line_publishes_and_prints_the_analysis(folder, store, capsys):
@@ -133,8 +133,8 @@ def test_figure_tables_rest_on_the_same_resamples(exports, store):
     markers = keyed(store.read("markers"), "test_name")
     assert [name for name, row in markers.items() if row["title_p"]] == ["permutation"]
     assert (markers["bootstrap_test"]["point"], markers["mannwhitney"]["null_value"]) == (2, 0.5)
-    curve = records(store.read("cumulative_curves"))
-    assert markers["mannwhitney"]["ci_hi"] == min(r["value"] for r in curve if r["cum_share"] > 0.94)
+    upper_tail = records(store.read("cumulative_curves").where("cum_share > 0.94"))
+    assert markers["mannwhitney"]["ci_hi"] == min(row["value"] for row in upper_tail)
 
 
 def test_callers_bring_their_own_metrics_tests_and_preparations(exports):

@@ -40,7 +40,10 @@ ODD_FILES = {
         *(f"{price},{time},7,id" for price in PRICES for time in ("", "noon")),
     ],
     "messages_all_2024-02-12.csv": ["user_id,messages_count", *(f"u1,{n}" for n in COUNTS)],
-    "messages_all_2024-02-13.csv": ["Channel,file_date,messages_count,channel,user_id,", "a,b,1,c,u"],
+    "messages_all_2024-02-13.csv": [
+        "Channel,file_date,messages_count,channel,user_id,",
+        "a,b,1,c,u",
+    ],
     "messages_all_2024-02-14.csv": ["user_id,messages_count"],
     "messages_all_2024-02-15.csv": ["user_id, messages_count", "u1,1"],
     "messages_all_2024-02-16.csv": [],
@@ -96,7 +99,8 @@ def read_by_hand(files):
                 try:
                     values.append(read_field(column, fields.get(column) or None))
                 except ValueError:
-                    tables["quarantine"].append((path, number, column, dataset, fields[column], line))
+                    problem = path, number, column, dataset, fields[column], line
+                    tables["quarantine"].append(problem)
             if len(values) == len(columns):
                 tables[dataset].append((path, number, file_date, *values))
     return tables
@@ -127,7 +131,8 @@ def archived_files(data_dir):
 @pytest.mark.parametrize(("split_bytes", "line_end"), [(2**27, "\n"), (150, "\r\n")])
 def test_odd_files_are_read_alike_in_any_splits(spark, tmp_path, configure, split_bytes, line_end):
     configure("spark.sql.files.maxPartitionBytes", split_bytes)
-    files = ODD_FILES | {"messages_all_2024-02-19.csv": [*[""] * 200, "user_id,messages_count", "u,1"]}
+    late_header = [*[""] * 200, "user_id,messages_count", "u,1"]
+    files = ODD_FILES | {"messages_all_2024-02-19.csv": late_header}
     found = read_folder(spark, write_files(tmp_path / "my exports", files, line_end))
     expected = read_by_hand(files)
     assert_same_rows(found.files, expected["files"])
@@ -158,7 +163,8 @@ def test_watched_folder_ends_with_every_record_once(spark, data_dir, archived_fi
     totals = records(live.stream_export_folder(spark, data_dir, output=store.root))
     for table in (*REQUIRED_COLUMNS, "quarantine"):
         assert_same_rows(store.read(table), expected[table])
-    rejected = [file[:4] for file in expected["files"] if file[1] != "loaded" and "/" not in file[0]]
+    top_level = [file for file in expected["files"] if "/" not in file[0]]
+    rejected = [file[:4] for file in top_level if file[1] != "loaded"]
     assert_same_rows(store.read("rejected_files"), rejected)
     for total in totals:
         columns = ["file_name", "line_no", "file_date", *REQUIRED_COLUMNS[total["dataset"]]]
@@ -168,7 +174,8 @@ def test_watched_folder_ends_with_every_record_once(spark, data_dir, archived_fi
         assert total["n_files"] == len({row["file_name"] for row in rows})
         assert total["n_users"] == len({row["user_id"] for row in rows} - {None})
         assert total["amount"] == (None if total["dataset"] == "users" else amount)
-    assert sum(total["n_rows"] for total in totals) == sum(len(expected[t]) for t in REQUIRED_COLUMNS)
+    n_records = sum(len(expected[dataset]) for dataset in REQUIRED_COLUMNS)
+    assert sum(total["n_rows"] for total in totals) == n_records
 
 
 def test_restored_files_equal_the_archive(spark, data_dir, archived_files, tmp_path):
@@ -184,7 +191,8 @@ def test_archived_paths_cannot_leave_the_folder(spark, tmp_path, path):
 
 
 def test_messages_keep_every_column_of_every_file(spark, tmp_path):
-    wide, columns = read_folder(spark, write_files(tmp_path, ODD_FILES), ["messages"]).wide_messages()
+    found = read_folder(spark, write_files(tmp_path, ODD_FILES), ["messages"])
+    wide, columns = found.wide_messages()
     others = {tuple(row[name] for name in columns.values()) for row in records(wide)}
     assert list(columns) == ["Channel", "channel", "file_date"]
     assert others == {("a", "c", "b"), (None, None, None)}

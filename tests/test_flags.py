@@ -21,7 +21,8 @@ KEYS += ["exp_café", "\\u0065xp_a", "exp=0,", 'exp\\" q', "exp\\\\", "theme", "
 PLAIN_VALUES = ["0", "1", "12", "'0'", "'1'", "'2'", "true", "false", "null", "''", "'off'", "'f'"]
 VALUES = [*PLAIN_VALUES, "0.5", "-0.9", "1.0", "-1", "-0", "1e2", "1E-2", "1e400", "9" * 30]
 VALUES += ["' 2 '", "'+1'", "'-0'", "'007'", "'00'", "'1.0'", "'true'", "'\\u0074rue'", "'1_0'"]
-VALUES += ["'\\u0031'", "'\\t0\\n'", "'٣'", "'- 1'", "'Infinity'", "[1]", "{'exp_in': 1, 'exp_in': 0}"]
+VALUES += ["'\\u0031'", "'\\t0\\n'", "'٣'", "'- 1'", "'Infinity'"]
+VALUES += ["[1]", "{'exp_in': 1, 'exp_in': 0}"]
 VALUES += [f"'{'9' * 30}'", "'}'", "', \\'exp_x\\': 1'", "'" + "long " * 9_000 + "'"]
 BROKEN = [None, "", " ", "None", "null", "1", "[]", "[{'exp_a': 1}]", "{", "}", "=,", "{'exp_a': 1"]
 BROKEN += ["{'exp_a': 1} x", "{'exp_a': 1}{}", "{'exp_a': 1},{'end':''}]", "{'exp_a': 1}}"]
@@ -90,13 +91,14 @@ def test_unreadable_snapshots_are_marked_or_fail_the_job(spark):
     rows = frame(spark, [snapshot(1, 1, "{}", 1), snapshot(1, 1, "{'cut", 7)], "user_snapshots")
     assert [row["readable"] for row in records(snapshots.with_flags(rows))] == [True, False]
     assert snapshots.extract_flags(rows.where("line_no = 1"), strict=True).count() == 0
-    with pytest.raises(Exception, match="unreadable properties in users_all_2024-02-12.csv, line 7"):
+    with pytest.raises(Exception, match="unreadable .* users_all_2024-02-12.csv, line 7"):
         snapshots.extract_flags(rows, strict=True).collect()
 
 
 def test_flag_columns_never_collide(spark):
     text = "{'Beta': 1, 'beta': 0, 'user_id': 1, 'a.b': 1, '$': null}"
-    wide, columns = snapshots.flatten_flags(frame(spark, [snapshot(5, 1, text, 1)], "user_snapshots"))
+    rows = frame(spark, [snapshot(5, 1, text, 1)], "user_snapshots")
+    wide, columns = snapshots.flatten_flags(rows)
     (row,) = records(wide)
     assert {flag: row[name] for flag, name in columns.items()} == expected_flags(text)
     assert row["user_id"] == 5 and "ampl_user_data" not in row

@@ -66,7 +66,7 @@ def test_detectable_effect_has_exactly_the_power(df):
 def test_student_tails_are_accurate_far_out(spark):
     cases = [(t, df) for t in (0.0, -1e-4, 1.5, -1.8, 12.0) for df in (1.0, 7.5, 4e3, 2e7)]
     rows = frame(spark, [*cases, (None, 3.0), (1.0, None)], "t double, df double")
-    *tails, no_t, no_df = (row[0] for row in rows.selectExpr(student_two_sided("t", "df")).collect())
+    *tails, no_t, no_df = rows.selectExpr(student_two_sided("t", "df")).toArrow()[0].to_pylist()
     assert tails == pytest.approx([exact.t_tail(*case) for case in cases], rel=1e-7, abs=0)
     assert no_t is None and no_df is None
 
@@ -85,14 +85,15 @@ def test_t_tests(summary):
 def test_rank_test(summary):
     ranked = inference.with_rank_test(summary).select("experiment", "u_statistic", "a12", "p_value")
     p_value = exact.rank_p_value(*SMALL)
-    assert_same_rows(
-        ranked, [("small", 1, 0.04, p_value), ("swapped", 24, 0.96, p_value), ("tied", 10.5, 0.5, 1)]
-    )
+    expected = [("small", 1, 0.04, p_value), ("swapped", 24, 0.96, p_value), ("tied", 10.5, 0.5, 1)]
+    assert_same_rows(ranked, expected)
 
 
 def test_rank_test_does_not_overflow_with_billions_of_tied_users(spark):
-    billion = 10**9
-    counts = [("e", "m", 0.0, 9 * billion, 9 * billion - 10**5), ("e", "m", 1.0, billion, billion + 10**5)]
+    counts = [
+        ("e", "m", 0.0, 9_000_000_000, 8_999_900_000),
+        ("e", "m", 1.0, 1_000_000_000, 1_000_100_000),
+    ]
     schema = "experiment string, metric string, value double, count_a bigint, count_b bigint"
     (row,) = records(inference.with_rank_test(summarize(rank_values(frame(spark, counts, schema)))))
     # With two values the rank test is the z-test of two shares.
@@ -100,7 +101,8 @@ def test_rank_test_does_not_overflow_with_billions_of_tied_users(spark):
 
 
 def test_required_sizes(summary):
-    sized = inference.with_required_size(summary, [ARPU], CORRECTED).where("experiment <> 'swapped'")
+    unswapped = summary.where("experiment <> 'swapped'")
+    sized = inference.with_required_size(unswapped, [ARPU], CORRECTED)
     expected = [("small", 38, False), ("tied", None, False)]
     assert_same_rows(sized.select("experiment", "required_n", "sufficient"), expected)
 

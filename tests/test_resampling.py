@@ -70,8 +70,8 @@ def test_only_experiments_with_two_users_per_arm_are_resampled(replicates):
 
 
 def test_a_statistic_drawn_alone_has_the_same_numbered_replicates(samples, replicates):
-    rows = resampling.by_replicate(samples.draw(BOOTSTRAP_A12), "a12").where("experiment = 'money'")
-    assert_same_rows(rows.select("replicate", "value"), enumerate(replicates["money"]["a12"], 1))
+    rows = resampling.by_replicate(samples.draw(BOOTSTRAP_A12)).where("experiment = 'money'")
+    assert_same_rows(rows.select("replicate", "a12"), enumerate(replicates["money"]["a12"], 1))
 
 
 @pytest.mark.parametrize("name", TESTABLE)
@@ -184,7 +184,8 @@ def test_false_positive_rates_match_all_possible_splits(spark, layout):
         "two values": [0.1, 0.1, 0.1, 0.7, 0.7, 0.7],
         "constant": [0.3] * 5,
     }
-    rows = metric_rows(spark, {name: (a, [9]) for name, a in (controls | {"few": [1, 2, 3]}).items()})
+    too_few = {"few": ([1, 2, 3], [9])}
+    rows = metric_rows(spark, too_few | {name: (values, [9]) for name, values in controls.items()})
     expected = Counter()
     for name, values in controls.items():
         for one, other, chance in exact.deals(values, len(values) // 2):
@@ -198,7 +199,7 @@ def test_false_positive_rates_match_all_possible_splits(spark, layout):
 
 
 @pytest.mark.parametrize("settings", [CLASSIC, CORRECTED])
-def test_results_agree_to_the_last_bit_under_any_partitioning(spark, monkeypatch, configure, settings):
+def test_partitioning_changes_no_bit_of_a_result(spark, monkeypatch, configure, settings):
     chance = np.random.default_rng(3)
     rows = metric_rows(spark, {"small": (chance.lognormal(size=300), chance.lognormal(size=200))})
     settings = replace(settings, resamples=500)

@@ -111,7 +111,8 @@ def test_bootstrap_and_permutation_spread(spark, data_dir, classic):
         moments = report(spark, data_dir).toPandas().groupby(["experiment", "metric"])["value"]
         return {group: (values.mean(), values.std(ddof=0)) for group, values in moments}
 
-    resampled, dealt = map(spread, (distributions.bootstrap_mean_diff, distributions.permutation_null))
+    resampled = spread(distributions.bootstrap_mean_diff)
+    dealt = spread(distributions.permutation_null)
     assert resampled.keys() == dealt.keys() == with_users(classic, 2).keys()
     for group, (a, b) in with_users(classic, 2).items():
         error = math.sqrt(a.var() / len(a) + b.var() / len(b))
@@ -135,7 +136,8 @@ def test_payer_conversion(spark, data_dir, corrected):
 
 def test_ratios_per_day(spark, data_dir, corrected, cohorts):
     def ratio_and_variance(name, arm, y):
-        x = np.array([r["active_days"] for r in cohorts if (r["experiment"], r["arm"]) == (name, arm)])
+        members = [row for row in cohorts if (row["experiment"], row["arm"]) == (name, arm)]
+        x = np.array([row["active_days"] for row in members])
         ratio = y.sum() / x.sum()
         return ratio, (y - ratio * x).var(ddof=1) / len(x) / x.mean() ** 2
 
@@ -178,7 +180,8 @@ def test_approximate_quantiles_are_own_values_of_the_right_rank(spark, data_dir,
 
 def test_balanced_arms_are_as_large_as_the_smaller(spark, data_dir, cohorts):
     sizes = Counter((row["experiment"], row["arm"]) for row in cohorts)
-    chosen = keyed(exploration.balanced_arm_sample(spark, data_dir), "experiment", "user_id").values()
+    sample = exploration.balanced_arm_sample(spark, data_dir)
+    chosen = keyed(sample, "experiment", "user_id").values()
     members = {tuple(row.values())[:4] for row in cohorts}
     assert {tuple(row.values()) for row in chosen} <= members
     expected = Counter({(name, arm): min(sizes[name, 0], sizes[name, 1]) for name, arm in sizes})
@@ -186,7 +189,8 @@ def test_balanced_arms_are_as_large_as_the_smaller(spark, data_dir, cohorts):
 
 
 def test_balanced_sample_is_uniform_and_repeatable(spark):
-    users = spark.range(40_000).selectExpr("'e' AS experiment", "id AS user_id", "int(id < 4000) AS arm")
+    columns = ["'e' AS experiment", "id AS user_id", "int(id < 4000) AS arm"]
+    users = spark.range(40_000).selectExpr(*columns)
     sample = selection.balanced_sample(users, seed=8)
     ids = np.sort([row["user_id"] for row in records(sample.where("arm = 0"))])
     assert len(ids) == 4_000
