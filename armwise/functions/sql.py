@@ -13,7 +13,12 @@ def formulas(**by_column: str) -> dict[str, Column]:
 
 def named(**by_column: str) -> list[Column]:
     """Columns for ``select``, ``groupBy`` and ``agg``."""
-    return [F.expr(f"{formula} AS `{name}`") for name, formula in by_column.items()]
+    return [F.expr(f"{formula} AS {identifier(name)}") for name, formula in by_column.items()]
+
+
+def identifier(name: str) -> str:
+    """A reference to the column with exactly that name, whatever characters it has."""
+    return f"`{name.replace('`', '``')}`"
 
 
 def quoted(text: str) -> str:

@@ -74,13 +74,14 @@ class PropensityModel:
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Add each user's chance of paying as ``score``, whether or not they have a label."""
-        fold, folds = fold_of_user(FOLDS), enumerate(self.by_fold)
-        score = f"least(greatest(chances[1], {_LEAST_SCORE}), 1 - {_LEAST_SCORE})"
-        return (
-            stack(*(model.transform(examples.where(f"{fold} = {n}")) for n, model in folds))
-            .withColumn("chances", vector_to_array("probability"))
-            .select(*examples.columns, *named(score=score))
-        )
+        scored = examples
+        for fold, model in enumerate(self.by_fold):
+            chance = vector_to_array("probability")[1].alias(f"chance_{fold}")
+            scored = model.transform(scored).select(*scored.columns, chance)
+        cases = " ".join(f"WHEN {fold} THEN chance_{fold}" for fold in range(FOLDS))
+        held_out = f"CASE {fold_of_user(FOLDS)} {cases} END"
+        score = f"least(greatest({held_out}, {_LEAST_SCORE}), 1 - {_LEAST_SCORE})"
+        return scored.select(*examples.columns, *named(score=score))
 
 
 def held_out_quality(scored: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The two samples of every experiment and metric, prepared once for all tests."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -48,9 +48,8 @@ class Samples:
 
     def prepare(self, *statistics: Statistic) -> None:
         """Compute ``summary`` and, in one pass beside it, the replicates of all ``statistics``."""
-        if statistics:
-            spark = self.values.rows.sparkSession
-            concurrently(spark, lambda: self.summary, lambda: self.replicates(*statistics))
+        drawing = [partial(self.replicates, *statistics)] if statistics else []
+        concurrently(self.values.rows.sparkSession, lambda: self.summary, *drawing)
 
     def draw(self, *statistics: Statistic) -> DataFrame:
         """Resample wherever each arm has at least two users, for a single reader."""

@@ -6,7 +6,7 @@ from armwise.functions.sql import formulas, named
 from armwise.scratch import lookup_table, materialize
 
 _ARM = ["experiment", "arm"]
-_BUCKET_BITS = 10
+_BUCKET_BITS = 12
 
 
 def top_spenders(revenue: DataFrame, places: int) -> DataFrame:

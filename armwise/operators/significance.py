@@ -2,9 +2,11 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from armwise.concurrency import concurrently
 from armwise.functions.arrays import count_where, mean, quantile, variance
 from armwise.functions.moments import DELTA
 from armwise.functions.sql import by_name, formulas, named, quoted
@@ -20,6 +22,7 @@ from armwise.operators.resampling import (
 )
 from armwise.operators.samples import Samples
 from armwise.operators.stacking import stack
+from armwise.scratch import materialize
 from armwise.settings import Settings
 
 EVIDENCE = ["estimate", "p_value", "ci_lo", "ci_hi"]
@@ -57,7 +60,11 @@ def run_tests(
     samples: Samples, experiments: DataFrame, tests: Sequence[SignificanceTest]
 ) -> DataFrame:
     """One decided result for each of the experiments, metrics and tests, even without users."""
-    samples.prepare(*statistics_of(tests))
+    experiments, _ = concurrently(
+        experiments.sparkSession,
+        partial(materialize, experiments),
+        partial(samples.prepare, *statistics_of(tests)),
+    )
     evidence = (
         test.evidence(samples).withColumns(formulas(test_name=quoted(test.name))) for test in tests
     )

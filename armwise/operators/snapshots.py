@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from armwise.functions.flags import experiments_of, is_enrolled, parse_assignment, parse_flags
-from armwise.functions.sql import formulas, named, quoted
+from armwise.functions.sql import formulas, identifier, named, quoted
 from armwise.operators.ordering import first_per
 from armwise.operators.widening import widen
 from armwise.scratch import materialize
@@ -53,13 +53,18 @@ def flatten_flags(snapshots: DataFrame) -> tuple[DataFrame, dict[str, str]]:
 
 def profile_flag_columns(wide: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Count the true, false and null cells of each flag column."""
+    cells = {flag: f"cell_{number}" for number, flag in enumerate(columns)}
     profiles = ", ".join(
-        f"({quoted(flag)}, count_if(`{name}`), count_if(NOT `{name}`), count_if(`{name}` IS NULL))"
-        for flag, name in columns.items()
+        f"({quoted(flag)}, count_if({cell}), count_if(NOT {cell}), count_if({cell} IS NULL))"
+        for flag, cell in cells.items()
     )
     shape = "array<struct<flag_name: string, n_true: bigint, n_false: bigint, n_null: bigint>>"
-    counted = wide.agg(*named(profiles=f"cast(array({profiles}) AS {shape})"))
-    return counted.selectExpr("inline(profiles)")
+    return (
+        wide.select(*map(identifier, columns.values()))
+        .toDF(*cells.values())
+        .agg(*named(profiles=f"cast(array({profiles}) AS {shape})"))
+        .selectExpr("inline(profiles)")
+    )
 
 
 def discover_experiments(assigned: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """Turn a map column into one column per key, for tables that people browse."""
 
-import re
 from itertools import chain, count
 
 from pyspark.sql import DataFrame
@@ -12,8 +11,8 @@ MAX_COLUMNS = 10_000
 def widen(rows: DataFrame, column: str) -> tuple[DataFrame, dict[str, str]]:
     """Replace a map by a column for each key that occurs, and tell which column holds which key.
 
-    A column is named after its key. Spark ignores case in names and reads meaning into some
-    punctuation, so such characters become ``_``, and a name that is taken gets a number.
+    A column is named after its key. Spark ignores case in names, so one that is taken in any
+    spelling gets a number.
 
     Raises:
         ValueError: There are more keys than a table can sensibly have columns.
@@ -22,11 +21,10 @@ def widen(rows: DataFrame, column: str) -> tuple[DataFrame, dict[str, str]]:
     if len(found) > MAX_COLUMNS:
         raise ValueError(f"{column} has more than {MAX_COLUMNS} keys; keep it in long form")
     kept = [name for name in rows.columns if name != column]
-    taken = {name.casefold() for name in kept}
+    taken = {"", *(name.casefold() for name in kept)}
     names = {}
     for (key,) in sorted(found):
-        stem = re.sub(r"\W", "_", key) or "_"
-        candidates = chain([stem], (f"{stem}_{number}" for number in count(2)))
+        candidates = chain([key], (f"{key}_{number}" for number in count(2)))
         names[key] = next(name for name in candidates if name.casefold() not in taken)
         taken.add(names[key].casefold())
     cells = (F.col(column)[key].alias(name) for key, name in names.items())

@@ -45,9 +45,9 @@ def materialize_columns(rows: DataFrame) -> DataFrame:
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Materialize narrow rows, and mark them for broadcast if a count shows that they are few."""
     rows = materialize(rows)
-    return broadcast_if_few(rows, rows.count())
+    return F.broadcast(rows) if can_broadcast(rows.count()) else rows
 
 
-def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
-    """Mark narrow rows for broadcast if their counted upper bound allows it."""
-    return F.broadcast(rows) if at_most <= BROADCAST_ROWS else rows
+def can_broadcast(n_rows: int) -> bool:
+    """Whether that many narrow rows fit on every executor."""
+    return n_rows <= BROADCAST_ROWS

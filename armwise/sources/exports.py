@@ -22,10 +22,10 @@ from armwise.functions.csv_fields import (
     split_line,
     unquote,
 )
-from armwise.functions.sql import by_name, formulas, named, quoted, quoted_array
+from armwise.functions.sql import by_name, formulas, named, quoted, quoted_array, total
 from armwise.operators.stacking import stack
 from armwise.operators.widening import widen
-from armwise.scratch import lookup_table, materialize, materialize_columns
+from armwise.scratch import can_broadcast, materialize, materialize_columns
 from armwise.sources.files import Location
 
 # The columns that the header of each dataset's files must have.
@@ -40,6 +40,7 @@ _PARSERS = {"ts": parse_time, "price_usd": parse_price, "messages_count": parse_
 _COLUMNS = list(dict.fromkeys(name for names in REQUIRED_COLUMNS.values() for name in names))
 _PLACE = ["file_name", "line_no", "file_date"]
 _SPLIT = ["encoded_name", "split_start"]
+_FEW_LINES = 2_000_000
 
 _FILE_NAME = quoted(rf"\A({'|'.join(DATASETS)})_all_([^_/]*)(?:_[^/]*)?\.csv\z")
 _DATASET = f"nullif(regexp_extract(file_path, {_FILE_NAME}, 1), '')"
@@ -155,9 +156,9 @@ def parse_lines(
     # same ids again if they had to be repeated.
     lines = _numbered(lines).persist(StorageLevel.DISK_ONLY)
     try:
-        splits = lookup_table(_index(lines))
+        splits = materialize(_index(lines))
         files = _checked(_catalogue(splits, listing), strict)
-        return Exports(files, keep(_records(lines, splits)))
+        return Exports(files, keep(_records(_with_layout(lines, splits))))
     finally:
         lines.unpersist()
 
@@ -255,7 +256,17 @@ def _layouts(splits: DataFrame) -> DataFrame:
     )
 
 
-def _records(lines: DataFrame, splits: DataFrame) -> DataFrame:
+def _with_layout(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """The lines of the loaded files, each beside the layout of its split."""
+    n_splits, n_lines = splits.selectExpr("count(*)", total("n_filled")).first()
+    if n_lines <= _FEW_LINES:
+        # Spark packs small files into tasks by their number, so a few tasks get all long ones.
+        lines = lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, "row_id")
+    layouts = _layouts(splits)
+    return lines.join(layouts.hint("broadcast") if can_broadcast(n_splits) else layouts, _SPLIT)
+
+
+def _records(lines: DataFrame) -> DataFrame:
     """The typed fields of every record. Only one with ``unreadable`` fields keeps its text."""
     raw = {f"raw_{name}": unquote(f"get(fields, {name}_at)") for name in _COLUMNS}
     typed = {name: _PARSERS.get(name, str)(f"raw_{name}") for name in _COLUMNS}
@@ -266,8 +277,7 @@ def _records(lines: DataFrame, splits: DataFrame) -> DataFrame:
     unreadable = f"filter(array({problems}), problem -> problem.raw_value IS NOT NULL)"
     other_fields = f"transform_values(others_at, (name, place) -> {unquote('get(fields, place)')})"
     return (
-        lines.join(_layouts(splits), _SPLIT)
-        .where("row_id + shift > header_no AND trim(line) <> ''")
+        lines.where("row_id + shift > header_no AND trim(line) <> ''")
         .withColumns(formulas(fields=split_line("line")))
         .withColumns(formulas(**raw))
         .withColumns(formulas(**typed, file_name="file_path", line_no="row_id + shift"))

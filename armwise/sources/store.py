@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from armwise.concurrency import concurrently
-from armwise.functions.sql import named
-from armwise.scratch import broadcast_if_few
+from armwise.functions.sql import identifier, named
+from armwise.scratch import can_broadcast
 from armwise.sources.files import Location
 
 # An amended table is rewritten as one part when it has more than this many.
@@ -65,8 +65,10 @@ class Version:
 
     def _scan(self, table: str, parts: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self.tables[table]["schema"])
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
-        return reader.parquet(*(self._folder(table, part) for part in parts)).select(*schema.names)
+        folders = [self._folder(table, part) for part in parts]
+        base = folders[0] if len(folders) == 1 else f"{self.root}/{table}"
+        rows = self.spark.read.schema(schema).option("basePath", base).parquet(*folders)
+        return rows.select(*map(identifier, schema.names))
 
 
 class Commit(Version):
@@ -186,7 +188,8 @@ def matching(keys: DataFrame, key: str, clustered_by: str | None = None) -> Sele
         size, low, high = profile()
         if clustered_by:
             rows = rows.where(F.col(clustered_by).between(low, high))
-        wanted = broadcast_if_few(keys.selectExpr(f"{key} AS _key").distinct(), size)
+        wanted = keys.selectExpr(f"{key} AS _key")
+        wanted = F.broadcast(wanted) if can_broadcast(size) else wanted.distinct()
         return rows.join(wanted, F.expr(f"{key} <=> _key"), "left_semi")
 
     return select

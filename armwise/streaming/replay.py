@@ -34,7 +34,7 @@ def replay_tables(
     landing = StreamingTables(spark, scratch_folder(spark, "landing"))
 
     def hold(table: str) -> None:
-        rows = history.read(table)
+        rows = history.snapshots if table == "user_snapshots" else history.read(table)
         dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), deliveries))
         dealt.write.partitionBy("delivery").parquet(f"{holding}/{table}")
 

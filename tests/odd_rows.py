@@ -36,7 +36,7 @@ def _snapshots() -> list[tuple]:
         # Experiments that only a superseded or anonymous snapshot names, or that have no value.
         (11, 1, "{'exp_superseded': 1}", {}),
         (11, 1, "{'exp_a,b=c d%': 1, 'exp_void': null, 'EXP_ODD': 1, 'ts': 1, 'a.`b': 0}", {}),
-        (None, 1, "{'exp_anonymous': 1}", {}),
+        (None, 1, "{'exp_anonymous': 1, 'x${env:HOME}': 1, '$': 0, 'part': 1, 'a;{}\\t': 1}", {}),
         (12, 1, "{'exp_odd': 1, '$exp_odd': 'off'}", {}),
         (12, 1, "{'exp_odd': 1} tail", {}),
         (12, 1, "{'exp_odd': 1,}", {}),

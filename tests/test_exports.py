@@ -14,7 +14,7 @@ from armwise.queries import exports, live
 from armwise.sources.exports import REQUIRED_COLUMNS, catalogue_folder, read_folder
 from armwise.sources.line_archive import restore_folder
 from armwise.sources.tables import ParquetTables
-from tests.support import assert_same_rows, frame, records
+from tests.support import arrow_table, assert_same_rows, frame, records, run_plain_sql
 
 TIMES = ["2024-02-12 08:00:00", "2024-02-12T08:00:00.5Z", "2024-03-01 00:10:00.123456+05:45"]
 TIMES += ["2024-02-12 08:00:00-00:30", "2024-02-12 08:00:00+23:59", "2024-09-29 03:00:00", ""]
@@ -158,6 +158,37 @@ def test_archived_folder_is_read_as_by_hand(spark, data_dir, archived_files, rep
     assert_same_rows(report(spark, data_dir), expected)
 
 
+@pytest.fixture(scope="module")
+def typed_by_hand(spark, archived_files, tmp_path_factory):
+    """The archived folder's records as the Parquet tables that the plain SQL reads."""
+    place = "file_name string, line_no bigint, file_date date"
+    event = "user_id string, ts timestamp"
+    layouts = {
+        "users": ("user_snapshots", f"{event}, ampl_user_data string"),
+        "messages": ("message_counts", "user_id string, messages_count bigint"),
+        "payments": ("payments", f"insert_id string, {event}, price_usd decimal(18, 6)"),
+    }
+    folder, tables = tmp_path_factory.mktemp("typed"), read_by_hand(archived_files)
+    for dataset, (table, columns) in layouts.items():
+        rows = arrow_table(tables[dataset], f"{place}, {columns}, country string, platform string")
+        pq.write_table(rows, folder / f"{table}.parquet")
+    return str(folder)
+
+
+def test_merged_exports_equal_the_plain_join(spark, data_dir, typed_by_hand):
+    expected = run_plain_sql("join_activity", typed_by_hand)
+    assert_same_rows(exports.load_and_merge_exports(spark, data_dir), expected)
+
+
+def test_folder_analysis_rests_on_the_same_users(spark, data_dir, typed_by_hand):
+    results = exports.run_all_tests(spark, data_dir).where("test_name = 'permutation'")
+    expected = [
+        (*list(row.values())[:4], row["delta"] if min(row["n_a"], row["n_b"]) > 1 else None)
+        for row in run_plain_sql("arm_summary", typed_by_hand).to_pylist()
+    ]
+    assert_same_rows(results.select("experiment", "metric", "n_a", "n_b", "estimate"), expected)
+
+
 def test_watched_folder_ends_with_every_record_once(spark, data_dir, archived_files, store):
     expected = read_by_hand(archived_files)
     totals = records(live.stream_export_folder(spark, data_dir, output=store.root))

@@ -101,6 +101,7 @@ def test_flag_columns_never_collide(spark):
     wide, columns = snapshots.flatten_flags(rows)
     (row,) = records(wide)
     assert {flag: row[name] for flag, name in columns.items()} == expected_flags(text)
+    assert (columns["Beta"], columns["a.b"]) == ("Beta", "a.b")
     assert row["user_id"] == 5 and "ampl_user_data" not in row
 
 
