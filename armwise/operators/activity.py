@@ -71,9 +71,8 @@ def join_activity(latest: DataFrame, messages: DataFrame, payments: DataFrame) -
     """The classic activity table: one row per snapshot, message row and payment of a user-day.
 
     A busy user-day multiplies out to very many rows. Its message rows and its payments are each
-    hashed into shards, and each pair of shards is joined under a key of its own. A broadcast
-    would keep the shards together, hence the hints. ``payments`` is read twice and should be
-    materialized.
+    hashed into shards, and each pair of shards is joined under a key of its own. ``payments`` is
+    read twice and should be materialized.
     """
     busy = lookup_table(_busy_days(messages, payments))
     keys = [*USER_DAY, "message_shard", "payment_shard"]
@@ -94,8 +93,12 @@ def join_activity(latest: DataFrame, messages: DataFrame, payments: DataFrame) -
     bundles = bundles.select(*keys, "messages_count", "copies").hint("merge")
     paid = sharded(payments, payment="file_name, line_no")
     paid = paid.select(*keys, "line_no", "insert_id", "price_usd").hint("merge")
+    # Spark sizes a join by its input. Left to itself, it would broadcast or coalesce the shards
+    # back into a few tasks.
+    n_tasks = int(latest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        snapshots.join(bundles, keys, "left")
+        snapshots.repartition(n_tasks, *keys)
+        .join(bundles, keys, "left")
         .where("copies IS NOT NULL OR message_shards IS NULL")
         .join(paid, keys, "left")
         .where("line_no IS NOT NULL OR payment_shards IS NULL")

@@ -2,38 +2,55 @@
 
 The pairs are never formed. How many differ by at most some amount can be counted from the two
 sorted arms, so an order statistic of the differences is found by searching for that amount. A
-summary of bounded size brackets it first. Where that leaves room, the bracket is narrowed with
-distributed counts over all values. Differences are exact to a millionth.
+summary of bounded size brackets it first, and mostly settles it. Otherwise each block of treated
+values meets the few blocks of control values that lie about that far below it, and their counts
+narrow the bracket. Differences are exact to a millionth.
 """
 
+from collections.abc import Iterator
+from functools import cache, partial
 from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from armwise.functions.differences import Arm, kth_difference, pairs_up_to
 from armwise.functions.moments import SMALLER_ARM
 from armwise.functions.sql import formulas, named
 from armwise.operators.metrics import GROUP
-from armwise.operators.ordering import running_totals
 from armwise.operators.values import RankedValues
-from armwise.scratch import materialize
+from armwise.scratch import lookup_table, materialize
 from armwise.settings import Settings
 
-# An experiment and metric is summarised in at most three times this many cells.
+# A cell of the summary holds at most one in this many of the values, and of the users.
 SUMMARY_CELLS = 50_000
-_PIECES = 8
+BLOCK_VALUES = 32_768
+_PIECES = 128
 _TARGETS = ("ci_lo", "lower_middle", "upper_middle", "ci_hi")
+_TARGET = [*GROUP, "target"]
+_SEARCH = [*_TARGET, "k", "low", "high"]
 _IS_OPEN = "high - low > abs(high) * pow(2, -48)"
+_BRACKET_SCHEMA = (
+    "experiment string, metric string, n_pairs bigint, target string, low double, high double, "
+    "k bigint, meetings array<struct<first: bigint, stop: bigint>>"
+)
 
 
 def hodges_lehmann_shift(values: RankedValues, settings: Settings) -> DataFrame:
     """The median of all differences, with the interval that matches the rank test."""
-    rows = values.rows.where(f"{SMALLER_ARM} > 0").withColumns(formulas(value="rint(value * 1e6)"))
-    brackets = materialize(_first_brackets(rows, settings))
+    in_blocks = formulas(value="rint(value * 1e6)", block=f"rank DIV {BLOCK_VALUES}")
+    rows = values.rows.where(f"{SMALLER_ARM} > 0").withColumns(in_blocks)
+    z = round(NormalDist().inv_cdf(1 - settings.alpha / 2), 6)
+
+    def bracket(cells: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(list(_first_brackets(cells.sort_by("low"), z)))
+
+    brackets = materialize(_cells(rows).groupBy(GROUP).applyInArrow(bracket, _BRACKET_SCHEMA))
+    met_blocks = cache(partial(_met_blocks, brackets.where(_IS_OPEN), rows))
     while not brackets.where(_IS_OPEN).isEmpty():
-        narrowed = _narrow(brackets.where(_IS_OPEN), rows)
-        brackets = materialize(brackets.where(f"NOT {_IS_OPEN}").unionByName(narrowed))
+        brackets = materialize(_narrow(brackets, met_blocks()))
     return (
         brackets.groupBy(*GROUP, "n_pairs")
         .agg(*named(**{target: f"min(if(target = '{target}', high, NULL))" for target in _TARGETS}))
@@ -47,30 +64,8 @@ def hodges_lehmann_shift(values: RankedValues, settings: Settings) -> DataFrame:
     )
 
 
-def _first_brackets(rows: DataFrame, settings: Settings) -> DataFrame:
-    """Bracket each target by moving the arms to opposite ends of their cells.
-
-    A cell holds few values and few users, and a value that many users share has its own.
-    """
-    z = round(NormalDist().inv_cdf(1 - settings.alpha / 2), 6)
-
-    def bracket(cells: pa.Table) -> pa.Table:
-        cells = cells.sort_by("low")
-        low, high, a, b = (cells[name].to_numpy() for name in ("low", "high", "a", "b"))
-        pairs, users = int(a.sum()) * int(b.sum()), int(a.sum() + b.sum())
-        end = max(1, int(pairs / 2 - z * (pairs * (users + 1) / 12) ** 0.5))
-        ranks = (end, (pairs + 1) // 2, pairs // 2 + 1, pairs + 1 - end)
-        group = {name: cells[name][0].as_py() for name in GROUP} | {"n_pairs": pairs}
-        return pa.Table.from_pylist(
-            [
-                group
-                | {"target": target, "k": k}
-                | {"low": _kth_difference(k, high, a, low, b)}
-                | {"high": _kth_difference(k, low, a, high, b)}
-                for target, k in zip(_TARGETS, ranks)
-            ]
-        )
-
+def _cells(rows: DataFrame) -> DataFrame:
+    """Runs of values with their users. A value that many users share has a cell of its own."""
     shares = [
         "rank / n_values",
         "(below_a + below_b) / (n_a + n_b)",
@@ -78,45 +73,79 @@ def _first_brackets(rows: DataFrame, settings: Settings) -> DataFrame:
     ]
     cell = " + ".join(f"floor({SUMMARY_CELLS} * {share})" for share in shares)
     content = named(low="min(value)", high="max(value)", a="sum(count_a)", b="sum(count_b)")
-    cells = rows.groupBy(*GROUP, *named(cell=cell)).agg(*content)
-    return cells.groupBy(GROUP).applyInArrow(
-        bracket,
-        "experiment string, metric string, n_pairs bigint, target string, k bigint, "
-        "low double, high double",
-    )
+    return rows.groupBy(*GROUP, "block", *named(cell=cell)).agg(*content)
 
 
-def _kth_difference(
-    k: int, values_a: np.ndarray, counts_a: np.ndarray, values_b: np.ndarray, counts_b: np.ndarray
-) -> float:
-    at_least = np.append(counts_a[::-1].cumsum()[::-1], 0)
-    low, high = int(values_b[0] - values_a[-1]), int(values_b[-1] - values_a[0])
-    while low < high:
-        probe = (low + high) // 2
-        pairs = (counts_b * at_least[np.searchsorted(values_a, values_b - float(probe))]).sum()
-        low, high = (low, probe) if pairs >= k else (probe + 1, high)
-    return float(low)
+def _first_brackets(cells: pa.Table, z: float) -> Iterator[dict]:
+    """Bracket each target by moving the arms to opposite ends of their cells.
+
+    ``meetings`` gives each treated block its range of control blocks. Pairs from outside these
+    ranges lie beyond the bracket, and ``k`` is the target's rank among the others.
+    """
+    lows, highs, a, b = (cells[name].to_numpy() for name in ("low", "high", "a", "b"))
+    _, starts = np.unique(cells["block"].to_numpy(), return_index=True)
+    block_lows, block_highs = lows[starts], np.maximum.reduceat(highs, starts)
+    control_from = Arm(block_lows, np.add.reduceat(a, starts)).users_from()
+
+    pairs, users = int(a.sum()) * int(b.sum()), int(a.sum() + b.sum())
+    end = max(1, int(pairs / 2 - z * (pairs * (users + 1) / 12) ** 0.5))
+    for target, k in zip(_TARGETS, (end, (pairs + 1) // 2, pairs // 2 + 1, pairs + 1 - end)):
+        low = kth_difference(k, Arm(highs, a), Arm(lows, b))
+        high = kth_difference(k, Arm(lows, a), Arm(highs, b))
+        firsts = np.searchsorted(block_highs, block_lows - high)
+        stops = np.searchsorted(block_lows, block_highs - low, side="right")
+        yield {name: cells[name][0].as_py() for name in GROUP} | {
+            "n_pairs": pairs,
+            "target": target,
+            "low": low,
+            "high": high,
+            "k": k - int(np.add.reduceat(b, starts) @ control_from[stops]),
+            "meetings": [{"first": first, "stop": stop} for first, stop in zip(firsts, stops)],
+        }
+
+
+def _met_blocks(brackets: DataFrame, rows: DataFrame) -> DataFrame:
+    """One row per target and meeting of two blocks, with their entries as ``a`` and ``b``."""
+
+    def blocks(x: str) -> DataFrame:
+        entries = named(**{x: f"sort_array(collect_list((value, count_{x})))"})
+        block = named(**{f"block_{x}": "block"})
+        return rows.where(f"count_{x} > 0").groupBy(*GROUP, *block).agg(*entries).hint("merge")
+
+    return materialize(
+        brackets.selectExpr(*_TARGET, "posexplode(meetings) AS (block_b, met)")
+        .where("met.first < met.stop")
+        .selectExpr(*_TARGET, "block_b", "explode(sequence(met.first, met.stop - 1)) AS block_a")
+        .join(blocks("a"), [*GROUP, "block_a"])
+        .join(blocks("b"), [*GROUP, "block_b"])
+    )
 
 
-def _narrow(brackets: DataFrame, rows: DataFrame) -> DataFrame:
+def _narrow(brackets: DataFrame, met_blocks: DataFrame) -> DataFrame:
     """Count the pairs at evenly spaced probes, and keep the piece of each bracket that holds k."""
-    steps = ", ".join(f"low + rint((high - low) * {n} / {_PIECES})" for n in range(1, _PIECES))
-    probes = brackets.selectExpr("*", f"explode(array({steps})) AS probe")
-    keys = [*GROUP, "probe"]
-
-    # Moved down by the probe, a treated user pairs with the control users not sorted before them.
-    sides = "stack(2, value - probe, false, count_b, value, true, count_a)"
-    merged = materialize(
-        rows.join(probes.select(keys).distinct(), GROUP)
-        .selectExpr(*keys, "n_a", f"{sides} AS (place, is_control, users)")
-        .where("users > 0")
+
+    @F.arrow_udf("array<bigint>")
+    def count_pairs(probes: pa.Array, control: pa.Array, treated: pa.Array) -> pa.Array:
+        counts = []
+        for limits, *blocks in zip(probes.to_pylist(), control, treated):
+            a, b = (Arm(*(part.to_numpy() for part in block.values.flatten())) for block in blocks)
+            counts.append([pairs_up_to(limit, a, b) for limit in limits])
+        return pa.array(counts)
+
+    probes = f"transform(sequence(1, {_PIECES}), n -> low + rint((high - low) * n / {_PIECES}))"
+    ends = named(start="max(if(pairs < k, probe + 1, low))", end="min(if(pairs < k, high, probe))")
+    searches = brackets.where(_IS_OPEN).selectExpr(*_SEARCH, f"array_distinct({probes}) AS probe")
+    narrowed = (
+        met_blocks.join(lookup_table(searches), _TARGET)
+        .withColumn("pairs", count_pairs("probe", "a", "b"))
+        .selectExpr(*_SEARCH, "inline(arrays_zip(probe, pairs))")
+        .groupBy(*_SEARCH, "probe")
+        .agg(*named(pairs="sum(pairs)"))
+        .groupBy(_TARGET)
+        .agg(*ends)
     )
-    before = {"passed": "if(is_control, users, 0)"}
-    counts = (
-        running_totals(merged, merged.count(), keys, ["place", "is_control"], before, overall={})
-        .where("NOT is_control")
-        .groupBy(keys)
-        .agg(*named(pairs="sum(users * (n_a - passed))"))
+    return (
+        brackets.join(narrowed, _TARGET, "left")
+        .withColumns(formulas(low="coalesce(start, low)", high="coalesce(end, high)"))
+        .drop("start", "end", "meetings")
     )
-    ends = named(low="max(if(pairs < k, probe + 1, low))", high="min(if(pairs < k, high, probe))")
-    return probes.join(counts, keys).groupBy(*GROUP, "n_pairs", "target", "k").agg(*ends)

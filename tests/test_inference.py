@@ -116,13 +116,16 @@ def test_adjusted_p_values(spark):
     assert_same_rows(inference.adjust_p_values(results), expected)
 
 
-@pytest.mark.parametrize("cells", [50_000, 6])
-def test_shift_is_exact_however_coarse_the_summary(spark, monkeypatch, cells):
+@pytest.mark.parametrize(("cells", "block_values"), [(50_000, 1_000), (6, 7), (1, 20)])
+def test_shift_is_exact_however_coarse_the_summary(spark, monkeypatch, cells, block_values):
+    monkeypatch.setattr(shift, "BLOCK_VALUES", block_values)
     monkeypatch.setattr(shift, "SUMMARY_CELLS", cells)
     chance = np.random.default_rng(5)
     experiments = {
         "fine": (chance.integers(-900, 900, 60) / 1e6, chance.integers(0, 2_000, 45) / 1e6),
         "zeros": ([0] * 40 + [0.00002] * 3, [0] * 9 + list(np.arange(20) / 1e5)),
+        "wide": (chance.lognormal(size=150).round(6), chance.lognormal(1, size=90).round(6)),
+        "apart": (np.arange(30.0), np.arange(100.0, 131)),
         "single": ([3], [-1.5]),
     }
     expected = []
