@@ -37,10 +37,11 @@ def parse_assignment(text: str, prefix: str) -> str:
     item = "concat_ws('', url_encode(flag.name), '=', string(int(flag.value)), ',')"
     general = f"array_join(transform({parse_flags(text, prefix)}, flag -> {item}), '')"
     reached_end = f"endswith({text}, '}}') AND endswith(rewritten, '=,')"
+    without_end = "string(left(binary(rewritten), octet_length(rewritten) - 2))"
     return let(
         "rewritten",
         f"regexp_replace({text}, {quoted(_plain_object(prefix))}, '$1=$2$3,')",
-        f"if({reached_end}, left(rewritten, octet_length(rewritten) - 2), {general})",
+        f"if({reached_end}, {without_end}, {general})",
     )
 
 
@@ -49,9 +50,10 @@ def is_enrolled(assignment: str) -> str:
     return f"if(contains({assignment}, '=,'), size({arms_of(assignment)}) > 0, {assignment} <> '')"
 
 
-def experiments_of(assignment: str) -> str:
-    """The distinct experiments that an assignment names, with or without a usable value."""
-    return f"{_decode(assignment)}.experiment"
+def encoded_names(assignment: str) -> str:
+    """The distinct experiments of an assignment, usable or not, still to be ``url_decode``d."""
+    items = f"array_remove(split({assignment}, ','), '')"
+    return f"array_distinct(transform({items}, item -> substring_index(item, '=', 1)))"
 
 
 def arms_of(assignment: str) -> str:

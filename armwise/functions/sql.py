@@ -17,7 +17,7 @@ def named(**by_column: str) -> list[Column]:
 
 
 def identifier(name: str) -> str:
-    """A reference to the column with exactly that name, whatever characters it has."""
+    """The column with exactly that name, whatever characters it has."""
     return f"`{name.replace('`', '``')}`"
 
 

@@ -59,17 +59,15 @@ def arm_changes(users: DataFrame, experiments: DataFrame) -> DataFrame:
     """Per experiment, the users who stayed, switched arm, lacked the flag at times, or always."""
     has_switched = "array_min(own) < array_max(own)"
     classes = named(
-        n_seen="sum(count)",
-        n_stable=total("count", f"NOT {has_switched} AND size(own) = size(assignments)"),
-        n_switched=total("count", has_switched),
-        n_partly_assigned=total("count", f"NOT {has_switched} AND size(own) < size(assignments)"),
+        n_seen="count(*)",
+        n_stable=f"count_if(NOT {has_switched} AND size(own) = size(assignments))",
+        n_switched=f"count_if({has_switched})",
+        n_partly_assigned=f"count_if(NOT {has_switched} AND size(own) < size(assignments))",
     )
     # The null name is appended for every user, so its row counts them all.
     names = "array_append(array_distinct(seen.experiment), NULL)"
     counts = materialize(
-        users.groupBy("assignments")
-        .count()
-        .selectExpr("*", f"{arms_in_any('assignments')} AS seen")
+        users.selectExpr("*", f"{arms_in_any('assignments')} AS seen")
         .selectExpr("*", f"explode({names}) AS experiment")
         .selectExpr("*", "filter(seen, entry -> entry.experiment = experiment).arm AS own")
         .groupBy("experiment")

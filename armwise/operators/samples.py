@@ -11,7 +11,7 @@ from armwise.operators.inference import with_required_size
 from armwise.operators.metrics import GROUP, Metric
 from armwise.operators.resampling import Statistic, resample
 from armwise.operators.values import RankedValues, count_values, rank_values, summarize
-from armwise.scratch import lookup_table, materialize
+from armwise.scratch import can_broadcast, materialize
 from armwise.settings import Settings
 
 
@@ -40,11 +40,16 @@ class Samples:
     @cached_property
     def summary(self) -> DataFrame:
         """One row per experiment and metric with users: ``summarize``, and the required size."""
-        return lookup_table(with_required_size(summarize(self.values), self.metrics, self.settings))
+        return materialize(with_required_size(summarize(self.values), self.metrics, self.settings))
 
     def summary_with(self, *statistics: Statistic) -> DataFrame:
         """The rows of ``summary`` that can be resampled, beside their ``replicates``."""
-        return self.replicates(*statistics).join(self.summary, GROUP)
+        return self.join_per_group(self.replicates(*statistics), self.summary)
+
+    def join_per_group(self, rows: DataFrame, facts: DataFrame) -> DataFrame:
+        """Join rows to ``facts`` that have at most one row for each row of ``summary``."""
+        is_small = can_broadcast(self.values.size) or can_broadcast(self.summary.count())
+        return rows.join(facts.hint("broadcast") if is_small else facts, GROUP)
 
     def prepare(self, *statistics: Statistic) -> None:
         """Compute ``summary`` and, in one pass beside it, the replicates of all ``statistics``."""

@@ -159,7 +159,7 @@ def _moments_of_bootstrap_means(samples: Samples) -> DataFrame:
     """Summary rows whose observations are bootstrap means, as many as users are required."""
     usual, most = samples.settings.resamples, samples.settings.max_resamples
     short = samples.summary.selectExpr(*GROUP, f"least(nvl(required_n, 0), {most}) AS wanted")
-    rows = samples.values.rows.join(short.where(f"wanted > {usual}"), GROUP)
+    rows = samples.join_per_group(samples.values.rows, short.where(f"wanted > {usual}"))
     values = replace(samples.values, rows=rows)
     further = resample(values, [BOOTSTRAP_MEANS], samples.settings.seed, "wanted", first=usual + 1)
 

@@ -36,11 +36,9 @@ def daily_reach_sketches(assigned: DataFrame) -> DataFrame:
     """
     return (
         assigned.where("user_id IS NOT NULL")
-        .groupBy("user_id", "file_name", "file_date", "assignment")
-        .count()
         .selectExpr("*", f"inline({arms_of('assignment')})")
         .groupBy("file_date", "experiment", "arm")
-        .agg(*named(n_snapshots="sum(count)", users=_USERS))
+        .agg(*named(n_snapshots="count(*)", users=_USERS))
     )
 
 

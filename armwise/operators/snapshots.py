@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from armwise.functions.flags import experiments_of, is_enrolled, parse_assignment, parse_flags
+from armwise.functions.flags import encoded_names, is_enrolled, parse_assignment, parse_flags
 from armwise.functions.sql import formulas, identifier, named, quoted
 from armwise.operators.ordering import first_per
 from armwise.operators.widening import widen
@@ -69,30 +69,20 @@ def profile_flag_columns(wide: DataFrame, columns: dict[str, str]) -> DataFrame:
 
 def discover_experiments(assigned: DataFrame) -> DataFrame:
     """Every experiment that any snapshot names, with how often and when."""
+    sightings = named(
+        n_snapshots="count(*)",
+        n_files="count(DISTINCT file_name)",
+        first_date="min(file_date)",
+        last_date="max(file_date)",
+    )
     return (
-        assigned.groupBy("assignment", "file_name", "file_date")
-        .count()
-        .selectExpr("*", f"explode({experiments_of('assignment')}) AS experiment")
+        assigned.selectExpr("*", f"explode({encoded_names('assignment')}) AS experiment")
         .groupBy("experiment")
-        .agg(
-            *named(
-                n_snapshots="sum(count)",
-                n_files="count(DISTINCT file_name)",
-                first_date="min(file_date)",
-                last_date="max(file_date)",
-            )
-        )
+        .agg(*sightings)
+        .withColumns(formulas(experiment="url_decode(experiment)"))
     )
 
 
-def experiment_names(assigned: DataFrame) -> DataFrame:
-    """Only the names of ``discover_experiments``, which take less work."""
-    # Without their marks, the assignments of most users are equal.
-    unmarked = "replace(replace(assignment, '=0,', '=,'), '=1,', '=,') AS assignment"
-    names = f"explode({experiments_of('assignment')}) AS experiment"
-    return assigned.selectExpr(unmarked).distinct().selectExpr(names).distinct()
-
-
 def enrolled_snapshots(assigned: DataFrame) -> DataFrame:
     """The snapshots that have a user and put that user in an arm of some experiment."""
     return assigned.where(f"user_id IS NOT NULL AND {is_enrolled('assignment')}")

@@ -27,7 +27,7 @@ from armwise.operators.stacking import stack
 from armwise.plans.loading import ACTIVITY_COLUMNS
 from armwise.scratch import materialize
 from armwise.settings import CLASSIC, Settings
-from armwise.sources.store import Commit, Selection, Store, matching
+from armwise.sources.store import Commit, Store, Transform, matching
 from armwise.sources.tables import Inputs, Tables
 
 
@@ -62,7 +62,7 @@ def load_new_files(
     with store.commit() as commit:
         concurrently(
             store.spark,
-            lambda: commit.append("loaded_files", files),
+            lambda: commit.append("loaded_files", files, rollup=lambda rows: rows),
             lambda: update_metrics(commit, Tables(enrolled, messages, payments), settings, metrics),
         )
     return True
@@ -80,6 +80,16 @@ def update_snapshots(commit: Commit, enrolled: DataFrame) -> DataFrame:
     return commit.amend("latest_snapshots", rivals, _together_with(enrolled, latest_snapshots))
 
 
+def update_messages(commit: Commit, messages: DataFrame) -> DataFrame:
+    """Add the new messages' daily sums to ``message_days``, and return those sums."""
+
+    def one_row_per_day(sums: DataFrame) -> DataFrame:
+        totals = named(message_rows="sum(message_rows)", messages_count="sum(messages_count)")
+        return sums.groupBy(USER_DAY).agg(*totals)
+
+    return commit.append("message_days", activity.daily_messages(messages), rollup=one_row_per_day)
+
+
 def update_ledger(commit: Commit, payments: DataFrame, settings: Settings) -> DataFrame:
     """Take new payment events into the ``ledger``, and return the changes.
 
@@ -89,7 +99,7 @@ def update_ledger(commit: Commit, payments: DataFrame, settings: Settings) -> Da
     rivals = matching(payments, "insert_id")
     moved = commit.amend("unique_payments", rivals, _together_with(payments, dedup_payments))
 
-    def slots(first: int, last: int) -> Selection:
+    def slots(first: int, last: int) -> Transform:
         shifted = moved.selectExpr("*", f"explode(sequence({first}, {last})) AS shift")
         select = matching(shifted, time_slot(settings, "shift"))
         return lambda rows: select(rows.selectExpr("*", "0 AS shift")).drop("shift")
@@ -142,13 +152,13 @@ def _absorb(commit: Commit, new: Inputs, settings: Settings) -> DataFrame:
     changes = concurrently(
         commit.spark,
         lambda: update_snapshots(commit, new.snapshots),
-        lambda: commit.append("message_days", activity.daily_messages(new.messages)),
+        lambda: update_messages(commit, new.messages),
         lambda: update_ledger(commit, new.payments, settings),
     )
     return stack(*(rows.select(USER_DAY) for rows in changes))
 
 
-def _stored_days(commit: Commit, only: Selection, settings: Settings) -> DataFrame:
+def _stored_days(commit: Commit, only: Transform, settings: Settings) -> DataFrame:
     totals = activity.day_totals(
         commit.read("latest_snapshots", only),
         commit.read("message_days", only),

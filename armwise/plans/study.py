@@ -65,7 +65,7 @@ class Study:
         longer than storing all parsed snapshots would, and needs no space.
         """
         if self._chosen is None:
-            return snapshots.experiment_names(self.assigned)
+            return snapshots.discover_experiments(self.assigned).select("experiment")
         one_row = self.inputs.snapshots.sparkSession.range(1)
         return one_row.selectExpr(f"explode({self._chosen}) AS experiment")
 

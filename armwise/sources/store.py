@@ -23,10 +23,10 @@ from armwise.functions.sql import identifier, named
 from armwise.scratch import can_broadcast
 from armwise.sources.files import Location
 
-# An amended table is rewritten as one part when it has more than this many.
-MAX_AMENDMENTS = 16
+# A table that every batch reads is rewritten as one part when it has more than this many.
+MAX_PARTS = 16
 
-Selection = Callable[[DataFrame], DataFrame]
+Transform = Callable[[DataFrame], DataFrame]
 
 
 class Version:
@@ -37,7 +37,7 @@ class Version:
         self.root = root
         self.tables = tables
 
-    def read(self, table: str, only: Selection | None = None) -> DataFrame:
+    def read(self, table: str, only: Transform | None = None) -> DataFrame:
         """A table's rows. ``only`` is applied first, so that other rows are not shuffled."""
         if table not in self.tables:
             raise KeyError(f"{self.root} has no table {table}")
@@ -82,12 +82,19 @@ class Commit(Version):
         """``replace`` several independent tables at the same time."""
         concurrently(self.spark, *(partial(self.replace, *item) for item in tables.items()))
 
-    def append(self, table: str, rows: DataFrame, by: str | None = None) -> DataFrame:
-        """Add ``rows`` to the table, and read them back."""
+    def append(
+        self, table: str, rows: DataFrame, by: str | None = None, rollup: Transform | None = None
+    ) -> DataFrame:
+        """Add ``rows`` to the table, and read them back.
+
+        Given a ``rollup``, the earlier rows are replaced by its result when they have many parts.
+        """
+        if rollup and len(self._parts(table)) > MAX_PARTS:
+            self.replace(table, rollup(self.read(table)), by)
         return self._write(table, rows, kept=self._parts(table), by=by)
 
     def amend(
-        self, table: str, scope: Selection, revise: Callable[[DataFrame | None], DataFrame]
+        self, table: str, scope: Transform, revise: Callable[[DataFrame | None], DataFrame]
     ) -> DataFrame:
         """Insert, update and delete within ``scope``, and return the rows that came and went.
 
@@ -96,7 +103,7 @@ class Commit(Version):
         """
         if table not in self.tables:
             return self._write(table, _signed(revise(None), 1), [], amended=True)
-        if len(self._parts(table)) > MAX_AMENDMENTS:
+        if len(self._parts(table)) > MAX_PARTS:
             self._write(table, _signed(self.read(table), 1), [], amended=True)
         old = self.read(table, scope)
         changes = _net(_signed(revise(old), 1).unionByName(_signed(old, -1)))
@@ -171,7 +178,7 @@ class Store:
         return json.loads(self._manifest_file(number).read_text())
 
 
-def matching(keys: DataFrame, key: str, clustered_by: str | None = None) -> Selection:
+def matching(keys: DataFrame, key: str, clustered_by: str | None = None) -> Transform:
     """Select the rows whose ``key`` also occurs in ``keys``, which should be materialized.
 
     Nulls match each other. The keys are broadcast if a count shows that they are few. Where

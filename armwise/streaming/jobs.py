@@ -101,8 +101,8 @@ def alert_on_arm_changes(
 ) -> StreamingQuery:
     """Keep ``alerts`` on the users whom any two snapshots put in both arms of an experiment.
 
-    Spark's state store holds one small row per experiment and user. Use its RocksDB provider
-    where those outgrow the executors' memory.
+    Spark's state store holds one small row per experiment and user. ``session_builder`` puts it
+    on disk, where it can outgrow the executors' memory.
     """
     sightings = named(
         n_snapshots_a="count_if(arm = 0)",

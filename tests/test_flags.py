@@ -8,7 +8,7 @@ import pytest
 
 from armwise.functions.flags import (
     arms_text,
-    experiments_of,
+    encoded_names,
     is_enrolled,
     parse_assignment,
     parse_flags,
@@ -70,7 +70,7 @@ def test_both_parsers_agree_with_a_strict_json_reader(spark, prefix):
     )
     decoded = parsed.selectExpr(
         "*",
-        f"{experiments_of('short')} AS experiments",
+        f"transform({encoded_names('short')}, name -> url_decode(name)) AS experiments",
         f"{arms_text('short')} AS arms",
         f"{is_enrolled('short')} AS enrolled",
     )

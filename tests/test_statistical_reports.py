@@ -202,7 +202,6 @@ def test_reach_sketches_combine_and_ignore_repeats(spark):
     seen = spark.range(90_000).selectExpr(
         "if(id = 0, NULL, id - id DIV 30000 * 10000) AS user_id",
         "date'2024-02-12' + int(id DIV 30000) AS file_date",
-        "'file' AS file_name",
         "'exp_a=1,exp_b=,' AS assignment",
     )
     daily = sketches.daily_reach_sketches(seen)

@@ -50,10 +50,18 @@ def test_appending_by_date_keeps_columns_and_allows_empty_batches(spark, store):
     assert_same_rows(store.read("table"), rows)
 
 
+def test_appended_rows_are_rolled_up_once_they_have_many_parts(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 2)
+    for _ in range(4):
+        with store.commit() as commit:
+            commit.append("sums", spark.range(3), rollup=lambda rows: rows.selectExpr("sum(id) id"))
+    assert_same_rows(store.read("sums"), [(9,), (0,), (1,), (2,)])
+
+
 @pytest.mark.parametrize("is_large", [False, True])
 def test_amendments_insert_update_and_delete(spark, store, monkeypatch, is_large):
     if is_large:
-        monkeypatch.setattr(store_module, "MAX_AMENDMENTS", 1)
+        monkeypatch.setattr(store_module, "MAX_PARTS", 1)
         monkeypatch.setattr(scratch, "BROADCAST_ROWS", 0)
 
     def amend(keys, rows):
