@@ -113,7 +113,7 @@ def _fit_lasso(cells: DataFrame) -> PipelineModel:
         weightCol="count",
         regParam=math.sqrt(payers * (users - payers) / users**3),
         elasticNetParam=1.0,
-        tol=1e-4,
+        maxIter=30,
     )
     return Pipeline(stages=[hashing, regression]).fit(cells.coalesce(size // _CELLS_PER_TASK + 1))
 

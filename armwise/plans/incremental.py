@@ -30,6 +30,8 @@ from armwise.settings import CLASSIC, Settings
 from armwise.sources.store import Commit, Store, Transform, matching
 from armwise.sources.tables import Inputs, Tables
 
+ENROLLED_COLUMNS = [*SNAPSHOT_KEY, "file_date", "line_no", "ts", "assignment"]
+
 
 def load_new_files(
     inputs: Inputs,
@@ -46,10 +48,10 @@ def load_new_files(
     offered = [rows.selectExpr("*", f"'{name}' AS dataset") for name, rows in datasets.items()]
     identity = ["dataset", "file_name", "file_date"]
     files = stack(*(rows.select(identity) for rows in offered)).distinct()
-    if "loaded_files" in (stored := store.current()).tables:
-        files = files.join(stored.read("loaded_files"), identity, "left_anti")
+    if has_run_before := "loaded_files" in store.current().tables:
+        files = files.join(store.read("loaded_files"), identity, "left_anti")
     files = materialize(files)
-    if stored.tables and files.isEmpty():
+    if has_run_before and files.isEmpty():
         return False
 
     only_new = matching(files, "(dataset, file_name, file_date)", clustered_by="file_date")
@@ -59,7 +61,7 @@ def load_new_files(
         lambda: materialize(prepare_snapshots(snapshots, settings)),
         lambda: materialize(payments),
     )
-    with store.commit() as commit:
+    with store.commit(recipe=recipe("user metrics", settings, metrics)) as commit:
         concurrently(
             store.spark,
             lambda: commit.append("loaded_files", files, rollup=lambda rows: rows),
@@ -68,10 +70,20 @@ def load_new_files(
     return True
 
 
+def recipe(job: str, settings: Settings, metrics: Sequence[Metric] = ()) -> str:
+    """Describes all choices that shape a job's stored rows, which must not change between runs."""
+    choices = [
+        "corrected rules" if settings.corrected else "classic rules",
+        f"payment gap {settings.payment_gap_ms} ms",
+        f"prefix {settings.experiment_prefix!r}",
+        *(f"{metric.name} = {metric.value}" for metric in metrics),
+    ]
+    return f"{job} ({'; '.join(choices)})"
+
+
 def prepare_snapshots(snapshots: DataFrame, settings: Settings) -> DataFrame:
     """The enrolled snapshots in the form that the updates below expect. Streams can use it too."""
-    enrolled = enrolled_snapshots(with_assignment(snapshots, settings))
-    return enrolled.select(*SNAPSHOT_KEY, "file_date", "line_no", "ts", "assignment")
+    return enrolled_snapshots(with_assignment(snapshots, settings)).select(ENROLLED_COLUMNS)
 
 
 def update_snapshots(commit: Commit, enrolled: DataFrame) -> DataFrame:

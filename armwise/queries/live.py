@@ -1,4 +1,4 @@
-"""Fill the stores of the incremental and streaming jobs from history, and give their tables."""
+"""Run history through the incremental and streaming jobs, and give the tables that they keep."""
 
 from datetime import date
 

@@ -148,19 +148,31 @@ class Store:
         """A table of the current version."""
         return self.current().read(table)
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether a stream has already committed that batch."""
-        return batch_id <= self._manifest()["batch_id"]
+    def last_batch(self) -> int:
+        """The number of the last batch that a stream committed, or -1."""
+        return self._manifest()["batch_id"]
 
     @contextmanager
-    def commit(self, batch_id: int = -1) -> Iterator[Commit]:
-        """Publish everything that the block writes, unless it raises."""
+    def commit(self, batch_id: int = -1, recipe: str = "") -> Iterator[Commit]:
+        """Publish everything that the block writes, unless it raises.
+
+        A job that builds on what is stored describes itself in ``recipe``.
+
+        Raises:
+            ValueError: The store was built by another recipe, whose rows would not add up.
+        """
         last = self._manifest()
+        if recipe and last["recipe"] not in ("", recipe):
+            raise ValueError(f"{self.root} holds {last['recipe']}, not {recipe}; use a new store")
         commit = Commit(self.spark, self.root, last["tables"])
         yield commit
-        number, batch_id = last["number"] + 1, max(batch_id, last["batch_id"])
-        manifest = json.dumps({"number": number, "batch_id": batch_id, "tables": commit.tables})
-        self._manifest_file(number).create_text(manifest)
+        manifest = {
+            "number": last["number"] + 1,
+            "batch_id": max(batch_id, last["batch_id"]),
+            "recipe": recipe or last["recipe"],
+            "tables": commit.tables,
+        }
+        self._manifest_file(manifest["number"]).create_text(json.dumps(manifest))
 
     def _manifest_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.root}/_commits/{number:012d}.json")
@@ -174,7 +186,7 @@ class Store:
             else:
                 step //= 2
         if number == 0:
-            return {"number": 0, "batch_id": -1, "tables": {}}
+            return {"number": 0, "batch_id": -1, "recipe": "", "tables": {}}
         return json.loads(self._manifest_file(number).read_text())
 
 

@@ -7,6 +7,7 @@ from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from armwise.operators.stacking import stack
 from armwise.sources.files import Location
@@ -96,5 +97,10 @@ class StreamingTables(ParquetTables):
 
     def read(self, table: str) -> DataFrame:
         """A table as a stream."""
-        reader = self.spark.readStream.schema(SCHEMAS[table])
+        reader = file_stream(self.spark).schema(SCHEMAS[table])
         return reader.parquet(self.path(table), recursiveFileLookup=True)
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips those a week behind the newest."""
+    return spark.readStream.option("maxFileAge", "100000d")

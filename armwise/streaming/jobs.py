@@ -18,13 +18,17 @@ from armwise.concurrency import concurrently
 from armwise.functions.flags import arms_of
 from armwise.functions.sql import named
 from armwise.operators.metrics import STANDARD_METRICS, Metric
+from armwise.operators.payments import PAYMENT_COLUMNS
 from armwise.operators.stacking import stack
 from armwise.plans import incremental
+from armwise.plans.incremental import ENROLLED_COLUMNS, recipe
 from armwise.scratch import materialize
 from armwise.settings import CORRECTED, Settings
 from armwise.sources.exports import parse_lines, read_lines
 from armwise.sources.store import Commit, Store, matching
-from armwise.sources.tables import Inputs, Tables
+from armwise.sources.tables import Inputs, Tables, file_stream
+
+_MERGED_COLUMNS = [ENROLLED_COLUMNS, ["user_id", "file_date", "messages_count"], PAYMENT_COLUMNS]
 
 
 def watch_export_folder(folder: str, store: Store, every: str | None = None) -> StreamingQuery:
@@ -44,7 +48,8 @@ def watch_export_folder(folder: str, store: Store, every: str | None = None) ->
             partial(commit.append, "quarantine", exports.quarantine),
         )
 
-    return _start(read_lines(store.spark, store.spark.readStream, folder), store, load, every)
+    arriving = read_lines(store.spark, file_stream(store.spark), folder)
+    return _start(arriving, store, "typed exports", load, every)
 
 
 def track_latest_snapshots(
@@ -55,7 +60,8 @@ def track_latest_snapshots(
     def update(commit: Commit, enrolled: DataFrame) -> None:
         incremental.update_snapshots(commit, materialize(enrolled))
 
-    return _start(incremental.prepare_snapshots(streams.snapshots, settings), store, update, every)
+    arriving = incremental.prepare_snapshots(streams.snapshots, settings)
+    return _start(arriving, store, recipe("latest snapshots", settings), update, every)
 
 
 def track_payments(
@@ -66,7 +72,7 @@ def track_payments(
     def update(commit: Commit, payments: DataFrame) -> None:
         incremental.update_ledger(commit, materialize(payments), settings)
 
-    return _start(streams.payments, store, update, every)
+    return _start(streams.payments, store, recipe("a ledger", settings), update, every)
 
 
 def track_activity(
@@ -74,10 +80,10 @@ def track_activity(
 ) -> StreamingQuery:
     """Keep the ``activity`` of every enrolled user and day, whichever stream runs ahead."""
 
-    def update(commit: Commit, new: Inputs) -> None:
-        incremental.update_activity(commit, new, settings)
+    def update(commit: Commit, batch: DataFrame) -> None:
+        incremental.update_activity(commit, _split(batch), settings)
 
-    return _start_merged(streams, store, settings, update, every)
+    return _start(_merged(streams, settings), store, recipe("activity", settings), update, every)
 
 
 def track_scoreboard(
@@ -89,11 +95,12 @@ def track_scoreboard(
 ) -> StreamingQuery:
     """Publish a ``scoreboard`` of every arm's size, mean and spread after each batch."""
 
-    def update(commit: Commit, new: Inputs) -> None:
-        changes = incremental.update_metrics(commit, new, settings, metrics)
+    def update(commit: Commit, batch: DataFrame) -> None:
+        changes = incremental.update_metrics(commit, _split(batch), settings, metrics)
         incremental.update_scoreboard(commit, changes)
 
-    return _start_merged(streams, store, settings, update, every)
+    described = recipe("a scoreboard", settings, metrics)
+    return _start(_merged(streams, settings), store, described, update, every)
 
 
 def alert_on_arm_changes(
@@ -122,39 +129,39 @@ def alert_on_arm_changes(
         changed = materialize(changed)
         commit.amend("alerts", matching(changed, "(experiment, user_id)"), lambda _: changed)
 
-    return _start(alerts, store, update, every)
+    return _start(alerts, store, recipe("alerts", settings), update, every)
 
 
-def _start_merged(
-    streams: Inputs,
-    store: Store,
-    settings: Settings,
-    update: Callable[[Commit, Inputs], None],
-    every: str | None,
-) -> StreamingQuery:
-    """Run the three streams as one, so that they share their batches and their progress."""
+def _merged(streams: Inputs, settings: Settings) -> DataFrame:
+    """The three streams as one, so that they share their batches and their progress."""
     enrolled = incremental.prepare_snapshots(streams.snapshots, settings)
-    sources = list(enumerate([enrolled, streams.messages, streams.payments]))
+    sources = enumerate([enrolled, streams.messages, streams.payments])
+    return stack(*(rows.selectExpr(*_MERGED_COLUMNS[n], f"{n} AS source") for n, rows in sources))
 
-    def split(commit: Commit, batch: DataFrame) -> None:
-        batch = materialize(batch)
-        tables = (batch.where(f"source = {n}").select(rows.columns) for n, rows in sources)
-        update(commit, Tables(*tables))
 
-    merged = stack(*(rows.selectExpr("*", f"{n} AS source") for n, rows in sources))
-    return _start(merged, store, split, every)
+def _split(batch: DataFrame) -> Tables:
+    """A batch of the merged stream as its three tables."""
+    batch, sources = materialize(batch), enumerate(_MERGED_COLUMNS)
+    return Tables(*(batch.where(f"source = {n}").select(columns) for n, columns in sources))
 
 
 def _start(
-    rows: DataFrame, store: Store, update: Callable[[Commit, DataFrame], None], every: str | None
+    rows: DataFrame,
+    store: Store,
+    described: str,
+    update: Callable[[Commit, DataFrame], None],
+    every: str | None,
 ) -> StreamingQuery:
     def commit_once(batch: DataFrame, batch_id: int) -> None:
-        if store.has_batch(batch_id):
+        committed = store.last_batch()
+        if batch_id == committed + 1:
+            with store.commit(batch_id, described) as commit:
+                update(commit, batch)
+        elif batch_id == committed:
             # The batch must still be run, so that Spark's own state catches up with the store.
             batch.write.format("noop").mode("append").save()
-            return
-        with store.commit(batch_id) as commit:
-            update(commit, batch)
+        else:
+            raise RuntimeError(f"{store.root} is at batch {committed}, its stream at {batch_id}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

@@ -1,4 +1,4 @@
-"""Run stored history through a streaming job, to fill its store or to check it against batch.
+"""Run stored history through a streaming job, to see what it makes of those rows.
 
 History arrives in several deliveries, out of order. After each, the job is started from its saved
 progress, takes what is new and stops. An empty file comes first, so that the job's tables exist
@@ -29,6 +29,7 @@ def replay_tables(
     deliveries: int = 3,
 ) -> None:
     """Feed every row of the named tables to ``job``."""
+    _require_unused(store)
     spark = history.spark
     holding = scratch_folder(spark, "holding")
     landing = StreamingTables(spark, scratch_folder(spark, "landing"))
@@ -57,6 +58,7 @@ def replay_archive(
     deliveries: int = 3,
 ) -> None:
     """Let every file of an archived export folder arrive in a folder that ``job`` watches."""
+    _require_unused(store)
     archive = LineArchive(lines)
     landing = scratch_folder(lines.sparkSession, "landing")
     Location(lines.sparkSession, f"{landing}/empty").create_text("")
@@ -64,3 +66,8 @@ def replay_archive(
     for delivery in range(deliveries):
         archive.deliver(shuffled[delivery::deliveries], landing)
         job(landing, store).awaitTermination()
+
+
+def _require_unused(store: Store) -> None:
+    if store.last_batch() >= 0:
+        raise ValueError(f"a stream has already written to {store.root}; rows would count twice")
