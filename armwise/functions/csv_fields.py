@@ -2,8 +2,9 @@
 
 from armwise.functions.sql import quoted
 
-_FIELD = quoted(r',((?:"(?:[^"]++|"")*+"?)?[^,]*+)')
-_QUOTED_PART = quoted(r'\A"((?:[^"]++|"")*+)"?')
+_INSIDE_QUOTES = '[^"]*(?:""[^"]*)*+'
+_FIELD = quoted(f',((?:"{_INSIDE_QUOTES}"?)?[^,]*)')
+_QUOTED_PART = quoted(rf'\A"({_INSIDE_QUOTES})"?')
 
 # The accepted spellings of a date, a time, a price and a count.
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -23,7 +24,9 @@ def unquote(field: str) -> str:
     return f"""CASE
         WHEN {field} IN ('', '"', '""') THEN NULL
         WHEN NOT startswith({field}, '"') THEN {field}
-        ELSE replace(regexp_replace({field}, {_QUOTED_PART}, '$1'), '""', '"')
+        WHEN NOT contains({field}, '""') THEN regexp_replace({field}, {_QUOTED_PART}, '$1')
+        ELSE replace(regexp_extract({field}, {_QUOTED_PART}), '""', '"')
+            || regexp_replace({field}, {_QUOTED_PART}, '')
     END"""
 
 

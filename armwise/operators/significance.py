@@ -30,7 +30,7 @@ DECISION = ["decision", "direction", "reason_code"]
 RESULT_COLUMNS = [*GROUP, "test_name", "n_a", "n_b", *EVIDENCE, *DECISION, "reason"]
 
 # Means that differ by less than this count as equal.
-_NOISE = "magnitude * 1e-13"
+_NOISE = "magnitude * 1e-14"
 
 
 @dataclass(frozen=True)

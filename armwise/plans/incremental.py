@@ -54,7 +54,7 @@ def load_new_files(
     if has_run_before and files.isEmpty():
         return False
 
-    only_new = matching(files, "(dataset, file_name, file_date)", clustered_by="file_date")
+    only_new = matching(files, *identity, clustered_by="file_date")
     snapshots, messages, payments = map(only_new, offered)
     enrolled, payments = concurrently(
         store.spark,
@@ -88,7 +88,7 @@ def prepare_snapshots(snapshots: DataFrame, settings: Settings) -> DataFrame:
 
 def update_snapshots(commit: Commit, enrolled: DataFrame) -> DataFrame:
     """Let new snapshots compete with the stored ``latest_snapshots``, and return the changes."""
-    rivals = matching(enrolled, "(user_id, file_name)", clustered_by="file_name")
+    rivals = matching(enrolled, *SNAPSHOT_KEY, clustered_by="file_name")
     return commit.amend("latest_snapshots", rivals, _together_with(enrolled, latest_snapshots))
 
 
@@ -128,7 +128,7 @@ def update_ledger(commit: Commit, payments: DataFrame, settings: Settings) -> Da
 
 def update_activity(commit: Commit, new: Inputs, settings: Settings) -> DataFrame:
     """Update the ``activity`` of each user-day that the new rows touch, and return the changes."""
-    touched = matching(_absorb(commit, new, settings), "(user_id, file_date)", "file_date")
+    touched = matching(_absorb(commit, new, settings), *USER_DAY, clustered_by="file_date")
     days = _stored_days(commit, touched, settings)
     return commit.amend("activity", touched, lambda _: days.select(ACTIVITY_COLUMNS))
 

@@ -190,8 +190,8 @@ class Store:
         return json.loads(self._manifest_file(number).read_text())
 
 
-def matching(keys: DataFrame, key: str, clustered_by: str | None = None) -> Transform:
-    """Select the rows whose ``key`` also occurs in ``keys``, which should be materialized.
+def matching(keys: DataFrame, *on: str, clustered_by: str | None = None) -> Transform:
+    """Select the rows that agree ``on`` some formulas with a row of the materialized ``keys``.
 
     Nulls match each other. The keys are broadcast if a count shows that they are few. Where
     batches follow a column, as they do the date, name it as ``clustered_by``: Parquet then skips
@@ -207,9 +207,10 @@ def matching(keys: DataFrame, key: str, clustered_by: str | None = None) -> Tran
         size, low, high = profile()
         if clustered_by:
             rows = rows.where(F.col(clustered_by).between(low, high))
-        wanted = keys.selectExpr(f"{key} AS _key")
+        wanted = keys.selectExpr(*(f"{key} AS _key_{n}" for n, key in enumerate(on)))
         wanted = F.broadcast(wanted) if can_broadcast(size) else wanted.distinct()
-        return rows.join(wanted, F.expr(f"{key} <=> _key"), "left_semi")
+        agrees = " AND ".join(f"{key} <=> _key_{n}" for n, key in enumerate(on))
+        return rows.join(wanted, F.expr(agrees), "left_semi")
 
     return select
 

@@ -127,7 +127,7 @@ def alert_on_arm_changes(
 
     def update(commit: Commit, changed: DataFrame) -> None:
         changed = materialize(changed)
-        commit.amend("alerts", matching(changed, "(experiment, user_id)"), lambda _: changed)
+        commit.amend("alerts", matching(changed, "user_id", "experiment"), lambda _: changed)
 
     return _start(alerts, store, recipe("alerts", settings), update, every)
 

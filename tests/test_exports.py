@@ -5,11 +5,13 @@ import re
 from collections import defaultdict
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from armwise.functions.csv_fields import split_line, unquote
 from armwise.queries import exports, live
 from armwise.sources.exports import REQUIRED_COLUMNS, catalogue_folder, read_folder
 from armwise.sources.line_archive import restore_folder
@@ -34,6 +36,7 @@ ODD_FILES = {
         ',"closed"then more',
         ",\x00,carriage\rreturn",
         ",",
+        ',"' + 'a"",' * 20_000 + '"',
     ],
     "payments_all_2024-02-12_x_y.csv": [
         "price_usd,ts,user_id,insert_id",
@@ -128,6 +131,13 @@ def archived_files(data_dir):
     }
 
 
+def test_any_line_is_split_as_by_the_csv_module(spark):
+    lines = ["".join(letters) for size in range(1, 8) for letters in product('a,"', repeat=size)]
+    fields = f"transform({split_line('line')}, field -> {unquote('field')})"
+    found = frame(spark, [(line,) for line in lines], "line string").selectExpr("line", fields)
+    assert_same_rows(found, [(line, [field or None for field in split(line)]) for line in lines])
+
+
 @pytest.mark.parametrize(("split_bytes", "line_end"), [(2**27, "\n"), (150, "\r\n")])
 def test_odd_files_are_read_alike_in_any_splits(spark, tmp_path, configure, split_bytes, line_end):
     configure("spark.sql.files.maxPartitionBytes", split_bytes)

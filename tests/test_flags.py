@@ -64,7 +64,8 @@ def random_text(chance):
 @pytest.mark.parametrize("prefix", ["exp", "exp_caf", "a:", ""])
 def test_both_parsers_agree_with_a_strict_json_reader(spark, prefix):
     chance = random.Random(prefix)
-    texts = [*BROKEN, "{}", " {} ", *(random_text(chance) for _ in range(4_000))]
+    many_keys = "{" + "".join(f"'key {n}': {n}, " for n in range(20_000)) + "'exp_a': 1}"
+    texts = [*BROKEN, "{}", " {} ", many_keys, *(random_text(chance) for _ in range(4_000))]
     parsed = frame(spark, [(text,) for text in texts], "text string").selectExpr(
         "text", f"{parse_flags('text')} AS flags", f"{parse_assignment('text', prefix)} AS short"
     )
