@@ -9,6 +9,7 @@ from typing import Any
 from armwise.plans.analysis import analyse_folder, export_figures
 from armwise.plans.loading import load_folder
 from armwise.plans.study import Study
+from armwise.queries.catalogue import REPORTS, purpose
 from armwise.session import session_builder
 from armwise.settings import Settings
 from armwise.sources.exports import read_folder
@@ -46,6 +47,10 @@ def main(argv: Sequence[str] | None = None) -> None:
             load_folder(args.folder, store, _settings(args), args.strict)
         case "watch":
             watch_export_folder(args.folder, store, args.every).awaitTermination()
+        case "report":
+            rows = REPORTS[args.name](store.spark, args.tables)
+            with store.commit() as commit:
+                commit.replace(args.name, rows).show()
     if args.command in ("analyse", "show"):
         for line in describe(store.current()):
             print(line)
@@ -84,10 +89,18 @@ def _parser() -> argparse.ArgumentParser:
     load = commands.add_parser("load", help="publish the cleaned activity table")
     watch = commands.add_parser("watch", help="load each export once, as it arrives")
     show = commands.add_parser("show", help="print the verdicts of a published analysis")
+    report = commands.add_parser(
+        "report",
+        help="publish a ready-made report over Parquet tables",
+        epilog="reports:\n" + "\n".join(f"  {name}\n      {purpose(name)}" for name in REPORTS),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
 
+    report.add_argument("name", choices=REPORTS, metavar="name", help="one of the reports below")
+    report.add_argument("tables", help="folder of the input tables")
     for command in (analyse, figures, load, watch):
         command.add_argument("folder", help="folder of daily CSV exports")
-    for command in (analyse, figures, load, watch, show):
+    for command in (analyse, figures, load, watch, show, report):
         command.add_argument("store", help="folder of the published tables")
     for command in (analyse, figures, load):
         command.add_argument("--strict", action="store_true", help="fail on an unloadable export")

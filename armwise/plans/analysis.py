@@ -1,5 +1,6 @@
 """Jobs that run a study's tests and publish the outcome. A failure publishes nothing."""
 
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -46,32 +47,35 @@ def analyse(study: Study, store: Store) -> None:
 
 
 def write_analysis(commit: Commit, study: Study, with_replicates: bool = False) -> None:
-    """Write ``test_results``, ``verdicts``, ``report``, ``underpowered`` and ``arm_changes``.
-
-    ``with_replicates`` adds the resample distributions behind the results, as ``replicates``.
-    """
+    """``write_results``, and the experiments that lost users as ``arm_changes``."""
     study.users, study.experiments = concurrently(
         commit.spark, lambda: materialize(study.users), lambda: materialize(study.experiments)
     )
 
-    def write_results() -> None:
-        results = commit.replace("test_results", study.results)
-        underpowered = results.where("reason_code = 'UNDERPOWERED'")
-        tables = {
-            "verdicts": decisions.verdicts(results, study.settings),
-            "report": decisions.report(results),
-            "underpowered": underpowered.select(*GROUP, "test_name", "n_a", "n_b", "required_n"),
-        }
-        if with_replicates:
-            statistics = statistics_of(study.tests) or [BOOTSTRAP_MEANS]
-            tables["replicates"] = by_replicate(study.samples.replicates(*statistics))
-        commit.replace_all(tables)
-
     def write_arm_changes() -> None:
         changes = audits.arm_changes(study.users, study.experiments)
         commit.replace("arm_changes", changes.where("n_switched + n_partly_assigned > 0"))
 
-    concurrently(commit.spark, write_results, write_arm_changes)
+    jobs = partial(write_results, commit, study, with_replicates), write_arm_changes
+    concurrently(commit.spark, *jobs)
+
+
+def write_results(commit: Commit, study: Study, with_replicates: bool = False) -> None:
+    """Write ``test_results``, ``verdicts``, their ``report`` and the ``underpowered`` tests.
+
+    ``with_replicates`` adds the resample distributions behind the results, as ``replicates``.
+    """
+    results = commit.replace("test_results", study.results)
+    underpowered = results.where("reason_code = 'UNDERPOWERED'")
+    tables = {
+        "verdicts": decisions.verdicts(results, study.settings),
+        "report": decisions.report(results),
+        "underpowered": underpowered.select(*GROUP, "test_name", "n_a", "n_b", "required_n"),
+    }
+    if with_replicates:
+        statistics = statistics_of(study.tests) or [BOOTSTRAP_MEANS]
+        tables["replicates"] = by_replicate(study.samples.replicates(*statistics))
+    commit.replace_all(tables)
 
 
 def export_figures(study: Study, store: Store) -> None:

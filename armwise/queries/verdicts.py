@@ -4,44 +4,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from armwise.operators.decisions import lowest_p_verdicts
 from armwise.operators.significance import RESULT_COLUMNS
-from armwise.plans.analysis import analyse
+from armwise.plans.analysis import analyse, write_results
 from armwise.plans.study import Study
 from armwise.queries.context import classic, corrected, open_store
+from armwise.sources.store import Store
 
 
 def run_experiments(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """The twelve results of each experiment under the classic rules."""
-    results = _published(spark, classic(spark, data_dir), output, "test_results")
-    return results.select(RESULT_COLUMNS)
+    return _analysed(classic(spark, data_dir), open_store(spark, output))
 
 
 def run_experiments_corrected(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """The twelve results of each experiment with sound statistics."""
-    results = _published(spark, corrected(spark, data_dir), output, "test_results")
-    return results.select(RESULT_COLUMNS)
+    return _analysed(corrected(spark, data_dir), open_store(spark, output))
 
 
 def experiment_verdict(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Reject, keep running or accept each experiment by its classic results."""
-    return _published(spark, classic(spark, data_dir), output, "verdicts")
+    return _concluded(classic(spark, data_dir), open_store(spark, output), "verdicts")
 
 
 def experiment_verdict_corrected(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """The verdict to act on: from the sound tests, with the effect of the accepted ones only."""
-    return _published(spark, corrected(spark, data_dir), output, "verdicts")
+    return _concluded(corrected(spark, data_dir), open_store(spark, output), "verdicts")
 
 
 def experiment_report(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """The evidence for each classic verdict, in reading order."""
-    return _published(spark, classic(spark, data_dir), output, "report")
+    return _concluded(classic(spark, data_dir), open_store(spark, output), "report")
 
 
 def lowest_p_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +48,12 @@ def lowest_p_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     return lowest_p_verdicts(corrected(spark, data_dir).results)
 
 
-def _published(spark: SparkSession, study: Study, output: str | None, table: str) -> DataFrame:
-    store = open_store(spark, output)
+def _analysed(study: Study, store: Store) -> DataFrame:
     analyse(study, store)
+    return store.read("test_results").select(RESULT_COLUMNS)
+
+
+def _concluded(study: Study, store: Store, table: str) -> DataFrame:
+    with store.commit() as commit:
+        write_results(commit, study)
     return store.read(table)

@@ -2,6 +2,8 @@
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,6 +12,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from armwise import Store
+from armwise.queries.catalogue import REPORTS
+from armwise.scratch import materialize
 from armwise.session import session_builder
 from armwise.sources.tables import SCHEMAS
 from tests.odd_rows import ODD_ROWS
@@ -52,6 +56,22 @@ def data_dir(spark: SparkSession, data_root: Path, tmp_path_factory: pytest.Temp
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def reports(spark: SparkSession, data_dir: str) -> Iterator:
+    """A function that gives the named reports, each computed once.
+
+    They run several at a time, since on so few rows each mostly waits for planning.
+    """
+
+    @cache
+    def start(name: str) -> Future:
+        return pool.submit(lambda: materialize(REPORTS[name](spark, data_dir)))
+
+    pool = ThreadPoolExecutor(6)
+    yield lambda *names: [running.result() for running in list(map(start, names))]
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Store:
     """An empty store."""

@@ -17,7 +17,7 @@ from armwise import (
     load_folder,
     read_folder,
 )
-from tests.support import assert_same_rows, keyed, records
+from tests.support import assert_same_rows, keyed, records, run_plain_sql
 
 # Made up for the test, including the price that cannot be read.
 FILES = {
@@ -109,6 +109,14 @@ def test_command_line_publishes_and_prints_the_analysis(folder, store, capsys):
     }
 
 
+def test_command_line_lists_and_publishes_reports(data_dir, store, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["report", "--help"])
+    assert "dedup_payments\n      The earliest event" in capsys.readouterr().out
+    cli.main(["report", "dedup_payments", data_dir, store.root])
+    assert_same_rows(store.read("dedup_payments"), run_plain_sql("dedup_payments", data_dir))
+
+
 def test_loading_again_replaces_the_activity(folder, store):
     load_folder(folder, store)
     assert store.read("activity").count() == 12

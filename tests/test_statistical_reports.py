@@ -8,7 +8,7 @@ import pytest
 
 from armwise.functions.power import critical_value
 from armwise.operators import selection, sketches
-from armwise.queries import comparisons, distributions, exploration, quality, verdicts
+from armwise.queries import comparisons, distributions, exploration, quality
 from tests import exact
 from tests.support import assert_same_rows, keyed, records, run_plain_sql
 
@@ -91,9 +91,8 @@ def test_detectable_effects(spark, data_dir, corrected):
         assert found[group]["relative_effect"] == relative
 
 
-def test_whole_corrected_grid(spark, data_dir, corrected):
-    results = verdicts.run_experiments_corrected(spark, data_dir)
-    results = keyed(results, "experiment", "metric", "test_name")
+def test_whole_corrected_grid(reports, data_dir, corrected):
+    results = keyed(*reports("run_experiments_corrected"), "experiment", "metric", "test_name")
     assert len(results) == 12 * run_plain_sql("discover_experiments", data_dir).num_rows
     for group, (a, b) in with_users(corrected, 2).items():
         ranks, welch = results[*group, "mannwhitney"], results[*group, "t_test"]
