@@ -57,7 +57,10 @@ class Stretch:
 
 
 class Resample:
-    """A block's share of same-size resamples, with replacement, of its whole population."""
+    """A block's share of same-size resamples, with replacement, of its whole population.
+
+    Call either ``sums`` or ``counts``, once. Both use up the same random draws.
+    """
 
     def __init__(self, stretch: Stretch) -> None:
         self.drawn_before, drawn = _share(stretch, stretch.population, _split_with_replacement)

@@ -61,6 +61,8 @@ def daily_arm_counts(days: DataFrame, experiments: DataFrame) -> DataFrame:
     """
     has_always = "size(filter(seen.experiment, other -> other = name)) = size(assignments)"
     always_flagged = f"filter(array_distinct(seen.experiment), name -> {has_always})"
+    # Users count for each arm that they saw, against the unassigned where they always had the
+    # flag, and once under a null experiment for the day's total.
     tallies = f"""concat(
         transform(array_distinct(seen), entry -> (entry.experiment, entry.arm, count)),
         transform({always_flagged}, name -> (name AS experiment, -1 AS arm, -count AS count)),

@@ -27,10 +27,12 @@ from armwise.settings import Settings
 # A cell of the summary holds at most one in this many of the values, and of the users.
 SUMMARY_CELLS = 50_000
 BLOCK_VALUES = 32_768
+# Each pass over the blocks cuts a bracket into this many pieces.
 _PIECES = 128
 _TARGETS = ("ci_lo", "lower_middle", "upper_middle", "ci_hi")
 _TARGET = [*GROUP, "target"]
 _SEARCH = [*_TARGET, "k", "low", "high"]
+# A bracket is closed when its ends are the same whole number, or as near as doubles allow.
 _IS_OPEN = "high - low > abs(high) * pow(2, -48)"
 _BRACKET_SCHEMA = (
     "experiment string, metric string, n_pairs bigint, target string, low double, high double, "
@@ -42,6 +44,7 @@ def hodges_lehmann_shift(values: RankedValues, settings: Settings) -> DataFrame:
     """The median of all differences, with the interval that matches the rank test."""
     in_blocks = formulas(value="rint(value * 1e6)", block=f"rank DIV {BLOCK_VALUES}")
     rows = values.rows.where(f"{SMALLER_ARM} > 0").withColumns(in_blocks)
+    # Six places, as in printed tables, so that the interval's ranks can be checked by hand.
     z = round(NormalDist().inv_cdf(1 - settings.alpha / 2), 6)
 
     def bracket(cells: pa.Table) -> pa.Table:
