@@ -26,8 +26,8 @@ SCHEMAS = {
     "export_lines": "file_path string, line_no bigint, line_text string",
 }
 
-# A Parquet table up to this many bytes may be a single row group, which only one task can scan.
-_SMALL = 128 * 2**20
+# A table up to this many bytes is scanned by only a few tasks.
+_SMALL = 32 * 2**20
 
 
 class Inputs(Protocol):
@@ -74,7 +74,7 @@ class ParquetTables:
         if rows.isStreaming or Location(self.spark, self.path("user_snapshots")).size() > _SMALL:
             return rows
         # Parsing costs far more than scanning, so it must not inherit a small scan's few tasks.
-        return rows.repartition(self.spark.sparkContext.defaultParallelism, "user_id", "file_name")
+        return rows.repartition(self.spark.sparkContext.defaultParallelism, "file_name", "line_no")
 
     @cached_property
     def messages(self) -> DataFrame:
