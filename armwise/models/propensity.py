@@ -25,6 +25,9 @@ HORIZON_DAYS = 7
 _THRESHOLDS = {"messages_count": (0, 2, 6, 14, 30), "n_payments": (0, 1), "price_usd": (0, 5, 20)}
 _CELLS_PER_TASK = 200_000
 _LEAST_SCORE = 1e-6
+_TOLERANCE = 1e-6
+# Fits meet the tolerance in a few dozen steps. One that takes this many is an error.
+_GIVE_UP_AFTER = 2_000
 
 
 def first_day_examples(days: DataFrame) -> DataFrame:
@@ -113,9 +116,13 @@ def _fit_lasso(cells: DataFrame) -> PipelineModel:
         weightCol="count",
         regParam=math.sqrt(payers * (users - payers) / users**3),
         elasticNetParam=1.0,
-        maxIter=30,
+        tol=_TOLERANCE,
+        maxIter=_GIVE_UP_AFTER,
     )
-    return Pipeline(stages=[hashing, regression]).fit(cells.coalesce(size // _CELLS_PER_TASK + 1))
+    model = Pipeline(stages=[hashing, regression]).fit(cells.coalesce(size // _CELLS_PER_TASK + 1))
+    if model.stages[-1].summary.totalIterations >= _GIVE_UP_AFTER:
+        raise RuntimeError(f"the propensity model did not converge in {_GIVE_UP_AFTER} steps")
+    return model
 
 
 def _traits() -> str:
