@@ -4,8 +4,6 @@ Columns that end in ``_a`` describe control (arm 0), and those in ``_b`` treatme
 Variances are sample variances: null below two users, and exactly 0 for equal values.
 """
 
-from collections.abc import Callable
-
 ARMS = {"a": 0, "b": 1}
 
 SMALLER_ARM = "least(n_a, n_b)"
@@ -22,32 +20,21 @@ def moments(value: str, label: str) -> dict[str, str]:
 
 
 def partial_moments(value: str) -> str:
-    """An aggregate that summarises values for ``merged_moments``.
+    """An aggregate that summarises values for ``pool_moments``.
 
     Jobs that count a user under many keys summarise first and repeat the summaries instead.
     """
-    squares = f"sum({value} * {value})"
-    return _part(f"count({value})", f"sum({value})", squares, f"min({value})", f"max({value})")
+    return _part(*(f"{name}({value})" for name in ("count", "sum", "var_pop", "min", "max")))
 
 
 def repeated(value: str, times: str) -> str:
     """The ``partial_moments`` of one value that occurs that many times, null if it never does."""
-    part = _part(times, f"{times} * {value}", f"{times} * {value} * {value}", value, value)
-    return f"if({times} > 0, {part}, NULL)"
-
-
-def merged_moments(part: str, label: str) -> dict[str, str]:
-    """The ``moments`` of all values behind the non-null ``partial_moments``."""
-    n = f"sum({part}.n)"
-    mean = f"sum({part}.total) / {n}"
-    spread = f"greatest(sum({part}.squares) / {n} - pow({mean}, 2), 0)"
-    return describe(label, f"nvl({n}, 0)", mean, spread, f"min({part}.low)", f"max({part}.high)")
+    return f"if({times} > 0, {_part(times, f'({times}) * {value}', '0D', value, value)}, NULL)"
 
 
-def per_arm(aggregates: Callable[[str, str], dict[str, str]], value: str) -> dict[str, str]:
-    """Apply ``moments`` or ``merged_moments`` to each arm, over rows with an ``arm`` column."""
-    a, b = (aggregates(f"if(arm = {arm}, {value}, NULL)", x) for x, arm in ARMS.items())
-    return a | b
+def by_arm(value: str) -> dict[str, str]:
+    """For each arm's label: the value in rows of that ``arm``, and null in the others."""
+    return {label: f"if(arm = {arm}, {value}, NULL)" for label, arm in ARMS.items()}
 
 
 def describe(label: str, n: str, mean: str, spread: str, low: str, high: str) -> dict[str, str]:
@@ -74,5 +61,5 @@ def repeatable_sum(term: str) -> str:
     return f"((sum(bigint({scaled})) + sum({fraction}) / {2**28}D) / {2**53}D)"
 
 
-def _part(n: str, total: str, squares: str, low: str, high: str) -> str:
-    return f"struct({n} AS n, {total} AS total, {squares} AS squares, {low} AS low, {high} AS high)"
+def _part(n: str, total: str, spread: str, low: str, high: str) -> str:
+    return f"struct({n} AS n, {total} AS total, {spread} AS spread, {low} AS low, {high} AS high)"

@@ -8,23 +8,17 @@ non-negative garrote). The model is a table, and one aggregation fits all experi
 
 from pyspark.sql import DataFrame
 
-from armwise.functions.moments import (
-    DELTA,
-    DELTA_VARIANCE,
-    SMALLER_ARM,
-    merged_moments,
-    partial_moments,
-    per_arm,
-)
+from armwise.functions.moments import ARMS, DELTA, by_arm, partial_moments
 from armwise.functions.sql import by_name, formulas, named, quoted, total
 from armwise.models.folds import fold_of_user
 from armwise.operators.cohorts import segment
-from armwise.scratch import lookup_table
+from armwise.operators.pooling import pool_moments
+from armwise.scratch import lookup_table, materialize
 
 FOLDS = 5
 MIN_ARM_USERS = 100
-# Below this many users in an arm, a segment's own variance is too unreliable to judge it by.
-MIN_SEGMENT_USERS = 30
+# A small segment's own variance is unreliable, so the whole arm's counts as this many more users.
+VARIANCE_PRIOR_USERS = 30
 
 _DIMENSIONS = {
     "overall": "'everyone'",
@@ -44,21 +38,29 @@ def fit_uplift(cohorts: DataFrame, outcome: str) -> DataFrame:
     def overall(value: str) -> str:
         return f"max(if(dimension = 'overall', {value}, NULL)) OVER (PARTITION BY experiment, fold)"
 
-    training = per_arm(merged_moments, "if(own_fold <> fold, part, NULL)")
+    def noise(x: str) -> str:
+        own, prior = f"(n_{x} - 1) * nvl(var_{x}, 0)", VARIANCE_PRIOR_USERS
+        return f"try_divide({own} + {prior} * {overall(f'var_{x}')}, (n_{x} - 1 + {prior}) * n_{x})"
+
+    cells = materialize(
+        cohorts.selectExpr("*", f"explode({by_name(_DIMENSIONS)}) AS (dimension, segment)")
+        .groupBy("experiment", "arm", "dimension", "segment", *named(own_fold=fold_of_user(FOLDS)))
+        .agg(*named(part=partial_moments(outcome)))
+    ).selectExpr("*", f"explode(sequence(0, {FOLDS - 1})) AS fold")
+    training = by_arm("if(own_fold <> fold, part, NULL)")
     with_held_out = f"least({total('part.n', 'arm = 0')}, {total('part.n', 'arm = 1')})"
+    judged = formulas(
+        departure=f"{DELTA} - {overall(DELTA)}",
+        noise=" + ".join(map(noise, ARMS)),
+        size=overall("arm_users"),
+    )
     effect = f"""CASE
         WHEN dimension = 'overall' THEN {DELTA}
-        WHEN {SMALLER_ARM} >= {MIN_SEGMENT_USERS} AND pow(departure, 2) > 4 * {DELTA_VARIANCE}
-        THEN departure - 4 * {DELTA_VARIANCE} / departure
+        WHEN pow(departure, 2) > 4 * noise THEN departure - 4 * noise / departure
     END"""
     return (
-        cohorts.selectExpr("*", f"explode({by_name(_DIMENSIONS)}) AS (dimension, segment)")
-        .groupBy("experiment", "arm", "dimension", "segment", *named(own_fold=fold_of_user(FOLDS)))
-        .agg(*named(part=partial_moments(outcome)))
-        .selectExpr("*", f"explode(sequence(0, {FOLDS - 1})) AS fold")
-        .groupBy(_MODEL_KEY)
-        .agg(*named(**training, arm_users=with_held_out))
-        .withColumns(formulas(departure=f"{DELTA} - {overall(DELTA)}", size=overall("arm_users")))
+        pool_moments(cells, _MODEL_KEY, training, arm_users=with_held_out)
+        .withColumns(judged)
         .where(f"size >= {MIN_ARM_USERS}")
         .select(*_MODEL_KEY, *named(effect=effect))
         .where("effect IS NOT NULL")

@@ -8,7 +8,8 @@ from armwise.operators.inference import with_rank_test, with_welch_t
 from armwise.operators.metrics import GROUP
 from armwise.operators.resampling import Statistic, resample
 from armwise.operators.significance import MANN_WHITNEY, T_TEST
-from armwise.operators.values import count_values, rank_values, summarize
+from armwise.operators.values import count_values, in_millionths, rank_values, summarize
+from armwise.scratch import lookup_table, materialize
 from armwise.settings import Settings
 
 _PARTS = ["total_a", "total_b", "squares_a", "squares_b", "rank_sum"]
@@ -22,7 +23,7 @@ def false_positive_rates(
 
     It should be near alpha. Control needs four users, and an undefined p-value is no finding.
     """
-    values = rank_values(count_values(user_metrics.where("arm = 0"))).where("n_a >= 4")
+    values = rank_values(_near_zero(count_values(user_metrics.where("arm = 0")))).where("n_a >= 4")
     sizes = named(n_users="n_a", n_a="n_a DIV 2", n_b="n_a - n_a DIV 2")
     groups = summarize(values).select(*GROUP, "magnitude", "untied", *sizes)
     u_statistic = "rank_sum - n_a * ((n_a + 1) / 2)"
@@ -42,6 +43,15 @@ def false_positive_rates(
     )
 
 
+def _near_zero(value_counts: DataFrame) -> DataFrame:
+    """Shift each group's values to start at 0. Neither test minds, and squares keep their digits."""
+    counts = materialize(value_counts)
+    lowest = lookup_table(counts.groupBy(GROUP).agg(*named(lowest="min(value)")))
+    shifted = f"({in_millionths('value')} - {in_millionths('lowest')}) / 1e6"
+    exact = f"if(value % 1 = 0 AND lowest % 1 = 0, value - lowest, {shifted})"
+    return counts.join(lowest, GROUP).withColumns(formulas(value=exact)).drop("lowest")
+
+
 def _half_moments(x: str) -> dict[str, str]:
     """A half's mean and variance in millionths, which the scale-free tests do not mind."""
     deviations = f"(squares_{x} - total_{x} * total_{x} / n_{x})"

@@ -12,7 +12,6 @@ from armwise.functions.moments import (
     SMALLER_ARM,
     STD_ERROR,
     describe,
-    merged_moments,
     partial_moments,
     repeated,
 )
@@ -20,7 +19,9 @@ from armwise.functions.sql import by_name, formulas, named, quoted
 from armwise.operators.cohorts import segment, user_metrics
 from armwise.operators.inference import compare_arms
 from armwise.operators.metrics import GROUP
+from armwise.operators.pooling import pool_moments
 from armwise.operators.values import RankedValues, holds_percentile
+from armwise.scratch import lookup_table, materialize
 
 COMPARISON = ["n_a", "n_b", "mean_a", "mean_b", f"{DELTA} AS delta"]
 
@@ -60,20 +61,29 @@ def payer_conversion(revenue: DataFrame) -> DataFrame:
 def per_day_ratios(cohorts: DataFrame, ratios: Mapping[str, str]) -> DataFrame:
     """Test totals per active day by the delta method, since users and not days were randomised.
 
-    ``ratios`` maps the name of each ratio to the metric that is its numerator.
+    ``ratios`` maps the name of each ratio to the metric that is its numerator. Users are first
+    summarised by their number of days, which leaves a few rows per arm to take residuals from.
     """
 
     def arm(label: str) -> dict[str, str]:
-        x, y = (f"if(arm = {ARMS[label]}, {name}, NULL)" for name in ("active_days", "value"))
-        ratio = f"(sum({y}) / sum({x}))"
-        residual = f"var_pop({y}) + {ratio} * ({ratio} * var_pop({x}) - 2 * covar_pop({x}, {y}))"
-        spread = f"greatest({residual}, 0) / pow(avg({x}), 2)"
-        return describe(label, f"count({x})", ratio, spread, f"min({y} / {x})", f"max({y} / {x})")
+        def of(aggregate: str) -> str:
+            return f"{aggregate} FILTER (WHERE arm = {ARMS[label]})"
 
+        n, days = of("sum(n)"), of("sum(n * active_days)")
+        residuals = of("sum(n * (spread + pow(total / n - ratio * active_days, 2)))")
+        extremes = of("min(low / active_days)"), of("max(high / active_days)")
+        spread = f"{residuals} * {n} / pow({days}, 2)"
+        return describe(label, f"nvl({n}, 0)", of("max(ratio)"), spread, *extremes)
+
+    whole_arm = "OVER (PARTITION BY experiment, metric, arm)"
     numerators = by_name({name: f"metrics[{quoted(metric)}]" for name, metric in ratios.items()})
     outcome = named(ratio_a="mean_a", ratio_b="mean_b", delta=DELTA, std_error=STD_ERROR)
     return (
         cohorts.selectExpr("*", f"explode({numerators}) AS (metric, value)")
+        .groupBy(*GROUP, "arm", "active_days")
+        .agg(*named(part=partial_moments("value")))
+        .select("*", "part.*")
+        .withColumns(formulas(ratio=f"sum(total) {whole_arm} / sum(n * active_days) {whole_arm}"))
         .groupBy(GROUP)
         .agg(*named(**arm("a"), **arm("b")))
         .where(f"{SMALLER_ARM} >= 2")
@@ -86,11 +96,11 @@ def winsorized_effect(values: RankedValues, percent: int) -> DataFrame:
     """The difference in means once values are held to a percentile of both arms together."""
     rows = values.rows.where(f"{SMALLER_ARM} >= 2")
     is_limit = holds_percentile(percent, "below_a + below_b", "count_a + count_b", "n_a + n_b")
-    a, b = (merged_moments(repeated("least(value, upper_limit)", f"count_{x}"), x) for x in ARMS)
+    limits = lookup_table(rows.where(is_limit).selectExpr(*GROUP, "value AS upper_limit"))
+    parts = {x: repeated("least(value, upper_limit)", f"count_{x}") for x in ARMS}
+    n_limited = "sum(if(value > upper_limit, count_a + count_b, 0))"
     return (
-        rows.join(rows.where(is_limit).selectExpr(*GROUP, "value AS upper_limit"), GROUP)
-        .groupBy(*GROUP, "upper_limit")
-        .agg(*named(n_limited="sum(if(value > upper_limit, count_a + count_b, 0))", **a, **b))
+        pool_moments(rows.join(limits, GROUP), [*GROUP, "upper_limit"], parts, n_limited=n_limited)
         .withColumns(formulas(delta=DELTA, std_error=STD_ERROR))
         .select(*GROUP, "upper_limit", "n_limited", "mean_a", "mean_b", "delta", "std_error")
     )
@@ -152,22 +162,22 @@ def interactions(users: DataFrame) -> DataFrame:
     combination of arms and not once per user.
     """
     cells = ["00", "01", "10", "11"]
-    moments = {}
-    for cell in cells:
-        moments |= merged_moments(f"if(one.arm || other.arm = '{cell}', part, NULL)", cell)
+    parts = {cell: f"if(one.arm || other.arm = '{cell}', part, NULL)" for cell in cells}
     pair = {"experiment_1": "one.experiment", "experiment_2": "other.experiment"}
     outcome = named(
         interaction="mean_11 - mean_10 - mean_01 + mean_00",
         std_error=f"sqrt({' + '.join(f'try_divide(var_{cell}, n_{cell})' for cell in cells)})",
     )
-    return (
+    combinations = materialize(
         users.selectExpr(f"sort_array({arms_in_all('assignments')}) AS arms", "metrics")
         .selectExpr("arms", "explode(metrics) AS (metric, value)")
         .groupBy("arms", "metric")
         .agg(*named(part=partial_moments("value")))
-        .selectExpr("*", "posexplode_outer(arms) AS (place, one)")
+    )
+    paired = (
+        combinations.selectExpr("*", "posexplode_outer(arms) AS (place, one)")
         .selectExpr("*", "explode(slice(arms, place + 2, size(arms))) AS other")
-        .groupBy(*named(**pair), "metric")
-        .agg(*named(**moments))
-        .select(*pair, "metric", *(f"n_{cell}" for cell in cells), *outcome)
+        .withColumns(formulas(**pair))
     )
+    pooled = pool_moments(paired, [*pair, "metric"], parts)
+    return pooled.select(*pair, "metric", *(f"n_{cell}" for cell in cells), *outcome)

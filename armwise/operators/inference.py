@@ -10,8 +10,8 @@ from armwise.functions.moments import (
     DELTA_VARIANCE,
     SMALLER_ARM,
     STD_ERROR,
+    by_arm,
     moments,
-    per_arm,
     population_sd,
 )
 from armwise.functions.sql import formulas, named
@@ -21,7 +21,8 @@ from armwise.settings import Settings
 
 def compare_arms(user_metrics: DataFrame, *keys: str) -> DataFrame:
     """The arms' moments per experiment, metric and further ``keys``."""
-    return user_metrics.groupBy(*GROUP, *keys).agg(*named(**per_arm(moments, "value")))
+    a, b = (moments(value, label) for label, value in by_arm("value").items())
+    return user_metrics.groupBy(*GROUP, *keys).agg(*named(**a, **b))
 
 
 def arm_summary(summary: DataFrame) -> DataFrame:

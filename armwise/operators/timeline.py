@@ -5,13 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from armwise.functions.flags import arms_in_all
-from armwise.functions.moments import (
-    DELTA,
-    DELTA_VARIANCE,
-    merged_moments,
-    partial_moments,
-    per_arm,
-)
+from armwise.functions.moments import DELTA, DELTA_VARIANCE, by_arm, partial_moments
 from armwise.functions.sql import by_name, formulas, named, total
 from armwise.operators.cohorts import calendar_array, summarize_users
 from armwise.operators.metrics import (
@@ -23,6 +17,7 @@ from armwise.operators.metrics import (
     metric_values,
     min_effect,
 )
+from armwise.operators.pooling import pool_moments
 from armwise.scratch import lookup_table, materialize
 
 _IN_ORDER = "OVER (PARTITION BY user_id ORDER BY file_date)"
@@ -54,14 +49,13 @@ def daily_summaries(days: DataFrame) -> DataFrame:
         .agg(*named(parts=by_name({name: partial_moments(name) for name in values})))
     )
     in_span = "filter(calendar.day, day -> day >= since AND (until IS NULL OR day < until))"
-    return (
+    dated = (
         spans.where("experiment IS NOT NULL")
         .withColumn("calendar", calendar_array(spans.selectExpr("since AS day").distinct()))
         .selectExpr("experiment", "arm", "parts", f"explode({in_span}) AS as_of")
         .selectExpr("experiment", "arm", "as_of", "explode(parts) AS (metric, part)")
-        .groupBy(*GROUP, "as_of")
-        .agg(*named(**per_arm(merged_moments, "part")))
     )
+    return pool_moments(dated, [*GROUP, "as_of"], by_arm("part"))
 
 
 def sequential_test(summaries: DataFrame, metrics: Sequence[Metric]) -> DataFrame:

@@ -11,12 +11,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from armwise.concurrency import concurrently
-from armwise.functions.moments import merged_moments, population_sd, repeated
+from armwise.functions.moments import population_sd, repeated
 from armwise.functions.sql import named
 from armwise.operators import activity, cohorts
 from armwise.operators.activity import USER_DAY
 from armwise.operators.metrics import GROUP, STANDARD_METRICS, Metric
 from armwise.operators.payments import debounce_payments, dedup_payments, time_slot
+from armwise.operators.pooling import pool_moments
 from armwise.operators.snapshots import (
     SNAPSHOT_KEY,
     enrolled_snapshots,
@@ -154,9 +155,9 @@ def update_scoreboard(commit: Commit, metric_changes: DataFrame) -> None:
         counts = counts.unionByName(commit.read("value_counts"))
     counts = counts.groupBy(*arm, "value").agg(*named(n_users="sum(n_users)"))
     counts = commit.replace("value_counts", counts.where("n_users > 0"))
-    moments = named(**merged_moments(repeated("value", "n_users"), "arm"))
+    moments = pool_moments(counts, arm, {"arm": repeated("value", "n_users")})
     scores = named(n_users="n_arm", mean_value="mean_arm", sd_value=population_sd("arm"))
-    commit.replace("scoreboard", counts.groupBy(arm).agg(*moments).select(*arm, *scores))
+    commit.replace("scoreboard", moments.select(*arm, *scores))
 
 
 def _absorb(commit: Commit, new: Inputs, settings: Settings) -> DataFrame:

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -58,6 +59,13 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFra
     return spark.createDataFrame(arrow_table(rows, schema))
 
 
+def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
+    """Write all input tables into a folder. Those that are not given are empty."""
+    for table in SCHEMAS:
+        pq.write_table(arrow_table(tables.get(table, []), table), folder / f"{table}.parquet")
+    return str(folder)
+
+
 def metric_rows(spark: SparkSession, experiments: Mapping[str, Arms]) -> DataFrame:
     """Per-user revenue of the given control and treatment arms."""
     rows = [
