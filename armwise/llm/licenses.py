@@ -9,6 +9,7 @@ from which the number of bands follows. Nothing is shuffled.
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -159,6 +160,9 @@ def _confirm(notices: list[Notice], window: list[tuple[str, ...]], start: int) -
                 if len(latest) == n_held:
                     stretches.append((min(latest.values()), place + SHINGLE_WORDS))
         first, end = min(stretches, key=lambda stretch: stretch[1] - stretch[0])
+        # A notice may end on a shingle that it has used before.
+        following = window[end - SHINGLE_WORDS + 1 - start :]
+        end += len(list(takewhile(notice.shingles.__contains__, following)))
         yield notice.license, n_held / len(notice.shingles), first, end
 
 
