@@ -61,6 +61,9 @@ _TRIGGER = r"[0-9@]|[\[(]at[\])]|:[A-Fa-f]"
 # No shorter proposal is put to the model.
 _MIN_CHARS = 7
 
+# How many digits a number of each kind usually has.
+_USUAL_DIGITS = {"card": (15, 16), "iban": (12, 32), "national_id": (9, 9), "phone": (10, 15)}
+
 # Words that announce personal data, and words that announce other numbers and codes.
 PRIVATE_CUES = (
     "account address amex bearer call card carte contact fax iban ip karte key login mail "
@@ -72,25 +75,40 @@ PUBLIC_CUES = (
 ).split()
 
 
+def _matches(field: str, pattern: str) -> str:
+    return f"span.{field} RLIKE {quoted(pattern)}"
+
+
 def _announced(cues: list[str]) -> str:
-    pattern = rf"(?i)(?<![a-z])(?:{'|'.join(cues)})(?![a-z])\W*(?:\w+\W+){{0,2}}$"
-    return f"span.before RLIKE {quoted(pattern)}"
+    pattern = rf"(?i)(?<![a-z])(?:{'|'.join(cues)})(?![a-z])\W*(?:\w+\W+){{0,2}}\z"
+    return _matches("before", pattern)
+
+
+def _has_unusual_digits() -> str:
+    return " OR ".join(
+        f"span.kind = '{kind}' AND length({_DIGITS}) NOT BETWEEN {fewest} AND {most}"
+        for kind, (fewest, most) in _USUAL_DIGITS.items()
+    )
 
 
 FEATURES = {
     **{f"generator_{n}": f"span.generator = {n}" for n in range(len(GENERATORS))},
     "length": "length(span.value)",
     "n_digits": f"length({_DIGITS})",
+    "unusual_digits": _has_unusual_digits(),
     "n_letters": "regexp_count(span.value, '[A-Za-z]')",
     "n_groups": "regexp_count(span.value, '[A-Za-z0-9]+')",
     "first_group": "length(regexp_extract(span.value, '[A-Za-z0-9]+', 0))",
     "last_group": "length(regexp_extract(reverse(span.value), '[A-Za-z0-9]+', 0))",
     "mixed_case": "span.value RLIKE '[a-z]' AND span.value RLIKE '[A-Z]'",
     "bracketed": "contains(span.value, '(')",
-    "dated": "span.value RLIKE '^(19|20)[0-9]{2}-[01][0-9]-[0-3][0-9]'",
-    "joined_before": f"span.before RLIKE {quoted(r'[\w/+-]$|[0-9][.,]$')}",
-    "joined_after": f"span.after RLIKE {quoted(r'^(?:\w|[.,:/-][0-9])')}",
-    "assigned": f"span.before RLIKE {quoted(r'''[=:] ?["']?$''')}",
+    "hyphenated": "contains(span.value, '-')",
+    "spaced": "contains(span.value, ' ')",
+    "in_fours": _matches("value", r"\A[0-9]{4}([ .-]?)[0-9]{4}(?:\1[0-9]{4})*+\z"),
+    "dated": _matches("value", r"\A(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9]"),
+    "joined_before": _matches("before", r"(?:[\w/+-]|[0-9][.,])\z"),
+    "joined_after": _matches("after", r"\A(?:\w|[/-]\w|[.,:][0-9])"),
+    "assigned": _matches("before", r"""[=:] ?["']?\z"""),
     "private_cue": _announced(PRIVATE_CUES),
     "public_cue": _announced(PUBLIC_CUES),
 }

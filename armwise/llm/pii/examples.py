@@ -67,7 +67,8 @@ _NEVER = [
     "~~~~~~_~~~~~~~~_~~~~_v#",
 ]
 _LINKS = [" ", ": ", " no. ", " number ", " is ", ' = "', "=", " #"]
-_ENDINGS = [" ", ". ", ", ", '" ', "\n", "! "]
+# The last ones make loose patterns run on into a neighbouring number.
+_ENDINGS = [" ", " ", ". ", ", ", '" ', "\n", "! ", " 9##.##.###.##", " ##########"]
 
 
 def invented_examples(spark: SparkSession, n_examples: int = 12_000) -> DataFrame:
@@ -107,7 +108,7 @@ def invented_examples(spark: SparkSession, n_examples: int = 12_000) -> DataFram
             kind=of_case(kinds),
             before=f"{filled(opening, 'before')} || {cue}",
             value=filled(of_case(shapes), "value"),
-            after=f"{any_of(_ENDINGS, 'ending')} || {filled(quoted('~~~~ ~~~~~~.'), 'after')}",
+            after=filled(f"{any_of(_ENDINGS, 'ending')} || ' ~~~~ ~~~~~~.'", "after"),
         )
     )
     span = "named_struct('kind', kind, 'start', length(before), 'end', length(before || value))"

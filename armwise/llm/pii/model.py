@@ -40,8 +40,8 @@ def fit_model(
     examples: DataFrame,
     precision: float = 0.98,
     max_candidates: int = 100_000,
-    n_trees: int = 12,
-    depth: int = 6,
+    n_trees: int = 10,
+    depth: int = 7,
 ) -> SpanModel:
     """Train on texts with labelled ``spans`` (``kind``, ``start``, ``end``), and set thresholds.
 
@@ -53,10 +53,11 @@ def fit_model(
     sample = materialize(
         labelled_candidates(examples).orderBy("lot").limit(max_candidates).drop("lot")
     )
-    training = sample.where("NOT held_out").select(array_to_vector("x").alias("features"), "label")
-    if training.isEmpty():
+    cases = materialize(sample.where("NOT held_out").groupBy("x", "label").count())
+    if cases.isEmpty():
         return SpanModel("0D", {})
-    fitted = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.3, seed=0).fit(training)
+    booster = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.4, weightCol="count", seed=0)
+    fitted = booster.fit(cases.withColumn("features", array_to_vector("x")))
     terms = [
         f"{weight!r}D * {_as_formula(iter(tree.toDebugString.splitlines()[1:]))}"
         for tree, weight in zip(fitted.trees, fitted.treeWeights)
