@@ -14,9 +14,11 @@ from armwise.settings import Settings
 
 USER_DAY = ["user_id", "file_date"]
 MONEY = "decimal(28, 6)"
+# Ten counts of eighteen digits would overflow a bigint.
+MESSAGE_SUM = "cast(sum(cast(messages_count AS decimal(28))) AS decimal(28))"
 
 # The amounts of a row of ``day_totals``, as often as ``join_activity`` repeats them.
-REPEATED_MESSAGES = "cast(messages_count AS decimal(19)) * (n_snapshots * greatest(n_payments, 1))"
+REPEATED_MESSAGES = "messages_count * (n_snapshots * greatest(n_payments, 1))"
 REPEATED_PRICE = "price_usd * (n_snapshots * greatest(message_rows, 1))"
 
 # A user-day's message rows, and its payments, are joined in shards of about this many rows.
@@ -25,7 +27,7 @@ SHARD_ROWS = 1_000
 
 def daily_messages(messages: DataFrame) -> DataFrame:
     """The number of ``message_rows`` of each user-day, and their total ``messages_count``."""
-    sums = named(message_rows="count(*)", messages_count="sum(messages_count)")
+    sums = named(message_rows="count(*)", messages_count=MESSAGE_SUM)
     return messages.groupBy(USER_DAY).agg(*sums)
 
 
@@ -61,7 +63,7 @@ def user_days(totals: DataFrame, settings: Settings) -> DataFrame:
     Under the classic rules these are the sums over ``join_activity``, which repeats rows. They
     are worked out from the row counts, without making those rows.
     """
-    days = totals.where("n_snapshots > 0")
+    days = totals.where("user_id IS NOT NULL AND n_snapshots > 0")
     if settings.corrected:
         return days.withColumns(formulas(price_usd=f"cast(price_usd AS {MONEY})"))
     return days.withColumns(formulas(messages_count=REPEATED_MESSAGES, price_usd=REPEATED_PRICE))

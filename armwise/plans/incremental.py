@@ -14,7 +14,7 @@ from armwise.concurrency import concurrently
 from armwise.functions.moments import population_sd, repeated
 from armwise.functions.sql import named
 from armwise.operators import activity, cohorts
-from armwise.operators.activity import USER_DAY
+from armwise.operators.activity import MESSAGE_SUM, USER_DAY
 from armwise.operators.metrics import GROUP, STANDARD_METRICS, Metric
 from armwise.operators.payments import debounce_payments, dedup_payments, time_slot
 from armwise.operators.pooling import pool_moments
@@ -97,7 +97,7 @@ def update_messages(commit: Commit, messages: DataFrame) -> DataFrame:
     """Add the new messages' daily sums to ``message_days``, and return those sums."""
 
     def one_row_per_day(sums: DataFrame) -> DataFrame:
-        totals = named(message_rows="sum(message_rows)", messages_count="sum(messages_count)")
+        totals = named(message_rows="sum(message_rows)", messages_count=MESSAGE_SUM)
         return sums.groupBy(USER_DAY).agg(*totals)
 
     return commit.append("message_days", activity.daily_messages(messages), rollup=one_row_per_day)
@@ -131,7 +131,7 @@ def update_activity(commit: Commit, new: Inputs, settings: Settings) -> DataFram
     """Update the ``activity`` of each user-day that the new rows touch, and return the changes."""
     touched = matching(_absorb(commit, new, settings), *USER_DAY, clustered_by="file_date")
     days = _stored_days(commit, touched, settings)
-    return commit.amend("activity", touched, lambda _: days.select(ACTIVITY_COLUMNS))
+    return commit.amend("activity", touched, lambda _: days.selectExpr(ACTIVITY_COLUMNS))
 
 
 def update_metrics(

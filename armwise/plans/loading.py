@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from armwise.concurrency import concurrently
 from armwise.operators import audits
-from armwise.operators.activity import join_activity
+from armwise.operators.activity import USER_DAY, join_activity
 from armwise.operators.snapshots import discover_experiments
 from armwise.plans.study import Study
 from armwise.scratch import materialize
@@ -12,7 +12,7 @@ from armwise.settings import CLASSIC, Settings
 from armwise.sources.exports import read_folder
 from armwise.sources.store import Store
 
-ACTIVITY_COLUMNS = ["user_id", "file_date", "messages_count", "n_payments", "price_usd"]
+ACTIVITY_COLUMNS = [*USER_DAY, "bigint(messages_count) AS messages_count", "n_payments", "price_usd"]
 
 
 def load_folder(
@@ -34,7 +34,7 @@ def load_folder(
 def activity_table(study: Study) -> DataFrame:
     """The merged activity: a row per user and day if corrected, else per combination of rows."""
     if study.settings.corrected:
-        return study.days.select(ACTIVITY_COLUMNS)
+        return study.days.selectExpr(ACTIVITY_COLUMNS)
     return join_activity(study.latest, study.inputs.messages, materialize(study.clean_payments))
 
 
