@@ -1,5 +1,7 @@
 """Jobs over a CSV export folder, which is first restored from the ``export_lines`` archive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from armwise.plans.loading import load_folder
 from armwise.queries.context import open_store
 from armwise.scratch import scratch_folder
 from armwise.settings import CORRECTED
-from armwise.sources.exports import Exports, catalogue_folder, read_folder
+from armwise.sources.exports import DATASETS, Exports, catalogue_folder, concerns, read_folder
 from armwise.sources.line_archive import restore_folder
 from armwise.sources.store import Store
 from armwise.sources.tables import ParquetTables
@@ -47,7 +49,7 @@ def scan_daily_files(spark: SparkSession, data_dir: str, *, strict: bool = False
 
 def scan_user_files(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """The typed, dated snapshots of all user files, whatever the order of their columns."""
-    exports = read_folder(spark, _restored(spark, data_dir), ["users"])
+    exports = _read_dataset(spark, data_dir, "users")
     _publish(open_store(spark, output), exports)
     return exports.snapshots
 
@@ -56,7 +58,7 @@ def scan_payment_files(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """The typed, dated payments of all payment files, with exact amounts and times."""
-    exports = read_folder(spark, _restored(spark, data_dir), ["payments"])
+    exports = _read_dataset(spark, data_dir, "payments")
     _publish(open_store(spark, output), exports)
     return exports.payments
 
@@ -65,12 +67,13 @@ def union_message_files(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Publish all message files as one table that keeps every column, and give its main ones."""
-    exports = read_folder(spark, _restored(spark, data_dir), ["messages"])
+    exports = _read_dataset(spark, data_dir, "messages")
     wide, columns = exports.wide_messages()
     store = open_store(spark, output)
     _publish(store, exports, messages=wide)
     channel = F.col(columns["channel"]) if "channel" in columns else F.lit(None).cast("string")
-    return store.read("messages").withColumn("channel", channel).select(exports.messages.columns)
+    main_columns = exports.messages_with("channel").columns
+    return store.read("messages").withColumn("channel", channel).select(main_columns)
 
 
 def quarantine_export_rows(
@@ -82,12 +85,17 @@ def quarantine_export_rows(
     return store.read("quarantine")
 
 
-def _restored(spark: SparkSession, data_dir: str) -> str:
+def _restored(spark: SparkSession, data_dir: str, datasets: Sequence[str] = DATASETS) -> str:
     folder = scratch_folder(spark, "exports")
-    restore_folder(ParquetTables(spark, data_dir).read("export_lines"), folder)
+    lines = ParquetTables(spark, data_dir).read("export_lines")
+    restore_folder(lines if datasets == DATASETS else lines.where(concerns(datasets)), folder)
     return folder
 
 
+def _read_dataset(spark: SparkSession, data_dir: str, dataset: str) -> Exports:
+    return read_folder(spark, _restored(spark, data_dir, [dataset]), [dataset])
+
+
 def _publish(store: Store, exports: Exports, **tables: DataFrame) -> None:
     with store.commit() as commit:
         commit.replace_all(exports.reports() | tables)

@@ -35,11 +35,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_columns(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet: for large tables whose readers need few columns."""
+def materialize_columns(rows: DataFrame, *by: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet: for large tables whose readers need few columns.
+
+    Readers that filter on the columns ``by`` open only their own files.
+    """
     path = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.partitionBy(*by).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(rows.columns) if by else stored
+
+
+def pin_tasks(rows: DataFrame) -> DataFrame:
+    """Plan a scan once, so that every reader gets the same rows in the same tasks.
+
+    Spark otherwise cuts files by the number of cores that it has at the moment. Nothing is stored.
+    """
+    spark, planned = rows.sparkSession, rows._jdf.queryExecution().toRdd()
+    pinned = spark._jsparkSession.internalCreateDataFrame(planned, rows._jdf.schema(), False)
+    return DataFrame(pinned, spark)
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

@@ -3,14 +3,13 @@
 Spark's CSV source binds the columns of all files by position and does not number lines. Here
 headers differ from file to file, and line numbers break ties and locate bad records. So files are
 read as text, in splits of any size. A first pass finds each file's header and the line at which
-each split starts; a second picks and types the fields.
+each split starts; a second picks and types the fields. The text itself is not stored in between.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -22,11 +21,12 @@ from armwise.functions.csv_fields import (
     split_line,
     unquote,
 )
-from armwise.functions.sql import by_name, formulas, named, quoted, quoted_array, total
+from armwise.functions.file_names import unescaped
+from armwise.functions.sql import by_name, formulas, identifier, named, quoted, quoted_array, total
 from armwise.operators.stacking import stack
 from armwise.operators.widening import widen
-from armwise.scratch import can_broadcast, materialize, materialize_columns
-from armwise.sources.files import Location
+from armwise.scratch import can_broadcast, materialize, materialize_columns, pin_tasks
+from armwise.sources.files import WITHOUT_CHECKSUM_FILES, Location
 
 # The columns that the header of each dataset's files must have.
 REQUIRED_COLUMNS = {
@@ -41,6 +41,12 @@ _COLUMNS = list(dict.fromkeys(name for names in REQUIRED_COLUMNS.values() for na
 _PLACE = ["file_name", "line_no", "file_date"]
 _SPLIT = ["encoded_name", "split_start"]
 _FEW_LINES = 2_000_000
+# A split's offset is three numbers, so this many weigh no more than one row of a lookup table.
+_OFFSETS_PER_ROW = 25
+
+# A line that starts with a number between two of these marks has that number, wherever it stands.
+NUMBER_MARK = "\x1e"
+_STATED_NUMBER = quoted(rf"\A{NUMBER_MARK}(-?[0-9]{{1,19}}){NUMBER_MARK}")
 
 _FILE_NAME = quoted(rf"\A({'|'.join(DATASETS)})_all_([^_/]*)(?:_[^/]*)?\.csv\z")
 _DATASET = f"nullif(regexp_extract(file_path, {_FILE_NAME}, 1), '')"
@@ -71,8 +77,13 @@ class Exports:
 
     @property
     def messages(self) -> DataFrame:
-        """The records of the message files, with their ``channel`` where a file has one."""
-        return self.table("messages", "other_fields['channel'] AS channel")
+        """The records of the message files. ``other_fields`` maps all further columns by name."""
+        return self.table("messages", "other_fields")
+
+    def messages_with(self, *names: str) -> DataFrame:
+        """The messages with the named further columns, which are null where a file lacks them."""
+        picked = (f"other_fields[{quoted(name)}] AS {identifier(name)}" for name in names)
+        return self.table("messages", *picked)
 
     @property
     def payments(self) -> DataFrame:
@@ -81,7 +92,7 @@ class Exports:
 
     def wide_messages(self) -> tuple[DataFrame, dict[str, str]]:
         """The messages with every column that any file has, and the column of each header name."""
-        return widen(self.table("messages", "other_fields"), "other_fields")
+        return widen(self.messages, "other_fields")
 
     @property
     def rejected_files(self) -> DataFrame:
@@ -111,7 +122,7 @@ def catalogue_folder(spark: SparkSession, folder: str, strict: bool = False) ->
     Raises:
         ValueError: ``strict`` is set and an export cannot be loaded.
     """
-    lines = read_lines(spark, spark.read.option("pathGlobFilter", _glob(DATASETS)), folder)
+    lines = _export_lines(spark, folder, DATASETS)
     return _checked(_catalogue(_index(_numbered(lines)), _listing(spark, folder)), strict)
 
 
@@ -119,10 +130,14 @@ def read_folder(
     spark: SparkSession, folder: str, datasets: Sequence[str] = DATASETS, strict: bool = False
 ) -> Exports:
     """Load the daily files of ``datasets``. ``strict`` is as in ``catalogue_folder``."""
-    lines = read_lines(spark, spark.read.option("pathGlobFilter", _glob(datasets)), folder)
-    is_relevant = f"coalesce(array_contains({quoted_array(datasets)}, {_DATASET}), true)"
-    listing = _listing(spark, folder).where(is_relevant)
-    return parse_lines(lines, materialize_columns, listing, strict)
+    lines = pin_tasks(_export_lines(spark, folder, datasets))
+    listing = _listing(spark, folder).where(concerns(datasets))
+    return parse_lines(lines, lambda rows: materialize_columns(rows, "dataset"), listing, strict)
+
+
+def concerns(datasets: Sequence[str]) -> str:
+    """Whether a ``file_path`` matters to a reader of ``datasets``: it is no other dataset's."""
+    return f"coalesce(array_contains({quoted_array(datasets)}, {_DATASET}), true)"
 
 
 def read_lines(
@@ -130,14 +145,19 @@ def read_lines(
 ) -> DataFrame:
     """The lines of the files directly in ``folder``, from a batch or a streaming reader."""
     top_level = quoted(f"{Location(spark, folder).encoded_path()}/")
+    is_marked = f"startswith(line, {quoted(NUMBER_MARK)})"
+    stated = f"try_cast(regexp_extract(line, {_STATED_NUMBER}) AS bigint)"
+    unmarked = f"if({is_marked}, regexp_replace(line, {_STATED_NUMBER}, ''), line)"
     return (
-        reader.text(folder, lineSep="\n", recursiveFileLookup=True)
+        reader.options(**WITHOUT_CHECKSUM_FILES)
+        .text(folder, lineSep="\n", recursiveFileLookup=True)
         .where(f"endswith(_metadata.file_path, {top_level} || _metadata.file_name)")
         .selectExpr(
             "_metadata.file_name AS encoded_name",
             "_metadata.file_block_start AS split_start",
             r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
         )
+        .withColumns(formulas(stated_no=f"if({is_marked}, {stated}, NULL)", line=unmarked))
     )
 
 
@@ -149,27 +169,27 @@ def parse_lines(
 ) -> Exports:
     """Type the lines of whole files, as ``read_lines`` gives them.
 
-    ``keep`` materializes the records. ``listing`` names further files for the catalogue, such as
-    those without any line.
+    The lines are read twice, and must come in the same tasks both times, as those of a stream's
+    batch or of ``pin_tasks`` do. ``keep`` materializes the records. ``listing`` names further files
+    for the catalogue, such as those without any line.
     """
-    # Both passes must see the same row ids, so they share one scan, whose tasks would give the
-    # same ids again if they had to be repeated.
-    lines = _numbered(lines).persist(StorageLevel.DISK_ONLY)
-    try:
-        splits = materialize(_index(lines))
-        files = _checked(_catalogue(splits, listing), strict)
-        return Exports(files, keep(_records(_with_layout(lines, splits))))
-    finally:
-        lines.unpersist()
+    lines = _numbered(lines)
+    splits = materialize(_index(lines))
+    files = _checked(_catalogue(splits, listing), strict)
+    return Exports(files, keep(_records(_with_layout(lines, splits))))
 
 
-def _glob(datasets: Sequence[str]) -> str:
-    return f"{{{','.join(datasets)}}}_all_*.csv"
+def _export_lines(spark: SparkSession, folder: str, datasets: Sequence[str]) -> DataFrame:
+    """The lines of the files that are named like daily exports. No other file is opened."""
+    date = "-".join("[0-9]" * n_digits for n_digits in (4, 2, 2))
+    names = f"{{{','.join(datasets)}}}_all_{date}{{.csv,_*.csv}}"
+    return read_lines(spark, spark.read.option("pathGlobFilter", names), folder)
 
 
 def _listing(spark: SparkSession, folder: str) -> DataFrame:
     paths = pa.array(Location(spark, folder).files(), pa.string())
-    return spark.createDataFrame(pa.table({"file_path": paths}))
+    stored = spark.createDataFrame(pa.table({"name": paths}))
+    return stored.select(*named(file_path=unescaped("name")))
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
@@ -189,7 +209,8 @@ def _index(lines: DataFrame) -> DataFrame:
     )
     lines_before = "sum(n_lines) OVER (PARTITION BY encoded_name ORDER BY split_start) - n_lines"
     per_file = named(
-        file_path="url_decode(replace(encoded_name, '+', '%2B'))",
+        file_path=unescaped("url_decode(replace(encoded_name, '+', '%2B'))"),
+        file_no="min(first_row) OVER (PARTITION BY encoded_name)",
         header_no="min(first_filled_row + shift) OVER (PARTITION BY encoded_name)",
         header="min_by(first_filled, first_filled_row + shift) OVER (PARTITION BY encoded_name)",
     )
@@ -234,7 +255,7 @@ def _checked(files: DataFrame, strict: bool) -> DataFrame:
 
 
 def _layouts(splits: DataFrame) -> DataFrame:
-    """The loaded splits, with the place ``<column>_at`` of each field that their dataset needs.
+    """The loaded files, with the place ``<column>_at`` of each field that their dataset needs.
 
     Message files keep all their columns, and ``others_at`` maps the further ones to their places.
     """
@@ -248,8 +269,9 @@ def _layouts(splits: DataFrame) -> DataFrame:
     }
     others = "array_except(array_compact(header), required)"
     others_at = f"map_from_arrays({others}, transform({others}, name -> {place('name')}))"
+    files = splits.where("split_start = 0")
     return (
-        _with_status(splits)
+        _with_status(files.selectExpr("encoded_name", "file_no", "file_path", "header", "header_no"))
         .where("status = 'loaded'")
         .withColumns(formulas(required=f"{_REQUIRED}[dataset]"))
         .withColumns(formulas(**places, others_at=f"if(dataset = 'messages', {others_at}, NULL)"))
@@ -257,13 +279,17 @@ def _layouts(splits: DataFrame) -> DataFrame:
 
 
 def _with_layout(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    """The lines of the loaded files, each beside the layout of its split."""
-    n_splits, n_lines = splits.selectExpr("count(*)", total("n_filled")).first()
+    """The lines of the loaded files, each beside its file's layout and its split's ``shift``."""
+    sizes = splits.selectExpr("count_if(split_start = 0)", "count(*)", total("n_filled"))
+    n_files, n_splits, n_lines = sizes.first()
     if n_lines <= _FEW_LINES:
         # Spark packs small files into tasks by their number, so a few tasks get all long ones.
         lines = lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, "row_id")
-    layouts = _layouts(splits)
-    return lines.join(layouts.hint("broadcast") if can_broadcast(n_splits) else layouts, _SPLIT)
+    layouts, offsets = _layouts(splits), splits.select("file_no", "split_start", "shift")
+    if not can_broadcast(max(n_files, n_splits // _OFFSETS_PER_ROW)):
+        return lines.join(layouts.join(offsets, "file_no"), _SPLIT)
+    described = lines.join(layouts.hint("broadcast"), "encoded_name")
+    return described.join(offsets.hint("broadcast"), ["file_no", "split_start"])
 
 
 def _records(lines: DataFrame) -> DataFrame:
@@ -276,11 +302,12 @@ def _records(lines: DataFrame) -> DataFrame:
     )
     unreadable = f"filter(array({problems}), problem -> problem.raw_value IS NOT NULL)"
     other_fields = f"transform_values(others_at, (name, place) -> {unquote('get(fields, place)')})"
+    line_no = "coalesce(stated_no, row_id + shift)"
     return (
         lines.where("row_id + shift > header_no AND trim(line) <> ''")
         .withColumns(formulas(fields=split_line("line")))
         .withColumns(formulas(**raw))
-        .withColumns(formulas(**typed, file_name="file_path", line_no="row_id + shift"))
+        .withColumns(formulas(**typed, file_name="file_path", line_no=line_no))
         .withColumns(formulas(unreadable=unreadable, other_fields=other_fields))
         .withColumns(formulas(line_text="if(size(unreadable) > 0, line, NULL)"))
         .selectExpr("dataset", *_PLACE, *_COLUMNS, "other_fields", "unreadable", "line_text")

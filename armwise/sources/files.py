@@ -1,10 +1,27 @@
 """File names and small control files, on any file system that Spark can reach."""
 
+import re
 import uuid
 from collections.abc import Iterator
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
+# Reader options that bypass Hadoop's local checksum files, whose names cannot hold a colon.
+WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+
+def task_file(path: str) -> tuple[FileSystem, str]:
+    """A file as Python code inside a task reaches it: on a shared mount, HDFS, S3, GCS or Azure."""
+    scheme, authority, rest = re.fullmatch(r"(?s)(?:(\w+):(//[^/]*)?)?(.*)", path).groups()
+    if scheme in (None, "file"):
+        return LocalFileSystem(), rest
+    system, root = FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', scheme)}:{authority or '//'}/")
+    return system, root.rstrip("/") + rest
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -25,22 +42,40 @@ class Location:
         """The bytes of the file, or of all files below the folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._system.makeQualified(self._path).toString()
+
     def encoded_path(self) -> str:
         """The absolute path, percent-encoded as in Spark's ``_metadata.file_path``."""
         return self._system.makeQualified(self._path).toUri().getRawPath().rstrip("/")
 
     def files(self) -> list[str]:
-        """The relative paths of all files below the folder."""
+        """The relative paths of all files below the folder, hidden ones included."""
 
-        def walk(folder: object, prefix: str) -> Iterator[str]:
-            for entry in self._system.listStatus(folder):
-                path = entry.getPath()
-                if entry.isDirectory():
-                    yield from walk(path, f"{prefix}{path.getName()}/")
+        def walk(folder: "Location", prefix: str) -> Iterator[str]:
+            for name, is_folder in folder.entries().items():
+                if is_folder:
+                    yield from walk(Location(self._spark, f"{folder}/{name}"), f"{prefix}{name}/")
                 else:
-                    yield prefix + path.getName()
-
-        return sorted(walk(self._path, ""))
+                    yield prefix + name
+
+        return sorted(walk(self, ""))
+
+    def entries(self) -> dict[str, bool]:
+        """For each name in the folder, whether it is a folder too.
+
+        The listing leaves the JVM as one text, since a call for every entry would take minutes.
+        """
+        jvm, system = self._spark._jvm, self._system
+        if system.getUri().getScheme() == "file":
+            system = getattr(jvm, WITHOUT_CHECKSUM_FILES["fs.file.impl"])()
+            system.initialize(self._system.getUri(), self._system.getConf())
+        describe = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString
+        listing = describe(system.listStatus(self._path))
+        _, *statuses = listing.split(f"path={self.qualified().rstrip('/')}/")
+        parts = (status.rpartition("; isDirectory=") for status in statuses)
+        return {name: rest.startswith("true") for name, _, rest in parts}
 
     def make_folder(self) -> None:
         """Create the folder and its parents, unless they exist."""

@@ -1,57 +1,131 @@
-"""Restore an export folder that was archived as a table of ``file_path, line_no, line_text``."""
+"""Restore an export folder that was archived as a table of ``file_path, line_no, line_text``.
 
-from collections.abc import Iterable
+Ranges of lines are sorted and written side by side, however large one file is. Other tasks then
+copy each file's parts end to end. Neither lines nor file names pass through this process.
+"""
 
+import uuid
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame
 
-from armwise.concurrency import concurrently
-from armwise.scratch import scratch_folder
-from armwise.sources.files import Location
+from armwise.functions.file_names import escaped
+from armwise.functions.sql import named, quoted
+from armwise.scratch import lookup_table, scratch_folder
+from armwise.sources.exports import NUMBER_MARK
+from armwise.sources.files import Location, task_file
+
+# A file is padded with at most this many blank lines for each line that it has.
+MAX_PADDING = 64
+
+_COPY_BYTES = 8 * 2**20
+_PARTS = "name string, part struct<first: bigint, last: bigint, path: string>"
+
 
+def restore_folder(lines: DataFrame, folder: str) -> None:
+    """Write the archive's files into ``folder``, which must be on the scratch folder's file system.
 
-class LineArchive:
-    """Writes an archive's files to a holding folder, from where they are delivered whole.
+    Each file appears whole, in one step. Line numbers that the archive skips become blank lines,
+    so the others keep their place. In a file that would be mostly padding, each line states its
+    number instead. Names that file systems cannot hold are ``escaped``.
 
-    Executors write the files, each as a sorted stream. Only their names reach this process.
+    Raises:
+        ValueError: A path leads out of the folder.
     """
+    spark = lines.sparkSession
+    is_sparse = f"min(line_no) < 1 OR max(line_no) > {MAX_PADDING} * count(*)"
+    leaves = f"'/' || file_path || '/' RLIKE {quoted('/[.]{0,2}/')}"
+    files = lines.groupBy("file_path").agg(*named(is_sparse=is_sparse))
+    unusual = lookup_table(files.where(f"is_sparse OR {leaves}"))
+    if outside := unusual.where(leaves).first():
+        raise ValueError(f"not a path within the folder: {outside.file_path!r}")
 
-    def __init__(self, lines: DataFrame) -> None:
-        self._spark = lines.sparkSession
-        self._holding = scratch_folder(self._spark, "holding")
-        lines = lines.selectExpr("*", "xxhash64(file_path) AS file_id")
-        files = lines.select("file_path", "file_id").distinct()
-        names, _ = concurrently(self._spark, files.collect, lambda: self._write(lines))
-        written = Location(self._spark, self._holding).files()
-        by_folder = {path.partition("/")[0]: path for path in written}
-        self._held = {path: by_folder[f"file_id={file_id}"] for path, file_id in names}
-
-    def _write(self, lines: DataFrame) -> None:
-        # Line numbers that the archive skips become blank lines, so the others keep their place.
-        skipped = "line_no - lag(line_no, 1, 0) OVER (PARTITION BY file_id ORDER BY line_no) - 1"
-        in_order = (
-            lines.repartition(self._spark.sparkContext.defaultParallelism, "file_id")
-            .selectExpr("*", rf"repeat('\n', int({skipped})) || line_text AS text")
-            .sortWithinPartitions("file_id", "line_no")
-            .select("file_id", "text")
-        )
-        in_order.write.partitionBy("file_id").option("maxRecordsPerFile", 0).text(self._holding)
-
-    @property
-    def paths(self) -> list[str]:
-        """The archived files' paths."""
-        return sorted(self._held)
-
-    def deliver(self, paths: Iterable[str], folder: str) -> None:
-        """Move some of the files into ``folder``, each in one step and under its own path."""
-        Location(self._spark, folder).make_folder()
-        for path in paths:
-            if {"", ".", ".."} & set(path.split("/")):
-                raise ValueError(f"not a path within the folder: {path!r}")
-            held = Location(self._spark, f"{self._holding}/{self._held[path]}")
-            held.move_to(Location(self._spark, f"{folder}/{path}"))
+    holding, mark = scratch_folder(spark, "holding"), quoted(NUMBER_MARK)
+    for path in (holding, folder):
+        Location(spark, path).make_folder()
+    states_number = f"is_sparse OR startswith(line_text, {mark})"
+    text = f"if({states_number}, concat({mark}, line_no, {mark}, line_text), line_text)"
+    parts = (
+        lines.join(unusual, "file_path", "left")
+        .repartitionByRange("file_path", "line_no")
+        .sortWithinPartitions("file_path", "line_no")
+        .select("file_path", "line_no", *named(text=text, is_padded="is_sparse IS NULL"))
+        .mapInArrow(partial(_write_parts, holding), f"{_PARTS}, is_padded boolean")
+    )
+    whole = parts.groupBy(*named(name=escaped("name")), "is_padded").agg(
+        *named(parts="sort_array(collect_list(part))")
+    )
+    # The rows are tiny for the copying that they stand for, so their spread is set here.
+    spread = whole.repartition(spark.sparkContext.defaultParallelism)
+    target = Location(spark, folder).qualified()
+    spread.mapInArrow(partial(_join_parts, holding, target), "name string").count()
 
 
-def restore_folder(lines: DataFrame, folder: str) -> None:
-    """Write all files of an archive into ``folder``."""
-    archive = LineArchive(lines)
-    archive.deliver(archive.paths, folder)
+def _write_parts(holding: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write one part for each file in the task's range. Each attempt has names of its own."""
+    for (name, is_padded), runs in groupby(_runs(batches), _file_of):
+        part = {"first": None, "last": None, "path": f"{holding}/{uuid.uuid4().hex}"}
+        system, path = task_file(part["path"])
+        with system.open_output_stream(path) as file:
+            for run in runs:
+                numbers = run["line_no"].to_numpy()
+                if part["first"] is None:
+                    part["first"] = part["last"] = int(numbers[0])
+                skipped = np.maximum(np.diff(numbers, prepend=part["last"]) - 1, 0) * is_padded
+                blanks = pc.binary_repeat("\n", skipped)
+                _write_texts(file, pc.binary_join_element_wise(blanks, run["text"], "\n", ""))
+                part["last"] = int(numbers[-1])
+        yield pa.RecordBatch.from_pylist([{"name": name, "part": part, "is_padded": is_padded}])
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ends = pc.run_end_encode(batch["file_path"]).run_ends.to_pylist()
+        for start, end in zip([0, *ends], ends):
+            yield batch.slice(start, end - start)
+
+
+def _file_of(run: pa.RecordBatch) -> tuple[str, bool]:
+    return run["file_path"][0].as_py(), run["is_padded"][0].as_py()
+
+
+def _write_texts(file: pa.NativeFile, texts: pa.StringArray) -> None:
+    as_one = pa.ListArray.from_arrays([0, len(texts)], texts)
+    file.write(pc.binary_join(as_one, "")[0].as_buffer())
+
+
+def _join_parts(
+    holding: str, folder: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for file in batch.to_pylist():
+            system, target = task_file(f"{folder}/{file['name']}")
+            _, draft = task_file(file["parts"][0]["path"])
+            if len(file["parts"]) > 1 or file["parts"][0]["first"] != 1:
+                draft = _copied(file["parts"], file["is_padded"], holding)
+            # An earlier attempt of this task may have moved the only part already.
+            if system.get_file_info(draft).type != FileType.NotFound:
+                system.create_dir(target.rpartition("/")[0])
+                system.move(draft, target)
+            elif system.get_file_info(target).type == FileType.NotFound:
+                raise FileNotFoundError(draft)
+        yield batch.select(["name"])
+
+
+def _copied(parts: list[dict], is_padded: bool, holding: str) -> str:
+    system, draft = task_file(f"{holding}/{uuid.uuid4().hex}")
+    with system.open_output_stream(draft) as file:
+        for part, before in zip(parts, [0, *(part["last"] for part in parts)]):
+            n_blank = part["first"] - before - 1 if is_padded else 0
+            for done in range(0, n_blank, _COPY_BYTES):
+                file.write(b"\n" * min(_COPY_BYTES, n_blank - done))
+            with system.open_input_stream(task_file(part["path"])[1]) as source:
+                while data := source.read(_COPY_BYTES):
+                    file.write(data)
+    return draft

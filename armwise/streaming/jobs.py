@@ -42,7 +42,7 @@ def watch_export_folder(folder: str, store: Store, every: str | None = None) ->
         concurrently(
             store.spark,
             partial(commit.append, "users", exports.snapshots, by="file_date"),
-            partial(commit.append, "messages", exports.messages, by="file_date"),
+            partial(commit.append, "messages", exports.messages_with("channel"), by="file_date"),
             partial(commit.append, "payments", exports.payments, by="file_date"),
             partial(commit.append, "rejected_files", exports.rejected_files),
             partial(commit.append, "quarantine", exports.quarantine),

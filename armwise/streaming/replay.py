@@ -5,7 +5,6 @@ progress, takes what is new and stops. An empty file comes first, so that the jo
 even if there is no history.
 """
 
-import zlib
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -16,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from armwise.concurrency import concurrently
 from armwise.scratch import scratch_folder
 from armwise.sources.files import Location
-from armwise.sources.line_archive import LineArchive
+from armwise.sources.line_archive import restore_folder
 from armwise.sources.store import Store
 from armwise.sources.tables import Inputs, ParquetTables, StreamingTables
 
@@ -59,12 +58,10 @@ def replay_archive(
 ) -> None:
     """Let every file of an archived export folder arrive in a folder that ``job`` watches."""
     _require_unused(store)
-    archive = LineArchive(lines)
     landing = scratch_folder(lines.sparkSession, "landing")
     Location(lines.sparkSession, f"{landing}/empty").create_text("")
-    shuffled = sorted(archive.paths, key=lambda path: zlib.crc32(path.encode()))
     for delivery in range(deliveries):
-        archive.deliver(shuffled[delivery::deliveries], landing)
+        restore_folder(lines.where(f"crc32(file_path) % {deliveries} = {delivery}"), landing)
         job(landing, store).awaitTermination()
 
 

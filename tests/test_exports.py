@@ -11,12 +11,21 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from armwise import ParquetTables, Study, scratch
 from armwise.functions.csv_fields import split_line, unquote
 from armwise.queries import exports, live
 from armwise.sources.exports import REQUIRED_COLUMNS, catalogue_folder, read_folder
 from armwise.sources.line_archive import restore_folder
-from armwise.sources.tables import ParquetTables
-from tests.support import arrow_table, assert_same_rows, frame, records, run_plain_sql
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    frame,
+    message,
+    records,
+    run_plain_sql,
+    snapshot,
+    write_tables,
+)
 
 TIMES = ["2024-02-12 08:00:00", "2024-02-12T08:00:00.5Z", "2024-03-01 00:10:00.123456+05:45"]
 TIMES += ["2024-02-12 08:00:00-00:30", "2024-02-12 08:00:00+23:59", "2024-09-29 03:00:00", ""]
@@ -55,6 +64,11 @@ ODD_FILES = {
     "messages_all_2024-02-18.csv.csv": ["user_id,messages_count"],
     "day=1/messages_all_2024-02-12.csv": ["user_id,messages_count", "u1,1"],
     ".hidden": ["x"],
+    ".old.crc": ["x"],
+    "notes 10:30.txt": ["x"],
+    "messages_all_2024-02-12.csv.gz": ["not compressed"],
+    "users_all_2024-02-13T10:30:00.csv": ["user_id,ts,ampl_user_data", "u1,,"],
+    "messages_all_2024-02-20_10:30.csv": ["user_id,messages_count", "u1,7"],
 }
 
 
@@ -139,7 +153,14 @@ def test_any_line_is_split_as_by_the_csv_module(spark):
 
 
 @pytest.mark.parametrize(("split_bytes", "line_end"), [(2**27, "\n"), (150, "\r\n")])
-def test_odd_files_are_read_alike_in_any_splits(spark, tmp_path, configure, split_bytes, line_end):
+@pytest.mark.parametrize("is_large", [False, True])
+def test_odd_files_are_read_alike_in_any_splits(
+    spark, tmp_path, configure, monkeypatch, split_bytes, line_end, is_large
+):
+    if is_large:
+        configure("spark.sql.autoBroadcastJoinThreshold", -1)
+        monkeypatch.setattr(scratch, "BROADCAST_ROWS", 0)
+        monkeypatch.setattr("armwise.sources.exports._FEW_LINES", 0)
     configure("spark.sql.files.maxPartitionBytes", split_bytes)
     late_header = [*[""] * 200, "user_id,messages_count", "u,1"]
     files = ODD_FILES | {"messages_all_2024-02-19.csv": late_header}
@@ -147,7 +168,7 @@ def test_odd_files_are_read_alike_in_any_splits(spark, tmp_path, configure, spli
     expected = read_by_hand(files)
     assert_same_rows(found.files, expected["files"])
     assert_same_rows(found.snapshots, expected["users"])
-    assert_same_rows(found.messages, expected["messages"])
+    assert_same_rows(found.messages_with("channel"), expected["messages"])
     assert_same_rows(found.payments, expected["payments"])
     assert_same_rows(found.quarantine, expected["quarantine"])
 
@@ -225,6 +246,53 @@ def test_restored_files_equal_the_archive(spark, data_dir, archived_files, tmp_p
         assert (tmp_path / path).read_bytes().decode() == "".join(f"{line}\n" for line in lines)
 
 
+def test_odd_names_survive_the_archive(spark, tmp_path, store):
+    files = {path: lines for path, lines in ODD_FILES.items() if lines} | {"%3A%25:.crc": ["x"]}
+    rows = [(path, *line) for path in files for line in enumerate(files[path], 1)]
+    tables, expected = write_tables(tmp_path, export_lines=rows), read_by_hand(files)
+    assert_same_rows(exports.scan_daily_files(spark, tables), expected["files"])
+    live.stream_export_folder(spark, tables, output=store.root)
+    assert_same_rows(store.read("messages"), expected["messages"])
+
+
+def test_many_tasks_restore_one_file_whatever_its_line_numbers(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 70)
+    numbering = {
+        "messages_all_2024-02-12.csv": range(5, 6_000, 3),
+        "messages_all_2024-02-13.csv": [-(2**63), *range(-3, 900), 3 * 10**9, 2**63 - 1],
+    }
+    user = "\x1e7\x1e"
+    rows = [(path, numbers[0], "user_id,messages_count") for path, numbers in numbering.items()]
+    rows += [(path, n, f"{user},{n % 97}") for path in numbering for n in numbering[path][1:]]
+    holding = Path(scratch.checkpoint_folder(spark).removeprefix("file:"))
+    parts_before = len(list(holding.glob("holding-*/*")))
+    restore_folder(frame(spark, rows[::-1], "export_lines"), str(tmp_path))
+
+    assert len(list(holding.glob("holding-*/*"))) - parts_before >= 5
+    assert sum(path.stat().st_size for path in tmp_path.iterdir()) < 10**5
+    found = read_folder(spark, str(tmp_path)).messages_with().drop("file_date")
+    assert_same_rows(found, [(path, n, user, n % 97) for path, n, _ in rows[2:]])
+
+
+def test_a_reader_of_one_dataset_skips_the_records_of_the_others(spark, tmp_path):
+    payments = read_folder(spark, write_files(tmp_path, ODD_FILES)).payments
+    plan = payments._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*= payments", plan)
+
+
+@pytest.mark.parametrize("small_bytes", [0, 2**30])
+def test_huge_counts_add_up_in_tables_of_any_size(spark, tmp_path, monkeypatch, small_bytes):
+    monkeypatch.setattr("armwise.sources.tables._SMALL", small_bytes)
+    tables = write_tables(
+        tmp_path,
+        user_snapshots=[snapshot(1, 1, "{'exp_a': 1}", 1)],
+        message_counts=[message(user, 1, 10**18 - 1) for user in (1, None)] * 10,
+    )
+    values = Study(ParquetTables(spark, tables), metrics=["messages"]).user_metrics
+    assert_same_rows(values.select("user_id", "value"), [(1, 1e19)])
+
+
 @pytest.mark.parametrize("path", ["../outside.csv", "/absolute.csv"])
 def test_archived_paths_cannot_leave_the_folder(spark, tmp_path, path):
     with pytest.raises(ValueError, match="within the folder"):
