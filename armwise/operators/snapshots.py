@@ -1,16 +1,21 @@
 """Profile snapshots: their flags, the experiments they name and the one that counts per file."""
 
+from itertools import batched
+
 from pyspark.sql import DataFrame
 
 from armwise.functions.flags import encoded_names, is_enrolled, parse_assignment, parse_flags
-from armwise.functions.sql import formulas, identifier, named, quoted
+from armwise.functions.sql import formulas, identifier, named, quoted_array, total
 from armwise.operators.ordering import first_per
+from armwise.operators.stacking import stack
 from armwise.operators.widening import widen
 from armwise.scratch import materialize
 from armwise.settings import Settings
 
 SNAPSHOT_KEY = ["user_id", "file_name"]
 
+_COLUMNS_PER_SCAN = 2_048
+
 
 def with_flags(snapshots: DataFrame, strict: bool = False) -> DataFrame:
     """Replace the properties text by ``flags``, and mark whether it was ``readable``.
@@ -52,19 +57,21 @@ def flatten_flags(snapshots: DataFrame) -> tuple[DataFrame, dict[str, str]]:
 
 
 def profile_flag_columns(wide: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Count the true, false and null cells of each flag column."""
-    cells = {flag: f"cell_{number}" for number, flag in enumerate(columns)}
-    profiles = ", ".join(
-        f"({quoted(flag)}, count_if({cell}), count_if(NOT {cell}), count_if({cell} IS NULL))"
-        for flag, cell in cells.items()
-    )
-    shape = "array<struct<flag_name: string, n_true: bigint, n_false: bigint, n_null: bigint>>"
-    return (
-        wide.select(*map(identifier, columns.values()))
-        .toDF(*cells.values())
-        .agg(*named(profiles=f"cast(array({profiles}) AS {shape})"))
-        .selectExpr("inline(profiles)")
+    """Count the true, false and null cells of each flag column, a batch of columns per scan."""
+
+    def cells(flags: tuple[str, ...]) -> DataFrame:
+        values = ", ".join(identifier(columns[flag]) for flag in flags)
+        places = wide.selectExpr(f"posexplode(cast(array({values}) AS array<boolean>))")
+        counts = places.groupBy("pos", "col").count()
+        return counts.selectExpr(f"{quoted_array(flags)}[pos] AS flag_name", "col AS cell", "count")
+
+    batches = list(batched(columns, _COLUMNS_PER_SCAN)) or [()]
+    profile = named(
+        n_true=total("count", "cell"),
+        n_false=total("count", "NOT cell"),
+        n_null=total("count", "cell IS NULL"),
     )
+    return stack(*map(cells, batches)).groupBy("flag_name").agg(*profile)
 
 
 def discover_experiments(assigned: DataFrame) -> DataFrame:

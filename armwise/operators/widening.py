@@ -5,7 +5,7 @@ from itertools import chain, count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_COLUMNS = 10_000
+from armwise.functions.sql import identifier, quoted
 
 
 def widen(rows: DataFrame, column: str) -> tuple[DataFrame, dict[str, str]]:
@@ -13,13 +13,8 @@ def widen(rows: DataFrame, column: str) -> tuple[DataFrame, dict[str, str]]:
 
     A column is named after its key. Spark ignores case in names, so one that is taken in any
     spelling gets a number.
-
-    Raises:
-        ValueError: There are more keys than a table can sensibly have columns.
     """
-    found = rows.select(F.explode(F.map_keys(column))).distinct().take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"{column} has more than {MAX_COLUMNS} keys; keep it in long form")
+    found = rows.select(F.explode(F.map_keys(column))).distinct().collect()
     kept = [name for name in rows.columns if name != column]
     taken = {"", *(name.casefold() for name in kept)}
     names = {}
@@ -27,5 +22,5 @@ def widen(rows: DataFrame, column: str) -> tuple[DataFrame, dict[str, str]]:
         candidates = chain([key], (f"{key}_{number}" for number in count(2)))
         names[key] = next(name for name in candidates if name.casefold() not in taken)
         taken.add(names[key].casefold())
-    cells = (F.col(column)[key].alias(name) for key, name in names.items())
-    return rows.select(*kept, *cells), names
+    cells = (f"{identifier(column)}[{quoted(key)}] AS cell" for key in names)
+    return rows.selectExpr(*map(identifier, kept), *cells).toDF(*kept, *names.values()), names

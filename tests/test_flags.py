@@ -13,8 +13,9 @@ from armwise.functions.flags import (
     parse_assignment,
     parse_flags,
 )
-from armwise.operators import snapshots, widening
-from tests.support import frame, records, snapshot
+from armwise.operators import snapshots
+from armwise.queries import cleaning
+from tests.support import assert_same_rows, frame, records, snapshot, write_tables
 
 KEYS = ["exp_a", "$exp_a", "exp_b", "$$exp_b$", "exp", "Exp_a", " exp_a", "exp_caf\\u00e9"]
 KEYS += ["exp_café", "\\u0065xp_a", "exp=0,", 'exp\\" q', "exp\\\\", "theme", "$", "", "end", "a:"]
@@ -106,8 +107,8 @@ def test_flag_columns_never_collide(spark):
     assert row["user_id"] == 5 and "ampl_user_data" not in row
 
 
-def test_a_flood_of_flag_names_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(widening, "MAX_COLUMNS", 1)
-    rows = frame(spark, [snapshot(5, 1, "{'a': 1, 'b': 1}", 1)], "user_snapshots")
-    with pytest.raises(ValueError, match="long form"):
-        snapshots.flatten_flags(rows)
+def test_a_flood_of_flag_names_gets_a_column_each(spark, tmp_path):
+    flags = {f"flag_{number}": number % 2 for number in range(10_001)}
+    rows = [snapshot(5, 1, json.dumps(flags), 1), snapshot(6, 1, None, 2)]
+    profile = cleaning.flatten_flags(spark, write_tables(tmp_path, user_snapshots=rows))
+    assert_same_rows(profile, [(name, value, 1 - value, 1) for name, value in flags.items()])
