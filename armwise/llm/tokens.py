@@ -4,15 +4,16 @@ In DataFrames, ids are a binary column of little-endian unsigned 32-bit numbers.
 as one value instead of thousands, and ``numpy.frombuffer(ids, ID_TYPE)`` reads it.
 """
 
-import json
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched
+from functools import lru_cache
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from armwise.llm.ragged import from_binary, small_batches
@@ -20,11 +21,15 @@ from armwise.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
 
-# A task forgets the words that it has encoded once it knows this many.
-CACHED_WORDS = 750_000
+# A task remembers the ids of this many words.
+CACHED_WORDS = 500_000
 
-_WORDS_PER_CALL = 100
-_DIVIDER = "~"
+# A plain word is a run of these Latin letters followed by a run of these marks.
+_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = '!"#$%&()*,-./:;?'
+_SAMPLE = "".join(
+    f"Word{letter}s{mark} {letter}\t\n\v\f\r{mark * 3} " for letter in _LETTERS for mark in _MARKS
+)
 
 
 @dataclass(frozen=True)
@@ -34,8 +39,8 @@ class Encoding:
     Attributes:
         definition: The content of the tokenizer's JSON file. Executors need not have the file.
         end_id: Appended to every document.
-        by_word: Whether the tokenizer drops white space and never looks across it. Each distinct
-            word is then encoded once per task, which gives the same ids several times faster.
+        by_word: Whether the tokenizer ignores case and white space, and parts letters from marks.
+            Each distinct word is then encoded once per task, which is several times faster.
     """
 
     definition: str
@@ -46,18 +51,16 @@ class Encoding:
     def load(cls, file: str, end_id: int, folder: str | None = None) -> "Encoding":
         """Read a tokenizer from ``folder``, by default the one in ``TOKENIZER_DIR``.
 
-        One that marks the ends of words and encodes no white space works ``by_word``.
+        It works ``by_word`` if it marks the ends of words, and that way gives its ids for a sample.
         """
         definition = Path(folder or os.environ["TOKENIZER_DIR"], file).read_text(encoding="utf-8")
-        marks_words = json.loads(definition)["model"].get("end_of_word_suffix")
-        spaces = Tokenizer.from_str(definition).encode(" \t\n\v\f\r", add_special_tokens=False)
-        return cls(definition, end_id, by_word=bool(marks_words) and not spaces.ids)
+        return cls(definition, end_id, _Encoder(definition).works_by_word())
 
     def encode(
         self, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         """For a few rows at a time: their ``doc_id``, all their ids, and each row's offsets."""
-        encoder = _Encoder(Tokenizer.from_str(self.definition))
+        encoder = _Encoder(self.definition)
         for batch in small_batches(batches):
             ids, offsets = (encoder.by_word if self.by_word else encoder.by_text)(batch["text"])
             ended = np.insert(ids, offsets[1:], self.end_id)
@@ -65,38 +68,54 @@ class Encoding:
 
 
 class _Encoder:
-    def __init__(self, tokenizer: Tokenizer) -> None:
+    def __init__(self, definition: str) -> None:
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._tokenizer = tokenizer
-        self._divider = self._ids(_DIVIDER)
-        self._known: dict[str, bytes] = {}
+        spellings = {ord(letter): _as_the_model_sees(letter, tokenizer) for letter in _LETTERS}
+        tokenize = tokenizer.model.tokenize
+
+        def any_text(text: str) -> bytes:
+            (encoded,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            return np.array(encoded.ids, ID_TYPE).tobytes()
+
+        # Letters alone need no normalizing or splitting, which is two thirds of the cost.
+        def letters(stem: str) -> bytes:
+            tokens = tokenize(stem.translate(spellings))
+            return b"".join([token.id.to_bytes(4, "little") for token in tokens])
+
+        self._text_ids = any_text
+        self._stem_ids, self._rest_ids = map(lru_cache(CACHED_WORDS), [letters, any_text])
+
+    def works_by_word(self) -> bool:
+        if not getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            return False
+        return self.by_word(pa.array([_SAMPLE]))[0].tobytes() == self._text_ids(_SAMPLE)
 
     def by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [self._ids(text).tobytes() for text in texts.to_pylist()]
-        data, offsets = from_binary(pa.array(encoded, pa.large_binary()))
+        data, offsets = from_binary(_encode_distinct(texts, self._text_ids))
         return data.view(ID_TYPE), offsets // ID_TYPE.itemsize
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, known = Words.of(texts), self._known
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        new = [word for word in words.vocabulary if word not in known]
-        for some in batched(new, _WORDS_PER_CALL):
-            known.update(zip(some, self._each(some)))
-        table = pa.array([known[word] for word in words.vocabulary], pa.large_binary())
-        data, offsets = from_binary(table.take(words.codes))
-        return data.view(ID_TYPE), offsets[words.offsets] // ID_TYPE.itemsize
-
-    def _each(self, words: tuple[str, ...]) -> list[bytes]:
-        """Each word's ids. One call for all halves the cost, unless a word holds the divider."""
-        if len(self._divider) == 1:
-            ids = self._ids(f" {_DIVIDER} ".join(words))
-            parts = ids.tobytes().split(self._divider.tobytes())
-            if len(parts) == len(words) and not any(len(part) % ID_TYPE.itemsize for part in parts):
-                return parts
-        return [self._ids(word).tobytes() for word in words]
-
-    def _ids(self, text: str) -> np.ndarray:
-        (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoded.ids, ID_TYPE)
+        codes, word_offsets, words = Words.of(texts)
+        endings = pc.utf8_ltrim(words, _LETTERS)
+        is_plain = pc.equal(pc.ascii_ltrim(endings, _MARKS), "")
+        stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), "")
+        stem_ids = _encode_distinct(stems, self._stem_ids)
+        rest_ids = _encode_distinct(pc.if_else(is_plain, endings, words), self._rest_ids)
+        data, offsets = from_binary(pc.binary_join_element_wise(stem_ids, rest_ids, b"").take(codes))
+        return data.view(ID_TYPE), offsets[word_offsets] // ID_TYPE.itemsize
+
+
+def _as_the_model_sees(letter: str, tokenizer: Tokenizer) -> str:
+    if tokenizer.normalizer:
+        letter = tokenizer.normalizer.normalize_str(letter)
+    if tokenizer.pre_tokenizer:
+        letter = "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(letter))
+    return letter
+
+
+def _encode_distinct(texts: pa.Array, encode: Callable[[str], bytes]) -> pa.BinaryArray:
+    coded = texts.dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    return pa.array(list(map(encode, distinct)), pa.binary()).take(coded.indices)

@@ -24,7 +24,7 @@ class Words(NamedTuple):
 
     codes: np.ndarray
     offsets: np.ndarray
-    vocabulary: list[str]
+    vocabulary: pa.StringArray
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
@@ -35,15 +35,15 @@ class Words(NamedTuple):
         # White space at either end of a text leaves an empty part.
         real = codes != encoded.dictionary.index("").as_py()
         offsets = offsets_of(real)[parts.offsets.to_numpy()]
-        return cls(codes[real], offsets, encoded.dictionary.to_numpy(False).tolist())
+        return cls(codes[real], offsets, encoded.dictionary)
 
     def between(self, start: int, end: int) -> list[str]:
         """The words at a range of flat positions."""
-        return [self.vocabulary[code] for code in self.codes[start:end]]
+        return self.vocabulary.take(self.codes[start:end]).to_pylist()
 
     def shingle_hashes(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """A 64-bit hash of every shingle, the same in all tasks, and each text's offsets."""
-        encoded = map(str.encode, [*self.vocabulary, ""])
+        encoded = [*self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False), b""]
         word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64)
         columns, offsets = self._shingles(width)
         hashes = np.zeros(offsets[-1], np.uint64)
