@@ -4,6 +4,9 @@ Four tables hold the cleaned inputs: ``latest_snapshots``, ``message_days``, ``u
 and the ``ledger`` of payments that count. New rows amend them, and what they touch downstream is
 computed again with the batch operators. The outcome is therefore that of one run over all rows.
 New rows are read more than once and should be materialized.
+
+Each table is keyed by what batches look up in it, so a batch reads only the buckets that it
+touches. Unique payments are looked up by time as well, in the copy ``payments_by_time``.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,12 +14,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from armwise.concurrency import concurrently
-from armwise.functions.moments import population_sd, repeated
-from armwise.functions.sql import named
+from armwise.functions.moments import partial_moments, population_sd
+from armwise.functions.sql import formulas, named
 from armwise.operators import activity, cohorts
 from armwise.operators.activity import MESSAGE_SUM, USER_DAY
 from armwise.operators.metrics import GROUP, STANDARD_METRICS, Metric
-from armwise.operators.payments import debounce_payments, dedup_payments, time_slot
+from armwise.operators.payments import PAYMENT_COLUMNS, debounce_payments, dedup_payments, time_slot
 from armwise.operators.pooling import pool_moments
 from armwise.operators.snapshots import (
     SNAPSHOT_KEY,
@@ -28,11 +31,16 @@ from armwise.operators.stacking import stack
 from armwise.plans.loading import ACTIVITY_COLUMNS
 from armwise.scratch import materialize
 from armwise.settings import CLASSIC, Settings
-from armwise.sources.store import Commit, Store, Transform, matching
+from armwise.sources.store import Commit, Matching, Store, changes_between
 from armwise.sources.tables import Inputs, Tables
 
 ENROLLED_COLUMNS = [*SNAPSHOT_KEY, "file_date", "line_no", "ts", "assignment"]
 
+# The key of all tables that are looked up by user, and the unit in which arms are summarised.
+USER_GROUP = "pmod(xxhash64(user_id), 16384)"
+# Payments are stored by periods of this many time slots: an hour, at the usual gap.
+_SLOTS_PER_PERIOD = 12_000
+
 
 def load_new_files(
     inputs: Inputs,
@@ -55,7 +63,7 @@ def load_new_files(
     if has_run_before and files.isEmpty():
         return False
 
-    only_new = matching(files, *identity, clustered_by="file_date")
+    only_new = Matching(files, *identity, clustered_by="file_date")
     snapshots, messages, payments = map(only_new, offered)
     enrolled, payments = concurrently(
         store.spark,
@@ -65,7 +73,7 @@ def load_new_files(
     with store.commit(recipe=recipe("user metrics", settings, metrics)) as commit:
         concurrently(
             store.spark,
-            lambda: commit.append("loaded_files", files, rollup=lambda rows: rows),
+            lambda: commit.accumulate("loaded_files", files, rollup=lambda rows: rows),
             lambda: update_metrics(commit, Tables(enrolled, messages, payments), settings, metrics),
         )
     return True
@@ -89,8 +97,9 @@ def prepare_snapshots(snapshots: DataFrame, settings: Settings) -> DataFrame:
 
 def update_snapshots(commit: Commit, enrolled: DataFrame) -> DataFrame:
     """Let new snapshots compete with the stored ``latest_snapshots``, and return the changes."""
-    rivals = matching(enrolled, *SNAPSHOT_KEY, clustered_by="file_name")
-    return commit.amend("latest_snapshots", rivals, _together_with(enrolled, latest_snapshots))
+    rivals = Matching(enrolled, USER_GROUP, *SNAPSHOT_KEY, clustered_by="file_name")
+    winners = _together_with(enrolled, latest_snapshots)
+    return commit.amend("latest_snapshots", rivals, winners, key=USER_GROUP)
 
 
 def update_messages(commit: Commit, messages: DataFrame) -> DataFrame:
@@ -100,7 +109,8 @@ def update_messages(commit: Commit, messages: DataFrame) -> DataFrame:
         totals = named(message_rows="sum(message_rows)", messages_count=MESSAGE_SUM)
         return sums.groupBy(USER_DAY).agg(*totals)
 
-    return commit.append("message_days", activity.daily_messages(messages), rollup=one_row_per_day)
+    sums = activity.daily_messages(messages.where("user_id IS NOT NULL"))
+    return commit.accumulate("message_days", sums, one_row_per_day, key=USER_GROUP)
 
 
 def update_ledger(commit: Commit, payments: DataFrame, settings: Settings) -> DataFrame:
@@ -109,53 +119,62 @@ def update_ledger(commit: Commit, payments: DataFrame, settings: Settings) -> Da
     A payment that comes or goes can affect its own time slot and the next. Deciding on those two
     takes the slot before them as well.
     """
-    rivals = matching(payments, "insert_id")
-    moved = commit.amend("unique_payments", rivals, _together_with(payments, dedup_payments))
+    rivals, winners = Matching(payments, "insert_id"), _together_with(payments, dedup_payments)
+    moved = commit.amend("unique_payments", rivals, winners, key="insert_id")
 
-    def slots(first: int, last: int) -> Transform:
-        shifted = moved.selectExpr("*", f"explode(sequence({first}, {last})) AS shift")
-        select = matching(shifted, time_slot(settings, "shift"))
-        return lambda rows: select(rows.selectExpr("*", "0 AS shift")).drop("shift")
+    def in_slots(rows: DataFrame, first: int, last: int) -> DataFrame:
+        shifted = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS shift")
+        slotted = shifted.withColumns(formulas(slot=time_slot(settings, "shift"))).drop("shift")
+        return slotted.withColumns(formulas(period=f"slot.number DIV {_SLOTS_PER_PERIOD}"))
 
-    affected, nearby = slots(0, 1), slots(-1, 1)
+    affected, nearby = (Matching(in_slots(moved, first, 1), "period", "slot") for first in (0, -1))
 
-    def revise(old: DataFrame | None) -> DataFrame:
-        if old is None:
-            return debounce_payments(commit.read("unique_payments"), settings)
-        return affected(debounce_payments(commit.read("unique_payments", nearby), settings))
+    def verdicts() -> DataFrame:
+        candidates = commit.read("payments_by_time", nearby).select(PAYMENT_COLUMNS)
+        kept = in_slots(debounce_payments(candidates, settings), 0, 0)
+        return affected(kept).select(PAYMENT_COLUMNS)
 
-    return commit.amend("ledger", affected, revise)
+    old = verdicts() if "ledger" in commit.tables else None
+    commit.apply("payments_by_time", in_slots(moved, 0, 0), key="period")
+    new = debounce_payments(moved.drop("change"), settings) if old is None else verdicts()
+    return commit.apply("ledger", changes_between(old, new), key=USER_GROUP)
 
 
 def update_activity(commit: Commit, new: Inputs, settings: Settings) -> DataFrame:
     """Update the ``activity`` of each user-day that the new rows touch, and return the changes."""
-    touched = matching(_absorb(commit, new, settings), *USER_DAY, clustered_by="file_date")
-    days = _stored_days(commit, touched, settings)
-    return commit.amend("activity", touched, lambda _: days.selectExpr(ACTIVITY_COLUMNS))
+    changed = _absorb(commit, new, settings)
+    touched = Matching(changed, USER_GROUP, *USER_DAY, clustered_by="file_date")
+    days = _stored_days(commit, touched, settings).selectExpr(ACTIVITY_COLUMNS)
+    return commit.amend("activity", touched, lambda _: days, key=USER_GROUP)
 
 
 def update_metrics(
     commit: Commit, new: Inputs, settings: Settings, metrics: Sequence[Metric]
 ) -> DataFrame:
     """Update the ``user_metrics`` of each user whom the new rows touch, and return the changes."""
-    touched = matching(_absorb(commit, new, settings), "user_id")
+    touched = Matching(_absorb(commit, new, settings), USER_GROUP, "user_id")
     users = cohorts.summarize_users(_stored_days(commit, touched, settings), metrics)
     values = cohorts.user_metrics(cohorts.build_cohorts(users))
-    return commit.amend("user_metrics", touched, lambda _: values)
+    return commit.amend("user_metrics", touched, lambda _: values, key=USER_GROUP)
 
 
 def update_scoreboard(commit: Commit, metric_changes: DataFrame) -> None:
-    """Apply changes of ``user_metrics`` to each arm's ``value_counts`` and to the ``scoreboard``.
+    """Bring the ``scoreboard`` up to date with changes of ``user_metrics``.
 
-    Users are taken out again by count, so no rounding error builds up over batches.
+    ``arm_parts`` summarises each arm per group of users, so its size is bounded. The groups that
+    changed are summarised anew, and no rounding error builds up over batches.
     """
     arm = [*GROUP, "arm"]
-    counts = metric_changes.selectExpr(*arm, "value", "change AS n_users")
-    if "value_counts" in commit.tables:
-        counts = counts.unionByName(commit.read("value_counts"))
-    counts = counts.groupBy(*arm, "value").agg(*named(n_users="sum(n_users)"))
-    counts = commit.replace("value_counts", counts.where("n_users > 0"))
-    moments = pool_moments(counts, arm, {"arm": repeated("value", "n_users")})
+    groups = metric_changes.selectExpr(f"{USER_GROUP} AS user_group").distinct()
+    parts = (
+        commit.read("user_metrics", Matching(metric_changes, USER_GROUP))
+        .groupBy(*arm, *named(user_group=USER_GROUP))
+        .agg(*named(summary=partial_moments("value")))
+    )
+    if "arm_parts" in commit.tables:
+        untouched = commit.read("arm_parts").join(groups.hint("broadcast"), "user_group", "anti")
+        parts = parts.unionByName(untouched)
+    moments = pool_moments(commit.replace("arm_parts", parts), arm, {"arm": "summary"})
     scores = named(n_users="n_arm", mean_value="mean_arm", sd_value=population_sd("arm"))
     commit.replace("scoreboard", moments.select(*arm, *scores))
 
@@ -171,7 +190,7 @@ def _absorb(commit: Commit, new: Inputs, settings: Settings) -> DataFrame:
     return stack(*(rows.select(USER_DAY) for rows in changes))
 
 
-def _stored_days(commit: Commit, only: Transform, settings: Settings) -> DataFrame:
+def _stored_days(commit: Commit, only: Matching, settings: Settings) -> DataFrame:
     totals = activity.day_totals(
         commit.read("latest_snapshots", only),
         commit.read("message_days", only),

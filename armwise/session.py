@@ -11,10 +11,6 @@ TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Streams checkpoint something in every batch, which Spark should drop once it is unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Alerts keep state for every user of every experiment, which does not belong on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

@@ -6,13 +6,19 @@ can simply be repeated. Nothing is overwritten or deleted. A store takes one wri
 
 A table is replaced, appended to or amended. An amendment holds just the rows that came and went,
 with a ``change`` of 1 or -1, and readers net them out.
+
+A table that batches look rows up in names a ``key``. As it grows it is spread over more and more
+buckets by that key, and a batch reads and compacts only the buckets that it touches.
 """
 
 import json
+import math
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import cache, partial
+from dataclasses import asdict, dataclass, field
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,52 +29,119 @@ from armwise.functions.sql import identifier, named
 from armwise.scratch import can_broadcast
 from armwise.sources.files import Location
 
-# A table that every batch reads is rewritten as one part when it has more than this many.
+# When a bucket has more than this many parts of one level, they become one part of the next.
 MAX_PARTS = 16
+BUCKET_BYTES = 256 * 2**20
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
+class Matching:
+    """Selects the rows that agree ``on`` some formulas with a row of the materialized ``keys``.
+
+    Nulls match each other. The keys are broadcast if a count shows that they are few. If a table's
+    key is among the formulas, only the keys' buckets are read. Where batches follow a column, as
+    they do the date, name it as ``clustered_by``: Parquet then skips files outside the keys' range.
+    """
+
+    def __init__(self, keys: DataFrame, *on: str, clustered_by: str | None = None) -> None:
+        self._keys, self._on, self._clustered_by = keys, on, clustered_by
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        size, low, high = self._profile
+        if self._clustered_by:
+            rows = rows.where(F.col(self._clustered_by).between(low, high))
+        wanted = self._keys.selectExpr(*(f"{key} AS _key_{n}" for n, key in enumerate(self._on)))
+        wanted = F.broadcast(wanted) if can_broadcast(size) else wanted.distinct()
+        agrees = " AND ".join(f"{key} <=> _key_{n}" for n, key in enumerate(self._on))
+        return rows.join(wanted, F.expr(agrees), "left_semi")
+
+    def buckets(self, table: "Table") -> set[int]:
+        """The table's buckets that can hold such rows."""
+        if table.n_buckets == 1 or table.key not in self._on:
+            return set(range(table.n_buckets))
+        return {row[0] for row in self._keys.selectExpr(table.bucket).distinct().collect()}
+
+    @cached_property
+    def _profile(self) -> tuple:
+        column = self._clustered_by or "NULL"
+        return self._keys.selectExpr("count(*)", f"min({column})", f"max({column})").first()
+
+
+@dataclass
+class Part:
+    """One write: its buckets that are still in use, their mean size, and how often it was merged."""
+
+    name: str = field(default_factory=lambda: f"p{uuid.uuid4().hex}")
+    buckets: list[int] = field(default_factory=lambda: [0])
+    bucket_bytes: float = 0
+    level: int = 0
+
+
+@dataclass
+class Table:
+    """What a manifest says about a table."""
+
+    schema: dict
+    amended: bool = False
+    key: str | None = None
+    n_buckets: int = 1
+    parts: list[Part] = field(default_factory=list)
+
+    @property
+    def bucket(self) -> str:
+        """The formula of a row's bucket."""
+        return f"pmod(xxhash64({self.key}), {self.n_buckets})"
+
+
 class Version:
     """The tables of a store at one moment."""
 
     def __init__(self, spark: SparkSession, root: str, tables: dict[str, dict]) -> None:
         self.spark = spark
         self.root = root
-        self.tables = tables
+        self.tables = {
+            name: Table(**entry | {"parts": [Part(**part) for part in entry["parts"]]})
+            for name, entry in tables.items()
+        }
 
-    def read(self, table: str, only: Transform | None = None) -> DataFrame:
+    def read(self, table: str, only: Matching | None = None) -> DataFrame:
         """A table's rows. ``only`` is applied first, so that other rows are not shuffled."""
         if table not in self.tables:
             raise KeyError(f"{self.root} has no table {table}")
-        parts = self.tables[table]["parts"]
-        rows = self._scan(table, parts)
+        entry = self.tables[table]
+        rows = self._scan(table, entry.parts, only.buckets(entry) if only else None)
         rows = only(rows) if only else rows
-        if not self.tables[table]["amended"]:
+        if not entry.amended:
             return rows
-        return (_net(rows) if len(parts) > 1 else rows).drop("change")
+        return (_net(rows) if len(entry.parts) > 1 else rows).drop("change")
 
     def attachment(self, name: str) -> str:
         """The folder that ``Commit.attach`` gave out."""
-        return self._folder(name, *self.tables[name]["parts"])
+        (folder,) = self._folders(name, self.tables[name].parts)
+        return folder
 
     def folders(self) -> list[str]:
         """The folders that hold this version. Any others can go once nobody reads them."""
+        return [path for name in self.tables for path in self._folders(name, self.tables[name].parts)]
+
+    def _folders(
+        self, table: str, parts: Sequence[Part], buckets: set[int] | None = None
+    ) -> list[str]:
+        is_spread = self.tables[table].n_buckets > 1
         return [
-            self._folder(table, part)
-            for table, entry in self.tables.items()
-            for part in entry["parts"]
+            f"{self.root}/{table}/part={part.name}" + f"/key_bucket={bucket}" * is_spread
+            for part in parts
+            for bucket in part.buckets
+            if buckets is None or bucket in buckets
         ]
 
-    def _folder(self, table: str, part: str) -> str:
-        return f"{self.root}/{table}/part={part}"
-
-    def _scan(self, table: str, parts: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(self.tables[table]["schema"])
-        folders = [self._folder(table, part) for part in parts]
+    def _scan(self, table: str, parts: Sequence[Part], buckets: set[int] | None = None) -> DataFrame:
+        schema = StructType.fromJson(self.tables[table].schema)
+        folders = self._folders(table, parts, buckets)
         base = folders[0] if len(folders) == 1 else f"{self.root}/{table}"
         rows = self.spark.read.schema(schema).option("basePath", base).parquet(*folders)
-        return rows.select(*map(identifier, schema.names))
+        return rows if rows.columns == schema.names else rows.select(*map(identifier, schema.names))
 
 
 class Commit(Version):
@@ -76,62 +149,89 @@ class Commit(Version):
 
     def replace(self, table: str, rows: DataFrame, by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, in one folder per value of ``by``, and read them back."""
-        return self._write(table, rows, kept=[], by=by)
+        self.tables.pop(table, None)
+        return self.append(table, rows, by)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """``replace`` several independent tables at the same time."""
         concurrently(self.spark, *(partial(self.replace, *item) for item in tables.items()))
 
-    def append(
-        self, table: str, rows: DataFrame, by: str | None = None, rollup: Transform | None = None
-    ) -> DataFrame:
-        """Add ``rows`` to the table, and read them back.
+    def append(self, table: str, rows: DataFrame, by: str | None = None) -> DataFrame:
+        """Add ``rows`` to the table, and read them back."""
+        self.tables.setdefault(table, Table(rows.schema.jsonValue()))
+        return self._write(table, rows, by)
 
-        Given a ``rollup``, the earlier rows are replaced by its result when they have many parts.
-        """
-        if rollup and len(self._parts(table)) > MAX_PARTS:
-            self.replace(table, rollup(self.read(table)), by)
-        return self._write(table, rows, kept=self._parts(table), by=by)
+    def accumulate(
+        self, table: str, rows: DataFrame, rollup: Transform, key: str | None = None
+    ) -> DataFrame:
+        """Like ``append``, for a table that batches read. ``rollup`` merges many earlier parts."""
+        self.tables.setdefault(table, Table(rows.schema.jsonValue(), key=key))
+        self._compact(table, rollup)
+        written = self._write(table, rows)
+        self._spread(table, rollup)
+        return written
+
+    def apply(self, table: str, changes: DataFrame, key: str | None = None) -> DataFrame:
+        """Store rows that came and went, as ``changes_between`` gives them, and read them back."""
+        self.tables.setdefault(table, Table(changes.schema.jsonValue(), amended=True, key=key))
+        return self.accumulate(table, changes, _net)
 
     def amend(
-        self, table: str, scope: Transform, revise: Callable[[DataFrame | None], DataFrame]
+        self,
+        table: str,
+        scope: Matching,
+        revise: Callable[[DataFrame | None], DataFrame],
+        key: str | None = None,
     ) -> DataFrame:
         """Insert, update and delete within ``scope``, and return the rows that came and went.
 
         ``revise`` gets the stored rows in scope, or None for a new table, and gives the distinct
         rows that take their place.
         """
-        if table not in self.tables:
-            return self._write(table, _signed(revise(None), 1), [], amended=True)
-        if len(self._parts(table)) > MAX_PARTS:
-            self._write(table, _signed(self.read(table), 1), [], amended=True)
-        old = self.read(table, scope)
-        changes = _net(_signed(revise(old), 1).unionByName(_signed(old, -1)))
-        return self._write(table, changes, self._parts(table), amended=True)
+        old = self.read(table, scope) if table in self.tables else None
+        return self.apply(table, changes_between(old, revise(old)), key)
 
     def attach(self, name: str) -> str:
         """A new folder for files that are published with the tables, such as a fitted model."""
-        self.tables[name] = {"parts": [_new_part()]}
+        self.tables[name] = Table(schema={}, parts=[Part()])
         return self.attachment(name)
 
-    def _parts(self, table: str) -> list[str]:
-        return self.tables[table]["parts"] if table in self.tables else []
-
-    def _write(
-        self,
-        table: str,
-        rows: DataFrame,
-        kept: list[str],
-        by: str | None = None,
-        amended: bool = False,
-    ) -> DataFrame:
-        part = _new_part()
+    def _write(self, table: str, rows: DataFrame, by: str | None = None, level: int = 0) -> DataFrame:
+        entry, part = self.tables[table], Part(level=level)
+        folder = f"{self.root}/{table}/part={part.name}"
+        if entry.n_buckets > 1:
+            rows, by = rows.selectExpr("*", f"{entry.bucket} AS key_bucket"), "key_bucket"
         writer = rows.hint("rebalance", by).write.partitionBy(by) if by else rows.write
-        writer.parquet(self._folder(table, part))
-        schema = rows.schema.jsonValue()
-        self.tables[table] = {"schema": schema, "parts": [*kept, part], "amended": amended}
+        writer.parquet(folder)
+        if entry.n_buckets > 1:
+            names = Location(self.spark, folder).entries()
+            part.buckets = sorted(int(name.partition("=")[2]) for name in names if "=" in name)
+        if entry.key:
+            part.bucket_bytes = Location(self.spark, folder).size() / max(len(part.buckets), 1)
+        entry.parts.append(part)
         return self._scan(table, [part])
 
+    def _compact(self, table: str, merge: Transform) -> None:
+        """Merge crowded buckets level by level, so that a row is rewritten only a few times."""
+        entry = self.tables[table]
+        for level in sorted({part.level for part in entry.parts}):
+            peers = [part for part in entry.parts if part.level == level]
+            counts = Counter(bucket for part in peers for bucket in part.buckets)
+            if crowded := {bucket for bucket, count in counts.items() if count > MAX_PARTS}:
+                self._write(table, merge(self._scan(table, peers, crowded)), level=level + 1)
+                for part in peers:
+                    part.buckets = [bucket for bucket in part.buckets if bucket not in crowded]
+        entry.parts = [part for part in entry.parts if part.buckets]
+
+    def _spread(self, table: str, merge: Transform) -> None:
+        """Rewrite a table that has outgrown its buckets, with room to grow fourfold."""
+        entry = self.tables[table]
+        needed = sum(part.bucket_bytes * len(part.buckets) for part in entry.parts) / BUCKET_BYTES
+        if needed > entry.n_buckets:
+            rows, level = merge(self._scan(table, entry.parts)), max(p.level for p in entry.parts)
+            entry.n_buckets, entry.parts = math.ceil(4 * needed), []
+            self._write(table, rows, level=level + 1)
+
 
 class Store:
     """The tables under ``root``."""
@@ -170,7 +270,7 @@ class Store:
             "number": last["number"] + 1,
             "batch_id": max(batch_id, last["batch_id"]),
             "recipe": recipe or last["recipe"],
-            "tables": commit.tables,
+            "tables": {name: asdict(table) for name, table in commit.tables.items()},
         }
         self._manifest_file(manifest["number"]).create_text(json.dumps(manifest))
 
@@ -190,33 +290,10 @@ class Store:
         return json.loads(self._manifest_file(number).read_text())
 
 
-def matching(keys: DataFrame, *on: str, clustered_by: str | None = None) -> Transform:
-    """Select the rows that agree ``on`` some formulas with a row of the materialized ``keys``.
-
-    Nulls match each other. The keys are broadcast if a count shows that they are few. Where
-    batches follow a column, as they do the date, name it as ``clustered_by``: Parquet then skips
-    the files that lie outside the keys' range.
-    """
-
-    @cache
-    def profile() -> tuple:
-        column = clustered_by or "NULL"
-        return keys.selectExpr("count(*)", f"min({column})", f"max({column})").first()
-
-    def select(rows: DataFrame) -> DataFrame:
-        size, low, high = profile()
-        if clustered_by:
-            rows = rows.where(F.col(clustered_by).between(low, high))
-        wanted = keys.selectExpr(*(f"{key} AS _key_{n}" for n, key in enumerate(on)))
-        wanted = F.broadcast(wanted) if can_broadcast(size) else wanted.distinct()
-        agrees = " AND ".join(f"{key} <=> _key_{n}" for n, key in enumerate(on))
-        return rows.join(wanted, F.expr(agrees), "left_semi")
-
-    return select
-
-
-def _new_part() -> str:
-    return f"p{uuid.uuid4().hex}"
+def changes_between(old: DataFrame | None, new: DataFrame) -> DataFrame:
+    """The distinct rows that came, with a ``change`` of 1, and those that went, with -1."""
+    came = _signed(new, 1)
+    return came if old is None else _net(came.unionByName(_signed(old, -1)))
 
 
 def _signed(rows: DataFrame, change: int) -> DataFrame:

@@ -8,10 +8,11 @@ By default a job takes what has arrived and stops. Give ``every``, such as ``"1
 it running.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from armwise.concurrency import concurrently
@@ -21,14 +22,16 @@ from armwise.operators.metrics import STANDARD_METRICS, Metric
 from armwise.operators.payments import PAYMENT_COLUMNS
 from armwise.operators.stacking import stack
 from armwise.plans import incremental
-from armwise.plans.incremental import ENROLLED_COLUMNS, recipe
+from armwise.plans.incremental import ENROLLED_COLUMNS, USER_GROUP, recipe
 from armwise.scratch import materialize
 from armwise.settings import CORRECTED, Settings
 from armwise.sources.exports import parse_lines, read_lines
-from armwise.sources.store import Commit, Store, matching
+from armwise.sources.store import Commit, Matching, Store
 from armwise.sources.tables import Inputs, Tables, file_stream
 
 _MERGED_COLUMNS = [ENROLLED_COLUMNS, ["user_id", "file_date", "messages_count"], PAYMENT_COLUMNS]
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def watch_export_folder(folder: str, store: Store, every: str | None = None) -> StreamingQuery:
@@ -108,8 +111,8 @@ def alert_on_arm_changes(
 ) -> StreamingQuery:
     """Keep ``alerts`` on the users whom any two snapshots put in both arms of an experiment.
 
-    Spark's state store holds one small row per experiment and user. ``session_builder`` puts it
-    on disk, where it can outgrow the executors' memory.
+    Spark's state store holds one small row per experiment and user. The job keeps it on
+    disk, where it can outgrow the executors' memory.
     """
     sightings = named(
         n_snapshots_a="count_if(arm = 0)",
@@ -127,9 +130,24 @@ def alert_on_arm_changes(
 
     def update(commit: Commit, changed: DataFrame) -> None:
         changed = materialize(changed)
-        commit.amend("alerts", matching(changed, "user_id", "experiment"), lambda _: changed)
-
-    return _start(alerts, store, recipe("alerts", settings), update, every)
+        earlier = Matching(changed, USER_GROUP, "user_id", "experiment")
+        commit.amend("alerts", earlier, lambda _: changed, key=USER_GROUP)
+
+    with _state_on_disk(alerts.sparkSession):
+        return _start(alerts, store, recipe("alerts", settings), update, every)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that start within the block use RocksDB, unless the session has chosen a store."""
+    is_chosen = spark.conf.get(_STATE_STORE, None) is not None
+    if not is_chosen:
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        if not is_chosen:
+            spark.conf.unset(_STATE_STORE)
 
 
 def _merged(streams: Inputs, settings: Settings) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from armwise import scratch
 from armwise.sources import store as store_module
-from armwise.sources.store import matching
+from armwise.sources.store import Matching
 from tests.support import assert_same_rows, day, frame
 
 SCHEMA = "key string, file_date date, amount bigint"
@@ -54,7 +54,7 @@ def test_appended_rows_are_rolled_up_once_they_have_many_parts(spark, store, mon
     monkeypatch.setattr(store_module, "MAX_PARTS", 2)
     for _ in range(4):
         with store.commit() as commit:
-            commit.append("sums", spark.range(3), rollup=lambda rows: rows.selectExpr("sum(id) id"))
+            commit.accumulate("sums", spark.range(3), lambda rows: rows.selectExpr("sum(id) id"))
     assert_same_rows(store.read("sums"), [(9,), (0,), (1,), (2,)])
 
 
@@ -65,7 +65,7 @@ def test_amendments_insert_update_and_delete(spark, store, monkeypatch, is_large
         monkeypatch.setattr(scratch, "BROADCAST_ROWS", 0)
 
     def amend(keys, rows):
-        scope = matching(frame(spark, [(key,) for key in keys], "key string"), "key")
+        scope = Matching(frame(spark, [(key,) for key in keys], "key string"), "key")
         with store.commit() as commit:
             return commit.amend("table", scope, lambda _: frame(spark, rows, SCHEMA))
 
@@ -76,3 +76,24 @@ def test_amendments_insert_update_and_delete(spark, store, monkeypatch, is_large
     expected = [("a", day(1), 1), ("b", day(1), 2), ("c", None, None), ("d", day(2), 4)]
     assert_same_rows(store.read("table"), expected)
     assert len(store.current().folders()) == (2 if is_large else 3)
+
+
+def test_a_batch_reads_and_compacts_only_the_buckets_that_it_touches(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "BUCKET_BYTES", 50_000)
+    monkeypatch.setattr(store_module, "MAX_PARTS", 1)
+    everyone = spark.range(20_000).selectExpr("id", "xxhash64(id) AS amount")
+    one_key = spark.range(1)
+
+    def amend(rows):
+        with store.commit() as commit:
+            commit.amend("table", Matching(rows, "id"), lambda _: rows, key="id")
+        return set(store.current().folders())
+
+    spread = amend(everyone)
+    assert len(spread) >= 16
+    assert len(store.current().read("table", Matching(one_key, "id")).inputFiles()) == 1
+    for amount in range(5):
+        folders = amend(one_key.selectExpr("id", f"{amount}L AS amount"))
+    assert len(spread - folders) == 1 and len(folders - spread) <= 3
+    assert len(spread - amend(everyone.limit(0))) == 1
+    assert_same_rows(store.read("table"), [(0, 4), *map(tuple, everyone.where("id > 0").collect())])
