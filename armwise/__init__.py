@@ -4,9 +4,9 @@ import sys
 
 from pyspark import cloudpickle
 
-from armwise.operators.metrics import Metric
+from armwise.operators.metrics import MessageMetric, Metric
 from armwise.operators.significance import SignificanceTest
-from armwise.plans.analysis import analyse, analyse_folder, export_figures
+from armwise.plans.analysis import analyse, analyse_activity, analyse_folder, export_figures
 from armwise.plans.incremental import load_new_files
 from armwise.plans.loading import load_folder
 from armwise.plans.study import Study
@@ -18,6 +18,7 @@ from armwise.sources.tables import ParquetTables, StreamingTables, Tables
 __all__ = [
     "CLASSIC",
     "CORRECTED",
+    "MessageMetric",
     "Metric",
     "ParquetTables",
     "Settings",
@@ -27,6 +28,7 @@ __all__ = [
     "Study",
     "Tables",
     "analyse",
+    "analyse_activity",
     "analyse_folder",
     "export_figures",
     "load_folder",

@@ -25,6 +25,12 @@ def student_two_sided(t: str, df: str) -> str:
     return f"if({square} + {df} IS NULL, NULL, if({square} < 3, 1 - {inside}, {outside}))"
 
 
+def chi_square_tail(statistic: str, df: str) -> str:
+    """The chance that a chi-square value with ``df`` degrees of freedom exceeds ``statistic``."""
+    tail = _special("Gamma", "regularizedGammaQ", f"({df}) / 2D, ({statistic}) / 2D")
+    return f"if(({statistic}) + ({df}) IS NULL, NULL, {tail})"
+
+
 def student_critical(df: str, settings: Settings) -> Column:
     """Half the width of a t interval, in standard errors."""
     return _solve(partial(power.critical_value, alpha=settings.alpha), DoubleType(), df)

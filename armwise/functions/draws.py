@@ -97,6 +97,11 @@ class Resample:
             yield rows, draws, _pick(self._random, len(self._singles), draws.sum())
 
 
+def bootstrap_share(stretch: Stretch) -> np.ndarray:
+    """How many draws of each same-size resample of the population fall in the stretch."""
+    return _share(stretch, stretch.population, _split_with_replacement)[1]
+
+
 def subset_sums(stretch: Stretch, size: int, weights: np.ndarray) -> np.ndarray:
     """A block's share of sums over ``size`` users drawn from the population without replacement.
 

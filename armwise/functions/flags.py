@@ -20,12 +20,18 @@ def parse_flags(text: str, prefix: str = "") -> str:
     Null if the text is unreadable. A boolean is itself, a number is true from an absolute value
     of 1, a string that holds a whole number is true unless it is zero, and the rest is null.
     """
-    name = "btrim(substr(member.key, 2), '$')"
-    members = _members(text)
-    if prefix:
-        members = f"filter({members}, member -> startswith({name}, {quoted(prefix)}))"
-    flag = f"struct({name} AS name, {_truth('member.value')} AS value)"
-    return _last_of_each(f"transform({members}, member -> {flag})", "name")
+    return _flags(text, prefix, f"{_truth('member.value')} AS value")
+
+
+def parse_variants(text: str, prefix: str) -> str:
+    """An assignment in which every variant is an experiment of its own, such as ``2:exp_a``.
+
+    The variant is the flag's whole number. One that does not fit a bigint is left blank.
+    """
+    fields = f"{_truth('member.value')} AS value, {_variant('member.value')} AS variant"
+    usable = f"filter({_flags(text, prefix, fields)}, flag -> flag.value IS NOT NULL)"
+    item = "url_encode(concat_ws('', flag.variant, ':', flag.name)) || '=1,'"
+    return f"array_join(transform({usable}, flag -> {item}), '')"
 
 
 def parse_assignment(text: str, prefix: str) -> str:
@@ -85,6 +91,14 @@ def arms_text(assignment: str) -> str:
     return f"array_join({arm_labels(arms_of(assignment))}, ',')"
 
 
+def _flags(text: str, prefix: str, fields: str) -> str:
+    name = "btrim(substr(member.key, 2), '$')"
+    members = _members(text)
+    if prefix:
+        members = f"filter({members}, member -> startswith({name}, {quoted(prefix)}))"
+    return _last_of_each(f"transform({members}, member -> ({name} AS name, {fields}))", "name")
+
+
 def _members(text: str) -> str:
     """The object's keys and values as text, every JSON string with a leading space.
 
@@ -111,6 +125,16 @@ def _truth(value: str) -> str:
     END"""
 
 
+def _variant(value: str) -> str:
+    """The whole number of a value that has a ``_truth``, cut toward zero."""
+    return f"""CASE
+        WHEN {value} IN ('true', 'false') THEN bigint({value} = 'true')
+        WHEN {value} NOT RLIKE '[.eE]'
+            THEN try_cast(regexp_extract({value}, '-?[0-9]+', 0) AS bigint)
+        ELSE try_cast(nullif(try_cast({value} AS double), {2**63}D) AS bigint)
+    END"""
+
+
 def _plain_object(prefix: str) -> str:
     """A pattern whose successive matches each end on an experiment, and the last on the brace."""
     quote = "[\"']"

@@ -78,6 +78,7 @@ def join_activity(latest: DataFrame, messages: DataFrame, payments: DataFrame) -
     """
     busy = lookup_table(_busy_days(messages, payments))
     keys = [*USER_DAY, "message_shard", "payment_shard"]
+    amounts = ["messages_count", "insert_id", "price_usd"]
 
     def sharded(rows: DataFrame, **hashed_by: str) -> DataFrame:
         rows = rows.where("user_id IS NOT NULL").join(busy, USER_DAY, "left")
@@ -90,7 +91,8 @@ def join_activity(latest: DataFrame, messages: DataFrame, payments: DataFrame) -
             rows = rows.selectExpr("*", f"{shard} AS {side}_shard")
         return rows
 
-    snapshots = sharded(latest.select(*USER_DAY, "file_name", *named(arms=arms_text("assignment"))))
+    arms = named(arms=arms_text("assignment"), assignments="array(assignment)")
+    snapshots = sharded(latest.select(*USER_DAY, "file_name", *arms))
     bundles = sharded(_bundles(messages), message="messages_count, bundle")
     bundles = bundles.select(*keys, "messages_count", "copies").hint("merge")
     paid = sharded(payments, payment="file_name, line_no")
@@ -105,11 +107,26 @@ def join_activity(latest: DataFrame, messages: DataFrame, payments: DataFrame) -
         .join(paid, keys, "left")
         .where("line_no IS NOT NULL OR payment_shards IS NULL")
         .selectExpr("*", "explode_outer(sequence(1, copies)) AS copy")
-        .select(*USER_DAY, "file_name", "arms", "messages_count", "insert_id", "price_usd")
+        .select(*USER_DAY, "file_name", "arms", *amounts, "assignments")
         .fillna(0, ["messages_count", "price_usd"])
     )
 
 
+def stored_days(activity: DataFrame) -> DataFrame:
+    """The ``user_days`` behind an activity table of either rule set. Equal rows each count.
+
+    The table keeps no profiles. In the classic one, ``n_payments`` counts payments by their ids.
+    """
+    is_summed = "n_payments" in activity.columns
+    sums = named(
+        assignments="flatten(collect_set(assignments))",
+        messages_count=MESSAGE_SUM,
+        n_payments="sum(n_payments)" if is_summed else "count(DISTINCT insert_id)",
+        price_usd="sum(price_usd)",
+    )
+    return activity.groupBy(USER_DAY).agg(*sums).withColumns(formulas(profile="struct(file_date)"))
+
+
 def _busy_days(messages: DataFrame, payments: DataFrame) -> DataFrame:
     """The user-days that need several shards, with null for a side that does not."""
     sides = {"message": messages, "payment": payments}

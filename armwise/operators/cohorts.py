@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armwise.functions.flags import arms_in_all, arms_in_any
-from armwise.functions.sql import named
-from armwise.operators.metrics import GROUP, Metric, metric_values
+from armwise.functions.sql import formulas, named, quoted_array
+from armwise.operators.activity import USER_DAY
+from armwise.operators.metrics import GROUP, MessageMetric, Metric, metric_values
 from armwise.operators.stacking import stack
 from armwise.scratch import materialize
 
@@ -33,6 +34,18 @@ def summarize_users(days: DataFrame, metrics: Sequence[Metric], **more: str) ->
     return days.groupBy("user_id").agg(*summary)
 
 
+def with_message_metrics(
+    users: DataFrame, days: DataFrame, messages: DataFrame, metrics: Sequence[MessageMetric]
+) -> DataFrame:
+    """Add to the users' ``metrics`` some that aggregate the message rows of their ``days``."""
+    values = named(from_messages=metric_values(metrics, over_messages=True))
+    measured = messages.join(days, USER_DAY, "semi").groupBy("user_id").agg(*values)
+    names = quoted_array(metric.name for metric in metrics)
+    zeros = f"map_from_arrays({names}, array_repeat(0D, {len(metrics)}))"
+    combined = formulas(metrics=f"map_concat(metrics, coalesce(from_messages, {zeros}))")
+    return users.join(measured, "user_id", "left").withColumns(combined).drop("from_messages")
+
+
 def build_cohorts(users: DataFrame) -> DataFrame:
     """Repeat each user for every ``experiment`` in which all their snapshots have one ``arm``.
 

@@ -30,6 +30,14 @@ class Metric:
             raise ValueError(f"the minimum effect of {self.name} must be positive")
 
 
+class MessageMetric(Metric):
+    """A metric whose ``value`` aggregates a user's message rows, with any column that they have.
+
+    Each row of an enrolled day counts once. Columns of exported files that are not required are
+    ``other_fields['<name>']``, which is null where a file lacks them.
+    """
+
+
 ARPU = Metric("arpu", "sum(price_usd)", min_effect=0.5)
 MESSAGES = Metric("messages", "sum(double(messages_count))", min_effect=5)
 RETENTION = Metric(
@@ -39,8 +47,10 @@ STANDARD_METRICS = (ARPU, MESSAGES, RETENTION)
 AMOUNT_METRICS = (ARPU, MESSAGES)
 
 
-def metric_values(metrics: Sequence[Metric]) -> str:
-    """An aggregate over a user's days that maps each metric's name to its value."""
+def metric_values(metrics: Sequence[Metric], over_messages: bool = False) -> str:
+    """An aggregate over a user's days, or message rows, that maps metrics' names to values."""
+    if any(isinstance(metric, MessageMetric) != over_messages for metric in metrics):
+        raise ValueError("metrics over message rows work only in a Study of the input tables")
     values = by_name({metric.name: f"coalesce(double({metric.value}), 0)" for metric in metrics})
     return f"cast({values} AS map<string, double>)"
 

@@ -12,9 +12,12 @@ PAYMENT_COLUMNS = ["file_name", "line_no", "file_date", "insert_id", "user_id",
 DELIVERY_ORDER = "ts IS NULL, ts, file_date, file_name, line_no"
 
 
-def dedup_payments(payments: DataFrame) -> DataFrame:
-    """The first delivery of each ``insert_id`` across all files. Null ids count as one id."""
-    return first_per(payments.selectExpr(*PAYMENT_COLUMNS), ["insert_id"], DELIVERY_ORDER)
+def dedup_payments(payments: DataFrame, *more: str) -> DataFrame:
+    """The first delivery of each ``insert_id`` across all files. Null ids count as one id.
+
+    The rows keep the ``PAYMENT_COLUMNS``, and ``more``.
+    """
+    return first_per(payments.selectExpr(*PAYMENT_COLUMNS, *more), ["insert_id"], DELIVERY_ORDER)
 
 
 def debounce_payments(payments: DataFrame, settings: Settings) -> DataFrame:

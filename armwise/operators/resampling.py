@@ -83,16 +83,18 @@ def resample(
     seed: int,
     last: int | str,
     first: int = 1,
+    paired: bool = False,
 ) -> DataFrame:
     """One row per experiment and metric, whose columns are arrays with an element per replicate.
 
     The replicates are those numbered ``first`` to ``last``, which may name a column that is
     constant per experiment and metric. Permutations end early once every one has been listed.
+    With ``paired``, an experiment's metrics rank the same users alike, and share their draws.
     """
     statistics = [one for one in statistics if not any(other.includes(one) for other in statistics)]
     parts = [part for statistic in statistics for part in statistic.parts]
     schema = ", ".join([_PLACE_SCHEMA, *(f"{part} array<double>" for part in parts)])
-    draw = partial(_draw, [statistic.kernel for statistic in statistics], parts, seed)
+    draw = partial(_draw, [statistic.kernel for statistic in statistics], parts, seed, paired)
 
     # The rows are few and small for the work that they stand for, so their spread is set here
     # and not left to adaptive execution, which goes by bytes.
@@ -148,17 +150,22 @@ def _add_up(drawn: DataFrame, parts: Sequence[str], most_blocks: int) -> DataFra
 
 
 def _draw(
-    all_kernels: list[Kernel], parts: list[str], seed: int, batches: Iterator[pa.RecordBatch]
+    all_kernels: list[Kernel],
+    parts: list[str],
+    seed: int,
+    paired: bool,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_struct_array():
-            block = _as_block(row, seed)
+            block = _as_block(row, seed, paired)
             place = {name: pa.repeat(row[name], 1) for name in (*_ARMS, "block", "first")}
             drawn = (pa.array([part]) for kernel in all_kernels for part in kernel(block))
             yield pa.record_batch(place | dict(zip(parts, drawn, strict=True)))
 
 
-def _as_block(row: pa.StructScalar, seed: int) -> Block:
+def _as_block(row: pa.StructScalar, seed: int, paired: bool) -> Block:
+    group = row["experiment"].as_py(), None if paired else row["metric"].as_py()
     first, last = row["first"].as_py(), row["last"].as_py()
     replicates = range(first, min(first + RUN_REPLICATES, last + 1))
     a, b = (
@@ -167,7 +174,7 @@ def _as_block(row: pa.StructScalar, seed: int) -> Block:
             start=row[f"below_{arm}"].as_py(),
             population=row[f"n_{arm}"].as_py(),
             replicates=len(replicates),
-            stream=(seed, row["experiment"].as_py(), row["metric"].as_py(), first, arm),
+            stream=(seed, *group, first, arm),
         )
         for arm in "ab"
     )

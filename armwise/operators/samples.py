@@ -1,15 +1,17 @@
 """The two samples of every experiment and metric, prepared once for all tests."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from armwise.concurrency import concurrently
 from armwise.functions.moments import SMALLER_ARM
+from armwise.functions.sql import formulas
 from armwise.operators.inference import with_required_size
 from armwise.operators.metrics import GROUP, Metric
-from armwise.operators.resampling import Statistic, resample
+from armwise.operators.resampling import BOOTSTRAP_MEANS, Statistic, resample
 from armwise.operators.values import RankedValues, count_values, rank_values, summarize
 from armwise.scratch import can_broadcast, materialize
 from armwise.settings import Settings
@@ -69,3 +71,19 @@ class Samples:
                 return rows
         self._drawn.append(materialize(self.draw(*statistics)))
         return self._drawn[-1]
+
+    def extend_means(self, replicates: DataFrame) -> DataFrame:
+        """Lengthen the bootstrap means to as many as users are required, up to ``max_resamples``."""
+        longer = {name: f"{name} || nvl(further.{name}, array())" for name in BOOTSTRAP_MEANS.columns}
+        extended = replicates.join(self._further_means, GROUP, "left")
+        return extended.withColumns(formulas(**longer)).drop("further")
+
+    @cached_property
+    def _further_means(self) -> DataFrame:
+        usual, most = self.settings.resamples, self.settings.max_resamples
+        short = self.summary.selectExpr(*GROUP, f"least(nvl(required_n, 0), {most}) AS wanted")
+        rows = self.join_per_group(self.values.rows, short.where(f"wanted > {usual}"))
+        values = replace(self.values, rows=rows)
+        drawn = resample(values, [BOOTSTRAP_MEANS], self.settings.seed, "wanted", first=usual + 1)
+        further = f"struct({', '.join(BOOTSTRAP_MEANS.columns)}) AS further"
+        return materialize(drawn.selectExpr(*GROUP, further))

@@ -1,7 +1,7 @@
 """The hypothesis tests, each run for all experiments and metrics at once."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,13 +13,7 @@ from armwise.functions.sql import by_name, formulas, named, quoted
 from armwise.operators import inference
 from armwise.operators.decisions import decide
 from armwise.operators.metrics import GROUP, for_every_metric
-from armwise.operators.resampling import (
-    BOOTSTRAP_A12,
-    BOOTSTRAP_MEANS,
-    PERMUTATIONS,
-    Statistic,
-    resample,
-)
+from armwise.operators.resampling import BOOTSTRAP_A12, BOOTSTRAP_MEANS, PERMUTATIONS, Statistic
 from armwise.operators.samples import Samples
 from armwise.operators.stacking import stack
 from armwise.scratch import materialize
@@ -30,7 +24,7 @@ DECISION = ["decision", "direction", "reason_code"]
 RESULT_COLUMNS = [*GROUP, "test_name", "n_a", "n_b", *EVIDENCE, *DECISION, "reason"]
 
 # Means that differ by less than this count as equal.
-_NOISE = "magnitude * 1e-14"
+ROUNDING_NOISE = "magnitude * 1e-14"
 
 
 @dataclass(frozen=True)
@@ -89,10 +83,12 @@ def bootstrap_evidence(samples: Samples) -> DataFrame:
     half whatever the effect. The corrected one centres the replicates on no effect first.
     """
     if samples.settings.corrected:
-        as_extreme = count_where("mean_diff", f"abs(x - {DELTA}) >= abs({DELTA}) - {_NOISE}")
+        is_extreme = f"abs(x - {DELTA}) >= abs({DELTA}) - {ROUNDING_NOISE}"
+        as_extreme = count_where("mean_diff", is_extreme)
         p_value = f"({as_extreme} + 1) / (size(mean_diff) + 1)"
     else:
-        p_value = f"{count_where('mean_diff', f'x >= {DELTA} - {_NOISE}')} / size(mean_diff)"
+        as_high = count_where("mean_diff", f"x >= {DELTA} - {ROUNDING_NOISE}")
+        p_value = f"{as_high} / size(mean_diff)"
     interval = percentile_interval("mean_diff", samples.settings)
     outcome = named(estimate=DELTA, p_value=p_value, **interval)
     return samples.summary_with(BOOTSTRAP_MEANS).select(*GROUP, *outcome)
@@ -103,9 +99,9 @@ def permutation_evidence(samples: Samples) -> DataFrame:
 
     ``p_value`` doubles the smaller tail, and ``abs_p_value`` compares absolute values.
     """
-    as_low = count_where("perm_null", f"x <= {DELTA} + {_NOISE}")
-    as_high = count_where("perm_null", f"x >= {DELTA} - {_NOISE}")
-    as_extreme = count_where("perm_null", f"abs(x) >= abs({DELTA}) - {_NOISE}")
+    as_low = count_where("perm_null", f"x <= {DELTA} + {ROUNDING_NOISE}")
+    as_high = count_where("perm_null", f"x >= {DELTA} - {ROUNDING_NOISE}")
+    as_extreme = count_where("perm_null", f"abs(x) >= abs({DELTA}) - {ROUNDING_NOISE}")
     observed = "if(exhaustive, 0, 1)"
     tail = f"(least({as_low}, {as_high}) + {observed}) / (size(perm_null) + {observed})"
     outcome = named(
@@ -155,23 +151,18 @@ T_TEST = SignificanceTest("t_test", t_evidence)
 STANDARD_TESTS = (BOOTSTRAP, MANN_WHITNEY, PERMUTATION, T_TEST)
 
 
+def t_test_means(samples: Samples) -> DataFrame:
+    """The summary rows that the classic t-test judges, with all their bootstrap means."""
+    judged = samples.summary_with(BOOTSTRAP_MEANS).where("required_n IS NOT NULL")
+    return samples.extend_means(judged)
+
+
 def _moments_of_bootstrap_means(samples: Samples) -> DataFrame:
     """Summary rows whose observations are bootstrap means, as many as users are required."""
-    usual, most = samples.settings.resamples, samples.settings.max_resamples
-    short = samples.summary.selectExpr(*GROUP, f"least(nvl(required_n, 0), {most}) AS wanted")
-    rows = samples.join_per_group(samples.values.rows, short.where(f"wanted > {usual}"))
-    values = replace(samples.values, rows=rows)
-    further = resample(values, [BOOTSTRAP_MEANS], samples.settings.seed, "wanted", first=usual + 1)
 
     def arm(x: str) -> dict[str, str]:
-        means = f"concat(resampled_{x}, coalesce(further_{x}, array()))"
+        means = f"resampled_{x}"
         size = f"bigint(size({means}))"
         return {f"n_{x}": size, f"mean_{x}": mean(means), f"var_{x}": variance(means)}
 
-    further = further.selectExpr(*GROUP, "resampled_a AS further_a", "resampled_b AS further_b")
-    return (
-        samples.summary_with(BOOTSTRAP_MEANS)
-        .where("required_n IS NOT NULL")
-        .join(further, GROUP, "left")
-        .select(*GROUP, "required_n", *named(**arm("a"), **arm("b")))
-    )
+    return t_test_means(samples).select(*GROUP, "required_n", *named(**arm("a"), **arm("b")))

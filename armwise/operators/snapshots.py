@@ -4,7 +4,13 @@ from itertools import batched
 
 from pyspark.sql import DataFrame
 
-from armwise.functions.flags import encoded_names, is_enrolled, parse_assignment, parse_flags
+from armwise.functions.flags import (
+    encoded_names,
+    is_enrolled,
+    parse_assignment,
+    parse_flags,
+    parse_variants,
+)
 from armwise.functions.sql import formulas, identifier, named, quoted_array, total
 from armwise.operators.ordering import first_per
 from armwise.operators.stacking import stack
@@ -35,6 +41,12 @@ def with_assignment(snapshots: DataFrame, settings: Settings) -> DataFrame:
     return _parse_once(snapshots, "assignment", assignment)
 
 
+def with_variants(snapshots: DataFrame, settings: Settings) -> DataFrame:
+    """Like ``with_assignment``, but so that the users who stay in one variant form a cohort."""
+    assignment = parse_variants("ampl_user_data", settings.experiment_prefix)
+    return _parse_once(snapshots, "assignment", assignment)
+
+
 def extract_flags(snapshots: DataFrame, strict: bool = False) -> DataFrame:
     """One row per snapshot and flag."""
     return (
@@ -90,6 +102,13 @@ def discover_experiments(assigned: DataFrame) -> DataFrame:
     )
 
 
+def experiment_names(assigned: DataFrame) -> DataFrame:
+    """Just the names of ``discover_experiments``, for which each assignment is decoded once."""
+    names = f"explode({encoded_names('assignment')}) AS name"
+    named_once = assigned.select("assignment").distinct().selectExpr(names).distinct()
+    return named_once.selectExpr("url_decode(name) AS experiment")
+
+
 def enrolled_snapshots(assigned: DataFrame) -> DataFrame:
     """The snapshots that have a user and put that user in an arm of some experiment."""
     return assigned.where(f"user_id IS NOT NULL AND {is_enrolled('assignment')}")

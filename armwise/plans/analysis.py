@@ -14,6 +14,7 @@ from armwise.operators.significance import (
     BOOTSTRAP,
     MANN_WHITNEY,
     PERMUTATION,
+    T_TEST,
     run_tests,
     statistics_of,
 )
@@ -31,7 +32,9 @@ def analyse_folder(folder: str, store: Store, strict: bool = False, **options: A
     """
     exports = read_folder(store.spark, folder, strict=strict)
     study = Study(exports, **options)
-    study.unique_payments = materialize(study.unique_payments)
+    study.unique_payments, _ = concurrently(
+        store.spark, lambda: materialize(study.unique_payments), study.parse_once
+    )
     with store.commit() as commit:
         concurrently(
             store.spark,
@@ -40,6 +43,16 @@ def analyse_folder(folder: str, store: Store, strict: bool = False, **options: A
         )
 
 
+def analyse_activity(
+    activity: DataFrame, experiments: DataFrame, store: Store, **options: Any
+) -> None:
+    """Analyse the two tables that ``load_folder`` published, without reading any export again.
+
+    ``options`` are those of ``Study``. Give the settings under which the folder was loaded.
+    """
+    analyse(Study.from_activity(activity, experiments, **options), store)
+
+
 def analyse(study: Study, store: Store) -> None:
     """Run a study's tests, and publish their results, verdicts and warnings."""
     with store.commit() as commit:
@@ -48,6 +61,7 @@ def analyse(study: Study, store: Store) -> None:
 
 def write_analysis(commit: Commit, study: Study, with_replicates: bool = False) -> None:
     """``write_results``, and the experiments that lost users as ``arm_changes``."""
+    study.parse_once()
     study.users, study.experiments = concurrently(
         commit.spark, lambda: materialize(study.users), lambda: materialize(study.experiments)
     )
@@ -73,8 +87,11 @@ def write_results(commit: Commit, study: Study, with_replicates: bool = False) -
         "underpowered": underpowered.select(*GROUP, "test_name", "n_a", "n_b", "required_n"),
     }
     if with_replicates:
-        statistics = statistics_of(study.tests) or [BOOTSTRAP_MEANS]
-        tables["replicates"] = by_replicate(study.samples.replicates(*statistics))
+        statistics = statistics_of(study.tests)
+        replicates = study.samples.replicates(*dict.fromkeys([BOOTSTRAP_MEANS, *statistics]))
+        if T_TEST in study.tests and not study.settings.corrected:
+            replicates = study.samples.extend_means(replicates)
+        tables["replicates"] = by_replicate(replicates)
     commit.replace_all(tables)
 
 
@@ -84,6 +101,7 @@ def export_figures(study: Study, store: Store) -> None:
     The tables are ``histograms``, ``shared_bin_histograms``, ``density_curves``,
     ``cumulative_curves`` and ``markers``. A figure is an experiment, metric and ``test_name``.
     """
+    study.parse_once()
     results = run_tests(study.samples, study.experiments, [BOOTSTRAP, MANN_WHITNEY, PERMUTATION])
     replicates = study.samples.replicates(BOOTSTRAP_MEANS, BOOTSTRAP_A12, PERMUTATIONS)
     bootstraps = figures.distributions(replicates, "mean_diff", "a12")

@@ -12,7 +12,7 @@ from armwise.settings import CLASSIC, Settings
 from armwise.sources.exports import read_folder
 from armwise.sources.store import Store
 
-ACTIVITY_COLUMNS = [*USER_DAY, "bigint(messages_count) AS messages_count", "n_payments", "price_usd"]
+ACTIVITY_COLUMNS = [*USER_DAY, "bigint(messages_count) messages_count", "n_payments", "price_usd"]
 
 
 def load_folder(
@@ -21,7 +21,9 @@ def load_folder(
     """Publish a folder's ``activity`` by date and its ``experiments``, with the quality reports."""
     exports = read_folder(store.spark, folder, strict=strict)
     study = Study(exports, settings)
-    study.unique_payments = materialize(study.unique_payments)
+    study.unique_payments, _ = concurrently(
+        store.spark, lambda: materialize(study.unique_payments), study.parse_once
+    )
     with store.commit() as commit:
         concurrently(
             store.spark,
@@ -32,9 +34,12 @@ def load_folder(
 
 
 def activity_table(study: Study) -> DataFrame:
-    """The merged activity: a row per user and day if corrected, else per combination of rows."""
+    """The merged activity: a row per user and day if corrected, else per combination of rows.
+
+    ``assignments`` holds the arms in a form that any experiment's name survives.
+    """
     if study.settings.corrected:
-        return study.days.selectExpr(ACTIVITY_COLUMNS)
+        return study.days.selectExpr(*ACTIVITY_COLUMNS, "assignments")
     return join_activity(study.latest, study.inputs.messages, materialize(study.clean_payments))
 
 

@@ -2,15 +2,16 @@
 
 from collections.abc import Callable, Sequence
 from functools import cached_property
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame
 
 from armwise.functions.sql import quoted_array
 from armwise.operators import activity, cohorts, inference, payments, snapshots
-from armwise.operators.metrics import STANDARD_METRICS, Metric, for_every_metric
+from armwise.operators.metrics import STANDARD_METRICS, MessageMetric, Metric, for_every_metric
 from armwise.operators.samples import Samples
 from armwise.operators.significance import STANDARD_TESTS, SignificanceTest, run_tests
+from armwise.scratch import lookup_table, materialize_columns
 from armwise.settings import CLASSIC, Settings
 from armwise.sources.tables import Inputs
 
@@ -38,7 +39,7 @@ class Study:
 
     def __init__(
         self,
-        inputs: Inputs,
+        inputs: Inputs | None,
         settings: Settings = CLASSIC,
         metrics: Sequence[Metric | str] = STANDARD_METRICS,
         tests: Sequence[SignificanceTest | str] = STANDARD_TESTS,
@@ -49,8 +50,24 @@ class Study:
         self.settings = settings
         self.metrics = _choose("metric", metrics, STANDARD_METRICS)
         self.tests = _choose("test", tests, STANDARD_TESTS)
-        self._preparations = preparations
+        self._preparations = list(preparations)
         self._chosen = None if experiments is None else quoted_array(sorted(set(experiments)))
+        self._would_parse_twice = inputs is not None and experiments is None
+
+    @classmethod
+    def from_activity(cls, table: DataFrame, experiments: DataFrame, **options: Any) -> "Study":
+        """A study of the listed experiments that starts at ``days``, from a stored activity table."""
+        study = cls(None, **options)
+        study.days = activity.stored_days(table)
+        study.experiments = experiments.select("experiment").distinct()
+        listed = lookup_table(study.experiments)
+        study._preparations.insert(0, lambda members: members.join(listed, "experiment", "semi"))
+        return study
+
+    def parse_once(self) -> None:
+        """Store the narrow ``assigned`` rows, for a job that needs both users and ``experiments``."""
+        if self._would_parse_twice:
+            self.assigned, self._would_parse_twice = materialize_columns(self.assigned), False
 
     @cached_property
     def assigned(self) -> DataFrame:
@@ -59,13 +76,9 @@ class Study:
 
     @cached_property
     def experiments(self) -> DataFrame:
-        """The name of every ``experiment`` to report on, with or without users.
-
-        Finding them scans the properties a second time, with next to no shuffle. That takes no
-        longer than storing all parsed snapshots would, and needs no space.
-        """
+        """The name of every ``experiment`` to report on, with or without users."""
         if self._chosen is None:
-            return snapshots.discover_experiments(self.assigned).select("experiment")
+            return snapshots.experiment_names(self.assigned)
         one_row = self.inputs.snapshots.sparkSession.range(1)
         return one_row.selectExpr(f"explode({self._chosen}) AS experiment")
 
@@ -111,7 +124,15 @@ class Study:
     @cached_property
     def users(self) -> DataFrame:
         """One row per enrolled user, with their metrics."""
-        return cohorts.summarize_users(self.days, self.metrics)
+        over_messages = [metric for metric in self.metrics if isinstance(metric, MessageMetric)]
+        if not over_messages:
+            return cohorts.summarize_users(self.days, self.metrics)
+        if self.inputs is None:
+            raise ValueError("an activity table does not keep the columns of message rows")
+        days = materialize_columns(self.days)
+        over_days = [metric for metric in self.metrics if metric not in over_messages]
+        users = cohorts.summarize_users(days, over_days)
+        return cohorts.with_message_metrics(users, days, self.inputs.messages, over_messages)
 
     @cached_property
     def cohorts(self) -> DataFrame:
@@ -135,6 +156,7 @@ class Study:
     @cached_property
     def arms(self) -> DataFrame:
         """The arms' sizes, means and variances for every experiment and metric."""
+        self.parse_once()
         summary = inference.compare_arms(self.user_metrics)
         return for_every_metric(self.experiments, self.metrics, summary)
 
@@ -146,6 +168,7 @@ class Study:
     @cached_property
     def results(self) -> DataFrame:
         """One decided row per experiment, metric and test. Using it runs the resampling."""
+        self.parse_once()
         return run_tests(self.samples, self.experiments, self.tests)
 
 

@@ -51,17 +51,18 @@ def debounce_payments_corrected(spark: SparkSession, data_dir: str) -> DataFrame
 
 def join_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every combination of a snapshot, a message row and a payment of one user and day."""
-    return activity_table(classic(spark, data_dir))
+    return activity_table(classic(spark, data_dir)).drop("assignments")
 
 
 def join_activity_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per enrolled user and day, in which each message row and payment counts once."""
-    return activity_table(corrected(spark, data_dir))
+    return activity_table(corrected(spark, data_dir)).drop("assignments")
 
 
 def daily_arm_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rollout day by day: users in control (0), in treatment (1) and unassigned (-1)."""
     study = classic(spark, data_dir)
+    study.parse_once()
     return cohorts.daily_arm_counts(study.enrolled_days, study.experiments)
 
 

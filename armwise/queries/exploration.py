@@ -2,7 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from armwise.operators import cohorts, effects, inference, selection, sketches, timeline, values
+from armwise.operators import (
+    breakdowns,
+    cohorts,
+    effects,
+    inference,
+    payments,
+    selection,
+    sketches,
+    snapshots,
+    timeline,
+    tradeoff,
+    values,
+)
 from armwise.operators.effects import COMPARISON
 from armwise.operators.metrics import AMOUNT_METRICS, ARPU, GROUP, MESSAGES, for_every_metric
 from armwise.queries.context import corrected, open_store
@@ -39,6 +51,32 @@ def segment_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return effects.segment_effects(corrected(spark, data_dir).cohorts, ["country", "platform"])
 
 
+def variant_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each variant against control on its own, where the other reports pool them as treatment."""
+    study = corrected(spark, data_dir)
+    study.assigned = snapshots.with_variants(study.inputs.snapshots, study.settings)
+    return breakdowns.variant_effects(study.user_metrics, study.settings)
+
+
+def effect_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each effect by days since a user's first day, to tell a lasting effect from novelty."""
+    return breakdowns.effect_by_tenure(corrected(spark, data_dir).days)
+
+
+def product_revenue_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue effect by product, which shows where one gains at another's cost."""
+    study = corrected(spark, data_dir)
+    study.unique_payments = payments.dedup_payments(study.inputs.payments, "product")
+    return breakdowns.product_effects(study.enrolled_days, study.clean_payments)
+
+
+def revenue_message_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cost per message that cancels the revenue effect, and how sure both directions are."""
+    study = corrected(spark, data_dir, metrics=AMOUNT_METRICS)
+    settings = study.settings
+    return tradeoff.revenue_message_tradeoff(study.cohorts, settings.seed, settings.resamples)
+
+
 def payer_conversion_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue effect split into the share who pay and the revenue per payer."""
     return effects.payer_conversion(corrected(spark, data_dir, metrics=[ARPU]).user_metrics)

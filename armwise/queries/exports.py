@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armwise.operators.significance import RESULT_COLUMNS
-from armwise.plans.analysis import analyse_folder
+from armwise.operators.metrics import GROUP, MessageMetric
+from armwise.operators.significance import DECISION, EVIDENCE, RESULT_COLUMNS
+from armwise.plans.analysis import analyse_activity, analyse_folder
 from armwise.plans.loading import load_folder
+from armwise.plans.study import Study
 from armwise.queries.context import open_store
 from armwise.scratch import scratch_folder
 from armwise.settings import CORRECTED
@@ -16,6 +18,12 @@ from armwise.sources.line_archive import restore_folder
 from armwise.sources.store import Store
 from armwise.sources.tables import ParquetTables
 
+_CHANNEL = "other_fields['channel']"
+_CHANNEL_METRICS = (
+    MessageMetric("group_messages", f"sum(if({_CHANNEL} = 'group', double(messages_count), 0))", 5),
+    MessageMetric("channels_used", f"count(DISTINCT {_CHANNEL})", 0.1),
+)
+
 
 def run_all_tests(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Every test of every experiment in the folder, published with verdicts and quality reports."""
@@ -39,7 +47,28 @@ def load_and_merge_exports(
     """The folder's users, messages and payments, cleaned and published as one activity table."""
     store = open_store(spark, output)
     load_folder(_restored(spark, data_dir), store)
-    return store.read("activity")
+    return store.read("activity").drop("assignments")
+
+
+def run_from_stored_activity(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Load the folder once, and then run every test from the stored activity and experiments."""
+    store = open_store(spark, output)
+    load_folder(_restored(spark, data_dir), store)
+    analyse_activity(store.read("activity"), store.read("experiments"), store)
+    return store.read("test_results").select(RESULT_COLUMNS)
+
+
+def exported_column_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Welch's test of two metrics on a column that only some of the message files have."""
+    exports = read_folder(spark, _restored(spark, data_dir), ["users", "messages"])
+    study = Study(exports, CORRECTED, metrics=_CHANNEL_METRICS, tests=["t_test"])
+    results = study.results
+    means = study.samples.summary.select(*GROUP, "mean_a", "mean_b")
+    return results.join(means, GROUP, "left").select(
+        *GROUP, "n_a", "n_b", "mean_a", "mean_b", "required_n", *EVIDENCE, *DECISION
+    )
 
 
 def scan_daily_files(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from armwise.operators import audits, cohorts, snapshots
+from armwise.operators import audits, breakdowns, cohorts, snapshots
 from armwise.queries.context import classic
 from armwise.scratch import materialize
 from armwise.sources.tables import ParquetTables
@@ -22,6 +22,7 @@ def audit_rapid_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_hoppers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users lost for changing arm, apart from those who joined late or left early."""
     study = classic(spark, data_dir)
+    study.parse_once()
     return audits.arm_changes(study.enrolled_users, study.experiments)
 
 
@@ -51,5 +52,13 @@ def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arm sizes that the plan does not explain, which are a sign of broken assignment."""
     study = classic(spark, data_dir)
+    study.parse_once()
     members = cohorts.build_cohorts(study.enrolled_users)
     return audits.sample_ratio(members, study.experiments, ParquetTables(spark, data_dir).plans)
+
+
+def covariate_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the arms differ in country, platform or first day, as after biased assignment."""
+    members = cohorts.build_cohorts(classic(spark, data_dir).enrolled_users)
+    traits = {trait: cohorts.segment(trait) for trait in ("country", "platform")}
+    return breakdowns.covariate_balance(members, traits | {"first_day": "first_day"})

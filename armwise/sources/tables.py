@@ -20,7 +20,7 @@ SCHEMAS = {
     "message_counts": "user_id bigint, messages_count bigint, file_name string, file_date date",
     "payments": (
         "insert_id string, user_id bigint, ts timestamp, price_usd decimal(18, 6), "
-        "file_name string, file_date date, line_no bigint"
+        "file_name string, file_date date, line_no bigint, product string"
     ),
     "experiment_plans": "experiment string, starts_on date, ends_on date, planned_share_b double",
     "export_lines": "file_path string, line_no bigint, line_text string",

@@ -41,11 +41,11 @@ def message(user, on, count) -> tuple:
     return user, count, f"messages_all_{day(on)}.csv", day(on)
 
 
-def payment(insert_id, user, on, at, price, line, suffix="") -> tuple:
+def payment(insert_id, user, on, at, price, line, suffix="", product=None) -> tuple:
     """A row of ``payments``."""
     amount = None if price is None else Decimal(price)
     name = f"payments_all_{day(on)}{suffix}.csv"
-    return insert_id, user, moment(on, at), amount, name, day(on), line
+    return insert_id, user, moment(on, at), amount, name, day(on), line, product
 
 
 def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:

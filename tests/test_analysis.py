@@ -7,17 +7,21 @@ import pytest
 from armwise import (
     CLASSIC,
     CORRECTED,
+    MessageMetric,
     Metric,
+    ParquetTables,
     Settings,
     SignificanceTest,
     Study,
     analyse,
+    analyse_folder,
     cli,
     export_figures,
     load_folder,
     read_folder,
 )
-from tests.support import assert_same_rows, keyed, records, run_plain_sql
+from armwise.queries import exports as folder_reports
+from tests.support import assert_same_rows, keyed, records, run_plain_sql, write_tables
 
 # Made up for the test, including the price that cannot be read.
 FILES = {
@@ -43,7 +47,11 @@ u4,FR,2024-01-03 08:00:00,"{'$exp_a': '1'}"
 """,
     "users_all_latest.csv": "user_id,ts,ampl_user_data\nu1,,\"{'exp_a': 1}\"\n",
     "messages_all_2024-01-01.csv": "user_id,messages_count\nu1,3\nu2,1\nu3,4\nu7,9\n",
-    "messages_all_2024-01-02.csv": "messages_count,user_id\n2,u1\n6,u3\n5,u2\n",
+    "messages_all_2024-01-02.csv": """messages_count,user_id,channel
+2,u1,direct
+6,u3,group
+5,u2,group
+""",
     "payments_all_2024-01-01.csv": """insert_id,user_id,ts,price_usd
 p1,u3,2024-01-01 12:00:00.000,10
 p1,u3,2024-01-01 12:00:05.000,10
@@ -72,6 +80,12 @@ def exports(spark, folder):
     return read_folder(spark, folder)
 
 
+@pytest.fixture(scope="module")
+def archive(spark, tmp_path_factory):
+    lines = [(name, *line) for name in FILES for line in enumerate(FILES[name].splitlines(), 1)]
+    return write_tables(tmp_path_factory.mktemp("archive"), export_lines=lines)
+
+
 @pytest.mark.parametrize("settings", [CLASSIC, CORRECTED])
 def test_metrics_per_user(exports, settings):
     u1, u2, u3 = (9, 7, 10) if settings.corrected else (4, 0, 14)
@@ -125,6 +139,59 @@ def test_loading_again_replaces_the_activity(folder, store):
     assert keyed(store.read("experiments"), "experiment").keys() == {"exp_a", "exp_b"}
 
 
+def test_the_corrected_folder_report_follows_the_corrected_rules(spark, archive):
+    # Under the classic rules, revenue would rise by 4.25 and messages by 4.
+    results = folder_reports.run_all_tests_corrected(spark, archive).where("experiment = 'exp_a'")
+    found = keyed(results, "metric", "test_name")
+    assert found["arpu", "t_test"]["estimate"] == 12.5 / 2 - (9 + 7) / 2
+    assert found["messages", "permutation"]["estimate"] == 10 / 2 - (5 + 1) / 2
+
+
+def test_every_resample_of_the_classic_t_test_is_published(folder, store):
+    analyse_folder(folder, store, settings=replace(CLASSIC, resamples=50), tests=["t_test"])
+    results = keyed(store.read("test_results").where("n_resamples IS NOT NULL"), "metric")
+    assert results["arpu"]["n_resamples"] == results["arpu"]["required_n"] > 50
+    for metric, rows in store.read("replicates").toPandas().groupby("metric"):
+        assert sorted(rows.replicate) == list(range(1, results[metric]["n_resamples"] + 1))
+        assert rows.mean_diff.mean() == pytest.approx(results[metric]["estimate"])
+
+
+@pytest.mark.parametrize("settings", [CLASSIC, CORRECTED])
+def test_stored_activity_gives_the_same_users_whatever_the_names(spark, tmp_path, store, settings):
+    odd_names = "user_id,ts,ampl_user_data\nu9,,\"{'exp_a=1,exp_B': 0, 'exp_A': 1}\"\n"
+    (tmp_path / "exports").mkdir()
+    for name, text in (FILES | {"users_all_2024-01-04.csv": odd_names}).items():
+        (tmp_path / "exports" / name).write_text(text)
+    load_folder(str(tmp_path / "exports"), store, settings)
+    listed = store.read("experiments").where("experiment <> 'exp_b'")
+    stored = Study.from_activity(store.read("activity"), listed, settings=settings)
+    direct = Study(read_folder(spark, str(tmp_path / "exports")), settings)
+    assert_same_rows(stored.user_metrics, direct.user_metrics.where("experiment <> 'exp_b'"))
+
+
+def test_results_from_stored_activity_equal_those_from_the_folder(reports):
+    assert_same_rows(*reports("run_from_stored_activity", "run_all_tests"))
+
+
+def test_metrics_can_use_any_exported_column(spark, exports, archive):
+    # Only the second day's file has channels, and u2 is not enrolled on that day.
+    found = folder_reports.exported_column_tests(spark, archive).where("experiment = 'exp_a'")
+    expected = [
+        ("group_messages", 0, 3, "INSUFFICIENT_DATA"),
+        ("channels_used", 0.5, 0.5, "UNDERPOWERED"),
+    ]
+    assert_same_rows(found.select("metric", "mean_a", "mean_b", "reason_code"), expected)
+
+    metrics = ["arpu", MessageMetric("moods", "count(other_fields['mood'])", min_effect=1)]
+    values = Study(exports, CORRECTED, metrics).users.where("user_id = 'u3'")
+    assert values.first().metrics == {"arpu": 12.5, "moods": 0}
+
+
+def test_arm_summaries_parse_the_snapshots_once(spark, data_dir):
+    arms = Study(ParquetTables(spark, data_dir)).arms
+    assert not [file for file in arms.inputFiles() if "user_snapshots" in file]
+
+
 def test_figure_tables_rest_on_the_same_resamples(exports, store):
     export_figures(Study(exports, QUICK, metrics=["messages"]), store)
     shown = {

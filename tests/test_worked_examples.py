@@ -13,12 +13,14 @@ user      exp_a  exp_b  days seen  messages      payments
 """
 
 import math
+from collections import Counter
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
 from armwise.queries import exploration, quality
-from tests.support import assert_same_rows, day, message, payment, snapshot, write_tables
+from tests.support import assert_same_rows, day, keyed, message, payment, snapshot, write_tables
 
 SEEN = {
     1: {1: "'exp_a': 0, 'exp_b': 0", 2: "'exp_a': 0, 'exp_b': 0"},
@@ -44,11 +46,11 @@ def tables(spark, tmp_path_factory):
         ],
         message_counts=[message(*row) for row in SENT],
         payments=[
-            payment("p1", 1, 1, 0, "10", 1),
+            payment("p1", 1, 1, 0, "10", 1, product="gems"),
             payment("p1", 1, 1, 5_000, "10", 2),
             payment("p2", 1, 1, 100, "1", 3),
-            payment("p3", 2, 2, 0, "7", 1),
-            payment("p4", 3, 3, 0, "5", 1),
+            payment("p3", 2, 2, 0, "7", 1, product="lost"),
+            payment("p4", 3, 3, 0, "5", 1, product="gems"),
             payment("p5", 3, 3, 9_000, "3", 2),
         ],
         experiment_plans=[("exp_a", day(2), day(3), 0.5)],
@@ -116,6 +118,70 @@ def test_totals_reconcile(spark, tables):
     assert_same_rows(quality.reconcile_totals(spark, tables), expected)
 
 
+def test_variants_meet_control_one_by_one(spark, tables):
+    found = exploration.variant_effects(spark, tables).where("metric = 'messages'")
+    # In exp_b, 6, 8, 12 meet 4, 16. Welch's t is 0.2132 with df 1.176.
+    spread = math.sqrt(28 / 3 / 3 + 72 / 2)
+    expected = [
+        ("exp_a", 1, 2, 1, 5, 8, 3, None),
+        ("exp_a", 2, 2, 1, 5, 16, 11, None),
+        ("exp_b", 1, 3, 2, 26 / 3, 10, 4 / 3, spread),
+    ]
+    assert_same_rows(found.drop("metric", "p_value", "ci_lo", "ci_hi"), expected)
+    assert_same_rows(found.selectExpr("round(p_value, 2)"), [(None,), (None,), (0.86,)])
+
+
+def test_any_whole_number_is_a_variant(spark, tmp_path):
+    values = ["true", "1.9", "' +01 '", "'-1'", "-1.5", "1e2", str(2**63 - 1), str(2**63), "1e30"]
+    rows = [snapshot(n, 1, f"{{'exp:1': {value}}}", n) for n, value in enumerate(values)]
+    rows += [snapshot(20, on, f"{{'exp:1': {on}}}", 20) for on in (1, 2)]
+    found = exploration.variant_effects(spark, write_tables(tmp_path, user_snapshots=rows))
+    sizes = found.where("metric = 'arpu'").select("experiment", "variant", "n_a", "n_b", "delta")
+    expected = {1: 3, -1: 2, 100: 1, 2**63 - 1: 1}
+    assert_same_rows(sizes, [("exp:1", variant, 0, n, None) for variant, n in expected.items()])
+
+
+def test_balance_of_platforms(spark, tables):
+    # Control has two iOS users, treatment one and a web user; 1.5 and 0.5 are expected in each.
+    chi_square = 2 * (0.5**2 / 1.5 + 0.5**2 / 0.5)
+    p_value = math.erfc(math.sqrt(chi_square / 2))
+    expected = [(name, 2, 2, 1, 0, None, 0) for name in ("country", "first_day")]
+    expected.append(("platform", 2, 2, 2, chi_square, p_value, math.sqrt(chi_square / 4)))
+    found = quality.covariate_balance(spark, tables).where("experiment = 'exp_a'")
+    assert_same_rows(found.drop("experiment"), expected)
+
+
+def test_absent_users_count_with_zero_on_later_days(spark, tables):
+    found = exploration.effect_by_tenure(spark, tables).where(MESSAGES_OF_A)
+    expected = [(0, 2, 2, 3, 8, 5, math.sqrt(5)), (1, 2, 2, 2, 0, -2, 2), (2, 2, 2, 0, 4, 4, 2)]
+    assert_same_rows(found.drop("experiment", "metric"), expected)
+
+
+def test_products_split_the_revenue_effect(spark, tables):
+    found = exploration.product_revenue_effects(spark, tables).where("experiment = 'exp_a'")
+    expected = [
+        ("gems", 2, 2, 1, 1, 5, 2.5, -2.5, math.sqrt(50 / 2 + 12.5 / 2)),
+        ("unknown", 2, 2, 0, 1, 0, 1.5, 1.5, 1.5),
+    ]
+    assert_same_rows(found.drop("experiment"), expected)
+
+
+def test_tradeoff_draws_both_values_of_a_user_together(spark, tables):
+    found = keyed(exploration.revenue_message_tradeoff(spark, tables), "experiment")
+    assert found["exp_a"]["break_even_usd"] == pytest.approx(-1 / 7)
+    arms = {
+        "exp_a": ([(10, 6), (0, 4)], [(8, 8), (0, 16)]),
+        "exp_b": ([(10, 6), (8, 8), (0, 12)], [(0, 4), (0, 16)]),
+    }
+    for name, (a, b) in arms.items():
+        outcomes = Counter(
+            tuple(sum(y) * len(a) > sum(x) * len(b) for x, y in zip(zip(*from_a), zip(*from_b)))
+            for from_a, from_b in product(product(a, repeat=len(a)), product(b, repeat=len(b)))
+        )
+        shares = [outcomes[ups] / outcomes.total() for ups in product([True, False], repeat=2)]
+        assert list(found[name].values())[-4:] == pytest.approx(shares, abs=0.02)
+
+
 def test_winsorizing_limits_one_user_in_a_hundred(spark, tmp_path):
     # Control has 50 users with 1 message. Treatment has 48, one with 6 and one with 1,000.
     sent = [1] * 98 + [6, 1_000]
