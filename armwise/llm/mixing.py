@@ -67,13 +67,29 @@ def source_targets(sizes: Mapping[Source, int], mixture: Mixture) -> dict[Source
     return targets
 
 
-def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """The rows of the mix, with ``copy`` (0 at first use), ``shard`` and ``position`` in it.
+def describe_sources(
+    spark: SparkSession, sizes: Mapping[Source, int], mixture: Mixture
+) -> DataFrame:
+    """Each source's ``number``, ``source_size`` and ``target``, by the null-safe key ``origin``."""
+    sources = {
+        "source": pa.array(sizes, pa.string()),
+        "number": np.arange(len(sizes)),
+        "source_size": pa.array(sizes.values(), pa.int64()),
+        "target": pa.array(source_targets(sizes, mixture).values(), pa.float64()),
+    }
+    described = spark.createDataFrame(pa.table(sources))
+    return described.withColumns(formulas(origin="struct(source)")).drop("source")
+
+
+def mix_sources(docs: DataFrame, mixture: Mixture, with_places: bool = False) -> DataFrame:
+    """The rows of the mix with all their columns. Each partition holds whole shards, in order.
 
     Documents stay whole, so a source misses its target by at most half of one document, and its
     documents' repeats differ by at most one. A null source is a source like any other, and one of
-    size 0 gives nothing. Every row is a document, whatever its id. Input columns with the three
-    names are replaced. The result does not depend on the order or partitioning of the input.
+    size 0 gives nothing. Every row is a document, whatever its id. The result does not depend on
+    the order or partitioning of the input. One row per source reaches this process.
+
+    ``with_places`` sets the columns ``copy`` (0 at first use), ``shard`` and ``position`` in it.
     """
     spark = docs.sparkSession
     rows = docs.selectExpr(
@@ -84,16 +100,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     )
     totals = rows.groupBy("origin.source").agg(*named(size="sum(size)", n="count(*)")).collect()
     sizes = {row.source: row.size for row in sorted(totals, key=lambda row: repr(row.source))}
-    targets = source_targets(sizes, mixture)
-    sources = pa.table(
-        {
-            "source": pa.array(sizes, pa.string()),
-            "number": np.arange(len(sizes)),
-            "source_size": pa.array(sizes.values(), pa.int64()),
-            "target": pa.array(targets.values(), pa.float64()),
-        }
-    )
-    by_origin = spark.createDataFrame(sources).withColumns(formulas(origin="struct(source)"))
+    targets, by_origin = source_targets(sizes, mixture), describe_sources(spark, sizes, mixture)
     stripe = stripe_of("lot", sum(row.n for row in totals))
     striped = attach(rows, by_origin, "origin").withColumns(formulas(stripe=stripe))
     streams = with_sum_before(striped, "before", "size", ["number"], "stripe", "lot, size")
@@ -113,9 +120,10 @@ def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     placed = dealt.withColumns(formulas(position=f"bigint({shuffled} - 1)"))
 
     row = F.col("row")
-    for name in ["copy", "shard", "position"]:
-        row = row.withField(name, F.col(name))
-    return placed.select(row.alias("row")).select("row.*")
+    if with_places:
+        for name in ["copy", "shard", "position"]:
+            row = row.withField(name, F.col(name))
+    return placed.sortWithinPartitions("shard", "position").select(row.alias("row")).select("row.*")
 
 
 def deal_blocks(spark: SparkSession, quotas: np.ndarray, n_shards: int, seed: int) -> DataFrame:

@@ -3,12 +3,11 @@
 from collections.abc import Iterable
 from itertools import cycle
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from armwise.functions.sql import formulas, named
 from armwise.llm.licenses import scan_licenses
-from armwise.llm.mixing import WORD_COUNT, Mixture, Source, mix_sources, source_targets
+from armwise.llm.mixing import WORD_COUNT, Mixture, Source, describe_sources, mix_sources
 from armwise.llm.near_duplicates import Likeness, near_duplicates
 from armwise.llm.packing import cut_documents, place_pieces
 from armwise.llm.pii.redaction import find_personal_data
@@ -82,18 +81,10 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     sizes = dict(docs.groupBy("source").sum("size").collect())
     mixture = Mixture(cyclic_weights(sizes), size="size")
     places = "array_join(sort_array(collect_list(concat_ws(':', shard, position))), ',')"
-    uses = mix_sources(docs, mixture).groupBy("doc_id").agg(*named(n="count(*)", places=places))
-
-    sources = pa.table(
-        {
-            "source": pa.array(sizes, pa.string()),
-            "source_size": pa.array(sizes.values(), pa.int64()),
-            "target": pa.array(source_targets(sizes, mixture).values(), pa.float64()),
-        }
-    )
-    origin = formulas(origin="struct(source)")
-    by_origin = spark.createDataFrame(sources).withColumns(origin).drop("source")
-    described = attach(docs.withColumns(origin), by_origin, "origin")
+    mixed = mix_sources(docs, mixture, with_places=True)
+    uses = mixed.groupBy("doc_id").agg(*named(n="count(*)", places=places))
+    keyed = docs.withColumns(formulas(origin="struct(source)"))
+    described = attach(keyed, describe_sources(spark, sizes, mixture), "origin")
     return described.join(uses, "doc_id", "left").selectExpr(
         "doc_id", "size", "source_size", "target", "size * coalesce(n, 0) AS taken", "places"
     )
@@ -132,5 +123,6 @@ def token_records(spark: SparkSession, folder: str) -> DataFrame:
         "offset",
         *named(n_tokens=f"length(ids) DIV {ID_TYPE.itemsize}", ids_crc32="crc32(ids)"),
     )
-    rows = with_sum_before(materialize_columns(read_back), "start", "n_tokens", [], "shard", "offset")
+    summaries = materialize_columns(read_back)
+    rows = with_sum_before(summaries, "start", "n_tokens", keys=[], stripe="shard", order="offset")
     return rows.select("doc_id", "start", "n_tokens", "ids_crc32", "shard", "offset")

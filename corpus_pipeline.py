@@ -1,7 +1,11 @@
 """From raw documents to training sequences: filter, deduplicate, redact, mix and pack.
 
 Each stage takes the session, what the stage before it kept, and the folder of the input tables.
-All but the last return the columns of the documents.
+All but the last return the columns of the documents, any further ones included.
+
+Null and empty texts go in the first stage, and repeated rows in the second. A null language or
+source is a group of its own, and a row with a null id is never taken for a copy. Texts of any
+length are processed whole. An empty table passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +38,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample or repeat each source to its weight. A document has one row for each use."""
     sources = [row.source for row in docs.select("source").distinct().collect()]
-    return mix_sources(docs, Mixture(cyclic_weights(sources))).to(docs.schema)
+    return mix_sources(docs, Mixture(cyclic_weights(sources)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

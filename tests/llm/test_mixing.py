@@ -48,8 +48,9 @@ def test_mix_meets_its_targets_in_every_shard(spark, any_size):
     sources = ["hot"] * 6 + ["small", None]
     rows = [(n, prose(n, 5 + n % 11), "en", sources[n % 8]) for n in range(1600)]
     mixture = Mixture({"hot": 2, "small": 1, None: 1}, shard_size=4000, block_size=20)
-    mixed = mix_sources(documents(spark, rows), mixture)
-    assert_same_rows(mixed, mix_sources(documents(spark, rows[::-1]).repartition(5), mixture))
+    mixed = mix_sources(documents(spark, rows), mixture, with_places=True)
+    reordered = documents(spark, rows[::-1]).repartition(5)
+    assert_same_rows(mixed, mix_sources(reordered, mixture, with_places=True))
 
     taken, uses, shards = Counter(), Counter(), defaultdict(list)
     for row in records(mixed):
@@ -61,7 +62,7 @@ def test_mix_meets_its_targets_in_every_shard(spark, any_size):
     assert {uses[n] for n in range(0, 1600, 8)} == {0, 1}
     assert max(uses.values()) <= 3 and len(shards) == 4
     for shard in shards.values():
-        positions, is_hot = zip(*sorted(shard))
+        positions, is_hot = zip(*shard)
         assert positions == tuple(range(len(shard)))
         assert 0.35 < np.mean(is_hot[: len(shard) // 2]) < 0.65
 
@@ -70,9 +71,9 @@ def test_odd_rows_are_documents_like_any_other(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "a b"), (9, "c"), (9, "c"), (10, prose(1, 100_000))]
     docs = documents(spark, [*rows, (11, None, None, "wordless"), (12, "d", "en", "unweighted")])
     mixed = mix_sources(docs, Mixture({"web": 1, "wordless": 1}, total=10**6, max_repeats=2))
-    assert mixed.columns == ["doc_id", "text", "lang", "source", *CLASHING, "copy"]
-    expected = [(*row, copy, "extra") for row in rows if words(row[1]) for copy in (0, 1)]
-    found = [tuple(row) for row in mixed.select("doc_id", "text", "copy", "size").collect()]
+    assert mixed.columns == ["doc_id", "text", "lang", "source", *CLASHING]
+    expected = [(*row, "extra", "extra") for row in rows if words(row[1])] * 2
+    found = [tuple(row) for row in mixed.select("doc_id", "text", "shard", "size").collect()]
     assert Counter(row for row in found if words(row[1])) == Counter(expected)
     assert 11 not in {row[0] for row in found}
     assert records(mix_sources(documents(spark, []), Mixture({}))) == []
