@@ -12,7 +12,6 @@ Tasks reach the folder through PyArrow, so it may be on a shared mount, HDFS, S3
 """
 
 import math
-import re
 import struct
 import uuid
 import zlib
@@ -21,14 +20,14 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from armwise.llm.ragged import SLICE_BYTES, offsets_of, run_offsets
 from armwise.llm.tokens import ID_TYPE, Encoding
 from armwise.llm.words import id_and_text
-from armwise.sources.files import Location
+from armwise.sources.files import Location, task_file
 
 SHARD_DOCUMENTS = 20_000
 INDEX_SCHEMA = "doc_id bigint, shard int, offset bigint, n_bytes bigint, n_tokens bigint"
@@ -53,6 +52,7 @@ def write_records(
     bytes. The index is committed last.
     """
     spark, rows = docs.sparkSession, id_and_text(docs)
+    folder = Location(spark, folder).qualified()
     if Location(spark, folder).exists():
         raise FileExistsError(folder)
     Location(spark, folder).make_folder()
@@ -97,6 +97,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
 
     Shuffle or filter the index to read the records that way. Both checksums are verified.
     """
+    folder = Location(index.sparkSession, folder).qualified()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,8 +159,4 @@ def _fetch(folder: str, places: pa.RecordBatch) -> list[bytes]:
 
 
 def _shard_file(folder: str, shard: int) -> tuple[FileSystem, str]:
-    """A shard's file system and path. Hadoop leaves local paths unescaped and calls S3 ``s3a``."""
-    path = f"{folder}/shard-{shard:06d}.records"
-    if path.startswith("file:") or "://" not in path:
-        return LocalFileSystem(), re.sub("^file:(//)?", "", path)
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+    return task_file(f"{folder}/shard-{shard:06d}.records")
