@@ -73,7 +73,7 @@ class HammingIndex:
         self._classes = materialize(known.agg(*named(class_id="min(doc_id)", n="count(*)")))
 
     def documents(self) -> DataFrame:
-        """Per row: ``doc_id``, ``fingerprint``, ``class_id`` and ``n_near``, the other rows near it."""
+        """Per row: ``doc_id``, ``fingerprint``, ``class_id`` and ``n_near`` other rows."""
         n_others = "sum(aggregate(near, 0L, (so_far, other) -> so_far + other.n))"
         others = self._neighbours().groupBy("one.fingerprint").agg(*named(n_others=n_others))
         classes = self._classes.join(others, "fingerprint", "left")

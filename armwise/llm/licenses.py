@@ -148,7 +148,7 @@ def _shingles(words: list[str]) -> list[tuple[str, ...]]:
 
 
 def _confirm(notices: list[Notice], window: list[tuple[str, ...]], start: int) -> Iterator[tuple]:
-    """A match for each notice that the window holds, over the shortest stretch that holds as much."""
+    """A match for each notice that the window holds, over the shortest stretch that does."""
     for notice in notices:
         n_held = len(notice.shingles.intersection(window))
         if n_held < notice.needed:

@@ -98,7 +98,8 @@ def place_pieces(pieces: DataFrame, length: int = SEQUENCE_TOKENS) -> DataFrame:
         formulas(sequence_id="first_sequence + (rank - first_rank) DIV per_sequence")
     ).withColumns(formulas(offset=f"sum(piece.length) {before} - piece.length"))
     piece = F.col("piece").withField("sequence_id", F.col("sequence_id"))
-    return placed.select(piece.withField("offset", F.col("offset")).alias("piece")).select("piece.*")
+    piece = piece.withField("offset", F.col("offset"))
+    return placed.select(piece.alias("piece")).select("piece.*")
 
 
 def _slots(plan: Plan) -> pa.Table:

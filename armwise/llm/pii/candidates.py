@@ -123,7 +123,8 @@ def candidates(text: str) -> str:
     """An array of all proposals in a text column; empty for null.
 
     Each has ``start`` and ``end`` in code points, ``byte_start`` and ``byte_end``, its ``kind``
-    and ``generator``, whether it is ``certain``, its ``value`` and the text ``before`` and ``after``.
+    and ``generator``, whether it is ``certain``, its ``value``, and some text ``before`` and
+    ``after`` it.
     """
     searched = f"if({text} RLIKE {quoted(_TRIGGER)}, array({text}), array())"
     proposals = ", ".join(_proposals("body", *numbered) for numbered in enumerate(GENERATORS))
@@ -159,5 +160,6 @@ def _proposals(text: str, number: int, generator: Generator) -> str:
     spans = f"transform(found, (value, i) -> {span})"
     located = let("ends", ends("length"), let("byte_ends", ends("octet_length"), spans))
     matches = f"filter(array(regexp_extract_all({text}, {pattern}, 0)), found -> size(found) > 0)"
-    everything = f"transform({matches}, found -> {let('gaps', f'split({text}, {pattern})', located)})"
+    with_gaps = let("gaps", f"split({text}, {pattern})", located)
+    everything = f"transform({matches}, found -> {with_gaps})"
     return f"filter(flatten({everything}), one -> one.certain OR length(one.value) >= {_MIN_CHARS})"

@@ -32,7 +32,13 @@ _SUSPICIOUS = {
     "iban": ["^^## #### #### #### #### ##", "^^####################", "^^##^^^^##############"],
     "ip": ["2###:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%", "2###:%%%::%%%%:%%%:%%%%"],
     "national_id": ["###-##-####"],
-    "phone": ["(###) ###-####", "+# (###) ###-####", "###-###-####", "###.###.####", "0## #### ####"],
+    "phone": [
+        "(###) ###-####",
+        "+# (###) ###-####",
+        "###-###-####",
+        "###.###.####",
+        "0## #### ####",
+    ],
     "secret": ["~~_~~~~_^#**********************", "~~~_^#**********************************"],
 }
 # Personal wherever they stand.

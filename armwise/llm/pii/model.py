@@ -56,8 +56,8 @@ def fit_model(
     cases = materialize(sample.where("NOT held_out").groupBy("x", "label").count())
     if cases.isEmpty():
         return SpanModel("0D", {})
-    booster = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.4, weightCol="count", seed=0)
-    fitted = booster.fit(cases.withColumn("features", array_to_vector("x")))
+    booster = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.4, seed=0)
+    fitted = booster.setWeightCol("count").fit(cases.withColumn("features", array_to_vector("x")))
     terms = [
         f"{weight!r}D * {_as_formula(iter(tree.toDebugString.splitlines()[1:]))}"
         for tree, weight in zip(fitted.trees, fitted.treeWeights)

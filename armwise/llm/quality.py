@@ -101,7 +101,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def signal_sketches(statistics: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Sketches per ``lang``, ``source`` and ``signal``, of all documents that pass the base rules."""
+    """Sketches per ``lang``, ``source`` and ``signal``, of all that pass the base rules."""
     values = by_name({signal.name: f"double({signal.formula})" for signal in rules.signals})
     passing = statistics.where(f"NOT {rules.base_failed}")
     measured = passing.selectExpr("lang", "source", f"explode({values}) AS (signal, value)")

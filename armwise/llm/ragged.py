@@ -76,7 +76,7 @@ def from_binary(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``SLICE_BYTES`` of ``text``, which bounds a task's arrays."""
+    """The same rows in batches of about ``SLICE_BYTES`` of ``text``, to bound a task's arrays."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         edges = run_offsets(offsets_of(sizes + 1)[:-1] // SLICE_BYTES)

@@ -93,7 +93,8 @@ class _Steps:
     hot_anchor: int
 
     def count_anchors(self, docs: pa.Table) -> pa.Table:
-        keys, counts = np.unique(self._keys(Block(docs, self.length).parse()[2]), return_counts=True)
+        _, _, anchors = Block(docs, self.length).parse()
+        keys, counts = np.unique(self._keys(anchors), return_counts=True)
         lists = {"tags": keys.astype(np.int32), "counts": counts.astype(np.int32)}
         return _parcels(docs["block"][0].as_py(), keys >> 32, lists)
 

@@ -103,7 +103,8 @@ class _Encoder:
         stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), "")
         stem_ids = _encode_distinct(stems, self._stem_ids)
         rest_ids = _encode_distinct(pc.if_else(is_plain, endings, words), self._rest_ids)
-        data, offsets = from_binary(pc.binary_join_element_wise(stem_ids, rest_ids, b"").take(codes))
+        word_ids = pc.binary_join_element_wise(stem_ids, rest_ids, b"")
+        data, offsets = from_binary(word_ids.take(codes))
         return data.view(ID_TYPE), offsets[word_offsets] // ID_TYPE.itemsize
 
 

@@ -40,7 +40,8 @@ def prose(seed: object, n_words: int) -> str:
     """Random words, of which hardly any two are equal."""
     random = Random(str(seed))
     letters = "abcdefghijklmnopqrstuvwxyzäé"
-    return " ".join("".join(random.choices(letters, k=random.randint(3, 7))) for _ in range(n_words))
+    spelled = (random.choices(letters, k=random.randint(3, 7)) for _ in range(n_words))
+    return " ".join(map("".join, spelled))
 
 
 def edited(text: str, n_edits: int, seed: object) -> str:

@@ -44,8 +44,8 @@ def test_fingerprints_equal_the_votes_by_hand(spark):
 
 
 def test_distance_grows_with_the_edit(spark):
-    text = prose(1, 400)
-    found = dict(simhash(documents(spark, {n: edited(text, n, n) for n in (0, 2, 100, 400)})).collect())
+    texts = {n: edited(prose(1, 400), n, n) for n in (0, 2, 100, 400)}
+    found = dict(simhash(documents(spark, texts)).collect())
     small, large, whole = (distance(found[0], found[n]) for n in (2, 100, 400))
     assert small <= 4 < large < 22 < whole
 

@@ -1,4 +1,4 @@
-"""Personal data against Python's regular expressions. All addresses, numbers and keys are made up."""
+"""Personal data against Python's patterns. All addresses, numbers and keys are made up."""
 
 import re
 from collections import Counter

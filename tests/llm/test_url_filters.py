@@ -61,7 +61,8 @@ def test_repeated_entries_merge_and_unusable_ones_are_ignored(spark):
 
 
 def test_odd_captures(spark):
-    history = entries(spark, [("l", rule, "block", 1) for rule in ("bad.test", "[::1]", "x.test/A")])
+    rules = ["bad.test", "[::1]", "x.test/A"]
+    history = entries(spark, [("l", rule, "block", 1) for rule in rules])
     blocked = ["HTTP://me:pw@WWW.Bad.Test.:8080/?q#f", " bad.test", "//bad.test", "http://[::1]:80"]
     blocked += ["https://x.test//A/b", "https://" + "a." * 50_000 + "bad.test" + "/b" * 50_000]
     passing = [None, "", "not a url", "https://bad.test@ok.test", "https://ok.test/?u=bad.test"]
