@@ -83,6 +83,7 @@ def effect_by_tenure(days: DataFrame) -> DataFrame:
     """
     values = {ARPU.name: "double(price_usd)", MESSAGES.name: "double(messages_count)"}
     values[RETENTION.name] = "1D"
+    summaries = by_name({metric: partial_moments(value) for metric, value in values.items()})
     visit = "struct(file_date AS day, price_usd, messages_count)"
     # Users who are in no cohort stay under a null experiment, since their dates count too.
     visits = materialize(
@@ -90,7 +91,7 @@ def effect_by_tenure(days: DataFrame) -> DataFrame:
         .selectExpr("first_day", "visits", f"inline_outer({arms_in_all('assignments')})")
         .selectExpr("experiment", "arm", "first_day", "inline(visits)")
         .groupBy("experiment", "arm", "first_day", "day")
-        .agg(*named(n="count(*)", parts=by_name({k: partial_moments(v) for k, v in values.items()})))
+        .agg(*named(n="count(*)", parts=summaries))
     )
     present = visits.where("experiment IS NOT NULL").withColumns(
         formulas(day_offset="datediff(day, first_day)")
@@ -118,7 +119,7 @@ def product_effects(enrolled_days: DataFrame, payments: DataFrame) -> DataFrame:
     Users who did not buy a product count with 0, without a row of their own.
     """
     users = summarize_users(enrolled_days, metrics=(), dates="collect_list(file_date)")
-    users = materialize(users.selectExpr("user_id", "dates", f"{arms_in_all('assignments')} AS arms"))
+    users = materialize(users.select("user_id", "dates", *named(arms=arms_in_all("assignments"))))
     sizes = lookup_table(
         users.selectExpr("inline(arms)")
         .groupBy("experiment")
@@ -144,4 +145,5 @@ def product_effects(enrolled_days: DataFrame, payments: DataFrame) -> DataFrame:
     halves = products.selectExpr("*", "explode(array(true, false)) AS has_paid")
     summary = pool_moments(halves, ["experiment", "product", "buyers_a", "buyers_b"], parts)
     per_arm = (f"{name}_{x}" for name in ("n", "buyers", "mean") for x in ARMS)
-    return summary.select("experiment", "product", *per_arm, *named(delta=DELTA, std_error=STD_ERROR))
+    outcome = named(delta=DELTA, std_error=STD_ERROR)
+    return summary.select("experiment", "product", *per_arm, *outcome)

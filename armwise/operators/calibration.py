@@ -44,7 +44,7 @@ def false_positive_rates(
 
 
 def _near_zero(value_counts: DataFrame) -> DataFrame:
-    """Shift each group's values to start at 0. Neither test minds, and squares keep their digits."""
+    """Shift each group to start at 0. Neither test minds, and the squares keep their digits."""
     counts = materialize(value_counts)
     lowest = lookup_table(counts.groupBy(GROUP).agg(*named(lowest="min(value)")))
     shifted = f"({in_millionths('value')} - {in_millionths('lowest')}) / 1e6"

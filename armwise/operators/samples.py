@@ -73,8 +73,9 @@ class Samples:
         return self._drawn[-1]
 
     def extend_means(self, replicates: DataFrame) -> DataFrame:
-        """Lengthen the bootstrap means to as many as users are required, up to ``max_resamples``."""
-        longer = {name: f"{name} || nvl(further.{name}, array())" for name in BOOTSTRAP_MEANS.columns}
+        """Lengthen the bootstrap means to ``required_n``, but at most to ``max_resamples``."""
+        names = BOOTSTRAP_MEANS.columns
+        longer = {name: f"{name} || coalesce(further.{name}, array())" for name in names}
         extended = replicates.join(self._further_means, GROUP, "left")
         return extended.withColumns(formulas(**longer)).drop("further")
 

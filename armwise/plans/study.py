@@ -56,7 +56,7 @@ class Study:
 
     @classmethod
     def from_activity(cls, table: DataFrame, experiments: DataFrame, **options: Any) -> "Study":
-        """A study of the listed experiments that starts at ``days``, from a stored activity table."""
+        """A study of the listed experiments that starts at ``days``, from stored activity."""
         study = cls(None, **options)
         study.days = activity.stored_days(table)
         study.experiments = experiments.select("experiment").distinct()
@@ -65,7 +65,7 @@ class Study:
         return study
 
     def parse_once(self) -> None:
-        """Store the narrow ``assigned`` rows, for a job that needs both users and ``experiments``."""
+        """Store the narrow ``assigned`` rows, for a job that needs users and ``experiments``."""
         if self._would_parse_twice:
             self.assigned, self._would_parse_twice = materialize_columns(self.assigned), False
 

@@ -269,9 +269,9 @@ def _layouts(splits: DataFrame) -> DataFrame:
     }
     others = "array_except(array_compact(header), required)"
     others_at = f"map_from_arrays({others}, transform({others}, name -> {place('name')}))"
-    files = splits.where("split_start = 0")
+    files = splits.where("split_start = 0").drop("split_start", "n_filled", "shift")
     return (
-        _with_status(files.selectExpr("encoded_name", "file_no", "file_path", "header", "header_no"))
+        _with_status(files)
         .where("status = 'loaded'")
         .withColumns(formulas(required=f"{_REQUIRED}[dataset]"))
         .withColumns(formulas(**places, others_at=f"if(dataset = 'messages', {others_at}, NULL)"))

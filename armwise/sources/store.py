@@ -70,7 +70,7 @@ class Matching:
 
 @dataclass
 class Part:
-    """One write: its buckets that are still in use, their mean size, and how often it was merged."""
+    """One write: its buckets that are still in use, their mean size, and its merge level."""
 
     name: str = field(default_factory=lambda: f"p{uuid.uuid4().hex}")
     buckets: list[int] = field(default_factory=lambda: [0])
@@ -123,7 +123,8 @@ class Version:
 
     def folders(self) -> list[str]:
         """The folders that hold this version. Any others can go once nobody reads them."""
-        return [path for name in self.tables for path in self._folders(name, self.tables[name].parts)]
+        tables = self.tables.items()
+        return [folder for name, table in tables for folder in self._folders(name, table.parts)]
 
     def _folders(
         self, table: str, parts: Sequence[Part], buckets: set[int] | None = None
@@ -136,7 +137,9 @@ class Version:
             if buckets is None or bucket in buckets
         ]
 
-    def _scan(self, table: str, parts: Sequence[Part], buckets: set[int] | None = None) -> DataFrame:
+    def _scan(
+        self, table: str, parts: Sequence[Part], buckets: set[int] | None = None
+    ) -> DataFrame:
         schema = StructType.fromJson(self.tables[table].schema)
         folders = self._folders(table, parts, buckets)
         base = folders[0] if len(folders) == 1 else f"{self.root}/{table}"
@@ -196,7 +199,9 @@ class Commit(Version):
         self.tables[name] = Table(schema={}, parts=[Part()])
         return self.attachment(name)
 
-    def _write(self, table: str, rows: DataFrame, by: str | None = None, level: int = 0) -> DataFrame:
+    def _write(
+        self, table: str, rows: DataFrame, by: str | None = None, level: int = 0
+    ) -> DataFrame:
         entry, part = self.tables[table], Part(level=level)
         folder = f"{self.root}/{table}/part={part.name}"
         if entry.n_buckets > 1:

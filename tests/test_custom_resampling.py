@@ -33,7 +33,8 @@ def test_intervals_of_any_aggregate(spark, monkeypatch, block_users):
         for end, levels in {"ci_lo": [0.045, 0.075], "ci_hi": [0.925, 0.955]}.items():
             low, high = np.quantile(exact, levels, method="inverted_cdf")
             assert low - 1e-9 <= row[end] <= high + 1e-9
-    assert_same_rows(intervals(rows.repartition(5)), [tuple(row.values()) for row in found.values()])
+    first_run = [tuple(row.values()) for row in found.values()]
+    assert_same_rows(intervals(rows.repartition(5)), first_run)
 
 
 def test_metrics_that_move_together_never_part_in_a_resample(spark, monkeypatch):
