@@ -5,8 +5,9 @@ No step lists the pairs of a bucket:
 1. Equal texts are linked by digest, and only one of them enters the bands.
 2. Every document that shares a bucket is compared with one leader, the most central document of
    its buckets. That settles a large group of near copies in linear time.
-3. A bucket that still holds several groups is cut into bounded tiles, which compare all its
-   documents except those of its largest group with one another, and return a spanning forest.
+3. Buckets that still hold several groups are pooled by their largest group. A pool is cut into
+   bounded tiles, which compare all its documents but those of that group with one another, and
+   return only a spanning forest.
 """
 
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from armwise.functions.sql import formulas, named
+from armwise.functions.sql import formulas, named, total
 from armwise.llm.components import connected_components
 from armwise.llm.minhash import CirculantMinHash, band_keys, bands_needed
 from armwise.llm.ragged import run_offsets, small_batches, to_lists
@@ -27,7 +28,7 @@ from armwise.llm.words import Words, id_and_text
 from armwise.operators.ordering import first_per
 from armwise.scratch import lookup_table, materialize, materialize_columns
 
-# A tile compares two chunks of a bucket, each of about this size at most.
+# A tile compares two chunks of a pool, each of about this size at most.
 CHUNK_DOCUMENTS = 256
 CHUNK_SHINGLES = 400_000
 
@@ -151,34 +152,32 @@ def _leader_tiles(members: DataFrame) -> DataFrame:
 
 
 def _remaining_tiles(members: DataFrame, stars: DataFrame) -> DataFrame:
-    """Seat the documents of each bucket so that all of them meet those outside its main group."""
+    """Seat the documents of each pool so that all of them meet those outside its main group."""
     labels = lookup_table(stars.selectExpr("b AS doc_id", "a AS leader"))
     labelled = members.join(labels, "doc_id", "left").selectExpr(
         "bucket", "doc_id", "n_shingles", "coalesce(leader, doc_id) AS label"
     )
-    groups = labelled.groupBy("bucket", "label").agg(
-        *named(n="count(*)", shingles="sum(n_shingles)", roster="bit_xor(xxhash64(doc_id))")
+    groups = labelled.groupBy("bucket", "label").count().groupBy("bucket")
+    unsettled = groups.agg(
+        *named(main="max(struct(count, label)).label", n="sum(count)", n_groups="count(*)")
+    ).where("n_groups > 1")
+    pooled = attach(labelled, unsettled, "bucket", n_rows="n")
+    pooled = materialize(pooled.select("main", "doc_id", "n_shingles", "label").distinct())
+
+    def n_chunks(condition: str) -> str:
+        return _n_chunks(f"count_if({condition})", total("n_shingles", condition))
+
+    pools = pooled.groupBy("main").agg(
+        *named(n_main=n_chunks("label = main"), n_rest=n_chunks("label <> main"), n="count(*)")
     )
-    main = "max(struct(n, shingles, label))"
-    plans = groups.groupBy("bucket").agg(
-        *named(
-            main=f"{main}.label",
-            n_main=_n_chunks(f"{main}.n", f"{main}.shingles"),
-            n_rest=_n_chunks(f"sum(n) - {main}.n", f"sum(shingles) - {main}.shingles"),
-            n="sum(n)",
-            roster="bit_xor(roster)",
-        )
-    )
-    # The same few documents often fill a bucket in several bands.
-    unsettled = plans.where("n_rest > 0").dropDuplicates(["main", "n", "roster"])
 
     # Chunks of the main group are numbered last. In a tile, the lower chunk probes.
     chunk = "if(label = main, n_rest + pmod(hash(doc_id), n_main), pmod(hash(doc_id), n_rest))"
     others = "explode(sequence(0, n_rest + if(label = main, 0, n_main) - 1))"
-    seats = attach(labelled, unsettled, "bucket", n_rows="n").select(
-        "bucket", "doc_id", "label", *named(chunk=chunk, other=others)
+    seats = attach(pooled, pools, "main", n_rows="n").select(
+        "main", "doc_id", "label", *named(chunk=chunk, other=others)
     )
-    tile = "struct(bucket, least(chunk, other), greatest(chunk, other)) AS tile"
+    tile = "struct(main, least(chunk, other), greatest(chunk, other)) AS tile"
     return seats.selectExpr(tile, "doc_id", "label", "chunk <= other AS probes")
 
 
