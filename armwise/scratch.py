@@ -5,11 +5,14 @@ Everything goes to the shared folder that the cluster names in ``spark.checkpoin
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 BROADCAST_ROWS = 200_000
+BROADCAST_TEXT_BYTES = 16 * 2**20
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -57,11 +60,28 @@ def pin_tasks(rows: DataFrame) -> DataFrame:
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """Materialize narrow rows, and mark them for broadcast if a count shows that they are few."""
+    """Materialize rows, and mark them for broadcast if they turn out to be few and small."""
     rows = materialize(rows)
-    return F.broadcast(rows) if can_broadcast(rows.count()) else rows
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether a table fits on every executor, by its number of rows and the bytes of its texts."""
+    sizes = _variable_sizes(F.struct("*"), rows.schema)
+    n_rows, *n_bytes = rows.agg(F.count("*"), *map(F.sum, sizes)).first()
+    return can_broadcast(n_rows) and sum(filter(None, n_bytes)) <= BROADCAST_TEXT_BYTES
 
 
 def can_broadcast(n_rows: int) -> bool:
     """Whether that many narrow rows fit on every executor."""
     return n_rows <= BROADCAST_ROWS
+
+
+def _variable_sizes(value: Column, kind: DataType) -> Iterator[Column]:
+    if isinstance(kind, StructType):
+        for field in kind:
+            yield from _variable_sizes(value[field.name], field.dataType)
+    elif isinstance(kind, ArrayType | MapType):
+        yield F.octet_length(F.to_json(value))
+    elif isinstance(kind, StringType | BinaryType):
+        yield F.octet_length(value)
