@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armwise.functions.sql import formulas, named
-from armwise.scratch import can_broadcast, lookup_table, materialize
+from armwise.scratch import is_small, lookup_table, materialize
 
 ROWS_PER_GROUP = 50_000
 
@@ -18,9 +18,9 @@ _SALTED_KEYS = 10_000
 def attach(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", n_rows: str | None = None
 ) -> DataFrame:
-    """Join narrow ``lookup`` rows to ``rows``, whose keys may be very uneven.
+    """Join ``lookup`` rows to ``rows``, whose keys may be very uneven.
 
-    The lookup is broadcast if a count shows that it is small. Otherwise the rows of each frequent
+    The lookup is broadcast if it is measured to be small. Otherwise the rows of each frequent
     key are dealt over several salts, and its lookup rows are repeated for each.
 
     Args:
@@ -28,7 +28,7 @@ def attach(
         n_rows: A column of ``lookup`` that has each key's number of rows, which saves counting.
     """
     lookup = materialize(lookup)
-    if can_broadcast(lookup.count()):
+    if is_small(lookup):
         return rows.join(F.broadcast(lookup), key, how)
 
     counts = lookup.selectExpr(key, f"{n_rows} AS count") if n_rows else rows.groupBy(key).count()
