@@ -72,8 +72,8 @@ def profile_flag_columns(wide: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Count the true, false and null cells of each flag column, a batch of columns per scan."""
 
     def cells(flags: tuple[str, ...]) -> DataFrame:
-        values = ", ".join(identifier(columns[flag]) for flag in flags)
-        places = wide.selectExpr(f"posexplode(cast(array({values}) AS array<boolean>))")
+        picked = wide.select(*(identifier(columns[flag]) for flag in flags))
+        places = picked.selectExpr("posexplode(cast(array(*) AS array<boolean>))")
         counts = places.groupBy("pos", "col").count()
         return counts.selectExpr(f"{quoted_array(flags)}[pos] AS flag_name", "col AS cell", "count")
 
