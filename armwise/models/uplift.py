@@ -8,7 +8,7 @@ non-negative garrote). The model is a table, and one aggregation fits all experi
 
 from pyspark.sql import DataFrame
 
-from armwise.functions.moments import ARMS, DELTA, by_arm, partial_moments
+from armwise.functions.moments import DELTA, DELTA_VARIANCE, SMALLER_ARM, by_arm, partial_moments
 from armwise.functions.sql import by_name, formulas, named, quoted, total
 from armwise.models.folds import fold_of_user
 from armwise.operators.cohorts import segment
@@ -17,8 +17,9 @@ from armwise.scratch import lookup_table, materialize
 
 FOLDS = 5
 MIN_ARM_USERS = 100
-# A small segment's own variance is unreliable, so the whole arm's counts as this many more users.
-VARIANCE_PRIOR_USERS = 30
+# A small segment's own variance is unreliable, so its departure is shrunk further: by half if its
+# smaller arm has this many users, and hardly at all from a few times as many.
+HALF_TRUSTED_USERS = 12
 
 _DIMENSIONS = {
     "overall": "'everyone'",
@@ -38,10 +39,6 @@ def fit_uplift(cohorts: DataFrame, outcome: str) -> DataFrame:
     def overall(value: str) -> str:
         return f"max(if(dimension = 'overall', {value}, NULL)) OVER (PARTITION BY experiment, fold)"
 
-    def noise(x: str) -> str:
-        own, prior = f"(n_{x} - 1) * nvl(var_{x}, 0)", VARIANCE_PRIOR_USERS
-        return f"try_divide({own} + {prior} * {overall(f'var_{x}')}, (n_{x} - 1 + {prior}) * n_{x})"
-
     cells = materialize(
         cohorts.selectExpr("*", f"explode({by_name(_DIMENSIONS)}) AS (dimension, segment)")
         .groupBy("experiment", "arm", "dimension", "segment", *named(own_fold=fold_of_user(FOLDS)))
@@ -49,14 +46,12 @@ def fit_uplift(cohorts: DataFrame, outcome: str) -> DataFrame:
     ).selectExpr("*", f"explode(sequence(0, {FOLDS - 1})) AS fold")
     training = by_arm("if(own_fold <> fold, part, NULL)")
     with_held_out = f"least({total('part.n', 'arm = 0')}, {total('part.n', 'arm = 1')})"
-    judged = formulas(
-        departure=f"{DELTA} - {overall(DELTA)}",
-        noise=" + ".join(map(noise, ARMS)),
-        size=overall("arm_users"),
-    )
+    judged = formulas(departure=f"{DELTA} - {overall(DELTA)}", size=overall("arm_users"))
+    trust = f"1 / (1 + pow({HALF_TRUSTED_USERS} / {SMALLER_ARM}, 2))"
     effect = f"""CASE
         WHEN dimension = 'overall' THEN {DELTA}
-        WHEN pow(departure, 2) > 4 * noise THEN departure - 4 * noise / departure
+        WHEN pow(departure, 2) > 4 * {DELTA_VARIANCE}
+        THEN (departure - 4 * {DELTA_VARIANCE} / departure) * {trust}
     END"""
     return (
         pool_moments(cells, _MODEL_KEY, training, arm_users=with_held_out)
