@@ -37,11 +37,12 @@ from armwise.llm.run_index import RunIndex
 from armwise.llm.words import id_and_text
 from armwise.operators.stacking import stack
 
-BLOCK_BYTES = 4 * 2**20
+# An anchor of more phrases than this would crowd its shard.
 HOT_ANCHOR = 20_000
 
 # A shard is indexed in this many parts, which keeps each index within the processor's cache.
 _PARTS = 32
+_BLOCKS_PER_TASK = 64
 _CODEC = "zstd"
 
 _ROUTE = "block int, shard int"
@@ -54,22 +55,27 @@ _RESULT = (
 )
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 50, block_bytes: int = 4 * 2**20) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes.
 
     A byte of the UTF-8 text goes if it lies in ``min_bytes`` bytes that a document with a smaller
     id also has. Spans are maximal, in bytes, and exclude their end. A cut can split a character,
     which ``make_valid_utf8(string(kept))`` mends. A null text is empty. Rows with the same id take
     nothing from each other, and a null id counts as the largest. Other columns are ignored.
+
+    A task needs about fifty times ``block_bytes`` of memory. Larger blocks mean fewer and fuller
+    rows between the steps, which pays from some hundred gigabytes of text.
     """
     rows = id_and_text(docs)
     weight = rows.selectExpr(f"sum(octet_length(text) + {min_bytes})").first()[0] or 0
-    n_blocks = max(weight // BLOCK_BYTES + 1, docs.sparkSession.sparkContext.defaultParallelism)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(weight // block_bytes + 1, cores)
+    n_tasks = min(n_blocks, max(cores * _BLOCKS_PER_TASK, n_blocks // _BLOCKS_PER_TASK))
     steps = _Steps(min_bytes, n_shards=n_blocks, hot_anchor=HOT_ANCHOR)
 
     def grouped(table: DataFrame, key: str):
         # An explicit count stops Spark from merging partitions that are small but much work.
-        return table.repartition(n_blocks, key).groupBy(key)
+        return table.repartition(n_tasks, key).groupBy(key)
 
     block = f"int(pmod(xxhash64(doc_id, text), {n_blocks})) AS block"
     blocks = grouped(rows.selectExpr(block, "doc_id", "binary(text) AS text"), "block")

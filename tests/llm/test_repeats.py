@@ -31,8 +31,9 @@ def by_brute_force(rows, length):
         yield doc_id, len(data), spans, np.frombuffer(data, np.uint8)[~removed].tobytes()
 
 
-def assert_exact(spark, rows, length):
-    found = [tuple(row.values()) for row in records(remove_repeats(documents(spark, rows), length))]
+def assert_exact(spark, rows, length, **options):
+    cleaned = remove_repeats(documents(spark, rows), length, **options)
+    found = [tuple(row.values()) for row in records(cleaned)]
     assert sorted(found, key=repr) == sorted(by_brute_force(rows, length), key=repr)
 
 
@@ -60,7 +61,7 @@ def test_repetitive_text_has_few_runs():
 @pytest.mark.parametrize("is_crowded", [False, True])
 def test_planted_passages_and_odd_rows(spark, monkeypatch, is_crowded):
     if is_crowded:
-        monkeypatch.setattr(repeats, "BLOCK_BYTES", 60_000)
+        monkeypatch.setattr(repeats, "_BLOCKS_PER_TASK", 2)
         monkeypatch.setattr(repeats, "HOT_ANCHOR", 5)
         monkeypatch.setattr(phrases, "_PHRASES_AT_ONCE", 2_000)
     passage, line = prose("passage", 80), "0123456789" * 4 + "abcdefghi"
@@ -71,7 +72,7 @@ def test_planted_passages_and_odd_rows(spark, monkeypatch, is_crowded):
     texts += ["è" + "é" * 40, f"{prose('long', 30_000)} {passage}"]
     rows = list(zip(Random(3).sample(range(-500, 500), len(texts)), texts))
     rows += [(900, prose("same id", 30))] * 2 + [(None, prose("no id", 30) + passage)] * 2
-    assert_exact(spark, rows, 50)
+    assert_exact(spark, rows, 50, block_bytes=20_000 if is_crowded else 2**22)
 
 
 @pytest.mark.parametrize("length", [1, 2, 13])
