@@ -62,7 +62,7 @@ def run_from_stored_activity(
 
 def exported_column_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Welch's test of two metrics on a column that only some of the message files have."""
-    exports = read_folder(spark, _restored(spark, data_dir), ["users", "messages"])
+    exports = _read(spark, data_dir, "users", "messages")
     study = Study(exports, CORRECTED, metrics=_CHANNEL_METRICS, tests=["t_test"])
     results = study.results
     means = study.samples.summary.select(*GROUP, "mean_a", "mean_b")
@@ -78,7 +78,7 @@ def scan_daily_files(spark: SparkSession, data_dir: str, *, strict: bool = False
 
 def scan_user_files(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """The typed, dated snapshots of all user files, whatever the order of their columns."""
-    exports = _read_dataset(spark, data_dir, "users")
+    exports = _read(spark, data_dir, "users")
     _publish(open_store(spark, output), exports)
     return exports.snapshots
 
@@ -87,7 +87,7 @@ def scan_payment_files(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """The typed, dated payments of all payment files, with exact amounts and times."""
-    exports = _read_dataset(spark, data_dir, "payments")
+    exports = _read(spark, data_dir, "payments")
     _publish(open_store(spark, output), exports)
     return exports.payments
 
@@ -96,7 +96,7 @@ def union_message_files(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Publish all message files as one table that keeps every column, and give its main ones."""
-    exports = _read_dataset(spark, data_dir, "messages")
+    exports = _read(spark, data_dir, "messages")
     wide, columns = exports.wide_messages()
     store = open_store(spark, output)
     _publish(store, exports, messages=wide)
@@ -121,8 +121,8 @@ def _restored(spark: SparkSession, data_dir: str, datasets: Sequence[str] = DATA
     return folder
 
 
-def _read_dataset(spark: SparkSession, data_dir: str, dataset: str) -> Exports:
-    return read_folder(spark, _restored(spark, data_dir, [dataset]), [dataset])
+def _read(spark: SparkSession, data_dir: str, *datasets: str) -> Exports:
+    return read_folder(spark, _restored(spark, data_dir, datasets), datasets)
 
 
 def _publish(store: Store, exports: Exports, **tables: DataFrame) -> None:

@@ -109,12 +109,13 @@ def _join_parts(
             _, draft = task_file(file["parts"][0]["path"])
             if len(file["parts"]) > 1 or file["parts"][0]["first"] != 1:
                 draft = _copied(file["parts"], file["is_padded"], holding)
-            # An earlier attempt of this task may have moved the only part already.
-            if system.get_file_info(draft).type != FileType.NotFound:
+            wanted, existing = system.get_file_info([draft, target])
+            if existing.type == FileType.NotFound:
                 system.create_dir(target.rpartition("/")[0])
                 system.move(draft, target)
-            elif system.get_file_info(target).type == FileType.NotFound:
-                raise FileNotFoundError(draft)
+            # An earlier attempt of this task may have delivered the file. No other is replaced.
+            elif wanted.size not in (None, existing.size):
+                raise FileExistsError(target)
         yield batch.select(["name"])
 
 

@@ -299,6 +299,14 @@ def test_archived_paths_cannot_leave_the_folder(spark, tmp_path, path):
         restore_folder(frame(spark, [(path, 1, "x")], "export_lines"), str(tmp_path / "folder"))
 
 
+def test_restoring_again_is_harmless_but_replaces_nothing(spark, tmp_path):
+    for _ in range(2):
+        restore_folder(frame(spark, [("a.txt", 1, "x")], "export_lines"), str(tmp_path))
+    with pytest.raises(Exception, match="FileExistsError"):
+        restore_folder(frame(spark, [("a.txt", 1, "other")], "export_lines"), str(tmp_path))
+    assert (tmp_path / "a.txt").read_text() == "x\n"
+
+
 def test_messages_keep_every_column_of_every_file(spark, tmp_path):
     found = read_folder(spark, write_files(tmp_path, ODD_FILES), ["messages"])
     wide, columns = found.wide_messages()
