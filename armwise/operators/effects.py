@@ -11,6 +11,7 @@ from armwise.functions.moments import (
     DELTA,
     SMALLER_ARM,
     STD_ERROR,
+    by_arm,
     describe,
     partial_moments,
     repeated,
@@ -35,6 +36,29 @@ def segment_effects(cohorts: DataFrame, traits: Sequence[str]) -> DataFrame:
     return summary.selectExpr(*GROUP, *keys, *COMPARISON, f"{STD_ERROR} AS std_error")
 
 
+def stratified_effect(cohorts: DataFrame, strata: Sequence[str]) -> DataFrame:
+    """Compare the arms within strata, and average the differences by the strata's sizes.
+
+    That removes the noise of arms whose make-up differs by chance. Strata with fewer than two users
+    in an arm are merged into one. If even that one lacks an arm, ``n_users`` leaves its users out.
+    """
+    labelled = cohorts.withColumns(formulas(stratum=f"to_json(struct({', '.join(strata)}))"))
+    parts = {f"own_{x}": partial_moments(value) for x, value in by_arm("value").items()}
+    cells = user_metrics(labelled, "stratum").groupBy(*GROUP, "stratum").agg(*named(**parts))
+    merged = formulas(stratum="if(least(own_a.n, own_b.n) >= 2, stratum, 'small')")
+    cells = materialize(cells.withColumns(merged))
+    summaries = pool_moments(cells, [*GROUP, "stratum"], dict(zip(ARMS, parts)))
+    size, noise = "(n_a + n_b)", "nvl(var_a, var_b) / n_a + nvl(var_b, var_a) / n_b"
+    outcome = named(
+        n_users=f"sum({size})",
+        n_strata="count(*)",
+        delta=f"sum({size} * {DELTA}) / sum({size})",
+        std_error=f"sqrt(sum(pow({size}, 2) * ({noise}))) / sum({size})",
+    )
+    effects = summaries.where(f"{SMALLER_ARM} > 0").groupBy(GROUP).agg(*outcome)
+    return effects.withColumns(formulas(p_value=normal_two_sided("try_divide(delta, std_error)")))
+
+
 def payer_conversion(revenue: DataFrame) -> DataFrame:
     """Split per-user revenue into the share who pay, with a z-test, and the revenue per payer."""
     aggregates = {
@@ -43,7 +67,7 @@ def payer_conversion(revenue: DataFrame) -> DataFrame:
         "rate": "avg(int(value > 0))",
         "per_payer": "avg(if(value > 0, value, NULL))",
     }
-    by_arm = {
+    per_arm = {
         f"{name}_{x}": f"{aggregate} FILTER (WHERE arm = {arm})"
         for name, aggregate in aggregates.items()
         for x, arm in ARMS.items()
@@ -52,7 +76,7 @@ def payer_conversion(revenue: DataFrame) -> DataFrame:
     z = f"try_divide(rate_b - rate_a, sqrt({rate} * (1 - {rate}) * (1 / n_a + 1 / n_b)))"
     return (
         revenue.groupBy("experiment")
-        .agg(*named(**by_arm))
+        .agg(*named(**per_arm))
         .where(f"{SMALLER_ARM} > 0")
         .withColumns(formulas(z=z, p_value=normal_two_sided(z)))
     )

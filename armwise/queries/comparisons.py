@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from armwise.functions.moments import SMALLER_ARM
-from armwise.operators import calibration, inference, shift
+from armwise.operators import calibration, inference, outlook, shift
 from armwise.operators.metrics import AMOUNT_METRICS, GROUP, Metric
 from armwise.operators.significance import (
     BOOTSTRAP,
@@ -15,6 +15,7 @@ from armwise.operators.significance import (
 )
 from armwise.operators.values import summarize
 from armwise.queries.context import classic, corrected
+from armwise.scratch import materialize_columns
 
 _SIZED = [*GROUP, "n_a", "n_b"]
 _INTERVAL = ["ci_lo", "ci_hi"]
@@ -51,6 +52,15 @@ def sample_size_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return sized.select(*_SIZED, "min_effect", "required_n", "sufficient")
 
 
+def days_to_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many more days each experiment must run to have enough users, at last week's pace."""
+    study = corrected(spark, data_dir)
+    study.days = materialize_columns(study.days)
+    arms = inference.compare_arms(study.user_metrics)
+    sized = inference.with_required_size(arms, study.metrics, study.settings)
+    return outlook.days_to_power(sized, study.days)
+
+
 def minimum_detectable_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest true effect that each experiment could detect with the users it has now."""
     study = corrected(spark, data_dir)

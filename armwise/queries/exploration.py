@@ -7,6 +7,7 @@ from armwise.operators import (
     cohorts,
     effects,
     inference,
+    outlook,
     payments,
     selection,
     sketches,
@@ -51,6 +52,17 @@ def segment_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return effects.segment_effects(corrected(spark, data_dir).cohorts, ["country", "platform"])
 
 
+def stratified_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each effect among users of like platform and first day, which is less noisy than overall."""
+    strata = [cohorts.segment("platform"), "first_day"]
+    return effects.stratified_effect(corrected(spark, data_dir).cohorts, strata)
+
+
+def time_to_first_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon each arm's users first pay, allowing for those who came too late to be followed."""
+    return outlook.time_to_first_payment(corrected(spark, data_dir).days)
+
+
 def variant_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each variant against control on its own, where the other reports pool them as treatment."""
     study = corrected(spark, data_dir)

@@ -19,7 +19,7 @@ from itertools import product
 
 import pytest
 
-from armwise.queries import exploration, quality
+from armwise.queries import comparisons, exploration, quality
 from tests.support import assert_same_rows, day, keyed, message, payment, snapshot, write_tables
 
 SEEN = {
@@ -182,6 +182,39 @@ def test_tradeoff_draws_both_values_of_a_user_together(spark, tables):
         assert list(found[name].values())[-4:] == pytest.approx(shares, abs=0.02)
 
 
+def test_first_payments(spark, tables):
+    # Treatment expects 1/2 of the first payment and 2/3 of the second, with variances 1/4 and 2/9.
+    z = (1 - 1 / 2 - 2 / 3) / math.sqrt(1 / 4 + 2 / 9)
+    test = z, math.erfc(abs(z) / math.sqrt(2))
+    expected = [(0, 2, 2, 1, 0, 0.5, 0, *test), (2, 1, 2, 0, 1, 0.5, 0.5, *test)]
+    found = exploration.time_to_first_payment(spark, tables).where("experiment = 'exp_a'")
+    assert_same_rows(found.drop("experiment"), expected)
+
+
+def test_strata_and_pace_of_users_who_arrive_on_different_days(spark, tmp_path):
+    # Each first day has the messages of control and of treatment. The last two are too small alone.
+    arrivals = {1: ([10, 12, 14], [14, 16]), 2: ([1, 3], [2, 4]), 3: ([5], []), 5: ([], [6, 8])}
+    users = [(on, arm, n) for on, arms in arrivals.items() for arm in (0, 1) for n in arms[arm]]
+    folder = write_tables(
+        tmp_path,
+        user_snapshots=[
+            snapshot(user, on, f"{{'exp_a': {arm}}}", user)
+            for user, (on, arm, _) in enumerate(users)
+        ],
+        message_counts=[message(user, on, n) for user, (on, _, n) in enumerate(users)],
+    )
+    delta = (5 * 3 + 4 * 1 + 3 * 2) / 12
+    error = math.sqrt(25 * (4 / 3 + 2 / 2) + 16 * (2 / 2 + 2 / 2) + 9 * (2 / 1 + 2 / 2)) / 12
+    found = exploration.stratified_effect(spark, folder).where(MESSAGES_OF_A)
+    assert_same_rows(found.drop("experiment", "metric", "p_value"), [(12, 3, delta, error)])
+
+    # In the four days after the first, control gains three users and treatment four.
+    pace = keyed(comparisons.days_to_power(spark, folder), "metric")
+    assert (pace["messages"]["daily_users_a"], pace["messages"]["daily_users_b"]) == (0.75, 1)
+    # Five messages are 1.04 of control's standard deviations, which takes twelve users per arm.
+    assert (pace["messages"]["days_left"], pace["arpu"]["days_left"]) == ((12 - 6) / 0.75, None)
+
+
 def test_winsorizing_limits_one_user_in_a_hundred(spark, tmp_path):
     # Control has 50 users with 1 message. Treatment has 48, one with 6 and one with 1,000.
     sent = [1] * 98 + [6, 1_000]
