@@ -29,7 +29,7 @@ def simhash(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
     against the others. Its weight grows slowly with its count, and with its length, which stands in
     for rarity and keeps a fingerprint independent of the corpus. A tied vote gives 0, so a null or
     termless text has the fingerprint 0. Rows with equal keys, null included, vote as one document.
-    Other columns are ignored.
+    All terms of a long text vote. No rows give no rows, and other columns are ignored.
     """
     key = f"struct({', '.join(map(identifier, keys))}) AS key"
     terms = docs.selectExpr(key, f"{_weighted_terms('text')} AS terms")

@@ -45,8 +45,8 @@ def scan_licenses(
 
     Case and punctuation are ignored, and a match's word positions count runs of letters and
     digits. Of overlapping matches the best contained wins, then the longest, then the first by
-    name. A null or empty text has none. Null ids and repeated rows are carried along, and other
-    columns are ignored.
+    name. A null or empty text has none, and a long one is read whole. Null ids and repeated rows
+    are carried along, no rows give no rows, and other columns are ignored.
 
     Args:
         notices: The wordings of each license, of two words or more. Every task gets a copy.

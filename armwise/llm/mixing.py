@@ -86,8 +86,9 @@ def mix_sources(docs: DataFrame, mixture: Mixture, with_places: bool = False) ->
 
     Documents stay whole, so a source misses its target by at most half of one document, and its
     documents' repeats differ by at most one. A null source is a source like any other, and one of
-    size 0 gives nothing. Every row is a document, whatever its id. The result does not depend on
-    the order or partitioning of the input. One row per source reaches this process.
+    size 0 gives nothing. Every row is a document, whatever its id or length, and a null or empty
+    text has size 0. No rows give no rows. The result does not depend on the order or partitioning
+    of the input. One row per source reaches this process.
 
     ``with_places`` sets the columns ``copy`` (0 at first use), ``shard`` and ``position`` in it.
     """

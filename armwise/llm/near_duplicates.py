@@ -65,7 +65,8 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
     ``component_id`` is the least id that a chain of links reaches, and that document is the one
     kept. A text with fewer words than a shingle is one shingle. A null or wordless text, or a row
     with a null id, is linked with nothing and kept. Rows that share an id are one document, which
-    is linked through any of its texts. Other columns are ignored.
+    is linked through any of its texts. A pair right at the threshold is linked, and long texts are
+    compared whole. No rows give no rows, and other columns are ignored.
     """
     sketches = materialize_columns(_sketch(docs, likeness))
     usable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")

@@ -12,8 +12,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataF
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and is ``certain``
     if its format alone decided. Certain spans may overlap; any other is left out if it lies within
-    another. A null or empty text has no spans. Null ids and repeated rows are carried along, and
-    other columns are ignored.
+    another. A null or empty text has no spans, and a long one is searched whole. Null ids and
+    repeated rows are carried along, no rows give no rows, and other columns are ignored.
     """
     fields = ["start", "generator", "end", "kind", "certain"]
     selected = _selected("text", model or default_model(docs.sparkSession))

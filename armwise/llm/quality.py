@@ -134,7 +134,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     """Per row: its ``text_statistics``, ``base_failed``, ``failed_rules`` and ``kept``.
 
     A null language or source is a group like any other. Repeated rows all count, and get the same
-    verdict. A value right on a limit passes. Other columns are ignored.
+    verdict. A value right on a limit passes. A null or empty text fails, and a long one is judged
+    whole. Null ids are carried along, no rows give no rows, and other columns are ignored.
     """
     statistics = materialize_columns(text_statistics(docs))
     peers = named(peers="struct(lang, source)")

@@ -60,8 +60,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, block_bytes: int = 4 *
 
     A byte of the UTF-8 text goes if it lies in ``min_bytes`` bytes that a document with a smaller
     id also has. Spans are maximal, in bytes, and exclude their end. A cut can split a character,
-    which ``make_valid_utf8(string(kept))`` mends. A null text is empty. Rows with the same id take
-    nothing from each other, and a null id counts as the largest. Other columns are ignored.
+    which ``make_valid_utf8(string(kept))`` mends. A null text is empty, and a long one is searched
+    whole. Rows with the same id take nothing from each other, and a null id counts as the largest.
+    No rows give no rows, and other columns are ignored.
 
     A task needs about fifty times ``block_bytes`` of memory. Larger blocks mean fewer and fuller
     rows between the steps, which pays from some hundred gigabytes of text.

@@ -62,7 +62,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame, key: str = "page_id"
     Among the entries that hold at ``fetched_at``, the longest domain decides, then the longest
     path, then a block, then the last list by name. Hosts ignore case and paths do not; scheme,
     port and query play no part. A capture without such an entry, a host or a time is not blocked.
-    Null keys and repeated rows are carried along, and other columns are ignored.
+    Null keys and repeated rows are carried along, and URLs may have any length. Empty lists block
+    nothing, no captures give no rows, and other columns are ignored.
     """
     rows = captures.selectExpr(f"{identifier(key)} AS key", f"{_CAPTURE} AS capture")
     judged = attach(rows, _decisions(rows, entries), "capture", "left")
