@@ -53,10 +53,19 @@ class Samples:
         is_small = can_broadcast(self.values.size) or can_broadcast(self.summary.count())
         return rows.join(facts.hint("broadcast") if is_small else facts, GROUP)
 
-    def prepare(self, *statistics: Statistic) -> None:
-        """Compute ``summary`` and, in one pass beside it, the replicates of all ``statistics``."""
+    def prepare(self, *statistics: Statistic, extended: bool = False) -> None:
+        """Compute ``summary`` and, in one pass beside it, the replicates of all ``statistics``.
+
+        With ``extended``, what ``extend_means`` needs is drawn in the meantime too.
+        """
+        if extended:
+            statistics = tuple(dict.fromkeys([BOOTSTRAP_MEANS, *statistics]))
         drawing = [partial(self.replicates, *statistics)] if statistics else []
-        concurrently(self.values.rows.sparkSession, lambda: self.summary, *drawing)
+        concurrently(
+            self.values.rows.sparkSession,
+            lambda: self._further_means if extended else self.summary,
+            *drawing,
+        )
 
     def draw(self, *statistics: Statistic) -> DataFrame:
         """Resample wherever each arm has at least two users, for a single reader."""

@@ -50,6 +50,11 @@ def statistics_of(tests: Sequence[SignificanceTest]) -> list[Statistic]:
     return list(dict.fromkeys(statistic for test in tests for statistic in test.statistics))
 
 
+def extends_means(tests: Sequence[SignificanceTest], samples: Samples) -> bool:
+    """Whether the classic t-test is among them, which may need more than the usual resamples."""
+    return T_TEST in tests and not samples.settings.corrected
+
+
 def run_tests(
     samples: Samples, experiments: DataFrame, tests: Sequence[SignificanceTest]
 ) -> DataFrame:
@@ -57,7 +62,7 @@ def run_tests(
     experiments, _ = concurrently(
         experiments.sparkSession,
         partial(materialize, experiments),
-        partial(samples.prepare, *statistics_of(tests)),
+        partial(samples.prepare, *statistics_of(tests), extended=extends_means(tests, samples)),
     )
     evidence = (
         test.evidence(samples).withColumns(formulas(test_name=quoted(test.name))) for test in tests

@@ -14,7 +14,7 @@ from armwise.operators.significance import (
     BOOTSTRAP,
     MANN_WHITNEY,
     PERMUTATION,
-    T_TEST,
+    extends_means,
     run_tests,
     statistics_of,
 )
@@ -89,7 +89,7 @@ def write_results(commit: Commit, study: Study, with_replicates: bool = False) -
     if with_replicates:
         statistics = statistics_of(study.tests)
         replicates = study.samples.replicates(*dict.fromkeys([BOOTSTRAP_MEANS, *statistics]))
-        if T_TEST in study.tests and not study.settings.corrected:
+        if extends_means(study.tests, study.samples):
             replicates = study.samples.extend_means(replicates)
         tables["replicates"] = by_replicate(replicates)
     commit.replace_all(tables)
