@@ -26,6 +26,7 @@ SEQUENCE_TOKENS = 2048
 # tokens that costs 3.5 tokens of padding per document.
 MAX_SIZES = 256
 
+_ORDER_IN_SEQUENCE = "lot, size, rank"
 _SLOT_COLUMNS = ["size", "first_rank", "end_rank", "per_sequence", "first_sequence"]
 
 
@@ -35,9 +36,12 @@ def pack_documents(docs: DataFrame, encoding: Encoding, length: int = SEQUENCE_T
     ``doc_ids``, ``starts`` and ``lengths`` describe its pieces in order, for attention masks. The
     padding is not stored. ``cut_documents`` says what becomes of unusual rows.
     """
-    placed = place_pieces(cut_documents(docs, encoding, length), length)
-    in_order = "sort_array(collect_list(struct(offset, doc_id, start, length, ids)))"
-    sequences = placed.groupBy("sequence_id").agg(*named(pieces=in_order, n_tokens="sum(length)"))
+    in_order = f"sort_array(collect_list(struct({_ORDER_IN_SEQUENCE}, piece))).piece"
+    sequences = (
+        _assign(cut_documents(docs, encoding, length), length)
+        .groupBy("sequence_id")
+        .agg(*named(pieces=in_order, n_tokens="sum(piece.length)"))
+    )
     return sequences.selectExpr(
         "sequence_id",
         "n_tokens",
@@ -80,6 +84,18 @@ def place_pieces(pieces: DataFrame, length: int = SEQUENCE_TOKENS) -> DataFrame:
     columns are kept. Pieces of one size are ranked by a hash of the whole row, so the result does
     not depend on their order.
     """
+    before = f"OVER (PARTITION BY sequence_id ORDER BY {_ORDER_IN_SEQUENCE})"
+    placed = _assign(pieces, length).withColumns(
+        formulas(offset=f"sum(piece.length) {before} - piece.length")
+    )
+    piece = F.col("piece")
+    for name in ["sequence_id", "offset"]:
+        piece = piece.withField(name, F.col(name))
+    return placed.select(piece.alias("piece")).select("piece.*")
+
+
+def _assign(pieces: DataFrame, length: int) -> DataFrame:
+    """Each ``piece`` as a struct, beside its ``sequence_id``."""
     n_sizes = min(length, MAX_SIZES)
     size = f"(length * {n_sizes} + {length - 1}) DIV {length} AS size"
     sized = materialize_columns(pieces.selectExpr(size, "xxhash64(*) AS lot", "struct(*) AS piece"))
@@ -93,13 +109,8 @@ def place_pieces(pieces: DataFrame, length: int = SEQUENCE_TOKENS) -> DataFrame:
     ranked = with_sum_before(striped, "rank", "1", ["size"], "stripe", "lot")
     slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(plan_bins(demand))))
     seated = ranked.join(slots, "size").where("rank >= first_rank AND rank < end_rank")
-    before = "OVER (PARTITION BY sequence_id ORDER BY lot, size, rank ROWS UNBOUNDED PRECEDING)"
-    placed = seated.withColumns(
-        formulas(sequence_id="first_sequence + (rank - first_rank) DIV per_sequence")
-    ).withColumns(formulas(offset=f"sum(piece.length) {before} - piece.length"))
-    piece = F.col("piece").withField("sequence_id", F.col("sequence_id"))
-    piece = piece.withField("offset", F.col("offset"))
-    return placed.select(piece.alias("piece")).select("piece.*")
+    sequence_id = "first_sequence + (rank - first_rank) DIV per_sequence"
+    return seated.withColumns(formulas(sequence_id=sequence_id))
 
 
 def _slots(plan: Plan) -> pa.Table:

@@ -1,12 +1,12 @@
 """Turn texts into token ids with a tokenizer file of the ``tokenizers`` library.
 
-In DataFrames, ids are a binary column of little-endian unsigned 32-bit numbers. Spark moves that
-as one value instead of thousands, and ``numpy.frombuffer(ids, ID_TYPE)`` reads it.
+In DataFrames, ids are a binary column of little-endian unsigned numbers. Spark moves that as one
+value instead of thousands, and ``numpy.frombuffer(ids, encoding.id_type)`` reads it.
 """
 
 import os
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 from pathlib import Path
 from string import ascii_letters
@@ -41,11 +41,13 @@ class Encoding:
         end_id: Appended to every document.
         by_word: Whether the tokenizer ignores case and white space, and parts letters from marks.
             Each distinct word is then encoded once per task, which is several times faster.
+        id_type: How an id is stored.
     """
 
     definition: str
     end_id: int
     by_word: bool = False
+    id_type: np.dtype = ID_TYPE
 
     @classmethod
     def load(cls, file: str, end_id: int, folder: str | None = None) -> "Encoding":
@@ -56,6 +58,11 @@ class Encoding:
         definition = Path(folder or os.environ["TOKENIZER_DIR"], file).read_text(encoding="utf-8")
         return cls(definition, end_id, _Encoder(definition).works_by_word())
 
+    def compact(self) -> "Encoding":
+        """The same with ids of two bytes, if all fit. That halves what is stored and shuffled."""
+        largest = max(self.end_id, *Tokenizer.from_str(self.definition).get_vocab().values())
+        return replace(self, id_type=np.dtype("<u2")) if largest < 2**16 else self
+
     def encode(
         self, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
@@ -63,7 +70,7 @@ class Encoding:
         encoder = _Encoder(self.definition)
         for batch in small_batches(batches):
             ids, offsets = (encoder.by_word if self.by_word else encoder.by_text)(batch["text"])
-            ended = np.insert(ids, offsets[1:], self.end_id)
+            ended = np.insert(ids.astype(self.id_type, copy=False), offsets[1:], self.end_id)
             yield batch["doc_id"], ended, offsets + np.arange(len(offsets))
 
 

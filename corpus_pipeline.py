@@ -42,8 +42,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the mix and pack it into sequences of at most 2048 tokens."""
-    return pack_documents(docs, word_encoding())
+    """Tokenize the mix and pack it into sequences of at most 2048 two-byte ids."""
+    return pack_documents(docs, word_encoding().compact())
 
 
 STAGES = [

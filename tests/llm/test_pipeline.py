@@ -11,7 +11,6 @@ from armwise.llm import queries
 from armwise.llm.fingerprints import simhash
 from armwise.llm.pii.redaction import redact_personal_data
 from armwise.llm.quality import text_statistics
-from armwise.llm.tokens import ID_TYPE
 from armwise.scratch import materialize_columns
 from tests.llm.documents import ODD_TEXTS, documents, edited, prose, token_ids
 from tests.support import keyed, records
@@ -40,7 +39,7 @@ def test_planted_documents_meet_their_fate_stage_by_stage(spark):
 
     uses = Counter(row["doc_id"] for row in records(mixed))
     assert set(uses.values()) == {1, 2, 3} and uses[70] > 0
-    packed_ids = np.frombuffer(b"".join(row["ids"] for row in records(packed)), ID_TYPE)
+    packed_ids = np.frombuffer(b"".join(row["ids"] for row in records(packed)), "<u2")
     mixed_ids = [one for n in uses.elements() for one in token_ids(expected[n])]
     assert Counter(packed_ids.tolist()) == Counter(mixed_ids)
 
