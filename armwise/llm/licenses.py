@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from armwise.llm.batches import map_texts
 from armwise.llm.license_notices import NOTICES
 from armwise.llm.minhash import band_keys, bands_needed
-from armwise.llm.ragged import scramble, small_batches
+from armwise.llm.ragged import scramble
 from armwise.llm.words import Words, id_and_text
 
 SHINGLE_WORDS = 2
@@ -57,7 +58,7 @@ def scan_licenses(
     schema = to_arrow_schema(StructType.fromDDL(_SCHEMA))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in batches:
             words = _plain_words(batch["text"])
             hashes, offsets = words.shingle_hashes(SHINGLE_WORDS)
             found = [set() for _ in range(len(batch))]
@@ -70,7 +71,7 @@ def scan_licenses(
             yield pa.record_batch([batch["doc_id"], list(map(_best, found))], schema=schema)
 
     licenses = "sort_array(array_distinct(matches.license)) AS licenses"
-    return id_and_text(docs).mapInArrow(scan, _SCHEMA).selectExpr("doc_id", licenses, "matches")
+    return map_texts(id_and_text(docs), scan, _SCHEMA).selectExpr("doc_id", licenses, "matches")
 
 
 class Notice(NamedTuple):

@@ -20,9 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from armwise.functions.sql import formulas, named, total
+from armwise.llm.batches import map_texts
 from armwise.llm.components import connected_components
 from armwise.llm.minhash import CirculantMinHash, band_keys, bands_needed
-from armwise.llm.ragged import run_offsets, small_batches, to_lists
+from armwise.llm.ragged import run_offsets, to_lists
 from armwise.llm.skew import attach
 from armwise.llm.words import Words, id_and_text
 from armwise.operators.ordering import first_per
@@ -104,7 +105,7 @@ def _sketch(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         minhash = CirculantMinHash(n_bands * likeness.band_rows, likeness.seed)
-        for batch in small_batches(batches):
+        for batch in batches:
             words = Words.of(pc.ascii_lower(batch["text"]))
             hashes, offsets = words.shingle_hashes(likeness.shingle_words)
             sets = [_distinct(row) for row in np.split(hashes, offsets[1:-1])]
@@ -115,7 +116,7 @@ def _sketch(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
     digested = id_and_text(docs).withColumns(formulas(digest="unhex(sha2(text, 256))"))
     schema = "doc_id bigint, digest binary, n_shingles bigint, buckets array<bigint>"
-    return digested.mapInArrow(sketch, schema)
+    return map_texts(digested, sketch, schema)
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:

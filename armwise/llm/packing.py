@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armwise.functions.sql import formulas, named
+from armwise.llm.batches import map_texts
 from armwise.llm.cutting_stock import Plan, plan_bins
 from armwise.llm.ragged import chop, offsets_of, to_binary
 from armwise.llm.skew import stripe_of, with_sum_before
@@ -74,7 +75,7 @@ def cut_documents(docs: DataFrame, encoding: Encoding, length: int = SEQUENCE_TO
             )
 
     schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-    return id_and_text(docs).mapInArrow(cut, schema)
+    return map_texts(id_and_text(docs), cut, schema)
 
 
 def place_pieces(pieces: DataFrame, length: int = SEQUENCE_TOKENS) -> DataFrame:

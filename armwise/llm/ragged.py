@@ -1,13 +1,9 @@
 """Rows of different lengths, held inside tasks as one flat array and its offsets."""
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 * 2**20
-
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each row starts, followed by the end of the last."""
@@ -73,12 +69,3 @@ def from_binary(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
-def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``SLICE_BYTES`` of ``text``, to bound a task's arrays."""
-    for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        edges = run_offsets(offsets_of(sizes + 1)[:-1] // SLICE_BYTES)
-        for start, end in zip(edges, edges[1:]):
-            yield batch.slice(start, end - start)

@@ -24,7 +24,8 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from armwise.llm.ragged import SLICE_BYTES, offsets_of, run_offsets
+from armwise.llm.batches import map_texts, slices
+from armwise.llm.ragged import offsets_of, run_offsets
 from armwise.llm.tokens import ID_TYPE, Encoding
 from armwise.llm.words import id_and_text
 from armwise.sources.files import Location, task_file
@@ -83,7 +84,7 @@ def write_records(
         system.move(draft, path)
 
     ordered = rows.repartitionByRange(n_shards, "doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(write, INDEX_SCHEMA).write.parquet(f"{folder}/index")
+    map_texts(ordered, write, INDEX_SCHEMA).write.parquet(f"{folder}/index")
     return read_index(spark, folder)
 
 
@@ -101,9 +102,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            edges = run_offsets(offsets_of(batch["n_bytes"].to_numpy())[:-1] // SLICE_BYTES)
-            for start, end in zip(edges, edges[1:]):
-                places = batch.slice(start, end - start)
+            for places in slices(batch, batch["n_bytes"].to_numpy()):
                 doc_ids, ids = zip(*map(unframe, _fetch(folder, places)))
                 yield (
                     places.drop_columns("n_bytes")

@@ -16,13 +16,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from armwise.llm.ragged import from_binary, small_batches
+from armwise.llm.ragged import from_binary
 from armwise.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
 
 # A task remembers the ids of this many words.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 
 # A plain word is a run of these Latin letters followed by a run of these marks.
 _LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
@@ -66,9 +66,9 @@ class Encoding:
     def encode(
         self, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-        """For a few rows at a time: their ``doc_id``, all their ids, and each row's offsets."""
+        """For each batch of texts: its ``doc_id``, all its ids, and each row's offsets."""
         encoder = _Encoder(self.definition)
-        for batch in small_batches(batches):
+        for batch in batches:
             ids, offsets = (encoder.by_word if self.by_word else encoder.by_text)(batch["text"])
             ended = np.insert(ids.astype(self.id_type, copy=False), offsets[1:], self.end_id)
             yield batch["doc_id"], ended, offsets + np.arange(len(offsets))
