@@ -17,11 +17,19 @@ from armwise.llm.repeats import remove_repeats
 from armwise.llm.skew import attach, with_sum_before
 from armwise.llm.tokens import ID_TYPE, Encoding
 from armwise.scratch import materialize_columns, scratch_folder
+from armwise.sources.files import Location
+
+_SMALL = 32 * 2**20
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's documents: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
-    return spark.read.parquet(f"{folder}/documents.parquet")
+    path = f"{folder}/documents.parquet"
+    docs = spark.read.parquet(path)
+    if len(docs.inputFiles()) > 1 or Location(spark, path).size() > _SMALL:
+        return docs
+    # One small file is scanned by one task, but working on its texts is worth many.
+    return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
 
 
 def word_encoding() -> Encoding:
@@ -125,4 +133,4 @@ def token_records(spark: SparkSession, folder: str) -> DataFrame:
     )
     summaries = materialize_columns(read_back)
     rows = with_sum_before(summaries, "start", "n_tokens", keys=[], stripe="shard", order="offset")
-    return rows.select("doc_id", "start", "n_tokens", "ids_crc32", "shard", "offset")
+    return rows.select("doc_id", "start", "n_tokens", "ids_crc32")

@@ -50,7 +50,8 @@ def write_records(
     A null or empty text is just the end id, and a long one is still one record. Null ids come
     first, rows with equal ids are ordered by text, and repeated rows are all written. No rows give
     an empty index and no files. Other columns are ignored. A file appears whole or not at all, and
-    a retried task writes the same bytes. The index is committed last.
+    a retried task writes the same bytes. The index is committed last. Where one shard ends and the
+    next begins is sampled, and may differ between runs.
     """
     spark, rows = docs.sparkSession, id_and_text(docs)
     folder = Location(spark, folder).qualified()

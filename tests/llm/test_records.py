@@ -71,4 +71,4 @@ def test_report_equals_the_tokenizer(spark, corpus_dir, corpus):
     ids = {doc_id: np.array(token_ids(text), ID_TYPE) for doc_id, text in sorted(corpus.items())}
     starts = accumulate(map(len, ids.values()), initial=0)
     expected = [(n, start, len(ids[n]), zlib.crc32(ids[n])) for n, start in zip(ids, starts)]
-    assert_same_rows(queries.token_records(spark, corpus_dir).drop("shard", "offset"), expected)
+    assert_same_rows(queries.token_records(spark, corpus_dir), expected)
