@@ -56,7 +56,7 @@ def test_run_gives_full_sequences(spark, corpus_dir, tmp_path, is_empty):
     ("operator", "n_shuffles"), [(text_statistics, 0), (redact_personal_data, 0), (simhash, 1)]
 )
 def test_texts_are_read_once_and_by_spark_alone(spark, corpus_dir, operator, n_shuffles):
-    result = operator(queries.read_documents(spark, corpus_dir))
+    result = operator(spark.read.parquet(f"{corpus_dir}/documents.parquet"))
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Pandas|Arrow", plan)
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, n_shuffles)
