@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from armwise.functions.sql import let, quoted
+from armwise.llm.scans import running
 
 CONTEXT_CHARS = 32
 
@@ -131,17 +132,6 @@ def candidates(text: str) -> str:
     return f"flatten(transform({searched}, body -> concat({proposals})))"
 
 
-def running(values: str, combine: str) -> str:
-    """Each element combined with all before it, by a formula of ``x`` and ``earlier``.
-
-    Appending to an array copies it, so this doubles its reach instead, in n log n time.
-    """
-    reaches = "transform(sequence(0, int(log2(size(items) + 1))), power -> shiftleft(1, power))"
-    shifted = "transform(so_far, (x, i) -> get(so_far, i - reach))"
-    step = f"zip_with(so_far, {shifted}, (x, earlier) -> coalesce({combine}, x))"
-    return let("items", values, f"aggregate({reaches}, items, (so_far, reach) -> {step})")
-
-
 def _proposals(text: str, number: int, generator: Generator) -> str:
     """Matches alternate with the gaps between them, so summing both lengths gives positions."""
     pattern = quoted(generator.pattern)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from armwise.functions.sql import formulas, let
-from armwise.llm.pii.candidates import candidates, running
+from armwise.llm.pii.candidates import candidates
 from armwise.llm.pii.model import SpanModel, default_model
+from armwise.llm.scans import running
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:

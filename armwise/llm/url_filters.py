@@ -8,18 +8,14 @@ list's next entry for that rule.
 
 from pyspark.sql import DataFrame
 
-from armwise.functions.sql import formulas, identifier, named, quoted, quoted_array
+from armwise.functions.sql import formulas, identifier, named, quoted_array
 from armwise.llm.skew import attach
+from armwise.llm.urls import host_labels, path_segments
 from armwise.scratch import lookup_table, materialize_columns
 
 # Of entries for one rule at one instant, the action that is later here wins.
 ACTIONS = ("remove", "allow", "block")
 
-# An optional scheme and user, then the host (group 1), an optional port, and the path (group 2).
-_URL = quoted(
-    r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"
-    r"(\[[^\]]*\]|[^/?#:\s]*)(?::[0-9]*)?(/[^?#\s]*)?"
-)
 _CAPTURE = "struct(url, timestamp(fetched_at) AS fetched_at)"
 
 
@@ -34,8 +30,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     parsed = entries.select(
         "list_name",
         *named(
-            labels=_labels("rule"),
-            segments=_segments("rule"),
+            labels=host_labels("rule"),
+            segments=path_segments("rule"),
             precedence=f"array_position({actions}, lower(action))",
             valid_from="timestamp(effective_at)",
         ),
@@ -61,7 +57,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame, key: str = "page_id"
 
     Among the entries that hold at ``fetched_at``, the longest domain decides, then the longest
     path, then a block, then the last list by name. Hosts ignore case and paths do not; scheme,
-    port and query play no part. A capture without such an entry, a host or a time is not blocked.
+    port and query play no part. Percent escapes and dot segments are resolved first, in captures
+    and rules alike. A capture without such an entry, a host or a time is not blocked.
     Null keys and repeated rows are carried along, and URLs may have any length. Empty lists block
     nothing, no captures give no rows, and other columns are ignored.
     """
@@ -94,10 +91,11 @@ def _decisions(rows: DataFrame, entries: DataFrame) -> DataFrame:
     rule = _rule("slice(labels, -n, n)", "slice(segments, 1, depth)")
     below = f"transform(sequence(0, least(size(segments), {max_segments})), depth -> {rule})"
     covering = f"flatten(transform(sequence(1, least(size(labels), {max_labels})), n -> {below}))"
+    parts = formulas(labels=host_labels("capture.url"), segments=path_segments("capture.url"))
     probes = (
         rows.select("capture")
         .distinct()
-        .withColumns(formulas(labels=_labels("capture.url"), segments=_segments("capture.url")))
+        .withColumns(parts)
         .where("size(labels) > 0")
         .selectExpr("capture", f"explode({covering}) AS rule")
     )
@@ -108,13 +106,5 @@ def _decisions(rows: DataFrame, entries: DataFrame) -> DataFrame:
     return held.groupBy("capture").agg(*named(entry=entry))
 
 
-def _labels(url: str) -> str:
-    return f"array_remove(split(lower(regexp_extract({url}, {_URL}, 1)), '[.]'), '')"
-
-
-def _segments(url: str) -> str:
-    return f"array_remove(split(regexp_extract({url}, {_URL}, 2), '/'), '')"
-
-
 def _rule(labels: str, segments: str) -> str:
     return f"concat_ws('/', array_join({labels}, '.'), {segments})"

@@ -1,8 +1,11 @@
 """URL verdicts against replaying the lists for every capture. All addresses are made up."""
 
+import posixpath
+from itertools import product
 from random import Random
 
 from armwise.llm.url_filters import ACTIONS, drop_blocked, judge_captures, validity_intervals
+from armwise.llm.urls import path_segments
 from tests.llm.documents import with_clashes
 from tests.support import assert_same_rows, frame, moment, records
 
@@ -74,6 +77,26 @@ def test_odd_captures(spark):
     assert_same_rows(verdicts, [(False, len(staying)), (True, 2 * len(blocked))])
 
 
+def test_other_spellings_of_a_blocked_address_are_blocked(spark):
+    rules = ["bad.test", "x.test/a/b", "x.test/caf%C3%A9", "x.test/c++", "x.test/50%"]
+    history = entries(spark, [("l", rule, "block", 1) for rule in rules])
+    blocked = ["//%62ad%2Etest", "//www.bad。test", r"https:\\bad.test\@ok.test", "x.test/café"]
+    blocked += ["x.test/%61/./b/%zz", "x.test/../ok/%2e%2E/a/b", "x.test/c%2B+", "x.test/50%25"]
+    blocked += ["x.test" + "/down" * 20_000 + "/.." * 20_000 + "/a/b"]
+    passing = ["x.test/a%2Fb", "x.test/a/b/..", "x.test/%2561/b", "x.test/c%20%20", "x.test/%ff%"]
+    passing += [r"https://ok.test\@bad.test"]
+    rows = captures(spark, [(n, url, 1) for n, url in enumerate(passing + blocked)])
+    expected = [(url, url in blocked) for url in passing + blocked]
+    assert_same_rows(judge_captures(rows, history).select("url", "blocked"), expected)
+
+
+def test_dot_segments_resolve_as_in_a_file_system(spark):
+    paths = ["/" + "/".join(steps) for steps in product(["a", "b", ".", ".."], repeat=5)]
+    rows = frame(spark, [(f"x.test{path}",) for path in paths], "url string")
+    found = rows.selectExpr("url", f"'/' || array_join({path_segments('url')}, '/') AS path")
+    assert_same_rows(found, [(f"x.test{path}", posixpath.normpath(path)) for path in paths])
+
+
 def test_empty_tables(spark):
     one, nothing = captures(spark, [(1, "a.test", 1)]), entries(spark, [])
     assert_same_rows(drop_blocked(one, nothing), one)
