@@ -5,9 +5,10 @@ No step lists the pairs of a bucket:
 1. Equal texts are linked by digest, and only one of them enters the bands.
 2. Every document that shares a bucket is compared with one leader, the most central document of
    its buckets. That settles a large group of near copies in linear time.
-3. Buckets that still hold several groups are pooled by their largest group. A pool is cut into
-   bounded tiles, which compare all its documents but those of that group with one another, and
-   return only a spanning forest.
+3. Buckets that still hold several groups are pooled by their largest group. A crowded pool is
+   parted into families that cannot be linked with one another (see ``kinship``).
+4. A pool is cut into bounded tiles, which compare all its documents but those of its largest group
+   with one another, and return only a spanning forest.
 """
 
 from collections.abc import Iterator
@@ -22,8 +23,9 @@ from pyspark.sql import DataFrame
 from armwise.functions.sql import formulas, named, total
 from armwise.llm.batches import map_texts
 from armwise.llm.components import connected_components
+from armwise.llm.kinship import families
 from armwise.llm.minhash import CirculantMinHash, band_keys, bands_needed
-from armwise.llm.ragged import run_offsets, to_lists
+from armwise.llm.ragged import distinct, run_offsets, to_lists
 from armwise.llm.skew import attach
 from armwise.llm.words import Words, id_and_text
 from armwise.operators.ordering import first_per
@@ -33,6 +35,9 @@ from armwise.scratch import lookup_table, materialize, materialize_columns
 CHUNK_DOCUMENTS = 256
 CHUNK_SHINGLES = 400_000
 
+# Where a pool's texts would each be sent to more tiles than this, counting shingles costs less.
+CROWDED_SEATS = 16
+
 _COLUMNS_AT_ONCE = 4096
 
 
@@ -59,6 +64,11 @@ class Likeness:
         """The bands that keep misses as rare as ``miss``."""
         return bands_needed(self.threshold, self.band_rows, self.miss)
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as a fraction, so that a pair right at it is not lost to rounding."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
 
 def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -79,7 +89,8 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
     candidates = lookup_table(members.select("doc_id").distinct())
     texts = materialize_columns(id_and_text(docs).join(candidates, "doc_id", "semi").distinct())
     stars = materialize(_verify(_leader_tiles(members), texts, likeness))
-    bridges = _verify(_remaining_tiles(members, stars), texts, likeness)
+    pools = _part_crowds(_unsettled_pools(members, stars), texts, likeness)
+    bridges = _verify(_pool_tiles(pools), texts, likeness)
 
     components = connected_components(copies.union(stars).union(bridges))
     found = lookup_table(components.withColumnRenamed("node", "doc_id"))
@@ -106,9 +117,7 @@ def _sketch(docs: DataFrame, likeness: Likeness) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         minhash = CirculantMinHash(n_bands * likeness.band_rows, likeness.seed)
         for batch in batches:
-            words = Words.of(pc.ascii_lower(batch["text"]))
-            hashes, offsets = words.shingle_hashes(likeness.shingle_words)
-            sets = [_distinct(row) for row in np.split(hashes, offsets[1:-1])]
+            sets = Words.of(pc.ascii_lower(batch["text"])).shingle_sets(likeness.shingle_words)
             keys = band_keys(np.stack(list(map(minhash.signature, sets))), likeness.band_rows)
             buckets = to_lists(keys.ravel(), np.arange(len(sets) + 1) * n_bands)
             columns = [batch["doc_id"], batch["digest"], pa.array(map(len, sets)), buckets]
@@ -153,8 +162,8 @@ def _leader_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_tiles(members: DataFrame, stars: DataFrame) -> DataFrame:
-    """Seat the documents of each pool so that all of them meet those outside its main group."""
+def _unsettled_pools(members: DataFrame, stars: DataFrame) -> DataFrame:
+    """The documents of the buckets with several ``label``s, by the ``main`` one of the bucket."""
     labels = lookup_table(stars.selectExpr("b AS doc_id", "a AS leader"))
     labelled = members.join(labels, "doc_id", "left").selectExpr(
         "bucket", "doc_id", "n_shingles", "coalesce(leader, doc_id) AS label"
@@ -164,28 +173,64 @@ def _remaining_tiles(members: DataFrame, stars: DataFrame) -> DataFrame:
         *named(main="max(struct(count, label)).label", n="sum(count)", n_groups="count(*)")
     ).where("n_groups > 1")
     pooled = attach(labelled, unsettled, "bucket", n_rows="n")
-    pooled = materialize(pooled.select("main", "doc_id", "n_shingles", "label").distinct())
+    columns = ["main AS pool", "main", "doc_id", "n_shingles", "label"]
+    return materialize(pooled.selectExpr(*columns).distinct())
+
+
+def _pool_sizes(pooled: DataFrame) -> DataFrame:
+    """Each pool's documents ``n``, and the chunks of its main group and of the rest."""
 
     def n_chunks(condition: str) -> str:
         return _n_chunks(f"count_if({condition})", total("n_shingles", condition))
 
-    pools = pooled.groupBy("main").agg(
+    return pooled.groupBy("pool").agg(
         *named(n_main=n_chunks("label = main"), n_rest=n_chunks("label <> main"), n="count(*)")
     )
 
+
+def _part_crowds(pooled: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Make each family of a crowded pool a pool of its own. Documents without one need no seat."""
+    sizes = materialize(_pool_sizes(pooled))
+    if sizes.where("n_rest > 1").isEmpty():
+        return pooled
+    # A crowd fills a pool in every band, so a document's seats are counted over all of them.
+    seats = "sum(if(n_rest > 1, n_rest, 0)) OVER (PARTITION BY doc_id) AS seats"
+    pools = materialize(
+        attach(pooled, sizes, "pool", n_rows="n")
+        .selectExpr("pool", seats)
+        .groupBy("pool")
+        .agg(*named(n="count(*)", crowded=f"avg(seats) > {CROWDED_SEATS}"))
+    )
+    if pools.where("crowded").isEmpty():
+        return pooled
+    marked = attach(pooled, pools, "pool", n_rows="n")
+    in_crowds = lookup_table(marked.where("crowded").select("doc_id").distinct())
+    found = families(
+        texts.join(in_crowds, "doc_id", "semi"), likeness.shingle_words, likeness.exact_threshold
+    )
+    return materialize(
+        marked.join(lookup_table(found), "doc_id", "left")
+        .where("NOT crowded OR family IS NOT NULL")
+        .withColumns(formulas(pool="struct(main, if(crowded, family, main) AS family)"))
+        .select(pooled.columns)
+    )
+
+
+def _pool_tiles(pooled: DataFrame) -> DataFrame:
+    """Seat the documents of each pool so that all of them meet those outside its main group."""
     # Chunks of the main group are numbered last. In a tile, the lower chunk probes.
     chunk = "if(label = main, n_rest + pmod(hash(doc_id), n_main), pmod(hash(doc_id), n_rest))"
     others = "explode(sequence(0, n_rest + if(label = main, 0, n_main) - 1))"
-    seats = attach(pooled, pools, "main", n_rows="n").select(
-        "main", "doc_id", "label", *named(chunk=chunk, other=others)
+    seats = attach(pooled, _pool_sizes(pooled).where("n_rest > 0"), "pool", n_rows="n").select(
+        "pool", "doc_id", "label", *named(chunk=chunk, other=others)
     )
-    tile = "struct(main, least(chunk, other), greatest(chunk, other)) AS tile"
+    tile = "struct(pool, least(chunk, other), greatest(chunk, other)) AS tile"
     return seats.selectExpr(tile, "doc_id", "label", "chunk <= other AS probes")
 
 
 def _verify(seats: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Links ``a``-``b`` between labels, from comparing each tile's probes with all of the tile."""
-    threshold = Fraction(likeness.threshold).limit_denominator(10**6)
+    threshold = likeness.exact_threshold
 
     def link(tile: pa.Table) -> pa.Table:
         words = Words.of(pc.ascii_lower(tile["text"].combine_chunks()))
@@ -198,18 +243,13 @@ def _verify(seats: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame
     return seats.join(texts, "doc_id").groupBy("tile").applyInArrow(link, "a bigint, b bigint")
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    ordered = np.sort(values)
-    return ordered[run_offsets(ordered)[:-1]]
-
-
 def _overlaps(
     shingles: np.ndarray, offsets: np.ndarray, probes: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """How many shingles each probe shares with each set, and the sizes of the sets."""
     n_sets = len(offsets) - 1
     owners = np.repeat(np.arange(n_sets), np.diff(offsets))
-    shingles, owners = np.divmod(_distinct(shingles * n_sets + owners), n_sets)
+    shingles, owners = np.divmod(distinct(shingles * n_sets + owners), n_sets)
     common = np.zeros((len(probes), n_sets), np.int64)
     edges = run_offsets(shingles // _COLUMNS_AT_ONCE)
     for start, end in zip(edges, edges[1:]):

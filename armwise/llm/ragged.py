@@ -23,6 +23,12 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The values in order, each once."""
+    ordered = np.sort(values)
+    return ordered[run_offsets(ordered)[:-1]]
+
+
 def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and lengths of the runs of true values."""
     edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))

@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from armwise.functions.sql import quoted
-from armwise.llm.ragged import offsets_of, ranges, scramble
+from armwise.llm.ragged import distinct, offsets_of, ranges, scramble
 
 WORD = quoted(r"[^\x20\x09-\x0D]+")
 
@@ -51,6 +51,11 @@ class Words(NamedTuple):
             hashes = scramble(hashes + word_hashes[codes])
         return hashes, offsets
 
+    def shingle_sets(self, width: int) -> list[np.ndarray]:
+        """Each text's distinct ``shingle_hashes``."""
+        hashes, offsets = self.shingle_hashes(width)
+        return [distinct(row) for row in np.split(hashes, offsets[1:-1])]
+
     def shingle_numbers(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Numbers from 0 that are equal exactly for equal shingles, and each text's offsets."""
         columns, offsets = self._shingles(width)

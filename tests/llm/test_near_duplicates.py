@@ -1,5 +1,6 @@
 """Near-duplicate groups against comparing all pairs."""
 
+from fractions import Fraction
 from itertools import combinations
 from random import Random
 from string import ascii_lowercase, ascii_uppercase
@@ -9,6 +10,7 @@ import pytest
 
 from armwise.llm import near_duplicates as module
 from armwise.llm import queries
+from armwise.llm.kinship import families
 from armwise.llm.minhash import CirculantMinHash
 from armwise.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicates
 from tests.llm.documents import ODD_TEXTS, documents, edited, prose, words
@@ -43,6 +45,7 @@ def test_signatures_estimate_the_jaccard_similarity():
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, any_size, width):
     if any_size:
         monkeypatch.setattr(module, "CHUNK_DOCUMENTS", 12)
+        monkeypatch.setattr(module, "CROWDED_SEATS", 1)
     base, line = prose("base", 150), prose("line", 400).split()
     texts = [edited(base, n % 9, n) for n in range(90)] + [base.upper(), base.replace(" ", "\n")]
     texts += [" ".join(line[start : start + 100]) for start in range(0, 300, 9)]
@@ -55,6 +58,16 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, any_size, width):
     assert_same_rows(found, by_brute_force(by_id, width))
 
 
+def test_a_common_frame_makes_no_family_but_a_pair_at_the_threshold_does(spark):
+    pages = [(n, f"{prose('frame', 150)} {prose(n, 50)}") for n in range(40)]
+    twins = [(100 + n, edited(text, 1, n)) for n, text in pages[:3]]
+    # One id has two texts, of which only the second is like another.
+    edge = [(200, prose("edge", 104)), (201, prose("other", 300)), (201, prose("edge", 84))]
+    found = families(documents(spark, pages + twins + edge + [(300, "")]), 5, Fraction(4, 5))
+    expected = [(n + shift, n) for n in range(3) for shift in (0, 100)] + [(200, 200), (201, 200)]
+    assert_same_rows(found, expected)
+
+
 def test_dropping_keeps_one_row_per_group_with_its_columns(spark):
     text, other = prose(1, 200), prose(2, 200)
     staying = [(1, text), (5, other), (None, text), (None, text), (7, None), (8, None)]
