@@ -63,7 +63,8 @@ def fit_model(
         for tree, weight in zip(fitted.trees, fitted.treeWeights)
     ]
     score = f"({' + '.join(terms)})"
-    scored = sample.where("held_out").selectExpr("kind", "label", f"{score} AS score")
+    # Inside a lambda the trees are interpreted. As generated code they would outgrow a JVM method.
+    scored = sample.where("held_out").select("kind", "label", *named(score=let("x", "x", score)))
     return SpanModel(score, calibrate(scored, precision))
 
 

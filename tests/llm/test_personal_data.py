@@ -107,6 +107,11 @@ def test_default_model_is_accurate_on_examples_it_has_not_seen(spark):
     assert outcomes[True, True] > 0.95 * (outcomes[True, True] + outcomes[False, True])
 
 
+def test_training_generates_no_code_that_fails_to_compile(spark, configure):
+    configure("spark.sql.codegen.fallback", False)
+    assert fit_model(invented_examples(spark)).thresholds.keys() >= {"card", "phone", "secret"}
+
+
 @pytest.mark.parametrize(("precision", "threshold"), [(1.0, 2.5), (0.75, 0.5)])
 def test_thresholds_are_the_lowest_that_keep_the_precision(spark, precision, threshold):
     rows = [("card", label, 4.0 - n) for n, label in enumerate([1, 1, 0, 1, 0])] + [("ip", 0, 9.0)]
