@@ -1,45 +1,63 @@
-"""The notices by which texts commonly state their license, under the license's SPDX name."""
+"""The notices by which texts commonly state their license, under the license's SPDX name.
 
-NOTICES = {
-    "AGPL-3.0": [
-        "licensed under the GNU Affero General Public License, version 3",
-        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License",
-    ],
+The members of a family differ in a word or two. One that was left out would pass for its nearest
+relative, so the GNU and Creative Commons families are spelled out from their parts.
+"""
+
+_GNU = {
+    "AGPL-3.0": ("Affero General", "3"),
+    "GPL-2.0": ("General", "2"),
+    "GPL-3.0": ("General", "3"),
+    "LGPL-2.0": ("Library General", "2"),
+    "LGPL-2.1": ("Lesser General", "2.1"),
+    "LGPL-3.0": ("Lesser General", "3"),
+}
+_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-{nd}",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-{nd}",
+    "BY-SA": "Attribution-ShareAlike",
+}
+# Each version's scope, and its word for ND.
+_COMMONS_VERSIONS = {"3.0": ("Unported", "NoDerivs"), "4.0": ("International", "NoDerivatives")}
+
+_WORDINGS = {
+    **{
+        name: [
+            f"licensed under the GNU {kind} Public License, version {version}",
+            f"you can redistribute it and/or modify it under the terms of the GNU {kind} Public "
+            "License as published by the Free Software Foundation, "
+            f"either version {version} of the License",
+        ]
+        for name, (kind, version) in _GNU.items()
+    },
+    **{
+        f"CC-{terms}-{version}": [
+            f"under CC {terms} {version}",
+            f"Creative Commons {title.format(nd=nd)} {version} {scope} License",
+        ]
+        for terms, title in _COMMONS_TERMS.items()
+        for version, (scope, nd) in _COMMONS_VERSIONS.items()
+    },
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
-        "SPDX-License-Identifier: Apache-2.0",
     ],
+    "BSD-2-Clause": [],
     "BSD-3-Clause": [
-        "SPDX-License-Identifier: BSD-3-Clause",
         "Neither the name of the copyright holder nor the names of its contributors may be used to "
         "endorse or promote products derived from this software without specific prior written "
         "permission",
     ],
-    "CC-BY-4.0": [
-        "under CC BY 4.0",
-        "Creative Commons Attribution 4.0 International License",
-    ],
-    "CC-BY-NC-4.0": [
-        "under CC BY-NC 4.0",
-        "Creative Commons Attribution-NonCommercial 4.0 International License",
-    ],
-    "CC-BY-SA-4.0": [
-        "under CC BY-SA 4.0",
-        "Creative Commons Attribution-ShareAlike 4.0 International License",
-    ],
     "CC0-1.0": [
         "CC0 1.0 Universal Public Domain Dedication",
     ],
-    "GPL-2.0": [
-        "licensed under the GNU General Public License, version 2",
-        "you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation; either version 2 of the License",
+    "EPL-1.0": [
+        "made available under the terms of the Eclipse Public License v1.0",
     ],
-    "GPL-3.0": [
-        "licensed under the GNU General Public License, version 3",
-        "you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License",
+    "EPL-2.0": [
+        "made available under the terms of the Eclipse Public License 2.0",
     ],
     "ISC": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
@@ -51,7 +69,6 @@ NOTICES = {
     ],
     "MIT": [
         "under the MIT License",
-        "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         'software and associated documentation files (the "Software"), to deal in the Software '
         "without restriction, including without limitation the rights to use, copy, modify, merge, "
@@ -64,3 +81,7 @@ NOTICES = {
         "This is free and unencumbered software released into the public domain",
     ],
 }
+
+NOTICES = {
+    name: [*wordings, f"SPDX-License-Identifier: {name}"] for name, wordings in _WORDINGS.items()
+}

@@ -37,7 +37,7 @@ def test_every_notice_is_found_at_every_alignment(spark):
 
 
 def test_reworded_notices_match_exactly_when_enough_is_left(spark):
-    notice = NOTICES["MIT"][-1]
+    notice = max(NOTICES["MIT"], key=len)
     texts = [f"{prose(n, n)} {edited(notice, n % 9, n)} {prose(-n, 20)}" for n in range(120)]
     shares = [best_containment(text, notice) for text in texts]
     expected = [(n, [share] if share >= 0.8 else []) for n, share in enumerate(shares)]
@@ -46,6 +46,18 @@ def test_reworded_notices_match_exactly_when_enough_is_left(spark):
     assert_same_rows(found.select("doc_id", "matches.containment"), expected)
 
 
+def test_relatives_are_told_apart(spark):
+    stated = {
+        "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3.",
+        "LGPL-2.1": "Licensed under the GNU Lesser General Public License, version 2.1.",
+        "CC-BY-NC-SA-4.0": "Shared under CC BY-NC-SA 4.0 by its author.",
+        "CC-BY-ND-3.0": "A Creative Commons Attribution-NoDerivs 3.0 Unported License applies.",
+        "BSD-2-Clause": "// SPDX-License-Identifier: BSD-2-Clause",
+    }
+    found = scan_licenses(documents(spark, enumerate(stated.values()))).drop("matches")
+    assert_same_rows(found, [(n, [name]) for n, name in enumerate(stated)])
+
+
 def test_bands_keep_their_promise_for_the_worst_window():
     for scale in build_scales(NOTICES, containment=0.8, miss=1e-5):
         assert (1 - scale.least_similarity**BAND_ROWS) ** scale.n_bands <= 1e-5
