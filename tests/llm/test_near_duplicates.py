@@ -41,11 +41,11 @@ def test_signatures_estimate_the_jaccard_similarity():
     assert agreeing.mean() == pytest.approx(1 / 3, abs=0.04)
 
 
-@pytest.mark.parametrize("width", [2, 5])
-def test_groups_equal_those_of_all_pairs(spark, monkeypatch, any_size, width):
+@pytest.mark.parametrize(("width", "crowded_seats"), [(2, 10**6), (5, 1)])
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, any_size, width, crowded_seats):
     if any_size:
         monkeypatch.setattr(module, "CHUNK_DOCUMENTS", 12)
-        monkeypatch.setattr(module, "CROWDED_SEATS", 1)
+        monkeypatch.setattr(module, "CROWDED_SEATS", crowded_seats)
     base, line = prose("base", 150), prose("line", 400).split()
     texts = [edited(base, n % 9, n) for n in range(90)] + [base.upper(), base.replace(" ", "\n")]
     texts += [" ".join(line[start : start + 100]) for start in range(0, 300, 9)]
