@@ -37,6 +37,18 @@ def test_intervals_of_any_aggregate(spark, monkeypatch, block_users):
     assert_same_rows(intervals(rows.repartition(5)), first_run)
 
 
+def test_blocks_hold_each_value_once_and_lie_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(custom_bootstrap, "BLOCK_USERS", 1_000)
+    users = spark.range(30_000).selectExpr(
+        "'exp_a' AS experiment", "'arpu' AS metric", "int(id % 2) AS arm", "double(id % 3) AS value"
+    )
+    blocks = custom_bootstrap._user_blocks(rank_values(count_values(users)))
+    found = blocks.selectExpr("*", "spark_partition_id() AS task").toArrow()
+    assert found.num_rows == 30 and found.nbytes < 10_000
+    assert len(found["task"].unique()) > 1
+    assert [sum(copies) for copies in found["copies"].to_pylist()] == [1_000] * 30
+
+
 def test_metrics_that_move_together_never_part_in_a_resample(spark, monkeypatch):
     monkeypatch.setattr(resampling, "BLOCK_VALUES", 16)
     monkeypatch.setattr(ordering, "ROWS_PER_TASK", 50)
