@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from armwise.functions.flags import arms_text
 from armwise.functions.sql import formulas, named, total
+from armwise.operators.sizing import estimated_rows, spread
 from armwise.operators.stacking import stack
 from armwise.scratch import lookup_table
 from armwise.settings import Settings
@@ -54,7 +55,8 @@ def day_totals(latest: DataFrame, *daily: DataFrame) -> DataFrame:
         profile="min(profile)",
         **{name: total(name) for name in amounts},
     )
-    return stack(snapshots, *daily).repartition("user_id").groupBy(USER_DAY).agg(*sums)
+    rows = stack(snapshots, *daily)
+    return spread(rows, estimated_rows(rows), "user_id").groupBy(USER_DAY).agg(*sums)
 
 
 def user_days(totals: DataFrame, settings: Settings) -> DataFrame:

@@ -13,6 +13,7 @@ from armwise.functions.flags import (
 )
 from armwise.functions.sql import formulas, identifier, named, quoted_array, total
 from armwise.operators.ordering import first_per
+from armwise.operators.sizing import estimated_rows, fits_one_task, spread
 from armwise.operators.stacking import stack
 from armwise.operators.widening import widen
 from armwise.scratch import materialize
@@ -21,6 +22,8 @@ from armwise.settings import Settings
 SNAPSHOT_KEY = ["user_id", "file_name"]
 
 _COLUMNS_PER_SCAN = 2_048
+_LATEST_FIRST = "ts DESC NULLS FIRST, line_no DESC"
+_STRETCH_LINES = 1_000_000
 
 
 def with_flags(snapshots: DataFrame, strict: bool = False) -> DataFrame:
@@ -116,7 +119,17 @@ def enrolled_snapshots(assigned: DataFrame) -> DataFrame:
 
 def latest_snapshots(enrolled: DataFrame) -> DataFrame:
     """Each user's last snapshot in every file. A missing time counts as the latest."""
-    return first_per(enrolled, SNAPSHOT_KEY, "ts DESC NULLS FIRST, line_no DESC")
+    n_rows = estimated_rows(enrolled)
+    if not fits_one_task(n_rows):
+        enrolled = spread(_contenders(enrolled, n_rows), n_rows, "user_id")
+    return first_per(enrolled, SNAPSHOT_KEY, _LATEST_FIRST)
+
+
+def _contenders(enrolled: DataFrame, n_rows: int) -> DataFrame:
+    """Each user's last snapshot in every stretch of a file, which leaves few of a busy user's."""
+    keys = [*SNAPSHOT_KEY, "_stretch"]
+    stretches = enrolled.selectExpr("*", f"line_no DIV {_STRETCH_LINES} AS _stretch")
+    return first_per(spread(stretches, n_rows, *keys), keys, _LATEST_FIRST).drop("_stretch")
 
 
 def _parse_once(snapshots: DataFrame, name: str, parsed: str) -> DataFrame:
