@@ -125,11 +125,16 @@ def latest_snapshots(enrolled: DataFrame) -> DataFrame:
     return first_per(enrolled, SNAPSHOT_KEY, _LATEST_FIRST)
 
 
+def with_stretch(snapshots: DataFrame) -> DataFrame:
+    """Number each file's lines by ``_stretch``, so that a busy user's rows can be parted."""
+    return snapshots.selectExpr("*", f"line_no DIV {_STRETCH_LINES} AS _stretch")
+
+
 def _contenders(enrolled: DataFrame, n_rows: int) -> DataFrame:
     """Each user's last snapshot in every stretch of a file, which leaves few of a busy user's."""
     keys = [*SNAPSHOT_KEY, "_stretch"]
-    stretches = enrolled.selectExpr("*", f"line_no DIV {_STRETCH_LINES} AS _stretch")
-    return first_per(spread(stretches, n_rows, *keys), keys, _LATEST_FIRST).drop("_stretch")
+    stretches = spread(with_stretch(enrolled), n_rows, *keys)
+    return first_per(stretches, keys, _LATEST_FIRST).drop("_stretch")
 
 
 def _parse_once(snapshots: DataFrame, name: str, parsed: str) -> DataFrame:

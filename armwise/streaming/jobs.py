@@ -20,6 +20,7 @@ from armwise.functions.flags import arms_of
 from armwise.functions.sql import named
 from armwise.operators.metrics import STANDARD_METRICS, Metric
 from armwise.operators.payments import PAYMENT_COLUMNS
+from armwise.operators.snapshots import with_stretch
 from armwise.operators.stacking import stack
 from armwise.plans import incremental
 from armwise.plans.incremental import ENROLLED_COLUMNS, USER_GROUP, recipe
@@ -120,8 +121,10 @@ def alert_on_arm_changes(
         first_date_a="min(if(arm = 0, file_date, NULL))",
         first_date_b="min(if(arm = 1, file_date, NULL))",
     )
+    # A task that counted straight from the files would hold a row for most users' experiments.
     alerts = (
-        incremental.prepare_snapshots(streams.snapshots, settings)
+        with_stretch(incremental.prepare_snapshots(streams.snapshots, settings))
+        .repartition("user_id", "_stretch")
         .selectExpr("user_id", "file_date", f"inline({arms_of('assignment')})")
         .groupBy("experiment", "user_id")
         .agg(*sightings)

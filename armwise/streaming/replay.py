@@ -35,8 +35,11 @@ def replay_tables(
 
     def hold(table: str) -> None:
         rows = history.snapshots if table == "user_snapshots" else history.read(table)
-        dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), deliveries))
-        dealt.write.partitionBy("delivery").parquet(f"{holding}/{table}")
+        dealt = F.pmod(F.xxhash64(*rows.columns), deliveries)
+        # One partitioned write would make every task sort all its rows, texts included.
+        for delivery in range(deliveries):
+            path = f"{holding}/{table}/delivery={delivery}"
+            rows.where(dealt == delivery).write.parquet(path, compression="zstd")
 
     def open_landing(table: str) -> None:
         history.read(table).limit(0).write.parquet(landing.path(table))
@@ -45,8 +48,7 @@ def replay_tables(
     for delivery in range(deliveries):
         for table in tables:
             held = Location(spark, f"{holding}/{table}/delivery={delivery}")
-            if held.exists():
-                held.move_to(Location(spark, f"{landing.path(table)}/{delivery}"))
+            held.move_to(Location(spark, f"{landing.path(table)}/{delivery}"))
         job(landing, store).awaitTermination()
 
 

@@ -1,9 +1,12 @@
 """Tasks stay small as tables grow, and the rows stay the same."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from armwise import CORRECTED, Study
 from armwise.sources.tables import ParquetTables
+from armwise.streaming import jobs
+from armwise.streaming.replay import replay_tables
 from tests.support import assert_same_rows, message, payment, run_plain_sql, snapshot, write_tables
 
 TASK_ROWS = 100
@@ -54,3 +57,18 @@ def test_latest_snapshots_and_days_are_found_in_small_tasks(tables, small_tasks)
     latest = run_plain_sql("latest_snapshot", tables.folder).drop_columns("arms")
     assert_same_rows(study.latest.select(latest.column_names), latest)
     assert_same_rows(study.user_metrics, run_plain_sql("user_metrics_corrected", tables.folder))
+
+
+def test_history_is_dealt_unsorted_and_sightings_are_counted_by_user(
+    tables, store, monkeypatch, capsys
+):
+    def explained(streams, store):
+        query = jobs.alert_on_arm_changes(streams, store)
+        query.awaitTermination()
+        query.explain()
+        return query
+
+    monkeypatch.delattr(DataFrameWriter, "partitionBy")
+    replay_tables(tables, ["user_snapshots"], explained, store)
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(user_id") == 3
+    assert_same_rows(store.read("alerts"), run_plain_sql("stream_hopper_alerts", tables.folder))
