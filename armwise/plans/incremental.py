@@ -155,7 +155,7 @@ def update_metrics(
     touched = Matching(_absorb(commit, new, settings), USER_GROUP, "user_id")
     users = cohorts.summarize_users(_stored_days(commit, touched, settings), metrics)
     values = cohorts.user_metrics(cohorts.build_cohorts(users))
-    return commit.amend("user_metrics", touched, lambda _: values, key=USER_GROUP)
+    return commit.amend("user_metrics", touched, lambda _: values, key=USER_GROUP, even=True)
 
 
 def update_scoreboard(commit: Commit, metric_changes: DataFrame) -> None:
@@ -166,12 +166,14 @@ def update_scoreboard(commit: Commit, metric_changes: DataFrame) -> None:
     """
     arm = [*GROUP, "arm"]
     groups = metric_changes.selectExpr(f"{USER_GROUP} AS user_group").distinct()
+    touched = Matching(metric_changes, USER_GROUP)
+    is_bulk = commit.is_bulk("user_metrics", touched)
     parts = (
-        commit.read("user_metrics", Matching(metric_changes, USER_GROUP))
+        commit.read("user_metrics", None if is_bulk else touched)
         .groupBy(*arm, *named(user_group=USER_GROUP))
         .agg(*named(summary=partial_moments("value")))
     )
-    if "arm_parts" in commit.tables:
+    if "arm_parts" in commit.tables and not is_bulk:
         untouched = commit.read("arm_parts").join(groups.hint("broadcast"), "user_group", "anti")
         parts = parts.unionByName(untouched)
     moments = pool_moments(commit.replace("arm_parts", parts), arm, {"arm": "summary"})

@@ -8,7 +8,8 @@ A table is replaced, appended to or amended. An amendment holds just the rows th
 with a ``change`` of 1 or -1, and readers net them out.
 
 A table that batches look rows up in names a ``key``. As it grows it is spread over more and more
-buckets by that key, and a batch reads and compacts only the buckets that it touches.
+buckets by that key, and a batch reads and compacts only the buckets that it touches. A key is
+``even`` if no value of it can have a large share of the rows. Those rows are netted out together.
 """
 
 import json
@@ -26,12 +27,15 @@ from pyspark.sql.types import StructType
 
 from armwise.concurrency import concurrently
 from armwise.functions.sql import identifier, named
+from armwise.operators.sizing import fits_one_task, spread
 from armwise.scratch import can_broadcast
 from armwise.sources.files import Location
 
 # When a bucket has more than this many parts of one level, they become one part of the next.
 MAX_PARTS = 16
 BUCKET_BYTES = 256 * 2**20
+# From this many keys per stored row, taking all rows is cheaper than shuffling them to pick some.
+_BULK_SHARE = 1 / 8
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -42,6 +46,7 @@ class Matching:
     Nulls match each other. The keys are broadcast if a count shows that they are few. If a table's
     key is among the formulas, only the keys' buckets are read. Where batches follow a column, as
     they do the date, name it as ``clustered_by``: Parquet then skips files outside the keys' range.
+    Without formulas, all rows in that range are selected.
     """
 
     def __init__(self, keys: DataFrame, *on: str, clustered_by: str | None = None) -> None:
@@ -51,6 +56,8 @@ class Matching:
         size, low, high = self._profile
         if self._clustered_by:
             rows = rows.where(F.col(self._clustered_by).between(low, high))
+        if not self._on:
+            return rows
         wanted = self._keys.selectExpr(*(f"{key} AS _key_{n}" for n, key in enumerate(self._on)))
         wanted = F.broadcast(wanted) if can_broadcast(size) else wanted.distinct()
         agrees = " AND ".join(f"{key} <=> _key_{n}" for n, key in enumerate(self._on))
@@ -62,6 +69,11 @@ class Matching:
             return set(range(table.n_buckets))
         return {row[0] for row in self._keys.selectExpr(table.bucket).distinct().collect()}
 
+    @property
+    def size(self) -> int:
+        """The number of keys, repeats included."""
+        return self._profile[0]
+
     @cached_property
     def _profile(self) -> tuple:
         column = self._clustered_by or "NULL"
@@ -76,6 +88,7 @@ class Part:
     buckets: list[int] = field(default_factory=lambda: [0])
     bucket_bytes: float = 0
     level: int = 0
+    bucket_rows: float = 0
 
 
 @dataclass
@@ -87,12 +100,27 @@ class Table:
     key: str | None = None
     n_buckets: int = 1
     parts: list[Part] = field(default_factory=list)
+    even: bool = False
 
     @property
     def bucket(self) -> str:
         """The formula of a row's bucket."""
         return f"pmod(xxhash64({self.key}), {self.n_buckets})"
 
+    @property
+    def n_rows(self) -> int:
+        """About how many rows the parts of a table with a key hold, before they are netted out."""
+        return round(sum(part.bucket_rows * len(part.buckets) for part in self.parts))
+
+    def net(self, changes: DataFrame, n_rows: int) -> DataFrame:
+        """Net out about ``n_rows`` changes of this table."""
+        if fits_one_task(n_rows):
+            return _net(changes)
+        if not self.even:
+            return _net(spread(changes, n_rows, *changes.drop("change").columns))
+        keyed = changes.selectExpr("*", f"{self.key} AS _key")
+        return _net(spread(keyed, n_rows, "_key")).drop("_key")
+
 
 class Version:
     """The tables of a store at one moment."""
@@ -114,7 +142,19 @@ class Version:
         rows = only(rows) if only else rows
         if not entry.amended:
             return rows
-        return (_net(rows) if len(entry.parts) > 1 else rows).drop("change")
+        if len(entry.parts) > 1:
+            rows = entry.net(rows, self.rows_to_read(table, only))
+        return rows.drop("change")
+
+    def rows_to_read(self, table: str, only: Matching | None = None) -> int:
+        """The number of stored rows to size tasks for. Those of a few keys need no sizing."""
+        is_slight = table not in self.tables or (only and can_broadcast(only.size))
+        return 0 if is_slight else self.tables[table].n_rows
+
+    def is_bulk(self, table: str, keys: Matching) -> bool:
+        """Whether the keys are so many that a job had better take all of the table's rows."""
+        is_large_share = keys.size >= _BULK_SHARE * self.rows_to_read(table)
+        return is_large_share and not can_broadcast(keys.size)
 
     def attachment(self, name: str) -> str:
         """The folder that ``Commit.attach`` gave out."""
@@ -174,10 +214,16 @@ class Commit(Version):
         self._spread(table, rollup)
         return written
 
-    def apply(self, table: str, changes: DataFrame, key: str | None = None) -> DataFrame:
+    def apply(
+        self, table: str, changes: DataFrame, key: str | None = None, even: bool = False
+    ) -> DataFrame:
         """Store rows that came and went, as ``changes_between`` gives them, and read them back."""
-        self.tables.setdefault(table, Table(changes.schema.jsonValue(), amended=True, key=key))
-        return self.accumulate(table, changes, _net)
+        new = Table(changes.schema.jsonValue(), amended=True, key=key, even=even)
+        entry = self.tables.setdefault(table, new)
+        self._compact(table, _net)
+        written = self._write(table, changes)
+        self._spread(table, partial(entry.net, n_rows=entry.n_rows))
+        return written
 
     def amend(
         self,
@@ -185,6 +231,7 @@ class Commit(Version):
         scope: Matching,
         revise: Callable[[DataFrame | None], DataFrame],
         key: str | None = None,
+        even: bool = False,
     ) -> DataFrame:
         """Insert, update and delete within ``scope``, and return the rows that came and went.
 
@@ -192,7 +239,7 @@ class Commit(Version):
         rows that take their place.
         """
         old = self.read(table, scope) if table in self.tables else None
-        return self.apply(table, changes_between(old, revise(old)), key)
+        return self.apply(table, changes_between(old, revise(old)), key, even)
 
     def attach(self, name: str) -> str:
         """A new folder for files that are published with the tables, such as a fitted model."""
@@ -211,10 +258,12 @@ class Commit(Version):
         if entry.n_buckets > 1:
             names = Location(self.spark, folder).entries()
             part.buckets = sorted(int(name.partition("=")[2]) for name in names if "=" in name)
-        if entry.key:
-            part.bucket_bytes = Location(self.spark, folder).size() / max(len(part.buckets), 1)
+        written = self._scan(table, [part])
+        if entry.key and part.buckets:
+            part.bucket_bytes = Location(self.spark, folder).size() / len(part.buckets)
+            part.bucket_rows = written.count() / len(part.buckets)
         entry.parts.append(part)
-        return self._scan(table, [part])
+        return written
 
     def _compact(self, table: str, merge: Transform) -> None:
         """Merge crowded buckets level by level, so that a row is rewritten only a few times."""

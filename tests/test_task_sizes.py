@@ -72,3 +72,11 @@ def test_history_is_dealt_unsorted_and_sightings_are_counted_by_user(
     replay_tables(tables, ["user_snapshots"], explained, store)
     assert capsys.readouterr().out.count("Exchange hashpartitioning(user_id") == 3
     assert_same_rows(store.read("alerts"), run_plain_sql("stream_hopper_alerts", tables.folder))
+
+
+def test_the_scoreboard_nets_stored_changes_in_small_tasks(tables, store, small_tasks):
+    names = ["user_snapshots", "message_counts", "payments"]
+    replay_tables(tables, names, jobs.track_scoreboard, store, deliveries=2)
+    assert largest_task(store.read("user_metrics")) <= 1.5 * TASK_ROWS
+    assert largest_task(store.read("latest_snapshots")) <= TASK_ROWS
+    assert_same_rows(store.read("scoreboard"), run_plain_sql("stream_arm_summary", tables.folder))
