@@ -19,6 +19,18 @@ def first_per(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return rows.selectExpr("*", place).where("_place = 1").drop("_place")
 
 
+def changes_of_first(rivals: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """The new rows that come first in their group, and the earlier firsts that they displace.
+
+    New rows have a ``change`` of 1 and earlier ones of -1. An earlier row wins a tie.
+    """
+    spec = f"PARTITION BY {', '.join(keys)} ORDER BY {order}, change"
+    so_far = f"OVER ({spec} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    places = formulas(_place=f"row_number() {so_far}", _earlier=f"sum(int(change < 0)) {so_far}")
+    has_moved = "if(change > 0, _place = 1, _earlier = 1 AND _place > 1)"
+    return rivals.withColumns(places).where(has_moved).drop(*places)
+
+
 def running_totals(
     rows: DataFrame,
     n_rows: int,

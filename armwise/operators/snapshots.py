@@ -12,7 +12,7 @@ from armwise.functions.flags import (
     parse_variants,
 )
 from armwise.functions.sql import formulas, identifier, named, quoted_array, total
-from armwise.operators.ordering import first_per
+from armwise.operators.ordering import changes_of_first, first_per
 from armwise.operators.sizing import estimated_rows, fits_one_task, spread
 from armwise.operators.stacking import stack
 from armwise.operators.widening import widen
@@ -117,14 +117,30 @@ def enrolled_snapshots(assigned: DataFrame) -> DataFrame:
     return assigned.where(f"user_id IS NOT NULL AND {is_enrolled('assignment')}")
 
 
-def latest_snapshots(enrolled: DataFrame) -> DataFrame:
-    """Each user's last snapshot in every file. A missing time counts as the latest."""
-    n_rows = estimated_rows(enrolled)
+def latest_snapshots(enrolled: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Each user's last snapshot in every file. A missing time counts as the latest.
+
+    Tasks are sized for ``n_rows``, or else by the files that the snapshots come from.
+    """
+    n_rows = estimated_rows(enrolled) if n_rows is None else n_rows
     if not fits_one_task(n_rows):
         enrolled = spread(_contenders(enrolled, n_rows), n_rows, "user_id")
     return first_per(enrolled, SNAPSHOT_KEY, _LATEST_FIRST)
 
 
+def latest_snapshot_changes(
+    enrolled: DataFrame, n_enrolled: int, earlier: DataFrame, n_earlier: int
+) -> DataFrame:
+    """What new snapshots do to the ``latest_snapshots`` of ``earlier`` ones.
+
+    A row that comes has a ``change`` of 1, and one that goes -1. The numbers only size the tasks.
+    """
+    new = enrolled if fits_one_task(n_enrolled) else _contenders(enrolled, n_enrolled)
+    rivals = stack(new.selectExpr("*", "1L AS change"), earlier.selectExpr("*", "-1L AS change"))
+    by_user = spread(rivals, n_enrolled + n_earlier, "user_id")
+    return changes_of_first(by_user, SNAPSHOT_KEY, _LATEST_FIRST)
+
+
 def with_stretch(snapshots: DataFrame) -> DataFrame:
     """Number each file's lines by ``_stretch``, so that a busy user's rows can be parted."""
     return snapshots.selectExpr("*", f"line_no DIV {_STRETCH_LINES} AS _stretch")

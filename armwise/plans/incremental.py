@@ -24,6 +24,7 @@ from armwise.operators.pooling import pool_moments
 from armwise.operators.snapshots import (
     SNAPSHOT_KEY,
     enrolled_snapshots,
+    latest_snapshot_changes,
     latest_snapshots,
     with_assignment,
 )
@@ -97,9 +98,16 @@ def prepare_snapshots(snapshots: DataFrame, settings: Settings) -> DataFrame:
 
 def update_snapshots(commit: Commit, enrolled: DataFrame) -> DataFrame:
     """Let new snapshots compete with the stored ``latest_snapshots``, and return the changes."""
+    table = "latest_snapshots"
     rivals = Matching(enrolled, USER_GROUP, *SNAPSHOT_KEY, clustered_by="file_name")
-    winners = _together_with(enrolled, latest_snapshots)
-    return commit.amend("latest_snapshots", rivals, winners, key=USER_GROUP)
+    if table in commit.tables:
+        # A withdrawn row ranks behind the one that displaced it, so nothing needs netting out.
+        earlier = commit.written(table, commit.scope(table, rivals)).where("change > 0")
+        n_earlier = commit.rows_to_read(table, rivals)
+        changes = latest_snapshot_changes(enrolled, rivals.size, earlier.drop("change"), n_earlier)
+    else:
+        changes = changes_between(None, latest_snapshots(enrolled, rivals.size))
+    return commit.apply(table, changes, key=USER_GROUP, even=True)
 
 
 def update_messages(commit: Commit, messages: DataFrame) -> DataFrame:

@@ -69,6 +69,12 @@ class Matching:
             return set(range(table.n_buckets))
         return {row[0] for row in self._keys.selectExpr(table.bucket).distinct().collect()}
 
+    def whole_range(self) -> "Matching":
+        """Selects these rows and all others in the keys' range, which takes no join."""
+        wider = Matching(self._keys, clustered_by=self._clustered_by)
+        wider._profile = self._profile
+        return wider
+
     @property
     def size(self) -> int:
         """The number of keys, repeats included."""
@@ -137,15 +143,23 @@ class Version:
         """A table's rows. ``only`` is applied first, so that other rows are not shuffled."""
         if table not in self.tables:
             raise KeyError(f"{self.root} has no table {table}")
-        entry = self.tables[table]
-        rows = self._scan(table, entry.parts, only.buckets(entry) if only else None)
-        rows = only(rows) if only else rows
+        entry, rows = self.tables[table], self.written(table, only)
         if not entry.amended:
             return rows
         if len(entry.parts) > 1:
             rows = entry.net(rows, self.rows_to_read(table, only))
         return rows.drop("change")
 
+    def written(self, table: str, only: Matching | None = None) -> DataFrame:
+        """The rows as the parts hold them: an amended table's with their ``change``, not netted."""
+        entry = self.tables[table]
+        rows = self._scan(table, entry.parts, only.buckets(entry) if only else None)
+        return only(rows) if only else rows
+
+    def scope(self, table: str, keys: Matching) -> Matching:
+        """For a job that may take more rows than it needs: ``keys``, or their whole range."""
+        return keys.whole_range() if self.is_bulk(table, keys) else keys
+
     def rows_to_read(self, table: str, only: Matching | None = None) -> int:
         """The number of stored rows to size tasks for. Those of a few keys need no sizing."""
         is_slight = table not in self.tables or (only and can_broadcast(only.size))

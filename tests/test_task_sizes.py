@@ -4,6 +4,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from armwise import CORRECTED, Study
+from armwise.plans import incremental
+from armwise.scratch import materialize
+from armwise.sources.store import Commit
 from armwise.sources.tables import ParquetTables
 from armwise.streaming import jobs
 from armwise.streaming.replay import replay_tables
@@ -45,6 +48,19 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr("armwise.scratch.BROADCAST_ROWS", 20)
 
 
+@pytest.fixture
+def plans(monkeypatch):
+    """The plan of the last changes that each table was given."""
+    found, apply = {}, Commit.apply
+
+    def noting(commit, table, changes, *args, **options):
+        found[table] = changes._jdf.queryExecution().executedPlan().toString()
+        return apply(commit, table, changes, *args, **options)
+
+    monkeypatch.setattr(Commit, "apply", noting)
+    return found
+
+
 def largest_task(rows):
     tasks = rows.selectExpr("spark_partition_id() AS task").toPandas().task
     return tasks.value_counts().max()
@@ -80,3 +96,14 @@ def test_the_scoreboard_nets_stored_changes_in_small_tasks(tables, store, small_
     assert largest_task(store.read("user_metrics")) <= 1.5 * TASK_ROWS
     assert largest_task(store.read("latest_snapshots")) <= TASK_ROWS
     assert_same_rows(store.read("scoreboard"), run_plain_sql("stream_arm_summary", tables.folder))
+
+
+def test_many_new_snapshots_meet_the_stored_ones_in_one_shuffle(tables, store, small_tasks, plans):
+    enrolled = incremental.prepare_snapshots(tables.snapshots, CORRECTED)
+    for batch in ("line_no % 4 = 0", "line_no % 4 = 1", "line_no % 4 > 1", "true"):
+        with store.commit() as commit:
+            changes = incremental.update_snapshots(commit, materialize(enrolled.where(batch)))
+    assert changes.isEmpty()
+    assert plans["latest_snapshots"].count("Exchange") == 2
+    latest = run_plain_sql("stream_latest_snapshot", tables.folder).drop_columns("arms")
+    assert_same_rows(store.read("latest_snapshots").select(latest.column_names), latest)
