@@ -6,7 +6,8 @@ computed again with the batch operators. The outcome is therefore that of one ru
 New rows are read more than once and should be materialized.
 
 Each table is keyed by what batches look up in it, so a batch reads only the buckets that it
-touches. Unique payments are looked up by time as well, in the copy ``payments_by_time``.
+touches. Unique payments are looked up by time as well, in the copy ``payments_by_time``. A
+batch that touches much of a table revises all rows in its range, and stores only the differences.
 """
 
 from collections.abc import Callable, Sequence
@@ -152,8 +153,9 @@ def update_activity(commit: Commit, new: Inputs, settings: Settings) -> DataFram
     """Update the ``activity`` of each user-day that the new rows touch, and return the changes."""
     changed = _absorb(commit, new, settings)
     touched = Matching(changed, USER_GROUP, *USER_DAY, clustered_by="file_date")
+    touched = commit.scope("activity", touched)
     days = _stored_days(commit, touched, settings).selectExpr(ACTIVITY_COLUMNS)
-    return commit.amend("activity", touched, lambda _: days, key=USER_GROUP)
+    return commit.amend("activity", touched, lambda _: days, key=USER_GROUP, even=True)
 
 
 def update_metrics(
@@ -202,7 +204,7 @@ def _absorb(commit: Commit, new: Inputs, settings: Settings) -> DataFrame:
 
 def _stored_days(commit: Commit, only: Matching, settings: Settings) -> DataFrame:
     totals = activity.day_totals(
-        commit.read("latest_snapshots", only),
+        commit.read("latest_snapshots", only, without=["line_no", "ts"]),
         commit.read("message_days", only),
         activity.daily_payments(commit.read("ledger", only)),
     )

@@ -139,11 +139,16 @@ class Version:
             for name, entry in tables.items()
         }
 
-    def read(self, table: str, only: Matching | None = None) -> DataFrame:
-        """A table's rows. ``only`` is applied first, so that other rows are not shuffled."""
+    def read(
+        self, table: str, only: Matching | None = None, without: Sequence[str] = ()
+    ) -> DataFrame:
+        """A table's rows. ``only`` is applied first, so that other rows are not shuffled.
+
+        Neither are the columns ``without``. The rows must be distinct in those that remain.
+        """
         if table not in self.tables:
             raise KeyError(f"{self.root} has no table {table}")
-        entry, rows = self.tables[table], self.written(table, only)
+        entry, rows = self.tables[table], self.written(table, only).drop(*without)
         if not entry.amended:
             return rows
         if len(entry.parts) > 1:
@@ -268,7 +273,7 @@ class Commit(Version):
         if entry.n_buckets > 1:
             rows, by = rows.selectExpr("*", f"{entry.bucket} AS key_bucket"), "key_bucket"
         writer = rows.hint("rebalance", by).write.partitionBy(by) if by else rows.write
-        writer.parquet(folder)
+        writer.parquet(folder, compression="zstd" if entry.n_buckets > 1 else None)
         if entry.n_buckets > 1:
             names = Location(self.spark, folder).entries()
             part.buckets = sorted(int(name.partition("=")[2]) for name in names if "=" in name)

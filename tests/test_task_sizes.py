@@ -107,3 +107,10 @@ def test_many_new_snapshots_meet_the_stored_ones_in_one_shuffle(tables, store, s
     assert plans["latest_snapshots"].count("Exchange") == 2
     latest = run_plain_sql("stream_latest_snapshot", tables.folder).drop_columns("arms")
     assert_same_rows(store.read("latest_snapshots").select(latest.column_names), latest)
+
+
+def test_a_large_batch_revises_activity_without_joins(tables, store, small_tasks, plans):
+    names = ["user_snapshots", "message_counts", "payments"]
+    replay_tables(tables, names, jobs.track_activity, store, deliveries=2)
+    assert "Join" not in plans["activity"]
+    assert_same_rows(store.read("activity"), run_plain_sql("stream_daily_activity", tables.folder))
