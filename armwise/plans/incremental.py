@@ -163,6 +163,7 @@ def update_metrics(
 ) -> DataFrame:
     """Update the ``user_metrics`` of each user whom the new rows touch, and return the changes."""
     touched = Matching(_absorb(commit, new, settings), USER_GROUP, "user_id")
+    touched = commit.scope("latest_snapshots", touched)
     users = cohorts.summarize_users(_stored_days(commit, touched, settings), metrics)
     values = cohorts.user_metrics(cohorts.build_cohorts(users))
     return commit.amend("user_metrics", touched, lambda _: values, key=USER_GROUP, even=True)

@@ -257,8 +257,14 @@ class Commit(Version):
         ``revise`` gets the stored rows in scope, or None for a new table, and gives the distinct
         rows that take their place.
         """
-        old = self.read(table, scope) if table in self.tables else None
-        return self.apply(table, changes_between(old, revise(old)), key, even)
+        if table not in self.tables:
+            return self.apply(table, changes_between(None, revise(None)), key, even)
+        came = _signed(revise(self.read(table, scope)), 1)
+        # The stored changes are undone as they stand, so that they are netted out only once.
+        undone = self.written(table, scope).withColumn("change", -F.col("change"))
+        n_stored = self.rows_to_read(table, scope)
+        n_rows = n_stored + max(n_stored, scope.size)
+        return self.apply(table, self.tables[table].net(came.unionByName(undone), n_rows))
 
     def attach(self, name: str) -> str:
         """A new folder for files that are published with the tables, such as a fitted model."""

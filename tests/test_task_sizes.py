@@ -5,6 +5,7 @@ from pyspark.sql import DataFrameWriter
 
 from armwise import CORRECTED, Study
 from armwise.plans import incremental
+from armwise.queries.live import daily_metrics_upsert
 from armwise.scratch import materialize
 from armwise.sources.store import Commit
 from armwise.sources.tables import ParquetTables
@@ -114,3 +115,11 @@ def test_a_large_batch_revises_activity_without_joins(tables, store, small_tasks
     replay_tables(tables, names, jobs.track_activity, store, deliveries=2)
     assert "Join" not in plans["activity"]
     assert_same_rows(store.read("activity"), run_plain_sql("stream_daily_activity", tables.folder))
+
+
+def test_a_large_load_nets_stored_metrics_once_and_without_joins(spark, tables, small_tasks, plans):
+    stored = daily_metrics_upsert(spark, tables.folder)
+    assert "Join" not in plans["user_metrics"]
+    nettings = [step for step in plans["user_metrics"].splitlines() if "[sum(change" in step]
+    assert sum("metric#" in step for step in nettings) == 1
+    assert_same_rows(stored, run_plain_sql("daily_metrics_upsert", tables.folder))
