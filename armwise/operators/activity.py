@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from armwise.functions.flags import arms_text
 from armwise.functions.sql import formulas, named, total
-from armwise.operators.sizing import estimated_rows, spread
+from armwise.operators.sizing import estimated_rows, reduce_groups, spread
 from armwise.operators.stacking import stack
 from armwise.scratch import lookup_table
 from armwise.settings import Settings
@@ -26,10 +26,13 @@ REPEATED_PRICE = "price_usd * (n_snapshots * greatest(message_rows, 1))"
 SHARD_ROWS = 1_000
 
 
-def daily_messages(messages: DataFrame) -> DataFrame:
-    """The number of ``message_rows`` of each user-day, and their total ``messages_count``."""
-    sums = named(message_rows="count(*)", messages_count=MESSAGE_SUM)
-    return messages.groupBy(USER_DAY).agg(*sums)
+def daily_messages(messages: DataFrame, n_rows: int = 0) -> DataFrame:
+    """The number of ``message_rows`` of each user-day, and their total ``messages_count``.
+
+    Tasks are sized for ``n_rows``, or else by Spark.
+    """
+    rows = messages.selectExpr(*USER_DAY, "1L AS message_rows", "messages_count")
+    return _daily_sums(rows, n_rows, message_rows="sum(message_rows)", messages_count=MESSAGE_SUM)
 
 
 def daily_payments(payments: DataFrame) -> DataFrame:
@@ -129,6 +132,11 @@ def stored_days(activity: DataFrame) -> DataFrame:
     return activity.groupBy(USER_DAY).agg(*sums).withColumns(formulas(profile="struct(file_date)"))
 
 
+def _daily_sums(rows: DataFrame, n_rows: int, **sums: str) -> DataFrame:
+    totals = named(**sums)
+    return reduce_groups(rows, n_rows, USER_DAY, lambda part, keys: part.groupBy(keys).agg(*totals))
+
+
 def _busy_days(messages: DataFrame, payments: DataFrame) -> DataFrame:
     """The user-days that need several shards, with null for a side that does not."""
     sides = {"message": messages, "payment": payments}

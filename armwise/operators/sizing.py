@@ -5,6 +5,7 @@ once they are in memory, so such a task would hold millions of them.
 """
 
 import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -20,14 +21,42 @@ def spread(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
     return rows.repartition(cores * math.ceil(n_rows / TASK_ROWS / cores), *keys)
 
 
+def reduce_groups(
+    rows: DataFrame,
+    n_rows: int,
+    keys: Sequence[str],
+    reduce: Callable[[DataFrame, Sequence[str]], DataFrame],
+) -> DataFrame:
+    """``reduce(rows, keys)`` for about ``n_rows`` rows, in tasks of about ``TASK_ROWS``.
+
+    ``reduce`` leaves one row per group, and must accept its own results. A group's rows from each
+    input task are first reduced on their own, so that a hot key does not land in one task.
+    """
+    if not fits_one_task(n_rows):
+        parts = [*keys, "_part"]
+        parted = spread(rows.selectExpr("*", "spark_partition_id() AS _part"), n_rows, *parts)
+        rows = spread(reduce(parted, parts).drop("_part"), n_rows, *keys)
+    return reduce(rows, keys)
+
+
 def fits_one_task(n_rows: int) -> bool:
     """Whether that many rows are too few to need spreading."""
     return n_rows <= TASK_ROWS
 
 
-def estimated_rows(rows: DataFrame) -> int:
-    """A guess from the size of the files behind ``rows``, without reading them. 0 without files."""
+def counted_rows(rows: DataFrame, row_bytes: int | None = None) -> int:
+    """Like ``estimated_rows``, but counts rows that may be too many for one task."""
+    guess = estimated_rows(rows, row_bytes)
+    return guess if fits_one_task(guess) else rows.count()
+
+
+def estimated_rows(rows: DataFrame, row_bytes: int | None = None) -> int:
+    """A guess from the size of the files behind ``rows``, without reading them. 0 without files.
+
+    Give ``row_bytes`` for rows that take much less room in a file than a snapshot does.
+    """
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     sources = (leaves.apply(place) for place in range(leaves.size()))
     files = (source for source in sources if source.nodeName() == "LogicalRelation")
-    return sum(source.relation().sizeInBytes() for source in files) // _STORED_ROW_BYTES
+    n_bytes = sum(source.relation().sizeInBytes() for source in files)
+    return n_bytes // (row_bytes or _STORED_ROW_BYTES)

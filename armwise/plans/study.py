@@ -11,6 +11,7 @@ from armwise.operators import activity, cohorts, inference, payments, snapshots
 from armwise.operators.metrics import STANDARD_METRICS, MessageMetric, Metric, for_every_metric
 from armwise.operators.samples import Samples
 from armwise.operators.significance import STANDARD_TESTS, SignificanceTest, run_tests
+from armwise.operators.sizing import counted_rows
 from armwise.scratch import lookup_table, materialize_columns
 from armwise.settings import CLASSIC, Settings
 from armwise.sources.tables import Inputs
@@ -18,6 +19,9 @@ from armwise.sources.tables import Inputs
 Preparation = Callable[[DataFrame], DataFrame]
 Named = TypeVar("Named", Metric, SignificanceTest)
 
+# In a file, a message row is little more than an id and a small count.
+_MESSAGE_ROW_BYTES = 4
+
 
 class Study:
     """An analysis of all experiments in some inputs.
@@ -110,9 +114,10 @@ class Study:
     @cached_property
     def day_totals(self) -> DataFrame:
         """Snapshots, messages and clean payments per user and day, enrolled or not."""
+        n_messages = counted_rows(self.inputs.messages, _MESSAGE_ROW_BYTES)
         return activity.day_totals(
             self.latest,
-            activity.daily_messages(self.inputs.messages),
+            activity.daily_messages(self.inputs.messages, n_messages),
             activity.daily_payments(self.clean_payments),
         )
 

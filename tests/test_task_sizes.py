@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from armwise import CORRECTED, Study
+from armwise.operators import activity, sizing
 from armwise.plans import incremental
+from armwise.queries.catalogue import REPORTS
 from armwise.queries.live import daily_metrics_upsert
 from armwise.scratch import materialize
 from armwise.sources.store import Commit
@@ -14,6 +16,9 @@ from armwise.streaming.replay import replay_tables
 from tests.support import assert_same_rows, message, payment, run_plain_sql, snapshot, write_tables
 
 TASK_ROWS = 100
+PER_USER_REPORTS = [
+    "top_spenders",
+]
 
 
 @pytest.fixture
@@ -62,6 +67,23 @@ def plans(monkeypatch):
     return found
 
 
+@pytest.fixture
+def results_of(monkeypatch):
+    """A function that starts to note what an operator returns, and gives the growing list."""
+
+    def watch(module, name):
+        found, operator = [], getattr(module, name)
+
+        def noting(*args, **options):
+            found.append(operator(*args, **options))
+            return found[-1]
+
+        monkeypatch.setattr(module, name, noting)
+        return found
+
+    return watch
+
+
 def largest_task(rows):
     tasks = rows.selectExpr("spark_partition_id() AS task").toPandas().task
     return tasks.value_counts().max()
@@ -76,6 +98,26 @@ def test_latest_snapshots_and_days_are_found_in_small_tasks(tables, small_tasks)
     assert_same_rows(study.user_metrics, run_plain_sql("user_metrics_corrected", tables.folder))
 
 
+@pytest.mark.parametrize("name", PER_USER_REPORTS)
+def test_reports_sum_messages_in_small_tasks(spark, tables, results_of, request, name):
+    expected = REPORTS[name](spark, tables.folder).toArrow()
+    request.getfixturevalue("small_tasks")
+    sums = results_of(activity, "daily_messages")
+    assert_same_rows(REPORTS[name](spark, tables.folder), expected)
+    assert expected.num_rows > 0
+    assert max(map(largest_task, sums)) <= TASK_ROWS
+
+
+def test_a_hot_key_is_reduced_in_several_tasks(spark, small_tasks):
+    def add_up(rows, keys):
+        assert largest_task(rows) <= 2 * TASK_ROWS
+        return rows.groupBy(keys).sum("n").withColumnRenamed("sum(n)", "n")
+
+    rows = spark.range(800, numPartitions=40).selectExpr("if(id < 3, id, NULL) AS key", "1L AS n")
+    sums = sizing.reduce_groups(rows, 800, ["key"], add_up)
+    assert_same_rows(sums, [(0, 1), (1, 1), (2, 1), (None, 797)])
+
+
 def test_history_is_dealt_unsorted_and_sightings_are_counted_by_user(
     tables, store, monkeypatch, capsys
 ):
