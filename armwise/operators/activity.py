@@ -35,9 +35,14 @@ def daily_messages(messages: DataFrame, n_rows: int = 0) -> DataFrame:
     return _daily_sums(rows, n_rows, message_rows="sum(message_rows)", messages_count=MESSAGE_SUM)
 
 
-def daily_payments(payments: DataFrame) -> DataFrame:
-    """The ``n_payments`` of each user-day, and their total ``price_usd``."""
-    return payments.groupBy(USER_DAY).agg(*named(n_payments="count(*)", price_usd="sum(price_usd)"))
+def daily_payments(payments: DataFrame, n_rows: int = 0) -> DataFrame:
+    """The ``n_payments`` of each user-day, and their total ``price_usd``.
+
+    Tasks are sized for ``n_rows``, or else by Spark.
+    """
+    rows = payments.selectExpr(*USER_DAY, "1L AS n_payments", "price_usd")
+    price = f"cast(sum(price_usd) AS {MONEY})"
+    return _daily_sums(rows, n_rows, n_payments="sum(n_payments)", price_usd=price)
 
 
 def day_totals(latest: DataFrame, *daily: DataFrame) -> DataFrame:

@@ -1,10 +1,14 @@
 """Remove retries and double taps from payment events."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from armwise.functions.sql import named
 from armwise.functions.time import period_of
 from armwise.operators.ordering import first_per
+from armwise.operators.sizing import reduce_groups
 from armwise.settings import Settings
 
 PAYMENT_COLUMNS = ["file_name", "line_no", "file_date", "insert_id", "user_id", "ts", "price_usd"]
@@ -12,15 +16,17 @@ PAYMENT_COLUMNS = ["file_name", "line_no", "file_date", "insert_id", "user_id",
 DELIVERY_ORDER = "ts IS NULL, ts, file_date, file_name, line_no"
 
 
-def dedup_payments(payments: DataFrame, *more: str) -> DataFrame:
+def dedup_payments(payments: DataFrame, *more: str, n_rows: int = 0) -> DataFrame:
     """The first delivery of each ``insert_id`` across all files. Null ids count as one id.
 
-    The rows keep the ``PAYMENT_COLUMNS``, and ``more``.
+    The rows keep the ``PAYMENT_COLUMNS``, and ``more``. Tasks are sized for ``n_rows``, or else by
+    Spark.
     """
-    return first_per(payments.selectExpr(*PAYMENT_COLUMNS, *more), ["insert_id"], DELIVERY_ORDER)
+    rows = payments.selectExpr(*PAYMENT_COLUMNS, *more)
+    return reduce_groups(rows, n_rows, ["insert_id"], partial(first_per, order=DELIVERY_ORDER))
 
 
-def debounce_payments(payments: DataFrame, settings: Settings) -> DataFrame:
+def debounce_payments(payments: DataFrame, settings: Settings, n_rows: int = 0) -> DataFrame:
     """Drop each payment that follows the one before it, kept or not, by less than the gap.
 
     Under the classic rules the earlier payment may be anybody's; under the corrected rules it
@@ -29,18 +35,18 @@ def debounce_payments(payments: DataFrame, settings: Settings) -> DataFrame:
     Nothing is sorted across users or days. Time is cut into slots as long as the gap, so only a
     slot's first payment can stay, and only the last one of the slot before can suppress it. Both
     are plain aggregates, which a billing run or a busy user cannot skew.
+
+    Tasks are sized for ``n_rows``, or else by Spark.
     """
-    payment, rank = f"struct({', '.join(payments.columns)})", "(ts, insert_id IS NULL, insert_id)"
+    ends = named(
+        slot=time_slot(settings, "shift"),
+        opener=f"if(shift = 0, struct({', '.join(payments.columns)}), NULL)",
+        previous="if(shift = 1, ts, NULL)",
+    )
+    slotted = payments.selectExpr("*", "explode(array(0, 1)) AS shift").select(*ends)
     gap = "unix_micros(opener.ts) - unix_micros(previous)"
     return (
-        payments.selectExpr("*", "explode(array(0, 1)) AS shift")
-        .groupBy(*named(slot=time_slot(settings, "shift")))
-        .agg(
-            *named(
-                opener=f"min_by({payment}, if(shift = 0, {rank}, NULL))",
-                previous="max(if(shift = 1, ts, NULL))",
-            )
-        )
+        reduce_groups(slotted, 2 * n_rows, ["slot"], _slot_ends)
         .where(f"opener IS NOT NULL AND coalesce({gap} >= {settings.payment_gap_ms * 1000}, true)")
         .select("opener.*")
     )
@@ -55,3 +61,10 @@ def time_slot(settings: Settings, shift: str) -> str:
     payer = "user_id" if settings.corrected else "0"
     alone = f"if(ts IS NULL OR {payer} IS NULL, (file_name, line_no), NULL)"
     return f"struct({number} AS number, {payer} AS payer, {alone} AS alone)"
+
+
+def _slot_ends(slotted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each slot's first payment, and the time of the last one in the slot before."""
+    rank = "if(opener IS NULL, NULL, (opener.ts, opener.insert_id IS NULL, opener.insert_id))"
+    ends = named(opener=f"min_by(opener, {rank})", previous="max(previous)")
+    return slotted.groupBy(*keys).agg(*ends)

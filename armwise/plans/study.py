@@ -101,15 +101,20 @@ class Study:
         """One row per enrolled user, from the snapshots alone."""
         return cohorts.summarize_users(self.enrolled_days, metrics=())
 
+    @cached_property
+    def n_payments(self) -> int:
+        """About how many payment events there are, which only sizes tasks."""
+        return counted_rows(self.inputs.payments)
+
     @cached_property
     def unique_payments(self) -> DataFrame:
         """The payments without retries."""
-        return payments.dedup_payments(self.inputs.payments)
+        return payments.dedup_payments(self.inputs.payments, n_rows=self.n_payments)
 
     @cached_property
     def clean_payments(self) -> DataFrame:
         """The payments without retries and rapid repeats."""
-        return payments.debounce_payments(self.unique_payments, self.settings)
+        return payments.debounce_payments(self.unique_payments, self.settings, self.n_payments)
 
     @cached_property
     def day_totals(self) -> DataFrame:
@@ -118,7 +123,7 @@ class Study:
         return activity.day_totals(
             self.latest,
             activity.daily_messages(self.inputs.messages, n_messages),
-            activity.daily_payments(self.clean_payments),
+            activity.daily_payments(self.clean_payments, self.n_payments),
         )
 
     @cached_property

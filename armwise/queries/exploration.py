@@ -78,7 +78,9 @@ def effect_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_revenue_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue effect by product, which shows where one gains at another's cost."""
     study = corrected(spark, data_dir)
-    study.unique_payments = payments.dedup_payments(study.inputs.payments, "product")
+    study.unique_payments = payments.dedup_payments(
+        study.inputs.payments, "product", n_rows=study.n_payments
+    )
     return breakdowns.product_effects(study.enrolled_days, study.clean_payments)
 
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from armwise import CORRECTED, Study
+from armwise import CLASSIC, CORRECTED, Study
 from armwise.operators import activity, sizing
 from armwise.plans import incremental
 from armwise.queries.catalogue import REPORTS
@@ -18,6 +18,7 @@ from tests.support import assert_same_rows, message, payment, run_plain_sql, sna
 TASK_ROWS = 100
 PER_USER_REPORTS = [
     "top_spenders",
+    "payer_conversion_test",
 ]
 
 
@@ -118,6 +119,30 @@ def test_a_hot_key_is_reduced_in_several_tasks(spark, small_tasks):
     assert_same_rows(sums, [(0, 1), (1, 1), (2, 1), (None, 797)])
 
 
+@pytest.mark.parametrize(("settings", "suffix"), [(CLASSIC, ""), (CORRECTED, "_corrected")])
+def test_payments_are_cleaned_and_summed_in_small_tasks(
+    spark, tmp_path, small_tasks, results_of, settings, suffix
+):
+    def paid(line):
+        insert_id = f"p{line % 800}" if line % 9 else None
+        user = line // 2 % 150 if line % 31 else None
+        at = line // 2 * 1000 + line % 7 * 100 if line % 37 else None
+        return payment(insert_id, user, line // 300, at, f"{line % 13}.25", line)
+
+    folder = write_tables(
+        tmp_path,
+        user_snapshots=[snapshot(n % 150, n // 150, "{'exp_a': 1}", n) for n in range(450)],
+        message_counts=[message(1, 0, 2)],
+        payments=[paid(line) for line in range(900)],
+    )
+    inputs = ParquetTables(spark, folder)
+    inputs.payments = inputs.payments.repartition(3, "line_no")
+    study, sums = Study(inputs, settings), results_of(activity, "daily_payments")
+    assert_same_rows(study.clean_payments, run_plain_sql(f"debounce_payments{suffix}", folder))
+    assert_same_rows(study.user_metrics, run_plain_sql(f"user_metrics{suffix}", folder))
+    assert max(map(largest_task, [study.unique_payments, study.clean_payments, *sums])) <= TASK_ROWS
+
+
 def test_history_is_dealt_unsorted_and_sightings_are_counted_by_user(
     tables, store, monkeypatch, capsys
 ):
