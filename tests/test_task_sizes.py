@@ -19,6 +19,7 @@ TASK_ROWS = 100
 PER_USER_REPORTS = [
     "top_spenders",
     "payer_conversion_test",
+    "bootstrap_a12",
 ]
 
 
