@@ -20,6 +20,7 @@ PER_USER_REPORTS = [
     "top_spenders",
     "payer_conversion_test",
     "bootstrap_a12",
+    "bootstrap_arm_statistic",
 ]
 
 
