@@ -21,6 +21,7 @@ PER_USER_REPORTS = [
     "payer_conversion_test",
     "bootstrap_a12",
     "bootstrap_arm_statistic",
+    "bootstrap_mean_diff",
 ]
 
 
