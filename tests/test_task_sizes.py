@@ -22,6 +22,7 @@ PER_USER_REPORTS = [
     "bootstrap_a12",
     "bootstrap_arm_statistic",
     "bootstrap_mean_diff",
+    "user_metrics",
 ]
 
 
