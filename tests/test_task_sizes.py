@@ -23,6 +23,7 @@ PER_USER_REPORTS = [
     "bootstrap_arm_statistic",
     "bootstrap_mean_diff",
     "user_metrics",
+    "percentile_ci",
 ]
 
 
