@@ -24,6 +24,7 @@ PER_USER_REPORTS = [
     "bootstrap_mean_diff",
     "user_metrics",
     "percentile_ci",
+    "permutation_null",
 ]
 
 
