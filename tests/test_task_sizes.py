@@ -25,6 +25,7 @@ PER_USER_REPORTS = [
     "user_metrics",
     "percentile_ci",
     "permutation_null",
+    "pooled_t",
 ]
 
 
