@@ -26,6 +26,7 @@ PER_USER_REPORTS = [
     "percentile_ci",
     "permutation_null",
     "pooled_t",
+    "replicate_ecdf",
 ]
 
 
