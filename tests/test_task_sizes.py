@@ -27,6 +27,7 @@ PER_USER_REPORTS = [
     "permutation_null",
     "pooled_t",
     "replicate_ecdf",
+    "replicate_histogram",
 ]
 
 
