@@ -79,6 +79,11 @@ def user_days(totals: DataFrame, settings: Settings) -> DataFrame:
     return days.withColumns(formulas(messages_count=REPEATED_MESSAGES, price_usd=REPEATED_PRICE))
 
 
+def by_user(days: DataFrame) -> DataFrame:
+    """Materialized days in tasks of bounded size, each of which has all days of its users."""
+    return spread(days, days.count(), "user_id")
+
+
 def join_activity(latest: DataFrame, messages: DataFrame, payments: DataFrame) -> DataFrame:
     """The classic activity table: one row per snapshot, message row and payment of a user-day.
 

@@ -141,7 +141,7 @@ class Study:
             raise ValueError("an activity table does not keep the columns of message rows")
         days = materialize_columns(self.days)
         over_days = [metric for metric in self.metrics if metric not in over_messages]
-        users = cohorts.summarize_users(days, over_days)
+        users = cohorts.summarize_users(activity.by_user(days), over_days)
         return cohorts.with_message_metrics(users, days, self.inputs.messages, over_messages)
 
     @cached_property

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from armwise.functions.moments import SMALLER_ARM
-from armwise.operators import calibration, inference, outlook, shift
+from armwise.operators import activity, calibration, inference, outlook, shift
 from armwise.operators.metrics import AMOUNT_METRICS, GROUP, Metric
 from armwise.operators.significance import (
     BOOTSTRAP,
@@ -55,7 +55,7 @@ def sample_size_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def days_to_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many more days each experiment must run to have enough users, at last week's pace."""
     study = corrected(spark, data_dir)
-    study.days = materialize_columns(study.days)
+    study.days = activity.by_user(materialize_columns(study.days))
     arms = inference.compare_arms(study.user_metrics)
     sized = inference.with_required_size(arms, study.metrics, study.settings)
     return outlook.days_to_power(sized, study.days)

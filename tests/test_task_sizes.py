@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from armwise import CLASSIC, CORRECTED, Study
-from armwise.operators import activity, sizing
+from armwise.operators import activity, cohorts, outlook, sizing
 from armwise.plans import incremental
 from armwise.queries.catalogue import REPORTS
 from armwise.queries.live import daily_metrics_upsert
@@ -28,6 +28,7 @@ PER_USER_REPORTS = [
     "pooled_t",
     "replicate_ecdf",
     "replicate_histogram",
+    "days_to_power",
 ]
 
 
@@ -152,6 +153,14 @@ def test_payments_are_cleaned_and_summed_in_small_tasks(
     assert max(map(largest_task, [study.unique_payments, study.clean_payments, *sums])) <= TASK_ROWS
 
 
+def test_stored_days_are_summarized_in_small_tasks(spark, tables, small_tasks, results_of):
+    measured, entrants = (results_of(module, "summarize_users") for module in (cohorts, outlook))
+    REPORTS["days_to_power"](spark, tables.folder)
+    days_per_user = 3
+    for (users,) in (measured, entrants):
+        assert days_per_user * largest_task(users) <= TASK_ROWS
+
+
 def test_history_is_dealt_unsorted_and_sightings_are_counted_by_user(
     tables, store, monkeypatch, capsys
 ):
