@@ -29,6 +29,7 @@ PER_USER_REPORTS = [
     "replicate_ecdf",
     "replicate_histogram",
     "days_to_power",
+    "arm_summary",
 ]
 
 
