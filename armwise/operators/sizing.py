@@ -1,4 +1,4 @@
-"""Size the tasks that sort or group rows by how many rows they get.
+"""Size the tasks that scan, sort or group rows by how many rows they get.
 
 Spark sizes tasks by compressed bytes. Snapshots and per-user rows take about ten times as much
 once they are in memory, so such a task would hold millions of them.
@@ -7,10 +7,29 @@ once they are in memory, so such a task would hold millions of them.
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 TASK_ROWS = 400_000
 _STORED_ROW_BYTES = 20
+_SCAN_TASKS = "spark.sql.files.minPartitionNum"
+
+
+def sized_scan(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """The files that ``read`` opens, in tasks of about ``TASK_ROWS`` as far as they can be split.
+
+    A task that feeds a shuffle of over 200 partitions keeps all its rows in memory until it ends.
+    Spark cuts files by the settings of the session that opened them, so a large table is opened in
+    a session of its own. The result belongs to ``spark``, whose settings stay as they are.
+    """
+    rows = read(spark)
+    n_tasks = math.ceil(counted_rows(rows) / TASK_ROWS)
+    if n_tasks <= int(spark.conf.get(_SCAN_TASKS, None) or spark.sparkContext.defaultParallelism):
+        return rows
+    opener = spark.newSession()
+    for name, value in spark.conf.getAll.items() - opener.conf.getAll.items():
+        opener.conf.set(name, value)
+    opener.conf.set(_SCAN_TASKS, n_tasks)
+    return spark.createDataFrame([], rows.schema).limit(0).union(read(opener))
 
 
 def spread(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:

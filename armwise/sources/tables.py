@@ -1,6 +1,7 @@
 """The typed input tables: snapshots, message counts and payments."""
 
 from collections.abc import Sequence
+from copy import copy
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -9,6 +10,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from armwise.operators.sizing import sized_scan
 from armwise.operators.stacking import stack
 from armwise.sources.files import Location
 
@@ -70,7 +72,7 @@ class ParquetTables:
     @cached_property
     def snapshots(self) -> DataFrame:
         """One row per profile snapshot that a device sent."""
-        rows = self.read("user_snapshots")
+        rows = self._scan("user_snapshots")
         if rows.isStreaming or Location(self.spark, self.path("user_snapshots")).size() > _SMALL:
             return rows
         # Parsing costs far more than scanning, so it must not inherit a small scan's few tasks.
@@ -79,18 +81,26 @@ class ParquetTables:
     @cached_property
     def messages(self) -> DataFrame:
         """Counts of sent messages, usually one row per user and day."""
-        return self.read("message_counts")
+        return self._scan("message_counts")
 
     @cached_property
     def payments(self) -> DataFrame:
         """One row per delivered payment event."""
-        return self.read("payments")
+        return self._scan("payments")
 
     @cached_property
     def plans(self) -> DataFrame:
         """The analysts' list of experiments, with their dates and intended shares."""
         return self.read("experiment_plans")
 
+    def _scan(self, table: str) -> DataFrame:
+        def read(spark: SparkSession) -> DataFrame:
+            tables = copy(self)
+            tables.spark = spark
+            return tables.read(table)
+
+        return sized_scan(self.spark, read)
+
 
 class StreamingTables(ParquetTables):
     """The same tables as streams of the files that arrive in their folders."""

@@ -1,10 +1,11 @@
 """Tasks stay small as tables grow, and the rows stay the same."""
 
+import pyarrow.dataset as ds
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from armwise import CLASSIC, CORRECTED, Study
-from armwise.operators import activity, cohorts, outlook, sizing
+from armwise.operators import activity, cohorts, outlook, sizing, snapshots
 from armwise.plans import incremental
 from armwise.queries.catalogue import REPORTS
 from armwise.queries.live import daily_metrics_upsert
@@ -16,6 +17,7 @@ from armwise.streaming.replay import replay_tables
 from tests.support import assert_same_rows, message, payment, run_plain_sql, snapshot, write_tables
 
 TASK_ROWS = 100
+FILE_ROWS = 40
 PER_USER_REPORTS = [
     "top_spenders",
     "payer_conversion_test",
@@ -31,6 +33,9 @@ PER_USER_REPORTS = [
     "days_to_power",
     "arm_summary",
 ]
+SCANNING_REPORTS = [
+    "user_metrics",
+]
 
 
 @pytest.fixture
@@ -57,6 +62,17 @@ def tables(spark, tmp_path):
     return ParquetTables(spark, folder)
 
 
+@pytest.fixture
+def many_files(spark, tables, tmp_path, monkeypatch):
+    """The same tables in small files, of which Spark would give each task many."""
+    monkeypatch.setattr("armwise.sources.tables._SMALL", 0)
+    parted = ParquetTables(spark, str(tmp_path / "parted"))
+    layout = {"format": "parquet", "max_rows_per_file": FILE_ROWS, "max_rows_per_group": FILE_ROWS}
+    for name in ("user_snapshots", "message_counts", "payments"):
+        ds.write_dataset(ds.dataset(tables.path(name)), parted.path(name), **layout)
+    return parted
+
+
 @pytest.fixture
 def small_tasks(monkeypatch):
     """Make those tables count as large."""
@@ -120,6 +136,40 @@ def test_reports_sum_messages_in_small_tasks(spark, tables, results_of, request,
     assert max(map(largest_task, sums)) <= TASK_ROWS
 
 
+def test_large_tables_are_scanned_in_small_tasks_of_the_same_session(
+    spark, many_files, monkeypatch
+):
+    monkeypatch.setattr("armwise.operators.sizing.TASK_ROWS", FILE_ROWS)
+    settings = spark.conf.getAll
+    scans = {
+        "user_snapshots": many_files.snapshots,
+        "message_counts": many_files.messages,
+        "payments": many_files.payments,
+    }
+    assert spark.conf.getAll == settings
+    for name, rows in scans.items():
+        assert rows.sparkSession is spark
+        assert largest_task(rows) <= 2 * FILE_ROWS
+        assert_same_rows(rows, many_files.read(name).toArrow())
+        plan = rows.where("user_id = 7").select("user_id")._jdf.queryExecution().executedPlan()
+        assert "EqualTo(user_id,7)], ReadSchema: struct<user_id:bigint>" in plan.toString()
+
+
+def test_a_sized_scan_keeps_the_settings_of_the_session(many_files, small_tasks, configure):
+    configure("spark.sql.files.maxPartitionBytes", "1m")
+    assert largest_task(many_files.snapshots) == FILE_ROWS
+
+
+@pytest.mark.parametrize("name", SCANNING_REPORTS)
+def test_reports_shuffle_snapshots_from_small_tasks(spark, many_files, results_of, request, name):
+    expected = REPORTS[name](spark, many_files.folder).toArrow()
+    request.getfixturevalue("small_tasks")
+    enrolled = results_of(snapshots, "enrolled_snapshots")
+    assert_same_rows(REPORTS[name](spark, many_files.folder), expected)
+    assert expected.num_rows > 0
+    assert max(map(largest_task, enrolled)) < TASK_ROWS + FILE_ROWS
+
+
 def test_a_hot_key_is_reduced_in_several_tasks(spark, small_tasks):
     def add_up(rows, keys):
         assert largest_task(rows) <= 2 * TASK_ROWS
