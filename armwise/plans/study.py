@@ -12,7 +12,7 @@ from armwise.operators.metrics import STANDARD_METRICS, MessageMetric, Metric, f
 from armwise.operators.samples import Samples
 from armwise.operators.significance import STANDARD_TESTS, SignificanceTest, run_tests
 from armwise.operators.sizing import counted_rows
-from armwise.scratch import lookup_table, materialize_columns
+from armwise.scratch import lookup_table, materialize_columns, materialize_narrow
 from armwise.settings import CLASSIC, Settings
 from armwise.sources.tables import Inputs
 
@@ -71,7 +71,7 @@ class Study:
     def parse_once(self) -> None:
         """Store the narrow ``assigned`` rows, for a job that needs users and ``experiments``."""
         if self._would_parse_twice:
-            self.assigned, self._would_parse_twice = materialize_columns(self.assigned), False
+            self.assigned, self._would_parse_twice = materialize_narrow(self.assigned), False
 
     @cached_property
     def assigned(self) -> DataFrame:

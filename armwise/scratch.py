@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from armwise.operators.sizing import sized_scan
+
 BROADCAST_ROWS = 200_000
 BROADCAST_TEXT_BYTES = 16 * 2**20
 
@@ -49,6 +51,13 @@ def materialize_columns(rows: DataFrame, *by: str) -> DataFrame:
     return stored.select(rows.columns) if by else stored
 
 
+def materialize_narrow(rows: DataFrame) -> DataFrame:
+    """Like ``materialize_columns``, for rows so small that a scan task would get millions."""
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return sized_scan(rows.sparkSession, lambda spark: spark.read.schema(rows.schema).parquet(path))
+
+
 def pin_tasks(rows: DataFrame) -> DataFrame:
     """Plan a scan once, so that every reader gets the same rows in the same tasks.
 

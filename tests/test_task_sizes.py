@@ -35,6 +35,7 @@ PER_USER_REPORTS = [
 ]
 SCANNING_REPORTS = [
     "user_metrics",
+    "arm_summary",
 ]
 
 
