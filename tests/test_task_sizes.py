@@ -38,6 +38,7 @@ SCANNING_REPORTS = [
     "arm_summary",
     "bootstrap_arm_statistic",
     "bootstrap_mean_diff",
+    "percentile_ci",
 ]
 
 
