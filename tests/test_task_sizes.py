@@ -39,6 +39,7 @@ SCANNING_REPORTS = [
     "bootstrap_arm_statistic",
     "bootstrap_mean_diff",
     "percentile_ci",
+    "permutation_null",
 ]
 
 
