@@ -40,6 +40,7 @@ SCANNING_REPORTS = [
     "bootstrap_mean_diff",
     "percentile_ci",
     "permutation_null",
+    "pooled_t",
 ]
 
 
