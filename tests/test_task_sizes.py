@@ -41,6 +41,7 @@ SCANNING_REPORTS = [
     "percentile_ci",
     "permutation_null",
     "pooled_t",
+    "replicate_ecdf",
 ]
 
 
