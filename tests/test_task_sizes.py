@@ -43,6 +43,7 @@ SCANNING_REPORTS = [
     "pooled_t",
     "replicate_ecdf",
     "replicate_histogram",
+    "bootstrap_a12",
 ]
 
 
