@@ -78,4 +78,8 @@ def running_totals(
     if overall:
         slices = slices.join(sliced.groupBy(*keys).agg(*named(**overall)), list(keys))
     sums = {name: f"{name} + {earlier(amount, in_slice, order)}" for name, amount in before.items()}
-    return materialize(sliced.join(slices, in_slice).withColumns(formulas(**sums)).drop("_slice"))
+    # Left to itself, Spark would merge slices by compressed bytes, and sort millions of rows in one
+    # task. The hint keeps it from broadcasting the rows, which would lose their tasks too.
+    sliced, slices = (side.repartitionById(n_slices, "_slice") for side in (sliced, slices))
+    shifted = sliced.join(slices.hint("shuffle_hash"), in_slice).withColumns(formulas(**sums))
+    return materialize(shifted.drop("_slice"))

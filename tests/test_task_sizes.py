@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from armwise import CLASSIC, CORRECTED, Study
-from armwise.operators import activity, cohorts, outlook, sizing, snapshots
+from armwise.operators import activity, cohorts, ordering, outlook, sizing, snapshots, values
 from armwise.plans import incremental
 from armwise.queries.catalogue import REPORTS
 from armwise.queries.live import daily_metrics_upsert
@@ -18,6 +18,7 @@ from tests.support import assert_same_rows, message, payment, run_plain_sql, sna
 
 TASK_ROWS = 100
 FILE_ROWS = 40
+SLICE_ROWS = 20
 PER_USER_REPORTS = [
     "top_spenders",
     "payer_conversion_test",
@@ -45,6 +46,9 @@ SCANNING_REPORTS = [
     "replicate_histogram",
     "bootstrap_a12",
 ]
+RANKING_REPORTS = [
+    "bootstrap_a12",
+]
 
 
 @pytest.fixture
@@ -179,6 +183,28 @@ def test_reports_shuffle_snapshots_from_small_tasks(spark, many_files, results_o
     assert max(map(largest_task, enrolled)) < TASK_ROWS + FILE_ROWS
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
+def test_slices_of_running_totals_keep_a_task_each(spark, monkeypatch, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    rows = spark.range(600).selectExpr("if(id % 3 = 0, id % 4, 9) AS key", "-id AS place", "id")
+    arguments = rows, 600, ["key"], ["place"], {"before": "id"}, {"size": "count(*)"}
+    expected = ordering.running_totals(*arguments).toArrow()
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", SLICE_ROWS)
+    totals = ordering.running_totals(*arguments)
+    assert_same_rows(totals, expected)
+    assert largest_task(totals) <= 2 * SLICE_ROWS
+
+
+@pytest.mark.parametrize("name", RANKING_REPORTS)
+def test_reports_rank_values_in_small_tasks(spark, tables, results_of, monkeypatch, name):
+    expected = REPORTS[name](spark, tables.folder).toArrow()
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", SLICE_ROWS)
+    ranked = results_of(values, "running_totals")
+    assert_same_rows(REPORTS[name](spark, tables.folder), expected)
+    assert expected.num_rows > 0
+    assert max(map(largest_task, ranked)) <= 2 * SLICE_ROWS
+
+
 def test_a_hot_key_is_reduced_in_several_tasks(spark, small_tasks):
     def add_up(rows, keys):
         assert largest_task(rows) <= 2 * TASK_ROWS
