@@ -50,6 +50,7 @@ RANKING_REPORTS = [
     "bootstrap_a12",
     "bootstrap_arm_statistic",
     "bootstrap_mean_diff",
+    "percentile_ci",
 ]
 
 
