@@ -51,6 +51,7 @@ RANKING_REPORTS = [
     "bootstrap_arm_statistic",
     "bootstrap_mean_diff",
     "percentile_ci",
+    "permutation_null",
 ]
 
 
