@@ -52,6 +52,7 @@ RANKING_REPORTS = [
     "bootstrap_mean_diff",
     "percentile_ci",
     "permutation_null",
+    "replicate_ecdf",
 ]
 
 
